@@ -30,6 +30,10 @@ class BatchRefused(DataError):
         self.unfit_rows = unfit_rows
 
 
+class MissingTable(DataError):
+    """A table was read before it was created."""
+
+
 class ConcurrentWrite(StarmartError):
     """Another writer committed to the table after it was opened."""
 

@@ -16,6 +16,7 @@ from starmart.sources.delimited import list_files, read_headers
 from starmart.sources.layouts import SOURCES
 from starmart.warehouse.loads import Load, LoadReport
 from starmart.warehouse.store import Warehouse
+from starmart.warehouse.table import BatchId
 
 log = logging.getLogger(__name__)
 
@@ -37,11 +38,13 @@ def load_deliveries(
     lines: DataFrame,
     calendar: DateRange = DEFAULT_CALENDAR,
     options: RefreshOptions = RefreshOptions(),
+    run_id: str | None = None,
 ) -> list[DeliveryOutcome]:
     """Stage and refresh once per delivery, oldest first, with its arrival as the load time.
 
     A delivery that lacks a source or has a faulty header is refused whole: loading the rest of it
     would replace periods with partial data. A failed quality check is reported and undoes nothing.
+    A delivery that is restarted under the same `run_id` skips the tables it had finished.
     """
     warehouse.create_tables()
     headers = read_headers(lines)
@@ -52,7 +55,8 @@ def load_deliveries(
             outcomes.append(DeliveryOutcome(delivered_at, refusal))
             continue
         batch = stage(warehouse, lines.where(F.col("delivered_at") == delivered_at), headers)
-        result = refresh(warehouse, batch, Load(delivered_at, calendar), options)
+        batch_id = BatchId("refresh", f"{run_id} {delivered_at.isoformat()}") if run_id else None
+        result = refresh(warehouse, batch, Load(delivered_at, calendar, batch_id), options)
         failed_check = None
         try:
             require_quality(result.quality)

@@ -12,7 +12,13 @@ from starmart.operators.reshape import stack
 from starmart.operators.screening import REASON
 from starmart.schema import Field, TableSpec
 from starmart.session import run_together
-from starmart.sources.delimited import UNDELIVERED, list_files, screen_lines, screen_records
+from starmart.sources.delimited import (
+    UNDELIVERED,
+    list_files,
+    read_headers,
+    screen_lines,
+    screen_records,
+)
 from starmart.sources.layouts import SOURCES, Batch, Source
 from starmart.warehouse.loads import overwrite
 from starmart.warehouse.store import Warehouse
@@ -33,6 +39,23 @@ def staging_spec(source: Source) -> TableSpec:
     return TableSpec(f"staging_{source.name}", fields, quarantine=REJECTED_LINES.fields)
 
 
+def extract(
+    warehouse: Warehouse,
+    lines: DataFrame,
+    sources: Collection[Source] = SOURCES,
+    allow_missing: bool = False,
+) -> DataFrame:
+    """Stage the sources and account for every data line of every file.
+
+    A source without any file is an error unless `allow_missing`. A file with a faulty header stages
+    nothing, and the report says so.
+    """
+    if not allow_missing:
+        _require_sources(lines, sources)
+    headers = read_headers(lines)
+    return _staging_report(lines, headers, stage(warehouse, lines, headers, sources))
+
+
 def stage(
     warehouse: Warehouse, lines: DataFrame, headers: DataFrame, sources: Collection[Source] = SOURCES
 ) -> Batch:
@@ -47,8 +70,15 @@ def stage(
     return dict(zip(sources, staged, strict=True))
 
 
-def require_sources(lines: DataFrame, sources: Collection[Source] = SOURCES) -> None:
-    """Fail unless each of the sources has a file among the lines."""
+def quarantine_lines(warehouse: Warehouse, lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Save the bad lines of all sources to one table, without staging the good ones."""
+    table = warehouse.table(REJECTED_LINES)
+    bad = screen_lines(lines, headers).where(F.col(REASON).isNotNull())
+    overwrite(table, bad.select(REJECTED_LINES.columns))
+    return table.read()
+
+
+def _require_sources(lines: DataFrame, sources: Collection[Source]) -> None:
     present = [F.bool_or(F.col("source_name") == source.name) for source in sources]
     found = lines.agg(*present).first()
     missing = [source.name for source, has_file in zip(sources, found, strict=True) if not has_file]
@@ -56,7 +86,7 @@ def require_sources(lines: DataFrame, sources: Collection[Source] = SOURCES) ->
         raise SourceError(f"there is no file of source {', '.join(missing)}")
 
 
-def staging_report(lines: DataFrame, headers: DataFrame, staged: Batch) -> DataFrame:
+def _staging_report(lines: DataFrame, headers: DataFrame, staged: Batch) -> DataFrame:
     """For each file of the staged sources, how many data lines it has and where they went."""
     counts = stack(
         rows.groupBy("file_name").agg(
@@ -81,11 +111,3 @@ def staging_report(lines: DataFrame, headers: DataFrame, staged: Batch) -> DataF
             "null_values",
         )
     )
-
-
-def quarantine_lines(warehouse: Warehouse, lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """Save the bad lines of all sources to one table, without staging the good ones."""
-    table = warehouse.table(REJECTED_LINES)
-    bad = screen_lines(lines, headers).where(F.col(REASON).isNotNull())
-    overwrite(table, bad.select(REJECTED_LINES.columns))
-    return table.read()

@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starmart.functions.text import strip
+from starmart.functions.text import WHITE_SPACE
 
 # Wider than the stored type, so that an oversized amount is reported rather than lost.
 PARSED_MONEY = T.DecimalType(38, 2)
@@ -16,34 +16,30 @@ PARSED_MONEY = T.DecimalType(38, 2)
 _YEAR = r"(?!0000)\d{4}"
 ISO_DAY = rf"{_YEAR}-\d\d-\d\d"
 
-_MONTH = rf"^{_YEAR}-\d\d?\z"
-_ISO_DAY_AND_TIME = rf"^{ISO_DAY}(?:[T ]\d\d?:\d\d.*)?\z"
-_DAY_FIRST = rf"^\d\d/\d\d/{_YEAR}\z"
-_COUNT = r"^[+-]?\d+(?:\.\d+)?\z"
-_MONEY_DECORATION = r"(?U)[.\s]|R\$"
-_MONEY = r"^[+-]?\d{1,35}(?:,\d+)?\z"
+_MONTH = rf"{_YEAR}-\d\d?"
+_TIME = r"[T ]\d\d?:\d\d.*"
+_DAY_FIRST = rf"(\d\d)/(\d\d)/({_YEAR})"
+_WHOLE_NUMBER, _FRACTION = r"[+-]?\d+", r"\.\d+"
+
+_MONEY = r"[+-]?\d{1,35}(?:,\d+)?"
+_MONEY_DECORATION = rf"[.{WHITE_SPACE}]|R\$"
+_USUAL_MONEY = r"^-?\d[\d.]{0,34},\d\d\z"
 
 
 def parse_month(text: Column) -> Column:
     """`2026-01` or `2026-1` as the first day of that month."""
-    month = strip(text)
-    return F.when(month.rlike(_MONTH), month).try_cast(T.DateType())
+    return _matching(text, _MONTH).try_cast("date")
 
 
 def parse_date(text: Column) -> Column:
     """A real day written `dd/MM/yyyy` or `yyyy-MM-dd`; a time after the latter is ignored."""
-    day = strip(text)
-    reordered = F.concat_ws("-", day.substr(7, 4), day.substr(4, 2), day.substr(1, 2))
-    iso = F.when(day.rlike(_ISO_DAY_AND_TIME), day.substr(1, 10)).when(
-        day.rlike(_DAY_FIRST), reordered
-    )
-    return iso.try_cast(T.DateType())
+    reordered = F.regexp_replace(_matching(text, _DAY_FIRST), _DAY_FIRST, "$3-$2-$1")
+    return F.coalesce(_matching(text, ISO_DAY, ignored=_TIME), reordered).try_cast("date")
 
 
 def parse_count(text: Column) -> Column:
     """A 32-bit whole number. A fraction is cut off, so `-3.7` is -3."""
-    number = strip(text)
-    return F.when(number.rlike(_COUNT), F.substring_index(number, ".", 1)).try_cast(T.IntegerType())
+    return _matching(text, _WHOLE_NUMBER, ignored=_FRACTION).try_cast("int")
 
 
 def parse_money(text: Column) -> Column:
@@ -51,6 +47,17 @@ def parse_money(text: Column) -> Column:
 
     A point always groups thousands, so `12.34` is 1234.00.
     """
-    amount = F.regexp_replace(text, _MONEY_DECORATION, "")
-    with_point = F.replace(amount, F.lit(","), F.lit("."))
-    return F.when(amount.rlike(_MONEY), with_point).try_cast(PARSED_MONEY)
+    amount = F.when(text.rlike(_USUAL_MONEY), F.replace(text, F.lit("."))).otherwise(
+        _matching(F.regexp_replace(text, _MONEY_DECORATION, ""), _MONEY)
+    )
+    return F.replace(amount, F.lit(","), F.lit(".")).try_cast(PARSED_MONEY)
+
+
+def _matching(text: Column, pattern: str, ignored: str = "") -> Column:
+    """The text without surrounding white space and an `ignored` tail, if that fits the pattern.
+
+    Most values fit as they stand, and testing that costs half as much as extracting.
+    """
+    padded = rf"^{WHITE_SPACE}*+({pattern})(?:{ignored})?+{WHITE_SPACE}*+\z"
+    extracted = F.when(text.rlike(padded), F.regexp_extract(text, padded, 1))
+    return F.when(text.rlike(rf"^{pattern}\z"), text).otherwise(extracted)

@@ -3,11 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Every character with the Unicode White_Space property. Spark's `trim` knows only the space.
-WHITE_SPACE = (
-    "\t\n\v\f\r \x85\xa0       "
-    "         　"
-)
+# A pattern for any Unicode white space. Spark's `trim` knows only the plain space.
+WHITE_SPACE = r"\p{IsWhite_Space}"
 
 INSURER_KEY_WIDTH = 6
 
@@ -17,25 +14,21 @@ CONTRACT_TYPES = {"IND": "Individual", "COL_EMP": "Coletivo Empresarial"}
 
 def strip(text: Column) -> Column:
     """Remove leading and trailing white space, tabs and no-break spaces included."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    # Nearly all values start and end with visible ASCII, which is cheaper to see than to match.
+    tidy = text.between("!", "~") & text.substr(-1, 1).between("!", "~")
+    margins = rf"^{WHITE_SPACE}++|(?<!{WHITE_SPACE}){WHITE_SPACE}++\z"
+    return F.when(tidy, text).otherwise(F.regexp_replace(text, margins, ""))
 
 
-def is_blank(text: Column) -> Column:
-    return text.isNull() | (strip(text) == "")
-
-
-def plan_code(text: Column) -> Column:
-    """The stripped code, null if blank. Leading zeros and case are significant."""
+def non_blank(text: Column) -> Column:
+    """The stripped text, or null if nothing is left."""
     return F.nullif(strip(text), F.lit(""))
 
 
 def insurer_key(text: Column) -> Column:
     """Restore the leading zeros that spreadsheets drop. Longer keys stay whole; blank is null."""
-    key = strip(text)
-    length = F.length(key)
-    return F.when(length >= INSURER_KEY_WIDTH, key).when(
-        length > 0, F.lpad(key, INSURER_KEY_WIDTH, "0")
-    )
+    key = non_blank(text)
+    return F.lpad(key, F.greatest(F.length(key), F.lit(INSURER_KEY_WIDTH)), "0")
 
 
 def state_code(text: Column) -> Column:

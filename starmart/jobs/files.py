@@ -15,10 +15,8 @@ def extract_sources(
     spark: SparkSession, data_dir: str, sources: Collection[Source] = SOURCES
 ) -> DataFrame:
     """Stage the sources' good records, and account for every data line of every file."""
-    delivered = lines(spark, data_dir)
-    headers = read_headers(delivered)
-    staged = staging.stage(trial_warehouse(spark, data_dir), delivered, headers, sources)
-    return staging.staging_report(delivered, headers, staged)
+    warehouse = trial_warehouse(spark, data_dir)
+    return staging.extract(warehouse, lines(spark, data_dir), sources, allow_missing=True)
 
 
 def csv_scan_lenient(spark: SparkSession, data_dir: str, source: Source = BALANCES) -> DataFrame:

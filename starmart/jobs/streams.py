@@ -35,7 +35,8 @@ def stream_month_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load member files as their lines arrive, keeping each month's newest delivery."""
     warehouse, delivered = trial_warehouse(spark, data_dir, INSURERS), lines(spark, data_dir)
     warehouse.create_tables()
-    job = partial(loads.replace_months, warehouse=warehouse, headers=read_headers(delivered))
+    headers = read_headers(delivered)
+    job = partial(loads.replace_months, warehouse=warehouse, find_headers=lambda: headers)
     replay(delivered, LINE_SCHEMA, job)
     return delivered_months(warehouse.star())
 

@@ -3,9 +3,8 @@
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.measures import statement_totals, total_members
@@ -24,12 +23,10 @@ def peer_groups(star: Star, groups: int = 5, starts: int = 3) -> DataFrame:
     K-means can settle on a poor split, so it runs from several starts and the tightest is kept.
     """
     profiles = materialize(insurer_profiles(star), "insurer-profiles")
-    if profiles.isEmpty():
+    axes = _standardised(profiles, [F.log("avg_members"), clip(F.col("ratio_pct"), *_RATIO_RANGE)])
+    if not axes:
         return profiles.withColumn("peer_group", F.lit(1))
-    place = F.array(F.log("avg_members"), clip(F.col("ratio_pct"), *_RATIO_RANGE))
-    placed = profiles.withColumn("place", array_to_vector(place))
-    scaler = StandardScaler(inputCol="place", outputCol="features", withMean=True).fit(placed)
-    points = scaler.transform(placed)
+    points = profiles.withColumn("features", array_to_vector(F.array(axes)))
 
     runs = [KMeans(k=groups, seed=seed, maxIter=50, tol=0.01) for seed in range(starts)]
     models = run_together(points.sparkSession, *(partial(run.fit, points) for run in runs))
@@ -51,3 +48,11 @@ def insurer_profiles(star: Star) -> DataFrame:
         .where((F.col("receita") > 0) & (F.col("avg_members") > 0))
         .select("registro_ans", "avg_members", ratio)
     )
+
+
+def _standardised(rows: DataFrame, axes: list[Column]) -> list[Column]:
+    """The axes scaled to mean 0 and variance 1, less those on which the rows do not differ."""
+    moments = rows.agg(*(F.struct(F.avg(axis), F.stddev_pop(axis)) for axis in axes)).first()
+    return [
+        (axis - mean) / spread for axis, (mean, spread) in zip(axes, moments, strict=True) if spread
+    ]

@@ -33,14 +33,19 @@ def repeated_keys(rows: DataFrame, keys: Sequence[str], *details: Column) -> Dat
 
 
 def missing_parents(
-    child: DataFrame, parent: DataFrame, keys: Sequence[str], weight: str | None = None
+    child: DataFrame,
+    parent: DataFrame,
+    keys: Sequence[str],
+    by: Sequence[str] = (),
+    weight: str | None = None,
 ) -> DataFrame:
     """The child's keys that the parent lacks, with their `row_count`. Null is no violation.
 
-    `weight` names a column that says how many rows each child row stands for.
+    Findings are split by the `by` columns. `weight` names a column that says how many rows each
+    child row stands for.
     """
     rows = F.sum(weight) if weight else F.count("*")
-    counted = child.groupBy(*keys).agg(rows.alias("row_count")).dropna(subset=list(keys))
+    counted = child.dropna(subset=list(keys)).groupBy(*by, *keys).agg(rows.alias("row_count"))
     return counted.join(parent.select(*keys), list(keys), "left_anti")
 
 

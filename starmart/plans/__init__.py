@@ -1 +1 @@
-"""What is computed: lazy DataFrame plans for cleaning, checks and reports. None of them writes."""
+"""What is computed: lazy DataFrame plans for cleaning, checks and reports."""

@@ -7,7 +7,7 @@ from starmart.config import DEFAULT_CALENDAR, DateRange
 from starmart.functions.dates import quarter_tag
 from starmart.functions.parsing import parse_count, parse_date, parse_money, parse_month
 from starmart.functions.ratios import percent, percent_above
-from starmart.functions.text import is_blank
+from starmart.functions.text import non_blank
 from starmart.operators import constraints
 from starmart.operators.reshape import labelled, stack
 from starmart.operators.screening import REASON, RECORD, accepted, flag_unfit
@@ -21,6 +21,7 @@ from starmart.plans.cleaning import (
 )
 from starmart.plans.quality import MAX_NULL_KEY_PERCENT
 from starmart.schema import CALENDAR, INSURERS, PLANS
+from starmart.session import materialize
 from starmart.sources.layouts import (
     BALANCES,
     CATALOGUE,
@@ -57,26 +58,26 @@ def repeated_source_keys(batch: Batch) -> DataFrame:
 def missing_parents(batch: Batch, star: Star, calendar: DateRange = DEFAULT_CALENDAR) -> DataFrame:
     """The insurers, plans and days that the batch's facts refer to but the warehouse lacks.
 
-    Each source is read once, into counts per combination of keys that all three checks share.
+    Each source is read once, into counts per key and per day that are saved for all checks to use.
     """
-    findings = []
-    for source, dimensions in {HEAD_COUNTS: [INSURERS, PLANS], BALANCES: [INSURERS]}.items():
-        keys = [*dimensions[-1].natural_key, "sk_data"]
-        counts = clean(batch[source], source).groupBy(keys).agg(F.count("*").alias("rows"))
-        missing = {
-            dimension: constraints.missing_parents(
-                counts, star.table(dimension), dimension.natural_key, weight="rows"
-            )
-            for dimension in dimensions
-        }
-        days = counts.groupBy("sk_data").agg(F.sum("rows").alias("row_count"))
-        missing[CALENDAR] = days.where(~F.col("sk_data").between(calendar.start, calendar.end))
-        findings += [
-            labelled(rows, source_name=source.name, parent_table=parent.name)
-            for parent, rows in missing.items()
-        ]
-    keys = [*PLANS.natural_key, "sk_data"]
-    return stack(findings).select("source_name", "parent_table", *keys, "row_count")
+    keys = {HEAD_COUNTS: list(PLANS.natural_key), BALANCES: list(INSURERS.natural_key)}
+    per_source = (
+        clean(batch[source], source)
+        .groupingSets([key, ["sk_data"]], *key, "sk_data")
+        .agg(F.lit(source.name).alias("source_name"), F.count("*").alias("row_count"))
+        for source, key in keys.items()
+    )
+    counts = materialize(stack(per_source), "key-counts")
+    missing = {
+        parent: constraints.missing_parents(
+            counts, star.table(parent), parent.natural_key, by=["source_name"], weight="row_count"
+        )
+        for parent in (INSURERS, PLANS)
+    }
+    missing[CALENDAR] = counts.where(~F.col("sk_data").between(calendar.start, calendar.end))
+    findings = stack(labelled(rows, parent_table=parent.name) for parent, rows in missing.items())
+    columns = ["source_name", "parent_table", *PLANS.natural_key, "sk_data", "row_count"]
+    return findings.select(columns)
 
 
 def null_keys(batch: Batch, star: Star) -> DataFrame:
@@ -178,11 +179,11 @@ def _screened(batch: Batch, star: Star) -> dict[Source, DataFrame]:
 
 
 def _coercion_counts(name: str, read_as: str, parsed: Column) -> Column:
-    blank, readable = F.count_if(is_blank(F.col(name))), F.count(parsed)
+    filled, readable = F.count(non_blank(F.col(name))), F.count(parsed)
     return F.struct(
         F.lit(name).alias("column_name"),
         F.lit(read_as).alias("read_as"),
-        blank.alias("blank_rows"),
+        (F.count("*") - filled).alias("blank_rows"),
         readable.alias("readable_rows"),
-        (F.count("*") - blank - readable).alias("unreadable_rows"),
+        (filled - readable).alias("unreadable_rows"),
     )

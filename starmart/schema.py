@@ -35,7 +35,8 @@ class Field:
 
 
 def struct_of(fields: tuple[Field, ...]) -> T.StructType:
-    return T.StructType([T.StructField(f.name, f.type, not f.required) for f in fields])
+    """The fields as a Spark schema. All are nullable there, as Spark reads any file column so."""
+    return T.StructType([T.StructField(f.name, f.type) for f in fields])
 
 
 _LOADED_AT = Field(LOAD_TIME, T.TimestampType(), required=True)

@@ -22,6 +22,12 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Sketches are kept per state and month; at the default of 128 groups Spark would sort instead.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # Unlike the default INT96, this type has statistics, so filters on load time skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # One refresh compiles more classes than the default of 100, and streams reuse them each batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column expression slows down building plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -75,7 +75,7 @@ CATALOGUE = Source(
     schema.PLANS,
     (
         SourceColumn("registro_operadora", "registro_ans", text.insurer_key, required=True),
-        SourceColumn("cd_plano", "cd_produto", text.plan_code, required=True),
+        SourceColumn("cd_plano", "cd_produto", text.non_blank, required=True),
         SourceColumn("nm_plano", "nome_plano"),
         SourceColumn("sgmt_assistencial", "segmentacao"),
         SourceColumn("gr_contratacao", "tipo_contratacao", text.contract_type),
@@ -95,7 +95,7 @@ HEAD_COUNTS = Source(
         SourceColumn(
             "cd_operadora", "sk_operadora", text.insurer_key, required=True, via="registro_ans"
         ),
-        SourceColumn("cd_plano", "sk_produto", text.plan_code, required=True, via="cd_produto"),
+        SourceColumn("cd_plano", "sk_produto", text.non_blank, required=True, via="cd_produto"),
         SourceColumn("sg_uf", "uf", text.state_code, required=True),
         SourceColumn("nm_municipio", "municipio"),
         SourceColumn("de_faixa_etaria", "faixa_etaria"),

@@ -123,7 +123,7 @@ def _value_profile(records: DataFrame) -> DataFrame:
     )
     per_type = []
     for kind in tests:
-        misses = ~F.col(f"is_{kind}")
+        misses = value.isNotNull() & ~F.col(f"is_{kind}")
         per_type.append(F.count_if(misses).alias(f"not_{kind}"))
         per_type.append(F.min(F.when(misses, line)).alias(f"first_not_{kind}"))
     zero_led = F.col("is_bigint") & value.startswith("0") & (value != "0")

@@ -1,5 +1,7 @@
 """Streams that load warehouse tables. No row is ever too late, so there are no watermarks."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -46,17 +48,21 @@ def upsert_plans(raw: DataFrame, settings: StreamSettings, warehouse: Warehouse)
 
 
 def replace_months(
-    lines: DataFrame, settings: StreamSettings, warehouse: Warehouse, headers: DataFrame
+    lines: DataFrame,
+    settings: StreamSettings,
+    warehouse: Warehouse,
+    find_headers: Callable[[], DataFrame],
 ) -> StreamingQuery:
     """Keep each month of the member fact at its newest delivery, in whatever order lines arrive.
 
     Rows are stamped with their delivery's time. A newer delivery replaces the month, more lines of
-    the one it holds are added to it, and an older one is ignored.
+    the one it holds are added to it, and an older one is ignored. A file's first line need not be
+    in the batch at hand, so `find_headers` supplies the parsed headers of all files known so far.
     """
 
     def write(batch: DataFrame, load: Load) -> None:
         table, star = warehouse.table(MEMBERS), warehouse.star()
-        records = good_records(batch, headers, HEAD_COUNTS)
+        records = good_records(batch, find_headers(), HEAD_COUNTS)
         stamped = records.withColumnRenamed("delivered_at", LOAD_TIME)
         rows = flag_unfit(screen_members(stamped, star.insurers, star.plans), MEMBERS, load.calendar)
         marked = F.col(REASON).isNotNull()

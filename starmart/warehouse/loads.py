@@ -43,13 +43,11 @@ class LoadReport:
 
 def conform(rows: DataFrame, spec: TableSpec, load_time: datetime) -> DataFrame:
     """Give rows the table's columns and types, filling omitted columns with their defaults."""
-    given = rows.columns
-    defaults = {f.name: f.default for f in spec.fields} | {LOAD_TIME: load_time}
-    columns = [
-        (F.col(f.name) if f.name in given else F.lit(defaults[f.name])).cast(f.type).alias(f.name)
-        for f in spec.fields
-    ]
-    return rows.select(*columns, *(name for name in (REASON, RECORD) if name in given))
+    given = rows.schema
+    defaults = {f.name: load_time if f.name == LOAD_TIME else f.default for f in spec.fields}
+    omitted = {name: F.lit(value) for name, value in defaults.items() if name not in given.names}
+    marks = [given[name] for name in (REASON, RECORD) if name in given.names]
+    return rows.withColumns(omitted).to(T.StructType(spec.struct.fields + marks))
 
 
 def upsert(

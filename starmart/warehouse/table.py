@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starmart.errors import ConcurrentWrite
+from starmart.errors import ConcurrentWrite, MissingTable
 from starmart.filesystem import FileSystem
 from starmart.operators.reshape import stack
 from starmart.operators.screening import REASON
@@ -112,7 +112,7 @@ class Table:
 
     def read(self) -> DataFrame:
         if not self.exists:
-            raise FileNotFoundError(f"there is no table {self.spec.name} at {self.root}")
+            raise MissingTable(f"there is no table {self.spec.name} at {self.root}")
         return self.scan(self.folders, self.spec.struct)
 
     def quarantined(self) -> DataFrame:
@@ -128,7 +128,7 @@ class Table:
         if folders.by_period:
             reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/data")
             paths = [self._resolve(path) for path in folders.by_period]
-            parts.append(reader.parquet(*paths).select(schema.names))
+            parts.append(reader.parquet(*paths).to(schema))
         for path, replaced in folders.mixed.items():
             rows = self.spark.read.schema(schema).parquet(self._resolve(path))
             parts.append(rows.where(~self.in_periods(replaced)) if replaced else rows)
@@ -207,8 +207,7 @@ class Table:
         return f"{self.root}/{path}" if path.startswith("data/") else path
 
     def _empty(self, schema: T.StructType) -> DataFrame:
-        nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
-        return self.spark.range(1).select(nulls).limit(0)
+        return self.spark.range(1).limit(0).to(schema)
 
 
 def _period_of(folder_name: str) -> Period:

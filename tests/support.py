@@ -11,6 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from starmart.schema import TableSpec
+from starmart.sources.layouts import Source
+from starmart.star import Star
+
 LOADED_AT = datetime(2026, 3, 1, 6, tzinfo=UTC)
 
 
@@ -35,10 +39,19 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, chosen.collect()), key=_sort_key)
 
 
+def raw_rows(spark: SparkSession, source: Source, rows: list[dict]) -> DataFrame:
+    """A source's staged text. Rows of a dimension source are numbered unless they say otherwise."""
+    return frame(spark, [{"row_no": n} | row for n, row in enumerate(rows)], source.raw_schema)
+
+
+def star_of(spark: SparkSession, tables: dict[TableSpec, list[dict]]) -> Star:
+    return Star(lambda spec: frame(spark, tables.get(spec, []), spec.struct))
+
+
 def final_plan(rows: DataFrame) -> str:
     """Run the query and return the plan that adaptive execution settled on."""
     rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==\n+-")[0]
+    return rows._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0]
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
