@@ -2,13 +2,16 @@
 
 A pattern decides what is readable and a cast does the conversion, because Spark's casts alone
 accept too much: a bare year as a date, or an exponent in an amount.
+
+Keep these expressions small. Spark compiles all of a source's columns into one method, and the
+JVM only interprets a method of more than 8,000 bytes, at a fraction of the speed.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starmart.functions.text import WHITE_SPACE
+from starmart.functions.text import WHITE_SPACE, first_match
 
 # Wider than the stored type, so that an oversized amount is reported rather than lost.
 PARSED_MONEY = T.DecimalType(38, 2)
@@ -21,7 +24,7 @@ _TIME = r"[T ]\d\d?:\d\d.*"
 _DAY_FIRST = rf"(\d\d)/(\d\d)/({_YEAR})"
 _WHOLE_NUMBER, _FRACTION = r"[+-]?\d+", r"\.\d+"
 
-_MONEY = r"[+-]?\d{1,35}(?:,\d+)?"
+_MONEY = r"^[+-]?\d{1,35}(?:,\d+)?\z"
 _MONEY_DECORATION = rf"[.{WHITE_SPACE}]|R\$"
 _USUAL_MONEY = r"^-?\d[\d.]{0,34},\d\d\z"
 
@@ -33,7 +36,7 @@ def parse_month(text: Column) -> Column:
 
 def parse_date(text: Column) -> Column:
     """A real day written `dd/MM/yyyy` or `yyyy-MM-dd`; a time after the latter is ignored."""
-    reordered = F.regexp_replace(_matching(text, _DAY_FIRST), _DAY_FIRST, "$3-$2-$1")
+    reordered = F.regexp_replace(_extract(text, _DAY_FIRST), _DAY_FIRST, "$3-$2-$1")
     return F.coalesce(_matching(text, ISO_DAY, ignored=_TIME), reordered).try_cast("date")
 
 
@@ -48,16 +51,16 @@ def parse_money(text: Column) -> Column:
     A point always groups thousands, so `12.34` is 1234.00.
     """
     amount = F.when(text.rlike(_USUAL_MONEY), F.replace(text, F.lit("."))).otherwise(
-        _matching(F.regexp_replace(text, _MONEY_DECORATION, ""), _MONEY)
+        first_match(F.regexp_replace(text, _MONEY_DECORATION, ""), _MONEY)
     )
     return F.replace(amount, F.lit(","), F.lit(".")).try_cast(PARSED_MONEY)
 
 
 def _matching(text: Column, pattern: str, ignored: str = "") -> Column:
-    """The text without surrounding white space and an `ignored` tail, if that fits the pattern.
+    """`_extract`, with a cheaper test first for the many values that fit as they stand."""
+    return F.when(text.rlike(rf"^{pattern}\z"), text).otherwise(_extract(text, pattern, ignored))
 
-    Most values fit as they stand, and testing that costs half as much as extracting.
-    """
-    padded = rf"^{WHITE_SPACE}*+({pattern})(?:{ignored})?+{WHITE_SPACE}*+\z"
-    extracted = F.when(text.rlike(padded), F.regexp_extract(text, padded, 1))
-    return F.when(text.rlike(rf"^{pattern}\z"), text).otherwise(extracted)
+
+def _extract(text: Column, pattern: str, ignored: str = "") -> Column:
+    """The text without surrounding white space and an `ignored` tail, if that fits the pattern."""
+    return first_match(text, rf"^{WHITE_SPACE}*+({pattern})(?:{ignored})?+{WHITE_SPACE}*+\z", 1)

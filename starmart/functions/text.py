@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 # A pattern for any Unicode white space. Spark's `trim` knows only the plain space.
 WHITE_SPACE = r"\p{IsWhite_Space}"
+_CONTENT = rf"(?s)[^{WHITE_SPACE}](?:.*[^{WHITE_SPACE}])?"
 
 INSURER_KEY_WIDTH = 6
 
@@ -12,17 +13,19 @@ INSURER_KEY_WIDTH = 6
 CONTRACT_TYPES = {"IND": "Individual", "COL_EMP": "Coletivo Empresarial"}
 
 
+def first_match(text: Column, pattern: str, group: int = 0) -> Column:
+    """A group of the pattern's first match. Unlike `regexp_extract`, null if there is none."""
+    return F.get(F.regexp_extract_all(text, F.lit(pattern), group), 0)
+
+
 def strip(text: Column) -> Column:
     """Remove leading and trailing white space, tabs and no-break spaces included."""
-    # Nearly all values start and end with visible ASCII, which is cheaper to see than to match.
-    tidy = text.between("!", "~") & text.substr(-1, 1).between("!", "~")
-    margins = rf"^{WHITE_SPACE}++|(?<!{WHITE_SPACE}){WHITE_SPACE}++\z"
-    return F.when(tidy, text).otherwise(F.regexp_replace(text, margins, ""))
+    return F.when(_is_tidy(text), text).otherwise(F.regexp_extract(text, _CONTENT, 0))
 
 
 def non_blank(text: Column) -> Column:
     """The stripped text, or null if nothing is left."""
-    return F.nullif(strip(text), F.lit(""))
+    return F.when(_is_tidy(text), text).otherwise(first_match(text, _CONTENT))
 
 
 def insurer_key(text: Column) -> Column:
@@ -55,3 +58,9 @@ def contract_type(text: Column) -> Column:
     """Spell out an abbreviated contract type; any other value passes unchanged."""
     spelled_out = [F.when(text == short, full) for short, full in CONTRACT_TYPES.items()]
     return F.coalesce(*spelled_out, text)
+
+
+def _is_tidy(text: Column) -> Column:
+    """Whether the text starts and ends with visible ASCII. Most does, and then needs no regex."""
+    last = text.substr(-1, 1)
+    return (text >= "!") & (text <= "~") & (last >= "!") & (last <= "~")

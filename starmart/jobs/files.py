@@ -46,4 +46,5 @@ def csv_infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's columns against its source's layout: missing, extra and colliding ones."""
-    return profiling.header_report(lines(spark, data_dir))
+    delivered = lines(spark, data_dir)
+    return profiling.header_report(delivered, read_headers(delivered))

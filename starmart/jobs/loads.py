@@ -93,4 +93,4 @@ def reclassify_ledger(spark: SparkSession, data_dir: str, rules: Rules = REVISED
     before = ledger.read()
     group = account_group(F.col("descricao_conta"), rules)
     loads.update_where(ledger, ~group.eqNullSafe(F.col("grupo_conta")), {"grupo_conta": group})
-    return group_moves(before, rules)
+    return group_moves(before, ledger.read())

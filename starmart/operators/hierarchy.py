@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.joins import lookup
 
-_PREFIX = "_prefix"
+_PREFIX, _CUT = "_prefix", "_prefix_length"
 
 
 def mark_leaves(nodes: DataFrame, tree: Sequence[str], code: str) -> DataFrame:
@@ -27,20 +27,21 @@ def mark_leaves(nodes: DataFrame, tree: Sequence[str], code: str) -> DataFrame:
 def roll_up(nodes: DataFrame, tree: Sequence[str], code: str, amount: str) -> DataFrame:
     """Add `parent_code`, `root_code`, `depth` and `leaf_total` to nodes from `mark_leaves`.
 
-    Codes must be unique within a tree. `leaf_total` sums the amounts of the leaves beneath a
-    node, and is a leaf's own amount. Levels may be skipped.
+    Codes must be unique within a tree, and not empty. `leaf_total` sums the amounts of the leaves
+    beneath a node, and is a leaf's own amount. Levels may be skipped.
     """
     node = [*tree, code]
     branches = nodes.where(~F.col("is_leaf")).select(*tree, F.col(code).alias(_PREFIX))
-    links = lookup(_with_prefixes(nodes, code), branches, [*tree, _PREFIX], "left_semi")
-    # Among prefixes of one code, the longer sorts after the shorter.
+    candidates = _with_prefixes(nodes, code, shortest=1)
+    # Branches may be half of all nodes, too many to repeat more than twice.
+    links = lookup(candidates, branches, [*tree, _PREFIX], "left_semi", salts=2)
     ancestry = links.groupBy(*node).agg(
-        F.max(_PREFIX).alias("parent_code"),
-        F.min(_PREFIX).alias("root_code"),
+        F.substring(code, 1, F.max(_CUT)).alias("parent_code"),
+        F.substring(code, 1, F.min(_CUT)).alias("root_code"),
         F.count("*").alias("depth"),
     )
     beneath = (
-        _with_prefixes(nodes.where("is_leaf"), code)
+        candidates.where("is_leaf")
         .groupBy(*tree, F.col(_PREFIX).alias(code))
         .agg(F.sum(amount).cast(nodes.schema[amount].dataType).alias("leaf_total"))
     )
@@ -57,12 +58,9 @@ def roll_up(nodes: DataFrame, tree: Sequence[str], code: str, amount: str) -> Da
     )
 
 
-def _with_prefixes(nodes: DataFrame, code: str) -> DataFrame:
-    """Repeat each node once per shorter prefix of its code, the empty prefix included."""
+def _with_prefixes(nodes: DataFrame, code: str, shortest: int = 0) -> DataFrame:
+    """Repeat each node once per prefix of its code, from the `shortest` up to all but its end."""
     length = F.length(code)
-    cuts = F.when(length > 0, F.sequence(F.lit(0), length - 1))
-    return (
-        nodes.withColumn("_cut", F.explode(cuts))
-        .withColumn(_PREFIX, F.substring(code, 1, F.col("_cut")))
-        .drop("_cut")
-    )
+    cuts = F.when(length > shortest, F.sequence(F.lit(shortest), length - 1))
+    prefix = F.substring(code, 1, F.col(_CUT))
+    return nodes.withColumn(_CUT, F.explode(cuts)).withColumn(_PREFIX, prefix)

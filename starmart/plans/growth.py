@@ -41,12 +41,14 @@ def member_trend_forecast(star: Star, min_months: int = MIN_TREND_MONTHS) -> Dat
     """
     month = F.trunc("sk_data", "month").alias("month")
     points = members_per_insurer(star.members, star.insurers_with(), "uf", month)
-    next_month = points.agg(F.add_months(F.max("month"), 1)).scalar()
+    last_days = star.members.groupBy("sk_operadora").agg(F.max("sk_data").alias("sk_data"))
+    known = last_days.join(star.insurers, "sk_operadora", "left_semi")
+    next_month = known.agg(F.date_add(F.last_day(F.max("sk_data")), 1)).scalar()
     # Time is counted from the forecast month, which makes the intercept the forecast.
     x = (month_number(F.col("month")) - month_number(F.col("forecast_month"))).cast("long")
-    y = F.col("total_vidas").cast(T.DecimalType(20, 0))
-    n, sum_x, sum_y = F.count("*"), F.sum(x), F.sum(y)
-    sum_xx, sum_xy = F.sum(x * x), F.sum(x * y)
+    y, wide = F.col("total_vidas"), T.DecimalType(19, 0)
+    n, sum_x, sum_xx = F.count("*"), F.sum(x), F.sum(x * x)
+    sum_y, sum_xy = F.sum(y).cast(wide), F.sum(x * y).cast(wide)
     spread = n * sum_xx - sum_x * sum_x
     return (
         points.withColumn("forecast_month", next_month)

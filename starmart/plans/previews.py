@@ -1,6 +1,6 @@
 """What a load would change. Loads keep no history in the tables, so it pays to look first."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.measures import statement_totals
@@ -8,6 +8,7 @@ from starmart.operators.reshape import labelled
 from starmart.operators.screening import misfit
 from starmart.plans.finance import rounded_loss_ratio
 from starmart.schema import TableSpec
+from starmart.session import materialize
 from starmart.star import Star
 
 
@@ -67,28 +68,37 @@ def dimension_changes(stored: DataFrame, batch: DataFrame, spec: TableSpec) -> D
 
 
 def restatement_impact(star: Star, batch: DataFrame) -> DataFrame:
-    """Each insurer's figures before and after, in the quarters that a ledger batch would reload."""
+    """Each insurer's figures before and after, in the quarters that a ledger batch would reload.
+
+    The batch is summed first, so that only its own quarters are read from the stored ledger.
+    """
     grain = ["trimestre_ref", "sk_operadora"]
 
     def side(rows: DataFrame, name: str) -> DataFrame:
         totals = rows.groupBy(grain).agg(*statement_totals())
-        return totals.select(
+        figures = totals.select(
             *grain,
             F.col("receita").alias(f"{name}_receita"),
             F.col("despesa").alias(f"{name}_despesa"),
             rounded_loss_ratio().alias(f"{name}_ratio_pct"),
         )
+        return materialize(figures.join(star.insurers_with(), "sk_operadora"), f"{name}-totals")
 
-    paired = side(star.ledger, "old").join(side(batch, "new"), grain, "full")
-    known = paired.join(star.insurers_with(), "sk_operadora")
-    on_both_sides = (F.count("old_receita") > 0) & (F.count("new_receita") > 0)
-    reloaded = known.groupBy("trimestre_ref").agg(on_both_sides.alias("reloaded")).where("reloaded")
+    new = side(batch, "new")
+    old = side(star.ledger.where(_in_quarters_of(new)), "old")
+    restating = new.where(_in_quarters_of(old))
     figures = ("receita", "despesa", "ratio_pct")
     same_revenue = F.col("old_receita").eqNullSafe(F.col("new_receita"))
     same_expense = F.col("old_despesa").eqNullSafe(F.col("new_despesa"))
-    return known.join(reloaded, "trimestre_ref", "left_semi").select(
+    return old.join(restating, [*grain, "registro_ans"], "full").select(
         "trimestre_ref",
         "registro_ans",
         *(f"{name}_{figure}" for figure in figures for name in ("old", "new")),
         (~(same_revenue & same_expense)).alias("restated"),
     )
+
+
+def _in_quarters_of(totals: DataFrame) -> Column:
+    """A filter that scans can skip by. The calendar bounds the number of quarters in it."""
+    (quarters,) = totals.agg(F.collect_set("trimestre_ref")).first()
+    return F.col("trimestre_ref").isin(quarters)

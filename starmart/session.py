@@ -24,6 +24,8 @@ SESSION_SETTINGS = {
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Unlike the default INT96, this type has statistics, so filters on load time skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # The JVM never compiles a longer method, so split such a stage into its operators instead.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # One refresh compiles more classes than the default of 100, and streams reuse them each batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows down building plans.

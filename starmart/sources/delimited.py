@@ -58,12 +58,6 @@ def is_data_line() -> Column:
     return (F.col("line_no") > 1) & ~F.col("line_bytes").isin(b"", b"\r")
 
 
-def field_value(field: Column) -> Column:
-    """A field without its quoting; null if it is empty."""
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
-
-
 def parse_headers(lines: DataFrame) -> DataFrame:
     """One row per file that has a first line, with its `header_texts` and `column_names`.
 
@@ -71,7 +65,7 @@ def parse_headers(lines: DataFrame) -> DataFrame:
     """
     raw, mark = F.col("line_bytes"), F.lit(_BYTE_ORDER_MARK)
     unmarked = F.when(raw.startswith(mark), F.substr(raw, F.lit(4))).otherwise(raw)
-    texts = F.transform("fields", field_value)
+    texts = F.transform("fields", lambda field: F.when(field != "", field))
     names = F.transform(
         texts, lambda text: F.translate(F.lower(text), NAME_SEPARATORS, "_" * len(NAME_SEPARATORS))
     )
@@ -101,7 +95,7 @@ def list_files(lines: DataFrame, headers: DataFrame) -> DataFrame:
 
 
 def screen_lines(lines: DataFrame, headers: DataFrame, *from_header: Column | str) -> DataFrame:
-    """The data lines with their still quoted `fields`, and a `reason` on those that are no record.
+    """The data lines with their `fields`, and a `reason` on those that are no record.
 
     `from_header` are further columns to compute once per header and to repeat on its lines.
     """
@@ -126,21 +120,19 @@ def screen_records(lines: DataFrame, headers: DataFrame, source: Source) -> Data
     and listed in `undelivered`. Values are decoded and unquoted, but not stripped or converted.
     """
     names = source.column_names
-    places = [F.array_position("column_names", n).cast("int").alias(f"_at_{n}") for n in names]
+    places = [F.expr(f"int(array_position(column_names, '{n}')) - 1 AS _at_{n}") for n in names]
     undelivered = F.array_except(F.lit(names), "column_names").alias(UNDELIVERED)
     own_lines = lines.where(F.col("source_name") == source.name)
-    good = F.col(REASON).isNull()
-    picked = screen_lines(own_lines, headers, *places, undelivered).select(
+    return screen_lines(own_lines, headers, *places, undelivered).selectExpr(
         "file_name",
         "line_no",
         "source_name",
         "delivered_at",
-        *(F.when(good, F.get("fields", F.col(f"_at_{n}") - 1)).alias(n) for n in names),
+        *(f"nullif(get(fields, _at_{n}), '') AS {n}" for n in names),
         UNDELIVERED,
         REASON,
-        F.when(~good, F.col("line_bytes")).alias("line_bytes"),
+        f"nvl2({REASON}, line_bytes, NULL) AS line_bytes",
     )
-    return picked.withColumns({name: field_value(F.col(name)) for name in names})
 
 
 def good_records(lines: DataFrame, headers: DataFrame, source: Source) -> DataFrame:
@@ -158,7 +150,7 @@ def _split(lines: DataFrame) -> DataFrame:
     )
     quoted_fields = F.regexp_extract_all(F.concat(text, F.lit(";")), F.lit(f"({_FIELD});"), 1)
     fields = F.when(~text.contains('"'), F.split(text, ";")).when(
-        text.rlike(_WELL_QUOTED), quoted_fields
+        text.rlike(_WELL_QUOTED), F.transform(quoted_fields, _unquote)
     )
     return (
         lines.withColumn("_content", without_return.otherwise(raw))
@@ -167,6 +159,11 @@ def _split(lines: DataFrame) -> DataFrame:
     )
 
 
+def _unquote(field: Column) -> Column:
+    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inner).otherwise(field)
+
+
 def _header_fault() -> Column:
     names = F.col("column_names")
     required = F.coalesce(

@@ -7,11 +7,19 @@ from pyspark.sql import types as T
 from starmart.functions.parsing import ISO_DAY
 from starmart.operators.ranking import nth_smallest
 from starmart.operators.screening import REASON
-from starmart.sources.delimited import LATIN_1, UTF_8, field_value, parse_headers, screen_lines
+from starmart.sources.delimited import LATIN_1, UTF_8, screen_lines
 from starmart.sources.layouts import SOURCES, Source
 
 SAMPLE_RECORDS = 50_000
 
+# The types that inference tries, narrowest first, and the shapes of value that each can hold.
+_SHAPES_HELD = {
+    "bigint": ["integer", "zero_led"],
+    "double": ["integer", "zero_led", "number"],
+    "date": ["day"],
+    "string": ["integer", "zero_led", "number", "day", "text"],
+}
+
 
 def detect_charsets(lines: DataFrame) -> DataFrame:
     """Tell each file's charset from its bytes.
@@ -42,9 +50,9 @@ def charset_report(lines: DataFrame) -> DataFrame:
     )
 
 
-def header_report(lines: DataFrame) -> DataFrame:
+def header_report(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Set each file's header against its source's layout: missing, extra and colliding columns."""
-    fields = parse_headers(lines).select(
+    fields = headers.select(
         "file_name", "header_texts", F.posexplode("column_names").alias("index", "column_name")
     )
     found = (
@@ -73,65 +81,60 @@ def infer_types(lines: DataFrame, headers: DataFrame, sample: int = SAMPLE_RECOR
     `misfits` are later values that the inferred type cannot hold, and `lost_zeros` are codes that
     would lose their leading zeros as numbers. They are why loads read every column as text.
 
-    A type suits the sample if its first misfit comes after the sample's last record. So the
-    sample never has to be cut out, and no file has to be sorted.
+    A shape of value is in the sample if it first occurs by the sample's last line. So the sample
+    never has to be cut out, and no file has to be sorted.
     """
     records = screen_lines(lines, headers).where(F.col(REASON).isNull())
     sample_ends = nth_smallest(records, "file_name", "line_no", sample)
     columns = headers.where(F.col("header_fault").isNull()).select(
         "file_name", F.posexplode("column_names").alias("index", "column_name")
     )
-    profile = columns.join(_value_profile(records), ["file_name", "index"], "left").join(
-        sample_ends.withColumnRenamed("line_no", "sample_end"), "file_name", "left"
-    )
-
-    def in_sample(line: str) -> Column:
-        return F.coalesce(F.col(line) <= F.col("sample_end"), F.col(line).isNotNull())
-
-    kinds = list(_type_tests(F.col("value")))
-    suited = [F.when(~in_sample(f"first_not_{kind}"), kind) for kind in kinds]
-    inferred = F.coalesce(F.when(~in_sample("first_value"), "string"), *suited, F.lit("string"))
-    chosen = F.col("inferred_type")
-    misfits = F.coalesce(*(F.when(chosen == kind, F.col(f"not_{kind}")) for kind in kinds))
-    return profile.withColumn("inferred_type", inferred).select(
-        "file_name",
-        "column_name",
-        "inferred_type",
-        F.zeroifnull("value_count").alias("value_count"),
-        F.zeroifnull(misfits).alias("misfits"),
-        F.zeroifnull(F.when(chosen == "bigint", F.col("zero_led"))).alias("lost_zeros"),
-    )
+    shape = F.col("shape")
+    sampled = F.isnull("line_no") | (F.col("first_line") <= F.col("line_no"))
 
+    def values_where(condition: Column) -> Column:
+        return F.zeroifnull(F.sum(F.when(condition, F.col("values"))))
 
-def _type_tests(value: Column) -> dict[str, Column]:
-    """The types that inference tries, narrowest first."""
-    return {
-        "bigint": value.rlike(r"^-?\d{1,18}\z"),
-        "double": value.rlike(r"^-?\d+(?:\.\d+)?\z"),
-        "date": value.rlike(rf"^{ISO_DAY}\z") & value.try_cast(T.DateType()).isNotNull(),
-    }
+    suited = [
+        F.when(F.bool_and(F.when(sampled, shape.isin(held))), kind)
+        for kind, held in _SHAPES_HELD.items()
+    ]
+    inferred = F.coalesce(*suited, F.lit("string"))
+    misfits = [
+        F.when(inferred == kind, values_where(~shape.isin(held)))
+        for kind, held in _SHAPES_HELD.items()
+    ]
+    lost_zeros = F.when(inferred == "bigint", values_where(shape == "zero_led")).otherwise(0)
+    return (
+        columns.join(_value_shapes(records), ["file_name", "index"], "left")
+        .join(sample_ends, "file_name", "left")
+        .groupBy("file_name", "column_name")
+        .agg(
+            inferred.alias("inferred_type"),
+            values_where(shape.isNotNull()).alias("value_count"),
+            F.coalesce(*misfits).alias("misfits"),
+            lost_zeros.alias("lost_zeros"),
+        )
+    )
 
 
-def _value_profile(records: DataFrame) -> DataFrame:
-    """For each file and field index, how many values miss each type and where the first does."""
-    value, line = F.col("value"), F.col("line_no")
-    tests = _type_tests(value)
-    values = (
-        records.select("file_name", "line_no", F.posexplode("fields").alias("index", "field"))
-        .withColumn("value", field_value(F.col("field")))
-        .withColumns({f"is_{kind}": test for kind, test in tests.items()})
+def _value_shapes(records: DataFrame) -> DataFrame:
+    """For each file, field index and shape of value, how often it occurs and where it first does."""
+    value = F.col("value")
+    integer = F.when(value.startswith("0") & (value != "0"), "zero_led").otherwise("integer")
+    # Only a digit or a minus sign can start anything but text, and they sort between these two.
+    shape = (
+        F.when((value < "-") | (value > ":"), "text")
+        .when(value.rlike(r"^-?\d{1,18}\z"), integer)
+        .when(value.rlike(r"^-?\d+(?:\.\d+)?\z"), "number")
+        .when(value.rlike(rf"^{ISO_DAY}\z") & value.try_cast("date").isNotNull(), "day")
+        .otherwise("text")
     )
-    per_type = []
-    for kind in tests:
-        misses = value.isNotNull() & ~F.col(f"is_{kind}")
-        per_type.append(F.count_if(misses).alias(f"not_{kind}"))
-        per_type.append(F.min(F.when(misses, line)).alias(f"first_not_{kind}"))
-    zero_led = F.col("is_bigint") & value.startswith("0") & (value != "0")
-    return values.groupBy("file_name", "index").agg(
-        F.count(value).alias("value_count"),
-        F.min(F.when(value.isNotNull(), line)).alias("first_value"),
-        F.count_if(zero_led).alias("zero_led"),
-        *per_type,
+    return (
+        records.select("file_name", "line_no", F.posexplode_outer("fields").alias("index", "value"))
+        .where(value != "")
+        .groupBy("file_name", "index", shape.alias("shape"))
+        .agg(F.count("*").alias("values"), F.min("line_no").alias("first_line"))
     )
 
 

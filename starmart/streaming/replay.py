@@ -1,10 +1,10 @@
 """Replaying a staged table through a streaming job, to backfill it or to rehearse its restarts."""
 
+import math
 from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,6 +12,8 @@ from starmart.filesystem import FileSystem
 from starmart.session import scratch_folder
 from starmart.streaming.runner import StreamSettings, read_inbox
 
+_WORTHWHILE_FILE_ROWS = 20_000
+
 
 def replay(
     rows: DataFrame,
@@ -22,15 +24,23 @@ def replay(
 ) -> None:
     """Deliver all rows to a job's inbox in instalments, which it reads with the given schema.
 
-    The job stops after each instalment and starts again from its checkpoint for the next. Rows are
-    dealt out in turn, so every period and every file arrives in pieces and out of order.
+    The job stops after each instalment and starts again from its checkpoint for the next. The table
+    is cut into files that are dealt out in turn, so its rows arrive out of order.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "replay")
-    files = FileSystem(spark, folder)
-    dealt = rows.withColumn("instalment", F.pmod(F.monotonically_increasing_id(), instalments))
-    dealt.write.partitionBy("instalment").parquet(f"{folder}/waiting")
+    waiting, inbox, files = f"{folder}/waiting", f"{folder}/inbox", FileSystem(spark, folder)
+    rows.write.option("maxRecordsPerFile", _rows_per_file(rows, instalments)).parquet(waiting)
+    names = files.names(waiting)
     settings = StreamSettings(f"{folder}/checkpoint", load_time=load_time)
-    for instalment in files.names(f"{folder}/waiting"):
-        files.move(f"{folder}/waiting/{instalment}", f"{folder}/inbox/{instalment}")
-        start_job(read_inbox(spark, f"{folder}/inbox", schema), settings).awaitTermination()
+    for first in range(min(instalments, len(names))):
+        for name in names[first::instalments]:
+            files.move(f"{waiting}/{name}", f"{inbox}/{name}")
+        start_job(read_inbox(spark, inbox, schema), settings).awaitTermination()
+
+
+def _rows_per_file(rows: DataFrame, instalments: int) -> int:
+    """Few enough to give each instalment a file, and one per core if that leaves them sizeable."""
+    per_instalment = math.ceil(rows.count() / instalments)
+    per_core = math.ceil(per_instalment / rows.sparkSession.sparkContext.defaultParallelism)
+    return min(per_instalment, max(per_core, _WORTHWHILE_FILE_ROWS))

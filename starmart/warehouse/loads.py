@@ -13,7 +13,15 @@ from starmart.config import DEFAULT_CALENDAR, DateRange
 from starmart.errors import BatchRefused
 from starmart.operators.merge import ABSENT, dimension_key, fact_key, set_where, update_matches
 from starmart.operators.ranking import keep_last
-from starmart.operators.screening import REASON, RECORD, Reason, flag_unfit, misfit, reason_counts
+from starmart.operators.screening import (
+    REASON,
+    RECORD,
+    Reason,
+    flag_unfit,
+    loadable,
+    misfit,
+    reason_counts,
+)
 from starmart.schema import LOAD_TIME, TableSpec
 from starmart.warehouse.table import BatchId, Folders, Period, Table
 
@@ -80,7 +88,7 @@ def insert_absent(table: Table, batch: DataFrame, load: Load) -> None:
     Rows that do not fit are left out, and the other columns take their defaults.
     """
     keys = list(table.spec.natural_key)
-    fitting = batch.select(keys).distinct().where(misfit(table.spec, keys, load.calendar).isNull())
+    fitting = loadable(batch.select(keys).distinct(), table.spec, load.calendar)
     _rewrite(table, _merge(table, fitting, load, keys, update=[]), load.batch_id)
 
 
@@ -139,16 +147,18 @@ def update_where(table: Table, condition: Column, values: Mapping[str, Column])
         return
     if period in values:
         raise ValueError(f"{period} partitions {table.spec.name}; reload the rows to move them")
-    periods = periods_in(stored.where(condition), table.spec)
+    periods = periods_in(stored, table.spec, condition)
     if periods:
         updated = set_where(stored.where(table.in_periods(periods)), condition, values)
         rewrite_periods(table, updated, periods)
 
 
-def periods_in(rows: DataFrame, spec: TableSpec) -> list[Period]:
-    """The periods that the rows lie in. Their number depends on the time span, not on volume."""
-    periods = rows.select(spec.period).distinct().select(F.col(spec.period).cast(T.StringType()))
-    return [period for (period,) in periods.collect()]
+def periods_in(rows: DataFrame, spec: TableSpec, where: Column | None = None) -> list[Period]:
+    """The periods with a row, or with one that meets a condition. The time span bounds them."""
+    # In an aggregate Spark computes the repeated parts of a condition once; in a filter it does not.
+    found = F.bool_or(F.lit(True) if where is None else where).alias("found")
+    periods = rows.groupBy(spec.period).agg(found).where("found")
+    return [period for (period,) in periods.select(F.col(spec.period).cast("string")).collect()]
 
 
 def rewrite_periods(

@@ -5,6 +5,7 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from starmart.config import Focus
 from starmart.errors import CheckFailed
@@ -126,9 +127,28 @@ def test_filters_and_projections_reach_the_scan(spark, configure):
     "name",
     ["market_share", "market_page_sliced", "finance_page_sliced", "check_foreign_keys", "restatement_impact"],
 )
-def test_results_with_several_parts_scan_each_fact_once(spark, configure, no_broadcast, name):
+def test_results_with_several_parts_scan_each_fact_once(
+    spark, configure, no_broadcast, monkeypatch, name
+):
+    plans, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer, path):
+        plans.append(final_plan(writer._df))
+        write(writer, path)
+
     configure({"spark.sql.maxMetadataStringLength": "1000"})
-    plan = final_plan(JOBS[name](spark, sample_folder("sf0.01")))
-    scans = re.findall(r"(?:stored|raw)_(?:members|ledger)\.parquet", plan)
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    plans.append(final_plan(JOBS[name](spark, sample_folder("sf0.01"))))
+    scans = re.findall(r"(?:stored|raw)_(?:members|ledger)\.parquet", "\n".join(plans))
     assert scans
     assert len(scans) == len(set(scans))
+
+
+@pytest.mark.parametrize(
+    "name", ["dim_insurer", "dim_plan", "fact_members", "periods_to_replace", "rejection_reasons"]
+)
+def test_cleaning_stays_small_enough_for_the_jit_compiler(spark, configure, name):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    execution = JOBS[name](spark, sample_folder("sf0.001"))._jdf.queryExecution()
+    stages = spark._jvm.PythonSQLUtils.explainString(execution, "codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", stages))) < 8_000
