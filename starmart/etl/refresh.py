@@ -18,6 +18,7 @@ from starmart.etl.publish import publish
 from starmart.functions.accounts import ACCOUNT_RULES, Rules
 from starmart.functions.text import is_missing_marker
 from starmart.operators.merge import set_where
+from starmart.operators.sizing import spread_if_small
 from starmart.plans.audits import require_clean
 from starmart.plans.calendar import calendar_rows
 from starmart.plans.cleaning import POSITION, screen_dimension, screen_ledger, screen_members
@@ -31,6 +32,7 @@ from starmart.sources.layouts import (
     REGISTRY,
     SOURCES,
     Batch,
+    Source,
     require_columns,
 )
 from starmart.warehouse import loads
@@ -140,7 +142,7 @@ def load_members(
     warehouse: Warehouse, raw: DataFrame, insurers: DataFrame, plans: DataFrame | None, load: Load
 ) -> LoadReport:
     """Replace the months that the head counts cover."""
-    screened = screen_members(raw, insurers, plans)
+    screened = screen_members(_by_period(raw, HEAD_COUNTS), insurers, plans, load.calendar)
     return loads.replace_periods(warehouse.table(MEMBERS), screened, load)
 
 
@@ -153,7 +155,7 @@ def load_ledger(
     quarter: str | None = None,
 ) -> LoadReport:
     """Replace the quarters that the balances cover."""
-    screened = screen_ledger(raw, insurers, rules, quarter)
+    screened = screen_ledger(_by_period(raw, BALANCES), insurers, rules, quarter)
     return loads.replace_periods(warehouse.table(LEDGER), screened, load)
 
 
@@ -166,3 +168,9 @@ def check_quality(
     table = warehouse.table(QUALITY_CHECKS)
     loads.overwrite(table, quality_report(warehouse.star(), focus, min_rows))
     return table.read()
+
+
+def _by_period(raw: DataFrame, source: Source) -> DataFrame:
+    """Let several cores load a small batch, each with whole periods so that files stay few."""
+    require_columns(raw, source)
+    return spread_if_small(raw, source.feeding("sk_data").name)

@@ -56,12 +56,15 @@ def market_cards(focus: Focus) -> list[Column]:
     ]
 
 
+def balance_in(group: str, where: Column | None = None) -> Column:
+    """A row's closing balance if it lies in the account group and meets `where`, else null."""
+    counted = F.col("grupo_conta") == group
+    return F.when(counted if where is None else counted & where, F.col("vl_saldo_final"))
+
+
 def closing_balance(group: str, where: Column | None = None) -> Column:
     """The closing balances of one account group, optionally over some of the rows only."""
-    counted = F.col("grupo_conta") == group
-    if where is not None:
-        counted &= where
-    return F.sum(F.when(counted, F.col("vl_saldo_final"))).cast(MONEY_TOTAL)
+    return F.sum(balance_in(group, where)).cast(MONEY_TOTAL)
 
 
 def revenue(where: Column | None = None) -> Column:

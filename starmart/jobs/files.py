@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.etl import staging
 from starmart.jobs.inputs import lines, trial_warehouse
-from starmart.sources import profiling
-from starmart.sources.delimited import good_records, read_headers
+from starmart.sources import inference, profiling
+from starmart.sources.delimited import good_records, parse_headers, read_headers
 from starmart.sources.layouts import BALANCES, SOURCES, Source
 
 
@@ -41,10 +41,10 @@ def csv_detect_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column types that a sample of each file suggests, and what they would damage."""
     delivered = lines(spark, data_dir)
-    return profiling.infer_types(delivered, read_headers(delivered))
+    return inference.infer_types(delivered, read_headers(delivered))
 
 
 def normalize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's columns against its source's layout: missing, extra and colliding ones."""
     delivered = lines(spark, data_dir)
-    return profiling.header_report(delivered, read_headers(delivered))
+    return profiling.header_report(delivered, parse_headers(delivered))

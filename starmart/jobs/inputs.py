@@ -20,17 +20,22 @@ SNAPSHOT_TABLES = {
     MEMBERS: "stored_members",
     LEDGER: "stored_ledger",
 }
+LINES_TABLE = "source_lines"
 
 TRIAL_LOAD = Load(TRIAL_LOAD_TIME)
 
 
+def table_path(data_dir: str, table: str) -> str:
+    return f"{data_dir}/{table}.parquet"
+
+
 def stored(spark: SparkSession, data_dir: str) -> Star:
     """The warehouse snapshot. It has no calendar, so one is generated to cover its facts."""
 
     def read(spec: TableSpec) -> DataFrame:
         if spec is CALENDAR:
             return calendar_rows(spark, facts=[star.members, star.ledger])
-        return spark.read.schema(spec.struct).parquet(_path(data_dir, SNAPSHOT_TABLES[spec]))
+        return spark.read.schema(spec.struct).parquet(table_path(data_dir, SNAPSHOT_TABLES[spec]))
 
     star = Star(read)
     return star
@@ -38,7 +43,7 @@ def stored(spark: SparkSession, data_dir: str) -> Star:
 
 def raw(spark: SparkSession, data_dir: str, source: Source) -> DataFrame:
     """One source's staged text, with the columns that it really has."""
-    return normalize_columns(spark.read.parquet(_path(data_dir, source.raw_table)))
+    return normalize_columns(spark.read.parquet(table_path(data_dir, source.raw_table)))
 
 
 def raw_batch(spark: SparkSession, data_dir: str, *sources: Source) -> Batch:
@@ -50,7 +55,7 @@ def raw_batch(spark: SparkSession, data_dir: str, *sources: Source) -> Batch:
 
 def lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the delivered files."""
-    return spark.read.schema(LINE_SCHEMA).parquet(_path(data_dir, "source_lines"))
+    return spark.read.schema(LINE_SCHEMA).parquet(table_path(data_dir, LINES_TABLE))
 
 
 def trial_warehouse(spark: SparkSession, data_dir: str, *copied: TableSpec) -> Warehouse:
@@ -63,8 +68,4 @@ def trial_warehouse(spark: SparkSession, data_dir: str, *copied: TableSpec) -> W
 def adopt_snapshot(warehouse: Warehouse, data_dir: str, *specs: TableSpec) -> None:
     """Create absent warehouse tables from the snapshot's, which are shared rather than copied."""
     for spec in specs:
-        warehouse.table(spec).create(adopt=_path(data_dir, SNAPSHOT_TABLES[spec]))
-
-
-def _path(data_dir: str, table: str) -> str:
-    return f"{data_dir}/{table}.parquet"
+        warehouse.table(spec).create(adopt=table_path(data_dir, SNAPSHOT_TABLES[spec]))

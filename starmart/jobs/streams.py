@@ -5,13 +5,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.config import TRIAL_LOAD_TIME
-from starmart.jobs.inputs import lines, raw, trial_warehouse
+from starmart.jobs.inputs import LINES_TABLE, lines, table_path, trial_warehouse
 from starmart.plans.summaries import delivered_months
 from starmart.schema import INSURERS, LOAD_TIME, MEMBERS, PLANS
 from starmart.sources.delimited import LINE_SCHEMA, read_headers
-from starmart.sources.layouts import BALANCES, CATALOGUE, HEAD_COUNTS
+from starmart.sources.layouts import BALANCES, CATALOGUE, HEAD_COUNTS, Source
 from starmart.streaming import figures, loads
-from starmart.streaming.replay import replay
+from starmart.streaming.replay import StreamJob, replay
 
 
 def stream_fact_members(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,7 +19,7 @@ def stream_fact_members(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = trial_warehouse(spark, data_dir, INSURERS, PLANS)
     warehouse.table(MEMBERS).create()
     job = partial(loads.append_members, warehouse=warehouse)
-    replay(raw(spark, data_dir, HEAD_COUNTS), HEAD_COUNTS.raw_schema, job, TRIAL_LOAD_TIME)
+    _replay_source(spark, data_dir, HEAD_COUNTS, job)
     return warehouse.table(MEMBERS).read().drop(MEMBERS.surrogate_key, LOAD_TIME)
 
 
@@ -27,7 +27,7 @@ def stream_plan_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply arriving catalogue rows to the plan dimension, the latest version winning."""
     warehouse = trial_warehouse(spark, data_dir, PLANS)
     job = partial(loads.upsert_plans, warehouse=warehouse)
-    replay(raw(spark, data_dir, CATALOGUE), CATALOGUE.raw_schema, job, TRIAL_LOAD_TIME)
+    _replay_source(spark, data_dir, CATALOGUE, job)
     return warehouse.table(PLANS).read()
 
 
@@ -37,7 +37,7 @@ def stream_month_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse.create_tables()
     headers = read_headers(delivered)
     job = partial(loads.replace_months, warehouse=warehouse, find_headers=lambda: headers)
-    replay(delivered, LINE_SCHEMA, job)
+    replay(spark, table_path(data_dir, LINES_TABLE), LINE_SCHEMA, job)
     return delivered_months(warehouse.star())
 
 
@@ -45,7 +45,7 @@ def stream_market_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the focus insurer's share of each month and state current as head counts arrive."""
     warehouse = trial_warehouse(spark, data_dir, INSURERS)
     job = partial(figures.track_market_share, warehouse=warehouse)
-    replay(raw(spark, data_dir, HEAD_COUNTS), HEAD_COUNTS.raw_schema, job)
+    _replay_source(spark, data_dir, HEAD_COUNTS, job)
     return warehouse.table(figures.LIVE_MARKET_SHARE).create().read()
 
 
@@ -53,5 +53,9 @@ def stream_loss_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each insurer's quarterly loss ratio and health flag current as balances arrive."""
     warehouse = trial_warehouse(spark, data_dir, INSURERS)
     job = partial(figures.track_loss_ratio, warehouse=warehouse)
-    replay(raw(spark, data_dir, BALANCES), BALANCES.raw_schema, job)
+    _replay_source(spark, data_dir, BALANCES, job)
     return warehouse.table(figures.LIVE_LOSS_RATIO).create().read()
+
+
+def _replay_source(spark: SparkSession, data_dir: str, source: Source, job: StreamJob) -> None:
+    replay(spark, table_path(data_dir, source.raw_table), source.raw_schema, job, TRIAL_LOAD_TIME)

@@ -39,7 +39,7 @@ class RiskForecast:
 
 def forecast_critical_ratios(star: Star) -> RiskForecast:
     """Learn from the earlier quarters, then score and evaluate the latest one."""
-    examples = materialize(_examples(star), "risk-examples")
+    examples = _examples(star)
     held_out, label = F.col("held_out"), F.col("label")
     can_train, can_evaluate = examples.agg(
         *(F.min(F.when(part, label)) < F.max(F.when(part, label)) for part in (~held_out, held_out))
@@ -78,21 +78,22 @@ def _examples(star: Star) -> DataFrame:
 
     Features look no further than the first quarter of the pair; the second gives the label.
     """
-    quarter, spent, earned = F.col("quarter"), F.col("despesa"), F.col("receita")
+    quarter, spent = F.col("quarter"), F.col("despesa")
+    earned = F.when(F.col("receita") > 0, F.col("receita"))
     by = [quarter_number(F.col("sk_data")).alias("quarter")]
     totals = ledger_per_insurer(star.ledger, star.insurers_with(), by, statement_totals())
     history = Window.partitionBy("registro_ans").orderBy(quarter)
     ratio = clip(percent(spent, earned), *_RATIO_RANGE)
     critical = percent_above(spent, earned, CRITICAL_RATIO).cast("double")
-    steps = totals.where(earned > 0).select(
+    is_followed = F.lead(quarter).over(history) == quarter + 1
+    steps = totals.select(
         "registro_ans",
         quarter,
         percent(spent, earned).alias("previous_ratio"),
         F.array(ratio, F.avg(ratio).over(history), F.log(earned)).alias("features"),
-        F.lead(quarter).over(history).alias("next_quarter"),
-        F.lead(critical).over(history).alias("label"),
-    )
-    latest = totals.agg(F.max(quarter)).scalar()
-    return steps.where(F.col("next_quarter") == quarter + 1).withColumn(
-        "held_out", F.col("next_quarter") == latest
+        F.when(is_followed, F.lead(critical).over(history)).alias("label"),
     )
+    saved = materialize(steps, "risk-examples")
+    (latest,) = saved.agg(F.max(quarter)).first()
+    pairs = saved.dropna(subset=["previous_ratio", "label"])
+    return pairs.withColumn("held_out", quarter + 1 == latest)

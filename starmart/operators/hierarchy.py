@@ -4,63 +4,68 @@ Every node is matched with the prefixes of its own code. The work is therefore l
 number of nodes, needs no loop over levels, and never gathers a tree in one task.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import lookup
+from starmart.operators.reshape import stack
 
 _PREFIX, _CUT = "_prefix", "_prefix_length"
 
 
-def mark_leaves(nodes: DataFrame, tree: Sequence[str], code: str) -> DataFrame:
-    """Add `is_leaf`: true unless a longer code of the same tree starts with this one.
+def sum_nodes(
+    rows: DataFrame, tree: Sequence[str], code: str, amounts: Mapping[str, Column]
+) -> DataFrame:
+    """One row per tree and code, with the sum of each of the `amounts` and with `is_leaf`.
 
-    A null code has no place in the tree, so it is a leaf.
+    A node is a leaf unless a longer code of its tree starts with its own; a null code has no place
+    in the tree, so it is one. Each row also reports to the prefixes of its code. Those reports
+    collapse before the shuffle, so finding the leaves costs little more than the sums alone.
     """
-    prefixes = _with_prefixes(nodes, code).select(*tree, F.col(_PREFIX).alias(code)).distinct()
-    extended = prefixes.withColumn("is_leaf", F.lit(False))
-    return nodes.join(extended, [*tree, code], "left").fillna({"is_leaf": True})
+    is_own = F.col(_PREFIX).eqNullSafe(F.col(code))
+    sums = [F.sum(F.when(is_own, amount)).alias(name) for name, amount in amounts.items()]
+    return (
+        _with_prefixes(rows, code, shortest=0, longest=F.length(code))
+        .groupBy(*tree, _PREFIX)
+        .agg(*sums, F.bool_and(is_own).alias("is_leaf"), F.bool_or(is_own).alias("_is_node"))
+        .where("_is_node")
+        .select(*tree, F.col(_PREFIX).alias(code), *amounts, "is_leaf")
+    )
 
 
 def roll_up(nodes: DataFrame, tree: Sequence[str], code: str, amount: str) -> DataFrame:
-    """Add `parent_code`, `root_code`, `depth` and `leaf_total` to nodes from `mark_leaves`.
+    """Add `parent_code`, `root_code`, `depth` and `leaf_total` to nodes from `sum_nodes`.
 
-    Codes must be unique within a tree, and not empty. `leaf_total` sums the amounts of the leaves
-    beneath a node, and is a leaf's own amount. Levels may be skipped.
+    Codes must not be null or empty, and levels may be skipped. `leaf_total` sums the amounts of the
+    leaves beneath a node, and is a leaf's own amount. The nodes are read several times, so save
+    them first.
     """
-    node = [*tree, code]
+    above = _with_prefixes(nodes.where(F.length(code) > 1), code, 1, F.length(code) - 1)
     branches = nodes.where(~F.col("is_leaf")).select(*tree, F.col(code).alias(_PREFIX))
-    candidates = _with_prefixes(nodes, code, shortest=1)
     # Branches may be half of all nodes, too many to repeat more than twice.
-    links = lookup(candidates, branches, [*tree, _PREFIX], "left_semi", salts=2)
-    ancestry = links.groupBy(*node).agg(
-        F.substring(code, 1, F.max(_CUT)).alias("parent_code"),
-        F.substring(code, 1, F.min(_CUT)).alias("root_code"),
-        F.count("*").alias("depth"),
-    )
-    beneath = (
-        candidates.where("is_leaf")
-        .groupBy(*tree, F.col(_PREFIX).alias(code))
-        .agg(F.sum(amount).cast(nodes.schema[amount].dataType).alias("leaf_total"))
+    ancestors = lookup(above, branches, [*tree, _PREFIX], "left_semi", salts=2)
+    leaves_beneath = above.where("is_leaf").select(
+        *tree, F.col(_PREFIX).alias(code), F.col(amount).alias("_leaf_amount")
     )
+    leaf_total = F.coalesce(F.sum("_leaf_amount"), F.max(amount))
     return (
-        nodes.join(ancestry, node, "left")
-        .join(beneath, node, "left")
-        .withColumns(
-            {
-                "root_code": F.coalesce("root_code", code),
-                "depth": F.zeroifnull("depth").cast("int"),
-                "leaf_total": F.coalesce("leaf_total", amount),
-            }
+        stack([nodes, ancestors.select(*tree, code, _CUT), leaves_beneath])
+        .groupBy(*tree, code)
+        .agg(
+            F.substring(code, 1, F.max(_CUT)).alias("parent_code"),
+            F.coalesce(F.substring(code, 1, F.min(_CUT)), code).alias("root_code"),
+            F.count(_CUT).cast("int").alias("depth"),
+            F.max("is_leaf").alias("is_leaf"),
+            F.max(amount).alias(amount),
+            leaf_total.cast(nodes.schema[amount].dataType).alias("leaf_total"),
         )
+        .where(F.col("is_leaf").isNotNull())
     )
 
 
-def _with_prefixes(nodes: DataFrame, code: str, shortest: int = 0) -> DataFrame:
-    """Repeat each node once per prefix of its code, from the `shortest` up to all but its end."""
-    length = F.length(code)
-    cuts = F.when(length > shortest, F.sequence(F.lit(shortest), length - 1))
-    prefix = F.substring(code, 1, F.col(_CUT))
-    return nodes.withColumn(_CUT, F.explode(cuts)).withColumn(_PREFIX, prefix)
+def _with_prefixes(rows: DataFrame, code: str, shortest: int, longest: Column) -> DataFrame:
+    """Repeat each row once per prefix of its code. A null code has the one prefix null."""
+    cuts = F.explode_outer(F.sequence(F.lit(shortest), longest))
+    return rows.withColumn(_CUT, cuts).withColumn(_PREFIX, F.substring(code, 1, F.col(_CUT)))

@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 RANK = "rank_no"
 
-_BLOCK_SIZE = 16_384
-
 
 def top_n(rows: DataFrame, order: Sequence[Column | str], n: int) -> DataFrame:
     """The first n rows, numbered from 1 in `rank_no`. Each task hands on only its own first n."""
@@ -64,21 +62,3 @@ def keep_last(rows: DataFrame, keys: Sequence[str], position: str) -> DataFrame:
         return rows.select(*keys).distinct()
     last = F.max_by(F.struct(*values), position)
     return rows.groupBy(*keys).agg(last.alias("_last")).select(*keys, "_last.*")
-
-
-def nth_smallest(rows: DataFrame, group: str, number: str, n: int) -> DataFrame:
-    """The nth smallest `number` of each group that has as many. Numbers are distinct integers.
-
-    Numbers are gathered in blocks of consecutive values, which bounds every list. Running counts
-    of the blocks tell which one holds the nth, and only that block is sorted.
-    """
-    block = F.floor(F.col(number) / _BLOCK_SIZE).alias("_block")
-    blocks = rows.groupBy(group, block).agg(F.collect_list(number).alias("_numbers"))
-    earlier = Window.partitionBy(group).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    places = (
-        blocks.select(group, "_block", F.size("_numbers").alias("_size"))
-        .withColumn("_place", n - F.zeroifnull(F.sum("_size").over(earlier)))
-        .where(F.col("_place").between(1, F.col("_size")))
-    )
-    nth = F.element_at(F.sort_array("_numbers"), F.col("_place").cast("int"))
-    return blocks.join(places, [group, "_block"]).select(group, nth.alias(number))

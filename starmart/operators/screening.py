@@ -46,7 +46,7 @@ def misfit(
         if field.required:
             tests[Reason.MISSING_VALUE] = value.isNull()
         if field.width:
-            tests[Reason.OVERSIZED] = F.length(value) > field.width
+            tests[Reason.OVERSIZED] = _longer_than(value, field.width)
         if isinstance(field.type, T.DecimalType):
             tests[Reason.OVERSIZED] = value.isNotNull() & value.try_cast(field.type).isNull()
         if spec.parents.get(field.name) is CALENDAR:
@@ -62,6 +62,19 @@ def flag_unfit(
     return flag(rows, misfit(spec, rows.columns, calendar))
 
 
+def judge(rows: DataFrame, spec: TableSpec, calendar: DateRange = DEFAULT_CALENDAR) -> DataFrame:
+    """`flag_unfit` as the last word: only marked rows keep their `record`, now as JSON text.
+
+    Judge rows before they are shuffled or cached, or each carries its raw text along. Where there
+    is no record, the row itself stands in for it.
+    """
+    types = dict(rows.dtypes)
+    record = F.col(RECORD) if RECORD in types else F.struct([c for c in types if c != REASON])
+    text = record if types.get(RECORD) == "string" else F.to_json(record)
+    marked = F.col(REASON).isNotNull()
+    return flag_unfit(rows, spec, calendar).withColumn(RECORD, F.when(marked, text))
+
+
 def reason_counts() -> list[Column]:
     """Aggregates that count the marked rows, one per reason and named after it."""
     reason = F.col(REASON)
@@ -81,3 +94,8 @@ def accepted(rows: DataFrame, dropped: Observation | None = None) -> DataFrame:
 def loadable(rows: DataFrame, spec: TableSpec, calendar: DateRange = DEFAULT_CALENDAR) -> DataFrame:
     """The rows that a load into the table would take: unmarked, and fitting its columns."""
     return accepted(flag_unfit(rows, spec, calendar))
+
+
+def _longer_than(text: Column, width: int) -> Column:
+    """A text's size in bytes is at hand, and nearly always spares counting its characters."""
+    return (F.octet_length(text) > width) & (F.length(text) > width)

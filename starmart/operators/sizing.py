@@ -1,0 +1,24 @@
+"""Choices that depend on how large the planner expects a DataFrame to be. None starts a job."""
+
+from pyspark.sql import DataFrame
+
+# Spark reads up to 4 MiB of files in a single task. Compressed, that is most of a million rows.
+_ONE_TASK_BYTES = 4 << 20
+_WORTHWHILE_TASK_BYTES = 384 << 10
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The figure that `explain("cost")` shows, and by which Spark chooses how to join."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def is_broadcastable(rows: DataFrame) -> bool:
+    """Whether the rows are within `spark.sql.autoBroadcastJoinThreshold`."""
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def spread_if_small(rows: DataFrame, by: str) -> DataFrame:
+    """Share out rows that would otherwise keep one core busy. Larger inputs are not shuffled."""
+    size = estimated_bytes(rows)
+    tasks = size // _WORTHWHILE_TASK_BYTES
+    return rows.repartition(tasks, by) if tasks > 1 and size <= _ONE_TASK_BYTES else rows

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions import measures
-from starmart.functions.accounts import ACCOUNT_RULES, Rules, account_group
+from starmart.functions.accounts import ACCOUNT_RULES, CLAIMS, REVENUE, Rules, account_group
 from starmart.functions.dates import fact_quarter, fact_year
-from starmart.operators.hierarchy import mark_leaves, roll_up
+from starmart.operators.hierarchy import roll_up, sum_nodes
 from starmart.plans.finance import ledger_per_insurer, rounded_loss_ratio
 from starmart.schema import MONEY_TOTAL
+from starmart.session import materialize
 from starmart.star import Star
 
 # An insurer files one statement per date, and each statement has its own tree of accounts.
@@ -66,14 +67,14 @@ def leaf_loss_ratio(star: Star) -> DataFrame:
 
     Parent accounts repeat their children's money, so the usual ratio counts some of it twice.
     """
-    accounts = star.ledger.groupBy(*STATEMENT, CODE).agg(*measures.statement_totals())
+    amounts = {"receita": measures.balance_in(REVENUE), "despesa": measures.balance_in(CLAIMS)}
+    accounts = sum_nodes(star.ledger, STATEMENT, CODE, amounts)
     totals = []
-    for amount in ("receita", "despesa"):
+    for amount in amounts:
         of_leaves = F.zeroifnull(F.sum(F.when(F.col("is_leaf"), F.col(amount))))
-        totals.append(F.sum(amount).cast(MONEY_TOTAL).alias(amount))
+        totals.append(F.zeroifnull(F.sum(amount)).cast(MONEY_TOTAL).alias(amount))
         totals.append(of_leaves.cast(MONEY_TOTAL).alias(f"leaf_{amount}"))
-    marked = mark_leaves(accounts, STATEMENT, CODE)
-    return ledger_per_insurer(marked, star.insurers_with(), ["sk_data"], totals).select(
+    return ledger_per_insurer(accounts, star.insurers_with(), ["sk_data"], totals).select(
         "registro_ans",
         "sk_data",
         "receita",
@@ -88,8 +89,6 @@ def leaf_loss_ratio(star: Star) -> DataFrame:
 def account_tree_rollup(star: Star) -> DataFrame:
     """Every account's place in its statement's tree, and its `gap` to the leaves beneath it."""
     coded = star.ledger.where(F.col(CODE) != "")
-    accounts = coded.groupBy(*STATEMENT, CODE).agg(F.sum("vl_saldo_final").alias("balance"))
-    tree = roll_up(mark_leaves(accounts, STATEMENT, CODE), STATEMENT, CODE, "balance")
-    gap = (F.col("balance") - F.col("leaf_total")).cast(MONEY_TOTAL).alias("gap")
-    place = ["parent_code", "root_code", "depth", "is_leaf"]
-    return tree.select(*STATEMENT, CODE, *place, "balance", "leaf_total", gap)
+    accounts = sum_nodes(coded, STATEMENT, CODE, {"balance": F.col("vl_saldo_final")})
+    tree = roll_up(materialize(accounts, "accounts"), STATEMENT, CODE, "balance")
+    return tree.withColumn("gap", (F.col("balance") - F.col("leaf_total")).cast(MONEY_TOTAL))

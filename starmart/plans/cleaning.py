@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starmart.config import DateRange
 from starmart.errors import SourceError
 from starmart.functions.accounts import ACCOUNT_RULES, Rules, account_group
 from starmart.functions.dates import quarter_tag
@@ -15,7 +16,7 @@ from starmart.functions.parsing import PARSED_MONEY, parse_money
 from starmart.operators.joins import lookup
 from starmart.operators.merge import ABSENT
 from starmart.operators.ranking import keep_last
-from starmart.operators.screening import REASON, RECORD, Reason, accepted, flag
+from starmart.operators.screening import REASON, RECORD, Reason, accepted, flag, judge
 from starmart.schema import LOAD_TIME, PLANS, TableSpec
 from starmart.sources.delimited import UNDELIVERED
 from starmart.sources.layouts import BALANCES, HEAD_COUNTS, Source, SourceColumn, require_columns
@@ -68,12 +69,20 @@ def dimension_rows(raw: DataFrame, source: Source, dropped: Observation | None =
     return keep_last(keyed, source.target.natural_key, POSITION)
 
 
-def screen_members(raw: DataFrame, insurers: DataFrame, plans: DataFrame | None = None) -> DataFrame:
+def screen_members(
+    raw: DataFrame,
+    insurers: DataFrame,
+    plans: DataFrame | None = None,
+    calendar: DateRange | None = None,
+) -> DataFrame:
     """Head counts as member fact rows. An unknown plan keeps its row, with a null key.
 
-    Callers that do not need `sk_produto` omit `plans` and save that join.
+    Callers that do not need `sk_produto` omit `plans` and save that join. Loads pass their
+    `calendar`, so that rows are judged before that join and cross it without their raw text.
     """
     rows = _with_insurer_key(clean(raw, HEAD_COUNTS), insurers)
+    if calendar is not None:
+        rows = judge(rows, HEAD_COUNTS.target, calendar)
     if plans is not None:
         rows = lookup(rows, plans.select(*PLANS.natural_key, "sk_produto"), PLANS.natural_key)
     return _in_table_order(rows, HEAD_COUNTS.target)

@@ -7,6 +7,7 @@ from pyspark.sql import types as T
 from starmart.functions.dates import month_number
 from starmart.operators.ranking import RANK, top_n_per_group
 from starmart.plans.market import members_per_insurer
+from starmart.session import materialize
 from starmart.star import Star
 
 MIN_TREND_MONTHS = 3
@@ -40,32 +41,47 @@ def member_trend_forecast(star: Star, min_months: int = MIN_TREND_MONTHS) -> Dat
     flat series has a slope of exactly 0 whatever the order in which rows were added.
     """
     month = F.trunc("sk_data", "month").alias("month")
-    points = members_per_insurer(star.members, star.insurers_with(), "uf", month)
-    last_days = star.members.groupBy("sk_operadora").agg(F.max("sk_data").alias("sk_data"))
-    known = last_days.join(star.insurers, "sk_operadora", "left_semi")
-    next_month = known.agg(F.date_add(F.last_day(F.max("sk_data")), 1)).scalar()
-    # Time is counted from the forecast month, which makes the intercept the forecast.
-    x = (month_number(F.col("month")) - month_number(F.col("forecast_month"))).cast("long")
-    y, wide = F.col("total_vidas"), T.DecimalType(19, 0)
-    n, sum_x, sum_xx = F.count("*"), F.sum(x), F.sum(x * x)
-    sum_y, sum_xy = F.sum(y).cast(wide), F.sum(x * y).cast(wide)
-    spread = n * sum_xx - sum_x * sum_x
+    per_month = members_per_insurer(star.members, star.insurers_with(), "uf", month)
+    series = materialize(_moments(per_month), "trend-moments")
+    next_month = series.agg(F.add_months(F.max("last_month"), 1)).scalar()
+
+    n, sum_x, sum_y = F.col("months"), F.col("sum_x"), F.col("sum_y")
+    spread = n * F.col("sum_xx") - sum_x * sum_x
+    rise = n * F.col("sum_xy") - sum_x * sum_y
+    # The line passes through the mean of the points; this is n times the way from there.
+    ahead = n * month_number(F.col("forecast_month")) - sum_x
     return (
-        points.withColumn("forecast_month", next_month)
-        .groupBy("registro_ans", "uf", "forecast_month")
-        .agg(
+        series.where(n >= min_months)
+        .withColumn("forecast_month", next_month)
+        .select(
+            "registro_ans",
+            "uf",
             n.cast("int").alias("months"),
-            _quotient(n * sum_xy - sum_x * sum_y, spread).alias("slope"),
-            _quotient(sum_y * sum_xx - sum_x * sum_xy, spread).alias("forecast"),
+            _quotient(rise, spread).alias("slope"),
+            "forecast_month",
+            _quotient(sum_y * spread + rise * ahead, n * spread).alias("forecast"),
         )
-        .where(F.col("months") >= min_months)
-        .select("registro_ans", "uf", "months", "slope", "forecast_month", "forecast")
+    )
+
+
+def _moments(points: DataFrame) -> DataFrame:
+    """The sums from which each series' line follows, with time as x and members as y."""
+    x, y = month_number(F.col("month")).cast("long"), F.col("total_vidas")
+    wide = T.DecimalType(38, 0)
+    return points.groupBy("registro_ans", "uf").agg(
+        F.count("*").alias("months"),
+        F.max("month").alias("last_month"),
+        F.sum(x).alias("sum_x"),
+        F.sum(x * x).alias("sum_xx"),
+        F.sum(y).cast(wide).alias("sum_y"),
+        F.sum(x * y).cast(wide).alias("sum_xy"),
     )
 
 
 def _monthly_changes(star: Star) -> DataFrame:
     """Spread each insurer's series over the loaded months. The time span bounds both lists."""
-    totals = members_per_insurer(star.members, star.insurers_with(), "sk_data")
+    per_month = members_per_insurer(star.members, star.insurers_with(), "sk_data")
+    totals = materialize(per_month.drop("sk_operadora"), "monthly-totals")
     loaded_months = totals.agg(F.sort_array(F.collect_set("sk_data"))).scalar()
     series = F.map_from_entries(F.collect_list(F.struct("sk_data", "total_vidas")))
     index, counts = F.col("index"), F.col("counts")

@@ -16,6 +16,7 @@ from starmart.operators.joins import join_for_sum, lookup
 from starmart.operators.ranking import RANK, top_n, top_n_per_group
 from starmart.operators.totals import with_grand_total, with_group_total
 from starmart.schema import MEMBERS
+from starmart.session import materialize
 from starmart.star import Star
 
 # The two states that a member can be counted under.
@@ -51,9 +52,18 @@ def market_share(star: Star) -> DataFrame:
 
 def members_by_state(star: Star, focus: Focus = DEFAULT_FOCUS) -> DataFrame:
     """Members per state and month, with the focus insurer's. Shares are of all months together."""
-    rows = members_with_insurer(_located(star), star.insurers_with(), "uf", fact_year(), fact_month())
-    states = rows.groupBy("uf", "ano", "mes").agg(
-        total_members().alias("total_vidas"), F.zeroifnull(focus_members(focus)).alias("vidas_foco")
+    insurers = star.insurers_with().withColumn("is_focus", is_focus(focus))
+    total = F.col("total_vidas")
+    # With a single measure in the first sum, the rows and their grand total share its shuffle.
+    states = (
+        members_with_insurer(_located(star), insurers, "uf", fact_year(), fact_month())
+        .groupBy("uf", "ano", "mes", "is_focus")
+        .agg(total_members().alias("total_vidas"))
+        .groupBy("uf", "ano", "mes")
+        .agg(
+            F.sum(total).alias("total_vidas"),
+            F.sum(F.when(F.col("is_focus"), total).otherwise(0)).alias("vidas_foco"),
+        )
     )
     return (
         with_grand_total(states, "total_vidas", "total_mercado")
@@ -191,32 +201,39 @@ def municipal_market_leaders(star: Star, focus: Focus = DEFAULT_FOCUS, n: int =
     No town is ranked in full: the focus insurer's place is a count of the insurers ahead of it.
     """
     market = ["sk_data", "uf", "municipio"]
-    total, focus_total = F.col("total_vidas"), F.col("focus_total")
+    key, total, focus_total = F.col("registro_ans"), F.col("total_vidas"), F.col("focus_total")
     standings = members_per_insurer(_complete(star.members, market), star.insurers_with(), *market)
     focus_rows = _complete(star.rows_of_insurer(MEMBERS, focus.key), market)
     focus_totals = focus_rows.groupBy(market).agg(total_members().alias("focus_total"))
-    ahead = (total > focus_total) | ((total == focus_total) & (F.col("registro_ans") < focus.key))
+
+    ahead = (total > focus_total) | ((total == focus_total) & (key < focus.key))
+    focus_entry = F.struct(
+        F.lit(focus.key).alias("registro_ans"),
+        (F.count_if(ahead) + 1).cast("int").alias(RANK),
+        F.max(focus_total).alias("total_vidas"),
+    )
     towns = (
-        lookup(standings, focus_totals, market)
+        lookup(standings, materialize(focus_totals, "focus-totals"), market)
         .groupBy(market)
         .agg(
             F.count("*").alias("insurers"),
             F.sum(total).alias("total_vidas_mercado"),
-            (F.count_if(ahead) + 1).cast("int").alias("focus_rank"),
+            focus_entry.alias("focus"),
         )
     )
-    leaders = top_n_per_group(standings, market, [total.desc(), "registro_ans"], n)
-    shown = leaders.where(~is_focus(focus)).unionByName(
-        standings.where(is_focus(focus)), allowMissingColumns=True
+    rival_entry = F.when(~is_focus(focus), F.struct(key, RANK, total))
+    rivals = (
+        top_n_per_group(standings, market, [total.desc(), key], n)
+        .groupBy(market)
+        .agg(F.collect_list(rival_entry).alias("rivals"))
     )
-    return shown.join(towns, market).select(
-        *market,
-        "registro_ans",
-        F.coalesce(RANK, "focus_rank").alias(RANK),
-        "insurers",
-        "total_vidas",
-        "total_vidas_mercado",
-        _share_of(F.col("total_vidas_mercado")).alias("market_share_pct"),
+    figures = ["insurers", "total_vidas", "total_vidas_mercado"]
+    share = _share_of(F.col("total_vidas_mercado")).alias("market_share_pct")
+    return (
+        towns.join(rivals, market)
+        .select("*", F.inline(F.array_append("rivals", F.col("focus"))))
+        .where(total.isNotNull())
+        .select(*market, key, RANK, *figures, share)
     )
 
 

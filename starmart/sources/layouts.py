@@ -33,6 +33,8 @@ class SourceColumn:
 
 @dataclass(frozen=True, eq=False)
 class Source:
+    """A published data set, the table that holds it as text, and the table that it feeds."""
+
     name: str
     raw_table: str
     target: schema.TableSpec
@@ -52,6 +54,10 @@ class Source:
         order = [T.StructField("row_no", T.LongType())] if self.target.natural_key else []
         return T.StructType(order + [T.StructField(n, T.StringType()) for n in self.column_names])
 
+    def feeding(self, stored_column: str) -> SourceColumn:
+        """The delivered column from which a stored one is made."""
+        return next(column for column in self.columns if column.feeds == stored_column)
+
 
 REGISTRY = Source(
     "operadoras",

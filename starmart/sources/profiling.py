@@ -1,28 +1,15 @@
-"""What delivered files look like before they are loaded: charset, header and column types."""
+"""What delivered files look like before they are loaded: their charset and their header."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starmart.functions.parsing import ISO_DAY
-from starmart.operators.ranking import nth_smallest
-from starmart.operators.screening import REASON
-from starmart.sources.delimited import LATIN_1, UTF_8, screen_lines
+from starmart.sources.delimited import LATIN_1, UTF_8
 from starmart.sources.layouts import SOURCES, Source
 
-SAMPLE_RECORDS = 50_000
 
-# The types that inference tries, narrowest first, and the shapes of value that each can hold.
-_SHAPES_HELD = {
-    "bigint": ["integer", "zero_led"],
-    "double": ["integer", "zero_led", "number"],
-    "date": ["day"],
-    "string": ["integer", "zero_led", "number", "day", "text"],
-}
-
-
-def detect_charsets(lines: DataFrame) -> DataFrame:
-    """Tell each file's charset from its bytes.
+def detect_charsets(lines: DataFrame, *of_file: str) -> DataFrame:
+    """Tell each file's charset from its bytes. `of_file` names columns of the file to keep.
 
     Accented Latin-1 text is almost never valid UTF-8. A majority of the non-ASCII lines decides,
     so that a few damaged lines do not tip a UTF-8 file over.
@@ -30,7 +17,7 @@ def detect_charsets(lines: DataFrame) -> DataFrame:
     text = F.col("line_bytes").cast(T.StringType())
     invalid = ~F.is_valid_utf8(text)
     non_ascii = invalid | (F.length(text) < F.octet_length(text))
-    counts = lines.groupBy("file_name").agg(
+    counts = lines.groupBy("file_name", *of_file).agg(
         F.count("*").alias("line_count"),
         F.count_if(non_ascii).alias("non_ascii_lines"),
         F.count_if(invalid).alias("invalid_utf8_lines"),
@@ -41,13 +28,8 @@ def detect_charsets(lines: DataFrame) -> DataFrame:
 
 def charset_report(lines: DataFrame) -> DataFrame:
     """`detect_charsets`, and whether each file was declared to be what it is."""
-    declared = lines.select("file_name", "charset").distinct()
-    return (
-        detect_charsets(lines)
-        .join(declared, "file_name")
-        .withColumn("as_declared", F.col("detected_charset") == F.col("charset"))
-        .drop("charset")
-    )
+    agrees = F.col("detected_charset") == F.col("charset")
+    return detect_charsets(lines, "charset").withColumn("as_declared", agrees).drop("charset")
 
 
 def header_report(lines: DataFrame, headers: DataFrame) -> DataFrame:
@@ -75,69 +57,6 @@ def header_report(lines: DataFrame, headers: DataFrame) -> DataFrame:
     )
 
 
-def infer_types(lines: DataFrame, headers: DataFrame, sample: int = SAMPLE_RECORDS) -> DataFrame:
-    """Infer column types from each file's first records, and count what they would damage.
-
-    `misfits` are later values that the inferred type cannot hold, and `lost_zeros` are codes that
-    would lose their leading zeros as numbers. They are why loads read every column as text.
-
-    A shape of value is in the sample if it first occurs by the sample's last line. So the sample
-    never has to be cut out, and no file has to be sorted.
-    """
-    records = screen_lines(lines, headers).where(F.col(REASON).isNull())
-    sample_ends = nth_smallest(records, "file_name", "line_no", sample)
-    columns = headers.where(F.col("header_fault").isNull()).select(
-        "file_name", F.posexplode("column_names").alias("index", "column_name")
-    )
-    shape = F.col("shape")
-    sampled = F.isnull("line_no") | (F.col("first_line") <= F.col("line_no"))
-
-    def values_where(condition: Column) -> Column:
-        return F.zeroifnull(F.sum(F.when(condition, F.col("values"))))
-
-    suited = [
-        F.when(F.bool_and(F.when(sampled, shape.isin(held))), kind)
-        for kind, held in _SHAPES_HELD.items()
-    ]
-    inferred = F.coalesce(*suited, F.lit("string"))
-    misfits = [
-        F.when(inferred == kind, values_where(~shape.isin(held)))
-        for kind, held in _SHAPES_HELD.items()
-    ]
-    lost_zeros = F.when(inferred == "bigint", values_where(shape == "zero_led")).otherwise(0)
-    return (
-        columns.join(_value_shapes(records), ["file_name", "index"], "left")
-        .join(sample_ends, "file_name", "left")
-        .groupBy("file_name", "column_name")
-        .agg(
-            inferred.alias("inferred_type"),
-            values_where(shape.isNotNull()).alias("value_count"),
-            F.coalesce(*misfits).alias("misfits"),
-            lost_zeros.alias("lost_zeros"),
-        )
-    )
-
-
-def _value_shapes(records: DataFrame) -> DataFrame:
-    """For each file, field index and shape of value, how often it occurs and where it first does."""
-    value = F.col("value")
-    integer = F.when(value.startswith("0") & (value != "0"), "zero_led").otherwise("integer")
-    # Only a digit or a minus sign can start anything but text, and they sort between these two.
-    shape = (
-        F.when((value < "-") | (value > ":"), "text")
-        .when(value.rlike(r"^-?\d{1,18}\z"), integer)
-        .when(value.rlike(r"^-?\d+(?:\.\d+)?\z"), "number")
-        .when(value.rlike(rf"^{ISO_DAY}\z") & value.try_cast("date").isNotNull(), "day")
-        .otherwise("text")
-    )
-    return (
-        records.select("file_name", "line_no", F.posexplode_outer("fields").alias("index", "value"))
-        .where(value != "")
-        .groupBy("file_name", "index", shape.alias("shape"))
-        .agg(F.count("*").alias("values"), F.min("line_no").alias("first_line"))
-    )
-
-
 def _layout(source: Source) -> Column:
     columns = [
         F.struct(

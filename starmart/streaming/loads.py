@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starmart.operators.ranking import keep_last
-from starmart.operators.screening import REASON, flag_unfit, loadable
+from starmart.operators.screening import REASON, loadable
 from starmart.plans.cleaning import POSITION, screen_dimension, screen_members
 from starmart.schema import LOAD_TIME, MEMBERS, PLANS
 from starmart.sources.delimited import good_records
@@ -26,7 +26,7 @@ def append_members(raw: DataFrame, settings: StreamSettings, warehouse: Warehous
 
     def write(batch: DataFrame, load: Load) -> None:
         star = warehouse.star()
-        screened = screen_members(batch, star.insurers, star.plans)
+        screened = screen_members(batch, star.insurers, star.plans, load.calendar)
         loads.append(warehouse.table(MEMBERS), screened, load)
 
     return start(raw, write, settings)
@@ -64,7 +64,7 @@ def replace_months(
         table, star = warehouse.table(MEMBERS), warehouse.star()
         records = good_records(batch, find_headers(), HEAD_COUNTS)
         stamped = records.withColumnRenamed("delivered_at", LOAD_TIME)
-        rows = flag_unfit(screen_members(stamped, star.insurers, star.plans), MEMBERS, load.calendar)
+        rows = screen_members(stamped, star.insurers, star.plans, load.calendar)
         marked = F.col(REASON).isNotNull()
         with cached(rows) as screened:
             arrived = _newest_delivery(screened.where(~marked))

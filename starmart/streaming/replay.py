@@ -2,9 +2,10 @@
 
 import math
 from collections.abc import Callable
+from dataclasses import replace
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,35 +13,52 @@ from starmart.filesystem import FileSystem
 from starmart.session import scratch_folder
 from starmart.streaming.runner import StreamSettings, read_inbox
 
+StreamJob = Callable[[DataFrame, StreamSettings], StreamingQuery]
+
 _WORTHWHILE_FILE_ROWS = 20_000
+_POLL_SECONDS = 0.02
 
 
 def replay(
-    rows: DataFrame,
+    spark: SparkSession,
+    table: str,
     schema: T.StructType,
-    start_job: Callable[[DataFrame, StreamSettings], StreamingQuery],
+    start_job: StreamJob,
     load_time: datetime | None = None,
-    instalments: int = 3,
+    batches: int = 3,
 ) -> None:
-    """Deliver all rows to a job's inbox in instalments, which it reads with the given schema.
+    """Stream all rows of the Parquet table at a path through a job, in about so many batches.
 
-    The job stops after each instalment and starts again from its checkpoint for the next. The table
-    is cut into files that are dealt out in turn, so its rows arrive out of order.
+    The job is stopped after its first batch and starts again from its checkpoint for the rest. A
+    folder of enough files is read where it lies; any other table is first cut into files.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "replay")
-    waiting, inbox, files = f"{folder}/waiting", f"{folder}/inbox", FileSystem(spark, folder)
-    rows.write.option("maxRecordsPerFile", _rows_per_file(rows, instalments)).parquet(waiting)
-    names = files.names(waiting)
-    settings = StreamSettings(f"{folder}/checkpoint", load_time=load_time)
-    for first in range(min(instalments, len(names))):
-        for name in names[first::instalments]:
-            files.move(f"{waiting}/{name}", f"{inbox}/{name}")
-        start_job(read_inbox(spark, inbox, schema), settings).awaitTermination()
-
-
-def _rows_per_file(rows: DataFrame, instalments: int) -> int:
-    """Few enough to give each instalment a file, and one per core if that leaves them sizeable."""
-    per_instalment = math.ceil(rows.count() / instalments)
-    per_core = math.ceil(per_instalment / rows.sparkSession.sparkContext.defaultParallelism)
-    return min(per_instalment, max(per_core, _WORTHWHILE_FILE_ROWS))
+    scratch = scratch_folder(spark, "replay")
+    inbox = table
+    if _count_files(spark, inbox) < batches:
+        inbox = f"{scratch}/inbox"
+        _cut(spark.read.schema(schema).parquet(table), inbox, batches)
+    per_batch = math.ceil(_count_files(spark, inbox) / batches)
+    rows = read_inbox(spark, inbox, schema, files_per_batch=per_batch)
+    settings = StreamSettings(f"{scratch}/checkpoint", load_time=load_time)
+    _stop_after_one_batch(start_job(rows, replace(settings, interval="1 day")))
+    start_job(rows, settings).awaitTermination()
+
+
+def _count_files(spark: SparkSession, path: str) -> int:
+    return sum(name.endswith(".parquet") for name in FileSystem(spark, path).names(path))
+
+
+def _cut(rows: DataFrame, folder: str, batches: int) -> None:
+    """Write a file for each batch, or one per batch and core if that leaves them sizeable."""
+    per_batch = math.ceil(rows.count() / batches)
+    per_core = math.ceil(per_batch / rows.sparkSession.sparkContext.defaultParallelism)
+    per_file = min(per_batch, max(per_core, _WORTHWHILE_FILE_ROWS))
+    rows.write.option("maxRecordsPerFile", per_file).parquet(folder)
+
+
+def _stop_after_one_batch(query: StreamingQuery) -> None:
+    try:
+        while query.lastProgress is None and not query.awaitTermination(_POLL_SECONDS):
+            pass
+    finally:
+        query.stop()

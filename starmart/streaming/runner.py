@@ -13,6 +13,9 @@ from starmart.config import DEFAULT_CALENDAR, DateRange
 from starmart.warehouse.loads import Load
 from starmart.warehouse.table import BatchId
 
+# By default Spark skips a file whose modification time is a week behind the newest it has seen.
+_ANY_FILE_AGE = "36500d"
+
 
 @dataclass(frozen=True)
 class StreamSettings:
@@ -29,13 +32,23 @@ class StreamSettings:
 
 
 def read_inbox(
-    spark: SparkSession, folder: str, schema: T.StructType, bytes_per_batch: int | None = None
+    spark: SparkSession,
+    folder: str,
+    schema: T.StructType,
+    bytes_per_batch: int | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
-    """The rows of the Parquet files that appear anywhere under a folder."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    if bytes_per_batch:
-        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
-    return reader.parquet(folder)
+    """The rows of the Parquet files that appear anywhere under a folder, whatever their age.
+
+    A batch takes all that has arrived, unless it is limited by either its bytes or its files.
+    """
+    limits = {"maxBytesPerTrigger": bytes_per_batch, "maxFilesPerTrigger": files_per_batch}
+    return (
+        spark.readStream.schema(schema)
+        .options(recursiveFileLookup=True, maxFileAge=_ANY_FILE_AGE)
+        .options(**{name: limit for name, limit in limits.items() if limit})
+        .parquet(folder)
+    )
 
 
 def start(

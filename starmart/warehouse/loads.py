@@ -17,7 +17,7 @@ from starmart.operators.screening import (
     REASON,
     RECORD,
     Reason,
-    flag_unfit,
+    judge,
     loadable,
     misfit,
     reason_counts,
@@ -100,19 +100,20 @@ def load_dimension(
     An unfit last row is not replaced by an earlier, outdated one. Returns the accepted rows as
     stored, so with their surrogate keys, and the counts.
     """
-    keys, good = list(table.spec.natural_key), F.col(REASON).isNull()
-    latest = flag_unfit(keep_last(screened.where(good), keys, position), table.spec, load.calendar)
+    spec, keys, good = table.spec, list(table.spec.natural_key), F.col(REASON).isNull()
+    # A row that comes marked competes with no other, so that each of them reaches the quarantine.
+    entrants = screened.withColumn("_alone", F.when(~good, F.col(position)))
+    judged = judge(entrants, spec, load.calendar)
+    latest = keep_last(judged, [*keys, "_alone"], position).drop("_alone")
     if table.has_loaded(load.batch_id):
-        batch, report = latest.where(good), LoadReport(table.spec.name, already_loaded=True)
+        batch, report = latest.where(good), LoadReport(spec.name, already_loaded=True)
     else:
-        judged = latest.unionByName(screened.where(~good).drop(position))
-        stamped = _with_record_text(judged).withColumn(LOAD_TIME, F.lit(load.time))
-        written, report, _ = _write_counting(table, stamped)
-        batch = table.scan(written, judged.drop(REASON, RECORD).schema)
+        written, report, _ = _write_counting(table, latest.withColumn(LOAD_TIME, F.lit(load.time)))
+        batch = table.scan(written, latest.drop(REASON, RECORD).schema)
         merged = _merge(table, batch, load, keys, update=None)
         _rewrite(table, repair(merged) if repair else merged, load.batch_id, written.quarantine)
     log.info("%s", report)
-    return table.read().join(batch, keys, "left_semi").select(table.spec.columns), report
+    return table.read().join(batch, keys, "left_semi").select(spec.columns), report
 
 
 def replace_periods(table: Table, rows: DataFrame, load: Load) -> LoadReport:
@@ -219,7 +220,7 @@ def _load_facts(
     spec = table.spec
     if table.has_loaded(load.batch_id):
         return LoadReport(spec.name, already_loaded=True)
-    screened = _with_record_text(flag_unfit(rows, spec, load.calendar))
+    screened = judge(rows, spec, load.calendar)
     # A quarantined row lives on in its record. Its values might not survive the table's types.
     values = set(spec.columns).intersection(screened.columns) - {LOAD_TIME}
     good = F.col(REASON).isNull()
@@ -233,13 +234,6 @@ def _load_facts(
     return report
 
 
-def _with_record_text(screened: DataFrame) -> DataFrame:
-    """Turn the record of each marked row into JSON; without one, the row itself is the record."""
-    columns = screened.columns
-    record = F.col(RECORD) if RECORD in columns else F.struct([c for c in columns if c != REASON])
-    return screened.withColumn(RECORD, F.when(F.col(REASON).isNotNull(), F.to_json(record)))
-
-
 def _write_counting(table: Table, rows: DataFrame) -> tuple[Folders, LoadReport, int | None]:
     """Write rows, learning their counts and their highest surrogate key on the way."""
     columns, key = rows.columns, table.spec.surrogate_key

@@ -1,14 +1,24 @@
 """Reading delimited files. Their content, the damaged lines included, is made up for the tests."""
 
+import itertools
+import random
+
 import pytest
 
 from starmart.errors import SourceError
 from starmart.etl.staging import extract, staging_spec
-from starmart.sources.delimited import LATIN_1, UTF_8, good_records, parse_headers
+from starmart.sources.delimited import (
+    LATIN_1,
+    LINE_SCHEMA,
+    UTF_8,
+    good_records,
+    parse_headers,
+    screen_lines,
+)
 from starmart.sources.files import read_lines
+from starmart.sources.inference import infer_types
 from starmart.sources.layouts import BALANCES, CATALOGUE
-from starmart.sources.profiling import infer_types
-from tests.support import LOADED_AT, tuples
+from tests.support import LOADED_AT, frame, tuples
 
 HEADER = b"REGISTRO_OPERADORA;CD_PLANO;NM_PLANO"
 
@@ -106,3 +116,49 @@ def test_types_come_from_the_sample_and_damage_from_the_whole_file(catalogue_lin
         ("late", "string", 2, 0, 0),
         ("registro_operadora", "bigint", 4, 1, 2),
     ]
+
+
+@pytest.mark.parametrize("sample", [1, 2, 57, 100, 101])
+def test_the_sample_ends_at_the_right_record_across_blocks_and_gaps(spark, sample):
+    numberings = {
+        "sparse": sorted(random.Random(3).sample(range(2, 200_000), 100)),
+        "dense": range(16_350, 16_410),
+        "one": [5],
+    }
+    lines, expected = [], []
+    for name, numbers in numberings.items():
+        content = {1: b"REGISTRO_OPERADORA;CD_PLANO"}
+        # The first column holds text in the sample's last record, the second in the one after it.
+        for place, number in enumerate(numbers, start=1):
+            content[number] = {sample: b"x;1", sample + 1: b"1;x"}.get(place, b"1;1")
+        lines += [(name, CATALOGUE.name, UTF_8, LOADED_AT, *line) for line in content.items()]
+        expected += [
+            (name, "registro_operadora", "string" if len(numbers) >= sample else "bigint", 0),
+            (name, "cd_plano", "bigint", int(len(numbers) > sample)),
+        ]
+    delivered = frame(spark, lines, LINE_SCHEMA)
+    found = infer_types(delivered, parse_headers(delivered), sample)
+    assert tuples(found, "file_name", "column_name", "inferred_type", "misfits") == sorted(expected)
+
+
+def test_splitting_agrees_with_a_character_by_character_reading(spark):
+    def read(line):
+        fields, rest = [], line + ";"
+        while rest:
+            if rest[0] != '"':
+                field, _, rest = rest.partition(";")
+            else:
+                field, at = "", 1
+                while rest[at : at + 2] != '";':
+                    if at == len(rest) or (rest[at] == '"' and rest[at + 1] != '"'):
+                        return None
+                    field, at = field + rest[at], at + 1 + (rest[at] == '"')
+                rest = rest[at + 2 :]
+            fields.append(field)
+        return fields
+
+    texts = ["".join(chars) for n in range(1, 9) for chars in itertools.product('a;"', repeat=n)]
+    lines = [("f", CATALOGUE.name, UTF_8, LOADED_AT, n, t.encode()) for n, t in enumerate(texts, 2)]
+    delivered = frame(spark, lines, LINE_SCHEMA)
+    found = tuples(screen_lines(delivered, parse_headers(delivered)), "line_no", "fields")
+    assert [fields for _, fields in found] == [read(text) for text in texts]

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from starmart.errors import CheckFailed
 from starmart.operators import constraints
-from starmart.operators.hierarchy import mark_leaves, roll_up
+from starmart.operators.hierarchy import roll_up, sum_nodes
 from starmart.operators.joins import lookup
 from starmart.operators.merge import dimension_key
-from starmart.operators.ranking import both_ends, keep_last, nth_smallest, top_n_per_group
+from starmart.operators.ranking import both_ends, keep_last, top_n_per_group
 from starmart.operators.screening import accepted, flag
 from starmart.operators.totals import with_group_total
 from starmart.schema import INSURERS
@@ -69,15 +69,6 @@ def test_keep_last_takes_the_whole_row_with_its_nulls(spark):
     assert tuples(last) == [("a", None, "z"), ("b", None, None)]
 
 
-@pytest.mark.parametrize("n", [1, 2, 57, 100, 101])
-def test_nth_smallest_across_blocks_and_gaps(spark, n):
-    rng = random.Random(3)
-    groups = {"sparse": rng.sample(range(200_000), 100), "dense": range(16_350, 16_410), "one": [5]}
-    rows = frame(spark, [(g, v) for g, values in groups.items() for v in values], "g string, v long")
-    expected = [(g, sorted(values)[n - 1]) for g, values in groups.items() if len(values) >= n]
-    assert tuples(nth_smallest(rows, "g", "v", n)) == sorted(expected)
-
-
 def test_roll_up_matches_a_walk_of_the_tree(spark):
     rng = random.Random(5)
     codes = {"".join(rng.choices("12", k=rng.randrange(1, 8))) for _ in range(60)}
@@ -90,7 +81,8 @@ def test_roll_up_matches_a_walk_of_the_tree(spark):
         expected.append((code, *(above[-1:] or [None]), [*above, code][0], len(above), total))
 
     nodes = [(tree, code, amount) for tree in (1, 2) for code, amount in amounts.items()]
-    marked = mark_leaves(frame(spark, nodes, "tree int, code string, amount long"), ["tree"], "code")
+    rows = frame(spark, nodes, "tree int, code string, amount long")
+    marked = sum_nodes(rows, ["tree"], "code", {"amount": F.col("amount")})
     found = roll_up(marked, ["tree"], "code", "amount").where("tree = 2")
     assert tuples(found, "code", "parent_code", "root_code", "depth", "leaf_total") == expected
 
