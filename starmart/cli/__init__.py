@@ -1 +1 @@
-"""The command line: `main` reads the arguments and `commands` acts on them."""
+"""The command line: `main` reads the arguments, `menus` has the choices, `commands` acts."""

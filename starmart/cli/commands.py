@@ -1,94 +1,39 @@
 """What each command does. A command returns the rows to show or save, if it has any."""
 
 import inspect
-import json
+import logging
 from argparse import Namespace
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from datetime import UTC, datetime
-from pathlib import Path
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.cli.menus import AUDITS, PROFILES, REPORTS, STREAMS, TABLES
 from starmart.config import DateRange, Focus
 from starmart.errors import CheckFailed, SourceError
-from starmart.etl import staging
+from starmart.etl import backfills, staging
 from starmart.etl.deliveries import load_deliveries
-from starmart.etl.publish import publish
+from starmart.etl.publish import publish, share
 from starmart.etl.refresh import RefreshOptions, check_quality, refresh
 from starmart.jobs import inputs
 from starmart.jobs.catalogue import JOBS
-from starmart.models.peers import peer_groups
 from starmart.operators.constraints import require_pass
-from starmart.plans import accounts, dashboards, finance, growth, market, quality, summaries
-from starmart.schema import ALL_TABLES, SOURCED_TABLES
-from starmart.sources.delimited import LINE_SCHEMA, read_headers
+from starmart.plans import quality, summaries
+from starmart.schema import ALL_TABLES, FACTS, SOURCED_TABLES
+from starmart.session import scratch_folder
+from starmart.sources.delimited import read_headers
 from starmart.sources.files import read_lines
-from starmart.sources.layouts import BALANCES, CATALOGUE, HEAD_COUNTS, SOURCES, SOURCES_BY_NAME
+from starmart.sources.layouts import SOURCES, SOURCES_BY_NAME, Batch, Source
+from starmart.sources.profiling import require_sound_headers
 from starmart.star import Filters
-from starmart.streaming import figures
-from starmart.streaming import loads as stream_loads
 from starmart.streaming.runner import StreamSettings, read_inbox
 from starmart.warehouse.export import Database, export, verify_export
-from starmart.warehouse.loads import Load
+from starmart.warehouse.loads import Load, compact
 from starmart.warehouse.store import Warehouse
 from starmart.warehouse.table import BatchId
 
-TABLES = {spec.name: spec for spec in (*ALL_TABLES, *map(staging.staging_spec, SOURCES))}
-
-REPORTS = {
-    report.__name__: report
-    for report in (
-        market.market_share,
-        market.members_by_state,
-        market.share_by_modality,
-        market.members_base,
-        market.members_by_modality,
-        market.top_insurers_by_members,
-        market.state_concentration,
-        market.peer_comparison,
-        market.monthly_members,
-        market.members_by_plan_features,
-        market.member_age_sex_profile,
-        market.municipal_market_leaders,
-        growth.member_change,
-        growth.largest_member_losses,
-        growth.member_trend_forecast,
-        finance.loss_ratio,
-        finance.revenue_vs_expense,
-        finance.profit_loss_ranking,
-        finance.focus_loss_ratio_card,
-        finance.loss_ratio_status,
-        finance.top_revenue_vs_expense,
-        finance.most_profitable,
-        finance.least_profitable,
-        finance.revenue_per_member,
-        accounts.account_group_totals,
-        accounts.leaf_loss_ratio,
-        accounts.account_tree_rollup,
-        dashboards.market_kpis,
-        dashboards.market_page,
-        dashboards.market_slicer_totals,
-        dashboards.finance_kpis,
-        dashboards.loss_ratio_gauge,
-        dashboards.finance_page,
-        dashboards.finance_slicer_totals,
-        summaries.table_row_counts,
-        summaries.period_summary,
-        summaries.load_summary,
-        summaries.insurer_summary,
-        quality.constraint_violations,
-        peer_groups,
-    )
-}
-
-# Each stream, and the schema of the Parquet files in its inbox.
-STREAMS = {
-    "members": (stream_loads.append_members, HEAD_COUNTS.raw_schema),
-    "plans": (stream_loads.upsert_plans, CATALOGUE.raw_schema),
-    "member_files": (stream_loads.replace_months, LINE_SCHEMA),
-    "market_share": (figures.track_market_share, HEAD_COUNTS.raw_schema),
-    "loss_ratio": (figures.track_loss_ratio, BALANCES.raw_schema),
-}
+log = logging.getLogger(__name__)
 
 
 def run_refresh(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -98,6 +43,7 @@ def run_refresh(spark: SparkSession, args: Namespace) -> DataFrame:
     options = RefreshOptions(
         focus=_focus(args),
         min_rows=dict(args.min_rows),
+        account_rules=args.rules,
         quarter=args.quarter,
         strict=args.strict,
         retry_wait_seconds=args.retry_wait,
@@ -120,9 +66,21 @@ def run_refresh(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def run_extract(spark: SparkSession, args: Namespace) -> DataFrame:
     """Stage one source or all four from a folder of files, without loading them."""
-    sources = [SOURCES_BY_NAME[args.source]] if args.source else SOURCES
-    lines = read_lines(spark, args.files, datetime.now(UTC), sources, args.charset)
-    return staging.extract(Warehouse(spark, args.warehouse), lines, sources)
+    lines = read_lines(spark, args.files, datetime.now(UTC), _sources(args), args.charset)
+    return staging.extract(Warehouse(spark, args.warehouse), lines, _sources(args))
+
+
+def run_profile(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Describe the files in a folder: their charsets, headers or column types."""
+    lines = read_lines(spark, args.files, datetime.now(UTC), _sources(args), args.charset)
+    return _call(PROFILES[args.name], lines, headers=read_headers(lines))
+
+
+def run_audit(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show what is wrong with a batch, or what loading it would change. Nothing is loaded."""
+    star, calendar = Warehouse(spark, args.warehouse).star(), DateRange(*args.calendar)
+    batch = inputs.raw_batch(spark, args.staged) if args.staged else _stage_aside(spark, args)
+    return _call(AUDITS[args.name], batch, star=star, calendar=calendar, rules=args.rules)
 
 
 def run_check(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -140,26 +98,42 @@ def run_report(spark: SparkSession, args: Namespace) -> DataFrame:
     filters = Filters(
         args.year, args.quarter, args.insurer_state, args.insurer_type, args.contract_type
     )
-    report = REPORTS[args.name]
     star = Warehouse(spark, args.warehouse).star().sliced(filters)
-    return report(star, **_taken_by(report, focus=_focus(args)))
+    return _call(REPORTS[args.name], star, focus=_focus(args))
 
 
 def run_sql(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a Spark SQL query over the warehouse's five tables and two views."""
     publish(spark, Warehouse(spark, args.warehouse).star())
+    share(spark)
     return spark.sql(args.query)
 
 
+def run_show(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List the rows of a table, such as the delivery log or a stream's live figures."""
+    return Warehouse(spark, args.warehouse).table(TABLES[args.table]).read()
+
+
 def run_quarantine(spark: SparkSession, args: Namespace) -> DataFrame:
     """List the rows or lines that a table turned away, with the reasons."""
     return Warehouse(spark, args.warehouse).table(TABLES[args.table]).quarantined()
 
 
+def run_reclassify(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Relabel the stored ledger by new keyword rules, and report the money that moves."""
+    return backfills.reclassify_ledger(Warehouse(spark, args.warehouse), args.rules)
+
+
+def run_compact(spark: SparkSession, args: Namespace) -> None:
+    """Gather the small files that streams leave in the facts. Stop the streams first."""
+    for fact in FACTS:
+        periods = compact(Warehouse(spark, args.warehouse).table(fact), order=["sk_operadora"])
+        log.info("%s: compacted %d periods", fact.name, len(periods))
+
+
 def run_export(spark: SparkSession, args: Namespace) -> None:
     """Copy the five tables to a SQL database, and verify them by reading back."""
-    properties = json.loads(Path(args.properties).read_text()) if args.properties else {}
-    database = Database(args.url, properties, args.schema, args.connections)
+    database = Database(args.url, args.properties, args.schema, args.connections)
     star = Warehouse(spark, args.warehouse).star()
     verify_export(star, export(star, database, ALL_TABLES), ALL_TABLES)
 
@@ -175,8 +149,8 @@ def run_stream(spark: SparkSession, args: Namespace) -> None:
     def find_headers() -> DataFrame:
         return read_headers(spark.read.schema(schema).parquet(args.inbox, recursiveFileLookup=True))
 
-    extras = _taken_by(start, focus=_focus(args), find_headers=find_headers)
-    start(rows, settings, warehouse, **extras).awaitTermination()
+    offered = {"focus": _focus(args), "rules": args.rules, "find_headers": find_headers}
+    _call(start, rows, settings, warehouse, **offered).awaitTermination()
 
 
 def run_job(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -185,10 +159,24 @@ def run_job(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _focus(args: Namespace) -> Focus:
-    return Focus(args.focus, args.focus_name, args.focus_state, args.brand, args.brand_label)
+    return Focus(
+        args.focus, args.focus_name, args.focus_state, args.brand, args.brand_label, args.peer_type
+    )
+
+
+def _sources(args: Namespace) -> Collection[Source]:
+    return [SOURCES_BY_NAME[args.source]] if args.source else SOURCES
+
+
+def _stage_aside(spark: SparkSession, args: Namespace) -> Batch:
+    """The files' records, staged in scratch space so that the warehouse stays as it is."""
+    lines = read_lines(spark, args.files, datetime.now(UTC), charset=args.charset)
+    headers = read_headers(lines)
+    require_sound_headers(headers)
+    return staging.stage(Warehouse(spark, scratch_folder(spark, "staging")), lines, headers)
 
 
-def _taken_by(function: Callable, **offered: object) -> dict[str, object]:
-    """Those of the offered arguments that the function has a parameter for."""
+def _call(function: Callable, *arguments: object, **offered: object) -> Any:
+    """Call the function with those of the offered keywords that it has a parameter for."""
     parameters = inspect.signature(function).parameters
-    return {name: value for name, value in offered.items() if name in parameters}
+    return function(*arguments, **{name: offered[name] for name in offered.keys() & parameters})

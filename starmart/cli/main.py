@@ -1,16 +1,20 @@
 """Arguments and exit status. The status is 1 when data or a check is at fault."""
 
 import argparse
+import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 import starmart
-from starmart.cli import commands
+from starmart.cli import commands, menus
 from starmart.config import DEFAULT_CALENDAR, DEFAULT_FOCUS
 from starmart.errors import StarmartError
+from starmart.functions.accounts import ACCOUNT_RULES, Rules
+from starmart.functions.text import INSURER_KEY_WIDTH
 from starmart.jobs.catalogue import JOBS
 from starmart.schema import ALL_TABLES, TableSpec
 from starmart.session import build_session
@@ -42,16 +46,22 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 def build_parser() -> Parser:
     parser = Parser(prog="starmart", description=starmart.__doc__)
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
+    streams = {name: start for name, (start, _) in menus.STREAMS.items()}
     layout: dict[Callable, list[Callable[[Parser], None]]] = {
-        commands.run_refresh: [_warehouse, _batch, _charset, _calendar, _focus, _minimums, _output],
-        commands.run_extract: [_warehouse, _extraction, _charset, _output],
+        commands.run_refresh: [_warehouse, _batch, _load, _rules, _focus, _minimums, _output],
+        commands.run_extract: [_warehouse, _files, _output],
+        commands.run_profile: [_menu("profile", menus.PROFILES), _files, _output],
+        commands.run_audit: [_menu("audit", menus.AUDITS), _warehouse, _batch, _rules, _output],
         commands.run_check: [_warehouse, _focus, _minimums, _constraints, _output],
-        commands.run_report: [_warehouse, _report, _focus, _output],
-        commands.run_sql: [_warehouse, _query, _output],
-        commands.run_quarantine: [_warehouse, _table, _output],
+        commands.run_report: [_menu("report", menus.REPORTS), _warehouse, _slice, _focus, _output],
+        commands.run_sql: [_query, _warehouse, _output],
+        commands.run_show: [_table, _warehouse, _output],
+        commands.run_quarantine: [_table, _warehouse, _output],
+        commands.run_reclassify: [_warehouse, _rules, _output],
+        commands.run_compact: [_warehouse],
         commands.run_export: [_warehouse, _database],
-        commands.run_stream: [_warehouse, _stream, _calendar, _focus],
-        commands.run_job: [_job, _output],
+        commands.run_stream: [_menu("stream", streams), _warehouse, _stream, _rules, _focus],
+        commands.run_job: [_menu("job", JOBS), _data, _output],
     }
     for run, argument_groups in layout.items():
         command = subparsers.add_parser(
@@ -66,6 +76,17 @@ def build_parser() -> Parser:
     return parser
 
 
+def _menu(kind: str, functions: dict[str, Callable]) -> Callable[[Parser], None]:
+    """An argument that chooses one of the functions, which `--help` lists with what they do."""
+
+    def add(parser: Parser) -> None:
+        parser.add_argument("name", choices=functions, metavar=kind.upper())
+        entries = (f"  {name:28}{f.__doc__.splitlines()[0]}" for name, f in functions.items())
+        parser.epilog = "\n".join([f"{kind}s:", *entries])
+
+    return add
+
+
 def _warehouse(parser: Parser) -> None:
     parser.add_argument("--warehouse", required=True, help="the warehouse's folder")
 
@@ -79,17 +100,23 @@ def _batch(parser: Parser) -> None:
     sources = parser.add_mutually_exclusive_group(required=True)
     sources.add_argument("--files", help="a folder with the four sources' delimited files")
     sources.add_argument("--staged", help="a folder with the four raw_*.parquet text tables")
+    _charset(parser)
+    _calendar(parser)
+
+
+def _load(parser: Parser) -> None:
     parser.add_argument("--snapshot", help="start absent tables from this folder's stored_* tables")
-    parser.add_argument("--load-time", type=_moment, help="ISO time, UTC unless stated; default now")
+    parser.add_argument("--load-time", type=_moment, help="ISO time, UTC by default; else now")
     parser.add_argument("--quarter", help="one tag for all ledger rows, such as 3T2025")
     parser.add_argument("--strict", action="store_true", help="refuse a batch with any bad row")
     parser.add_argument("--run-id", help="on a restart with the same id, skip finished tables")
     parser.add_argument("--retry-wait", type=float, default=300, help="seconds between attempts")
 
 
-def _extraction(parser: Parser) -> None:
+def _files(parser: Parser) -> None:
     parser.add_argument("--files", required=True, help="a folder with delimited files")
     parser.add_argument("--source", choices=SOURCES_BY_NAME, help="default: all four")
+    _charset(parser)
 
 
 def _charset(parser: Parser) -> None:
@@ -109,11 +136,21 @@ def _calendar(parser: Parser) -> None:
 
 def _focus(parser: Parser) -> None:
     group = parser.add_argument_group("focus insurer")
-    group.add_argument("--focus", default=DEFAULT_FOCUS.key, help="its registry number")
+    group.add_argument("--focus", type=_key, default=DEFAULT_FOCUS.key, help="its registry number")
     group.add_argument("--focus-name", default=DEFAULT_FOCUS.name, help="its label in reports")
     group.add_argument("--focus-state", default=DEFAULT_FOCUS.state, help="its home state")
     group.add_argument("--brand", default=DEFAULT_FOCUS.brand, help="a word in its brand's names")
     group.add_argument("--brand-label", default=DEFAULT_FOCUS.brand_label, help="the brand's label")
+    group.add_argument("--peer-type", default=DEFAULT_FOCUS.peer_type, help="the type of its peers")
+
+
+def _rules(parser: Parser) -> None:
+    parser.add_argument(
+        "--rules",
+        type=_rules_file,
+        default=ACCOUNT_RULES,
+        help="a JSON file of account groups, in order, and their keywords; replaces the defaults",
+    )
 
 
 def _minimums(parser: Parser) -> None:
@@ -131,15 +168,13 @@ def _constraints(parser: Parser) -> None:
     parser.add_argument("--constraints", action="store_true", help="also check keys and sizes")
 
 
-def _report(parser: Parser) -> None:
-    parser.add_argument("name", choices=commands.REPORTS, metavar="REPORT")
+def _slice(parser: Parser) -> None:
     group = parser.add_argument_group("filters, each with one or more values")
     group.add_argument("--year", nargs="+", type=int)
     group.add_argument("--quarter", nargs="+", type=int)
     group.add_argument("--insurer-state", nargs="+")
     group.add_argument("--insurer-type", nargs="+")
     group.add_argument("--contract-type", nargs="+")
-    parser.epilog = _listing("reports", commands.REPORTS)
 
 
 def _query(parser: Parser) -> None:
@@ -147,34 +182,50 @@ def _query(parser: Parser) -> None:
 
 
 def _table(parser: Parser) -> None:
-    parser.add_argument("table", choices=commands.TABLES)
+    parser.add_argument("table", choices=menus.TABLES)
 
 
 def _database(parser: Parser) -> None:
     parser.add_argument("--url", required=True, help="a JDBC address")
-    parser.add_argument("--properties", help="a JSON file of connection properties, such as user")
+    parser.add_argument(
+        "--properties", type=_json_file, default={}, help="a JSON file of user, password and so on"
+    )
     parser.add_argument("--schema", help="the database schema that holds the tables")
     parser.add_argument("--connections", type=int, default=8, help="at most this many per table")
 
 
 def _stream(parser: Parser) -> None:
-    parser.add_argument("name", choices=commands.STREAMS, metavar="STREAM")
     parser.add_argument("--inbox", required=True, help="the folder in which files arrive")
     parser.add_argument("--checkpoint", required=True, help="the folder for the stream's progress")
     parser.add_argument("--interval", help="keep running, with a batch every '5 minutes', say")
     parser.add_argument("--bytes-per-batch", type=int, help="default: all that has arrived")
-    parser.epilog = _listing("streams", {name: job for name, (job, _) in commands.STREAMS.items()})
+    _calendar(parser)
 
 
-def _job(parser: Parser) -> None:
-    parser.add_argument("name", choices=JOBS, metavar="JOB")
+def _data(parser: Parser) -> None:
     parser.add_argument("--data", required=True, help="the data folder")
-    parser.epilog = _listing("jobs", JOBS)
 
 
-def _listing(title: str, functions: dict[str, Callable]) -> str:
-    entries = (f"  {name:28}{f.__doc__.splitlines()[0]}" for name, f in functions.items())
-    return "\n".join([f"{title}:", *entries])
+def _key(text: str) -> str:
+    return text.rjust(INSURER_KEY_WIDTH, "0")
+
+
+def _json_file(path: str) -> dict:
+    try:
+        content = json.loads(Path(path).read_text(encoding="utf-8"))
+    except (OSError, ValueError) as failure:
+        raise argparse.ArgumentTypeError(f"cannot read {path}: {failure}") from failure
+    if not isinstance(content, dict):
+        raise argparse.ArgumentTypeError(f"{path} must hold a JSON object")
+    return content
+
+
+def _rules_file(path: str) -> Rules:
+    rules = _json_file(path)
+    for group, keywords in rules.items():
+        if not isinstance(keywords, list) or not all(k and isinstance(k, str) for k in keywords):
+            raise argparse.ArgumentTypeError(f"{group} needs a list of keywords, none empty")
+    return rules
 
 
 def _moment(text: str) -> datetime:

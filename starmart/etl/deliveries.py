@@ -6,20 +6,27 @@ from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starmart.config import DEFAULT_CALENDAR, DateRange
-from starmart.errors import CheckFailed
-from starmart.etl.refresh import RefreshOptions, refresh
+from starmart.etl.refresh import DEFAULT_OPTIONS, RefreshOptions, refresh
 from starmart.etl.staging import stage
-from starmart.plans.quality import require_quality
-from starmart.sources.delimited import list_files, read_headers
-from starmart.sources.layouts import SOURCES
-from starmart.warehouse.loads import Load, LoadReport
+from starmart.plans.quality import first_failure
+from starmart.schema import Field, TableSpec
+from starmart.sources.delimited import read_headers
+from starmart.sources.profiling import delivery_report
+from starmart.warehouse.loads import Load, LoadReport, append
 from starmart.warehouse.store import Warehouse
 from starmart.warehouse.table import BatchId
 
 log = logging.getLogger(__name__)
 
+# One row for each time that a delivery was offered, with the fields of `DeliveryOutcome`.
+DELIVERY_LOG = TableSpec(
+    "delivery_log",
+    (Field("delivered_at", T.TimestampType()), Field("refusal"), Field("failed_check")),
+)
+
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 
@@ -37,44 +44,49 @@ def load_deliveries(
     warehouse: Warehouse,
     lines: DataFrame,
     calendar: DateRange = DEFAULT_CALENDAR,
-    options: RefreshOptions = RefreshOptions(),
+    options: RefreshOptions = DEFAULT_OPTIONS,
     run_id: str | None = None,
 ) -> list[DeliveryOutcome]:
     """Stage and refresh once per delivery, oldest first, with its arrival as the load time.
 
     A delivery that lacks a source or has a faulty header is refused whole: loading the rest of it
-    would replace periods with partial data. A failed quality check is reported and undoes nothing.
-    A delivery that is restarted under the same `run_id` skips the tables it had finished.
+    would replace periods with partial data. A failed quality check undoes nothing. Both are noted
+    in the table `delivery_log`. A delivery that is restarted under the same `run_id` skips the
+    tables it had finished.
     """
     warehouse.create_tables()
     headers = read_headers(lines)
-    outcomes = []
-    for delivered_at, refusal in find_deliveries(lines, headers):
-        if refusal:
-            log.warning("the delivery of %s is refused: %s", delivered_at, refusal)
-            outcomes.append(DeliveryOutcome(delivered_at, refusal))
-            continue
-        batch = stage(warehouse, lines.where(F.col("delivered_at") == delivered_at), headers)
+
+    def load_one(delivered_at: datetime) -> DeliveryOutcome:
+        own_lines = lines.where(F.col("delivered_at") == delivered_at)
+        batch = stage(warehouse, own_lines, headers, keep_quarantine=True)
         batch_id = BatchId("refresh", f"{run_id} {delivered_at.isoformat()}") if run_id else None
         result = refresh(warehouse, batch, Load(delivered_at, calendar, batch_id), options)
-        failed_check = None
-        try:
-            require_quality(result.quality)
-        except CheckFailed as failure:
-            log.warning("the delivery of %s is loaded, but %s", delivered_at, failure)
-            failed_check = str(failure)
-        outcomes.append(DeliveryOutcome(delivered_at, None, failed_check, tuple(result.loads)))
+        return DeliveryOutcome(delivered_at, None, first_failure(result.quality), result.loads)
+
+    outcomes = []
+    for delivered_at, refusal in _find_deliveries(lines, headers):
+        outcome = DeliveryOutcome(delivered_at, refusal) if refusal else load_one(delivered_at)
+        _note(warehouse, outcome)
+        outcomes.append(outcome)
     return outcomes
 
 
-def find_deliveries(lines: DataFrame, headers: DataFrame) -> list[tuple[datetime, str | None]]:
-    """Each delivery's time, oldest first, and the reason to refuse it if there is one."""
-    missing = F.array_except(F.lit([s.name for s in SOURCES]), F.collect_set("source_name"))
-    lacking = F.concat(F.lit("no file of source "), F.array_join(missing, ", "))
-    faulty = F.min(F.concat("file_name", F.lit(": "), "header_fault"))
-    refusal = F.concat_ws("; ", F.when(F.size(missing) > 0, lacking), faulty)
-    deliveries = list_files(lines, headers).groupBy(F.unix_micros("delivered_at")).agg(refusal)
+def _find_deliveries(lines: DataFrame, headers: DataFrame) -> list[tuple[datetime, str | None]]:
+    """Each delivery's time, oldest first, and the reason to refuse it. There is one a month."""
+    deliveries = delivery_report(lines, headers).select(F.unix_micros("delivered_at"), "refusal")
     return sorted(
-        (_EPOCH + timedelta(microseconds=micros), reason or None)
-        for micros, reason in deliveries.collect()
+        (_EPOCH + timedelta(microseconds=micros), refusal)
+        for micros, refusal in deliveries.collect()
     )
+
+
+def _note(warehouse: Warehouse, outcome: DeliveryOutcome) -> None:
+    time = outcome.delivered_at
+    if outcome.refusal:
+        log.warning("the delivery of %s is refused: %s", time, outcome.refusal)
+    if outcome.failed_check:
+        log.warning("the delivery of %s is loaded, but %s", time, outcome.failed_check)
+    values = [F.lit(getattr(outcome, name)).alias(name) for name in DELIVERY_LOG.columns]
+    entry = warehouse.spark.range(1, numPartitions=1).select(values)
+    append(warehouse.table(DELIVERY_LOG).create(), entry, Load(time))

@@ -29,6 +29,15 @@ def publish(spark: SparkSession, star: Star) -> None:
         definition(published).createOrReplaceTempView(name)
 
 
+def share(spark: SparkSession) -> None:
+    """Offer what is published to the application's other sessions, under qualified names.
+
+    The qualifier is `spark.sql.globalTempDatabase`, which `build_session` sets to `ans`.
+    """
+    for name in (*(spec.name for spec in ALL_TABLES), *VIEWS):
+        spark.table(name).createOrReplaceGlobalTempView(name)
+
+
 def published_objects(spark: SparkSession) -> DataFrame:
     """The size and control total of everything that is published, found by querying its name."""
     objects = [(spec.name, "table", spec.control) for spec in ALL_TABLES]

@@ -65,16 +65,19 @@ class RefreshOptions:
     retry_wait_seconds: float = 0
 
 
+DEFAULT_OPTIONS = RefreshOptions()
+
+
 @dataclass(frozen=True)
 class RefreshResult:
     """What each load did, and the saved quality report. A failed check undoes nothing."""
 
-    loads: list[LoadReport]
+    loads: tuple[LoadReport, ...]
     quality: DataFrame
 
 
 def refresh(
-    warehouse: Warehouse, batch: Batch, load: Load, options: RefreshOptions = RefreshOptions()
+    warehouse: Warehouse, batch: Batch, load: Load, options: RefreshOptions = DEFAULT_OPTIONS
 ) -> RefreshResult:
     """Load one batch of the four sources into the warehouse, creating tables as needed.
 
@@ -107,7 +110,7 @@ def refresh(
         lambda: check_quality(warehouse, options.focus, options.min_rows),
         lambda: publish(warehouse.spark, warehouse.star()),
     )
-    return RefreshResult([days, insurer_report, plan_report, *fact_reports], quality)
+    return RefreshResult((days, insurer_report, plan_report, *fact_reports), quality)
 
 
 def load_calendar(warehouse: Warehouse, load: Load) -> LoadReport:

@@ -57,13 +57,21 @@ def extract(
 
 
 def stage(
-    warehouse: Warehouse, lines: DataFrame, headers: DataFrame, sources: Collection[Source] = SOURCES
+    warehouse: Warehouse,
+    lines: DataFrame,
+    headers: DataFrame,
+    sources: Collection[Source] = SOURCES,
+    keep_quarantine: bool = False,
 ) -> Batch:
-    """Replace the sources' staging tables with these lines, and return the tables read back."""
+    """Replace the sources' staging tables with these lines, and return the tables read back.
+
+    With `keep_quarantine`, the bad lines join those of earlier runs instead of replacing them.
+    """
 
     def stage_one(source: Source) -> DataFrame:
         table = warehouse.table(staging_spec(source))
-        overwrite(table, screen_records(lines, headers, source).drop("delivered_at"))
+        records = screen_records(lines, headers, source).drop("delivered_at")
+        overwrite(table, records, keep_quarantine=keep_quarantine)
         return table.read()
 
     staged = run_together(warehouse.spark, *(partial(stage_one, source) for source in sources))

@@ -2,12 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.jobs.inputs import raw, raw_batch, stored
-from starmart.operators.reshape import stack
-from starmart.operators.screening import loadable
-from starmart.plans import audits, previews, quality, summaries
-from starmart.plans.cleaning import dimension_rows, screen_ledger, screen_members
-from starmart.schema import LEDGER, MEMBERS, PLANS
+from starmart.jobs.inputs import raw_batch, stored
+from starmart.plans import audits, previews, quality, reconciliation, summaries
 from starmart.sources.layouts import BALANCES, CATALOGUE, HEAD_COUNTS, REGISTRY
 
 
@@ -49,28 +45,34 @@ def rejection_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def periods_to_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact periods that the batch would replace, add or keep, and the insurers lost."""
-    star, batch = stored(spark, data_dir), raw_batch(spark, data_dir, HEAD_COUNTS, BALANCES)
-    screened = {
-        MEMBERS: screen_members(batch[HEAD_COUNTS], star.insurers),
-        LEDGER: screen_ledger(batch[BALANCES], star.insurers),
-    }
-    return stack(
-        previews.period_actions(star.table(fact), loadable(rows, fact), fact)
-        for fact, rows in screened.items()
-    )
+    batch = raw_batch(spark, data_dir, HEAD_COUNTS, BALANCES)
+    return previews.periods_to_replace(batch, stored(spark, data_dir))
 
 
 def plan_changes_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the plan upsert would insert, overwrite or leave alone."""
-    batch = dimension_rows(raw(spark, data_dir, CATALOGUE), CATALOGUE)
-    return previews.dimension_changes(stored(spark, data_dir).plans, batch, PLANS)
+    return previews.plan_changes(raw_batch(spark, data_dir, CATALOGUE), stored(spark, data_dir))
 
 
 def restatement_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How reloading a quarter would change each insurer's revenue, claims and loss ratio."""
-    star = stored(spark, data_dir)
-    screened = screen_ledger(raw(spark, data_dir, BALANCES), star.insurers)
-    return previews.restatement_impact(star, loadable(screened, LEDGER))
+    batch = raw_batch(spark, data_dir, BALANCES)
+    return previews.restatement_impact(batch, stored(spark, data_dir))
+
+
+def member_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each insurer's monthly churn, and whether joiners and leavers explain its head counts."""
+    return reconciliation.member_flows(raw_batch(spark, data_dir, HEAD_COUNTS))
+
+
+def repeated_fact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many stored fact rows repeat another, and how much they add to each period's total."""
+    return reconciliation.repeated_fact_rows(stored(spark, data_dir))
+
+
+def ledger_continuity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each insurer's opening balances continue the closing ones of the quarter before."""
+    return reconciliation.ledger_continuity(stored(spark, data_dir))
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

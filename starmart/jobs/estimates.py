@@ -2,36 +2,32 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.jobs.inputs import raw, stored
-from starmart.models.peers import peer_groups
-from starmart.models.risk import forecast_critical_ratios
-from starmart.models.wordings import suggest_groups
+from starmart.jobs.inputs import raw_batch, stored
+from starmart.models import peers, risk, wordings
 from starmart.plans import sketches
-from starmart.session import materialize
 from starmart.sources.layouts import BALANCES
 
 
 def approx_active_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active insurers and plans at four grains, from one saved sketch per state and month."""
-    saved = materialize(sketches.activity_sketches(stored(spark, data_dir).members), "sketches")
-    return sketches.active_counts(saved)
+    return sketches.estimated_active_counts(stored(spark, data_dir))
 
 
 def approx_balance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spread of closing balances per quarter and account group, to spot implausible ones."""
-    return sketches.balance_quantiles(stored(spark, data_dir).ledger)
+    return sketches.balance_quantiles(stored(spark, data_dir))
 
 
 def critical_ratio_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each insurer's risk of a critical loss ratio in the latest quarter, learned from the rest."""
-    return forecast_critical_ratios(stored(spark, data_dir)).scores
+    return risk.critical_ratio_risk(stored(spark, data_dir))
 
 
 def insurer_peer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five groups of insurers that are alike in size and loss ratio."""
-    return peer_groups(stored(spark, data_dir))
+    return peers.peer_groups(stored(spark, data_dir))
 
 
 def suggest_account_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """A learned account group for each new wording, beside the one that the rules give."""
-    return suggest_groups(stored(spark, data_dir).ledger, raw(spark, data_dir, BALANCES))
+    return wordings.suggest_groups(raw_batch(spark, data_dir, BALANCES), stored(spark, data_dir))

@@ -48,3 +48,9 @@ def normalize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's columns against its source's layout: missing, extra and colliding ones."""
     delivered = lines(spark, data_dir)
     return profiling.header_report(delivered, parse_headers(delivered))
+
+
+def check_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each delivery's files and lines, and why a refresh would refuse it, if it would."""
+    delivered = lines(spark, data_dir)
+    return profiling.delivery_report(delivered, parse_headers(delivered))

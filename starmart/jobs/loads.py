@@ -1,22 +1,13 @@
 """Jobs that try one load on a copy of one table, and return the table read back."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starmart.config import DEFAULT_CALENDAR, TRIAL_LOAD_TIME, DateRange
-from starmart.etl import refresh
-from starmart.functions.accounts import (
-    ACCOUNT_RULES,
-    PLURAL_KEYWORDS,
-    Rules,
-    account_group,
-    extend_rules,
-)
-from starmart.functions.text import is_missing_marker
+from starmart.etl import backfills, refresh
+from starmart.functions.accounts import ACCOUNT_RULES, PLURAL_KEYWORDS, Rules, extend_rules
 from starmart.jobs.inputs import TRIAL_LOAD, raw, stored, trial_warehouse
 from starmart.operators.screening import loadable
-from starmart.plans.accounts import group_moves
-from starmart.plans.cleaning import clean, dimension_rows
+from starmart.plans.cleaning import dimension_rows
 from starmart.schema import CALENDAR, INSURERS, LEDGER, MEMBERS, PLANS
 from starmart.session import materialize
 from starmart.sources.layouts import BALANCES, CATALOGUE, HEAD_COUNTS, REGISTRY
@@ -65,9 +56,9 @@ def load_fact_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_insert_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add a placeholder plan for each code that head counts use but the dimension lacks."""
-    plans = trial_warehouse(spark, data_dir, PLANS).table(PLANS)
-    loads.insert_absent(plans, clean(raw(spark, data_dir, HEAD_COUNTS), HEAD_COUNTS), TRIAL_LOAD)
-    return plans.read()
+    warehouse = trial_warehouse(spark, data_dir, PLANS)
+    backfills.add_placeholder_plans(warehouse, raw(spark, data_dir, HEAD_COUNTS), TRIAL_LOAD)
+    return warehouse.table(PLANS).read()
 
 
 def upsert_chosen_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,16 +72,13 @@ def upsert_chosen_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repair_trade_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set the trade names that earlier loads left as `nan` to null."""
-    insurers = trial_warehouse(spark, data_dir, INSURERS).table(INSURERS)
-    leftover = is_missing_marker(F.col("nome_fantasia"))
-    loads.update_where(insurers, leftover, {"nome_fantasia": F.lit(None)})
-    return insurers.read()
+    warehouse = trial_warehouse(spark, data_dir, INSURERS)
+    backfills.repair_trade_names(warehouse)
+    return warehouse.table(INSURERS).read()
 
 
-def reclassify_ledger(spark: SparkSession, data_dir: str, rules: Rules = REVISED_RULES) -> DataFrame:
+def reclassify_ledger(
+    spark: SparkSession, data_dir: str, rules: Rules = REVISED_RULES
+) -> DataFrame:
     """Relabel the stored ledger by revised keyword rules, and report the money that moves."""
-    ledger = trial_warehouse(spark, data_dir, LEDGER).table(LEDGER)
-    before = ledger.read()
-    group = account_group(F.col("descricao_conta"), rules)
-    loads.update_where(ledger, ~group.eqNullSafe(F.col("grupo_conta")), {"grupo_conta": group})
-    return group_moves(before, ledger.read())
+    return backfills.reclassify_ledger(trial_warehouse(spark, data_dir, LEDGER), rules)

@@ -11,6 +11,11 @@ def market_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.market_share(stored(spark, data_dir))
 
 
+def market_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The leader's share and the Herfindahl-Hirschman index of each state and month."""
+    return market.market_concentration(stored(spark, data_dir))
+
+
 def members_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Members per state and month, with their share of the grand total and the focus insurer's."""
     return market.members_by_state(stored(spark, data_dir))

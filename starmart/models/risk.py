@@ -2,6 +2,7 @@
 
 import logging
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -37,6 +38,11 @@ class RiskForecast:
     baseline_auc: float | None
 
 
+def critical_ratio_risk(star: Star) -> DataFrame:
+    """Each insurer's risk of a critical loss ratio in the latest quarter, learned from the rest."""
+    return forecast_critical_ratios(star).scores
+
+
 def forecast_critical_ratios(star: Star) -> RiskForecast:
     """Learn from the earlier quarters, then score and evaluate the latest one."""
     examples = _examples(star)
@@ -53,17 +59,18 @@ def forecast_critical_ratios(star: Star) -> RiskForecast:
 
     auc = baseline_auc = None
     if can_evaluate:
-        auc, baseline_auc = run_together(
-            examples.sparkSession,
-            lambda: BinaryClassificationEvaluator(rawPredictionCol="risk").evaluate(scored),
-            lambda: BinaryClassificationEvaluator(rawPredictionCol="previous_ratio").evaluate(scored),
-        )
+        areas = (partial(_area_under_curve, scored, score) for score in ("risk", "previous_ratio"))
+        auc, baseline_auc = run_together(examples.sparkSession, *areas)
     log.info("held-out area under the ROC curve: %s (previous ratio alone: %s)", auc, baseline_auc)
     outcome = label.cast("boolean").alias("was_critical")
     scores = scored.select("registro_ans", "previous_ratio", outcome, "risk")
     return RiskForecast(scores, auc, baseline_auc)
 
 
+def _area_under_curve(scored: DataFrame, score: str) -> float:
+    return BinaryClassificationEvaluator(rawPredictionCol=score).evaluate(scored)
+
+
 def _learn_log_odds(examples: DataFrame) -> Column:
     """Fit a logistic regression, and return it as a plain expression over `features`."""
     features = F.col("features")

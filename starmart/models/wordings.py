@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from starmart.functions.accounts import OTHER
 from starmart.plans.accounts import classify_descriptions
 from starmart.session import materialize
+from starmart.sources.layouts import BALANCES, Batch
+from starmart.star import Star
 
 # Hashing fixes the size of the model, however large the vocabulary grows.
 _FEATURES = 1 << 16
@@ -19,17 +21,17 @@ _GRAM_LENGTH = 5
 _ACCENTED, _PLAIN = "áàâãçéêíóôõúü", "aaaaceeiooouu"
 
 
-def suggest_groups(ledger: DataFrame, raw_ledger: DataFrame) -> DataFrame:
+def suggest_groups(batch: Batch, star: Star) -> DataFrame:
     """For each new wording, the group by the rules and the one that naive Bayes suggests.
 
     Both ledgers are reduced to their distinct wordings first, so the model never sees a row twice.
     """
     wordings = (
-        classify_descriptions(raw_ledger.where(F.isnotnull("descricao")))
+        classify_descriptions(batch[BALANCES].where(F.isnotnull("descricao")))
         .select("descricao", "row_count", F.col("grupo_conta").alias("rule_group"))
         .withColumn("grams", _grams(F.col("descricao")))
     )
-    known = materialize(_labelled_wordings(ledger), "wordings")
+    known = materialize(_labelled_wordings(star.ledger), "wordings")
     if known.isEmpty():
         scored, suggestion, confidence = wordings, F.lit(OTHER), F.lit(1.0)
     else:
@@ -62,6 +64,7 @@ def _labelled_wordings(ledger: DataFrame) -> DataFrame:
 
 def _grams(description: Column) -> Column:
     """All overlapping runs of characters, so that plurals and spellings share most features."""
-    unaccented = F.translate(F.regexp_replace(F.lower(description), r"\p{M}", ""), _ACCENTED, _PLAIN)
+    unmarked = F.regexp_replace(F.lower(description), r"\p{M}", "")
+    unaccented = F.translate(unmarked, _ACCENTED, _PLAIN)
     words = F.regexp_replace(F.concat(F.lit(" "), unaccented, F.lit(" ")), r"\P{L}+", " ")
     return F.regexp_extract_all(words, F.lit(f"(?=(.{{{_GRAM_LENGTH}}}))"), 1)

@@ -42,26 +42,6 @@ def account_group_totals(star: Star) -> DataFrame:
     )
 
 
-def group_moves(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The rows and money that went from each group to another when a ledger was relabelled.
-
-    The new group depends on the description alone, so the two versions are matched by their few
-    distinct descriptions instead of row by row.
-    """
-    old_group, wording = F.col("grupo_conta").alias("old_group"), F.col("descricao_conta")
-    saved = after.select(wording.alias("wording"), F.col("grupo_conta").alias("new_group"))
-    return (
-        before.groupBy("trimestre_ref", old_group, wording)
-        .agg(F.count("*").alias("rows"), F.sum("vl_saldo_final").alias("balance"))
-        .join(saved.distinct(), wording.eqNullSafe(F.col("wording")))
-        .groupBy("trimestre_ref", "old_group", "new_group")
-        .agg(
-            F.sum("rows").alias("row_count"),
-            F.sum("balance").cast(MONEY_TOTAL).alias("closing_total"),
-        )
-    )
-
-
 def leaf_loss_ratio(star: Star) -> DataFrame:
     """Each statement's loss ratio over all accounts, and over its lowest-level accounts only.
 

@@ -50,6 +50,26 @@ def market_share(star: Star) -> DataFrame:
     )
 
 
+def market_concentration(star: Star) -> DataFrame:
+    """How far a few insurers dominate each state in each month, among those that have members.
+
+    `hhi` is the Herfindahl-Hirschman index, the sum of the squared percentage shares. It nears 0
+    among many small insurers and is 10,000 for a monopoly.
+    """
+    own = members_per_insurer(star.members, star.insurers_with(), fact_year(), fact_month(), "uf")
+    members = F.col("total_vidas")
+    return (
+        own.where(members > 0)
+        .groupBy("ano", "mes", "uf")
+        .agg(
+            F.count("*").alias("insurers"),
+            F.sum(members).alias("total_vidas"),
+            rounded_percent(F.max(members), F.sum(members)).alias("leader_share_pct"),
+            (F.sum(members**2) * (100 / F.sum(members)) ** 2).alias("hhi"),
+        )
+    )
+
+
 def members_by_state(star: Star, focus: Focus = DEFAULT_FOCUS) -> DataFrame:
     """Members per state and month, with the focus insurer's. Shares are of all months together."""
     insurers = star.insurers_with().withColumn("is_focus", is_focus(focus))

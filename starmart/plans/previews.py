@@ -3,23 +3,86 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.config import DEFAULT_CALENDAR, DateRange
+from starmart.functions.accounts import ACCOUNT_RULES, Rules
 from starmart.functions.measures import statement_totals
-from starmart.operators.reshape import labelled
-from starmart.operators.screening import misfit
+from starmart.operators.reshape import labelled, stack
+from starmart.operators.screening import loadable, misfit
+from starmart.plans.cleaning import dimension_rows, screen_ledger, screen_members
 from starmart.plans.finance import rounded_loss_ratio
-from starmart.schema import TableSpec
+from starmart.schema import LEDGER, MEMBERS, TableSpec
 from starmart.session import materialize
+from starmart.sources.layouts import BALANCES, CATALOGUE, HEAD_COUNTS, REGISTRY, Batch, Source
 from starmart.star import Star
 
 
-def period_actions(stored: DataFrame, batch: DataFrame, spec: TableSpec) -> DataFrame:
-    """Whether loading the batch would `replace`, `add` or `keep` each period of a fact.
+def periods_to_replace(
+    batch: Batch, star: Star, calendar: DateRange = DEFAULT_CALENDAR
+) -> DataFrame:
+    """Whether loading the batch would `replace`, `add` or `keep` each period of each fact.
 
     A partial delivery wipes its whole period, so `insurers_lost` counts the insurers that have
     rows in a replaced period now and would have none afterwards.
     """
+    screened = {
+        MEMBERS: screen_members(batch[HEAD_COUNTS], star.insurers),
+        # Account groups have no bearing on periods, so no rules are run.
+        LEDGER: screen_ledger(batch[BALANCES], star.insurers, rules={}),
+    }
+    return stack(
+        _period_actions(star.table(fact), loadable(rows, fact, calendar), fact)
+        for fact, rows in screened.items()
+    )
+
+
+def insurer_changes(batch: Batch, star: Star) -> DataFrame:
+    """What the upsert would do to each insurer on either side, and which columns it changes."""
+    return _dimension_changes(batch, star, REGISTRY)
+
+
+def plan_changes(batch: Batch, star: Star) -> DataFrame:
+    """What the upsert would do to each plan on either side, and which columns it changes."""
+    return _dimension_changes(batch, star, CATALOGUE)
+
+
+def restatement_impact(
+    batch: Batch, star: Star, calendar: DateRange = DEFAULT_CALENDAR, rules: Rules = ACCOUNT_RULES
+) -> DataFrame:
+    """Each insurer's figures before and after, in the quarters that the batch would reload.
+
+    The batch is summed first, so that only its own quarters are read from the stored ledger.
+    """
+    grain = ["trimestre_ref", "sk_operadora"]
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        totals = rows.groupBy(grain).agg(*statement_totals())
+        figures = totals.select(
+            *grain,
+            F.col("receita").alias(f"{name}_receita"),
+            F.col("despesa").alias(f"{name}_despesa"),
+            rounded_loss_ratio().alias(f"{name}_ratio_pct"),
+        )
+        return materialize(figures.join(star.insurers_with(), "sk_operadora"), f"{name}-totals")
+
+    screened = screen_ledger(batch[BALANCES], star.insurers, rules)
+    new = side(loadable(screened, LEDGER, calendar), "new")
+    old = side(star.ledger.where(_in_quarters_of(new)), "old")
+    restating = new.where(_in_quarters_of(old))
+    figures = ("receita", "despesa", "ratio_pct")
+    same_revenue = F.col("old_receita").eqNullSafe(F.col("new_receita"))
+    same_expense = F.col("old_despesa").eqNullSafe(F.col("new_despesa"))
+    return old.join(restating, [*grain, "registro_ans"], "full").select(
+        "trimestre_ref",
+        "registro_ans",
+        *(f"{name}_{figure}" for figure in figures for name in ("old", "new")),
+        (~(same_revenue & same_expense)).alias("restated"),
+    )
+
+
+def _period_actions(stored: DataFrame, batch: DataFrame, spec: TableSpec) -> DataFrame:
     grain = [spec.period, "sk_operadora"]
-    is_stored, stored_rows, batch_rows = F.col("is_stored"), F.col("stored_rows"), F.col("batch_rows")
+    is_stored = F.col("is_stored")
+    stored_rows, batch_rows = F.col("stored_rows"), F.col("batch_rows")
     replaced = (stored_rows > 0) & (batch_rows > 0)
     action = F.when(replaced, "replace").when(batch_rows > 0, "add").otherwise("keep")
     return (
@@ -44,14 +107,15 @@ def period_actions(stored: DataFrame, batch: DataFrame, spec: TableSpec) -> Data
     )
 
 
-def dimension_changes(stored: DataFrame, batch: DataFrame, spec: TableSpec) -> DataFrame:
-    """What an upsert would do to each key on either side, and which columns an update changes."""
+def _dimension_changes(batch: Batch, star: Star, source: Source) -> DataFrame:
+    spec, rows = source.target, dimension_rows(batch[source], source)
     keys = list(spec.natural_key)
-    values = [name for name in batch.columns if name not in keys]
-    old = stored.select(*keys, spec.surrogate_key, F.struct(values).alias("old"))
-    new = batch.select(*keys, F.struct(values).alias("new"), misfit(spec, batch.columns).alias("fault"))
-    differing = [F.when(~F.col("old")[name].eqNullSafe(F.col("new")[name]), name) for name in values]
-    changed = F.concat_ws(",", *differing)
+    values = [name for name in rows.columns if name not in keys]
+    fault = misfit(spec, rows.columns).alias("fault")
+    old = star.table(spec).select(*keys, spec.surrogate_key, F.struct(values).alias("old"))
+    new = rows.select(*keys, F.struct(values).alias("new"), fault)
+    same = {name: F.col("old")[name].eqNullSafe(F.col("new")[name]) for name in values}
+    changed = F.concat_ws(",", *(F.when(~same[name], name) for name in values))
     kind = (
         F.when(F.isnull("new"), "absent")
         .when(F.isnotnull("fault"), "unfit")
@@ -67,37 +131,6 @@ def dimension_changes(stored: DataFrame, batch: DataFrame, spec: TableSpec) -> D
     )
 
 
-def restatement_impact(star: Star, batch: DataFrame) -> DataFrame:
-    """Each insurer's figures before and after, in the quarters that a ledger batch would reload.
-
-    The batch is summed first, so that only its own quarters are read from the stored ledger.
-    """
-    grain = ["trimestre_ref", "sk_operadora"]
-
-    def side(rows: DataFrame, name: str) -> DataFrame:
-        totals = rows.groupBy(grain).agg(*statement_totals())
-        figures = totals.select(
-            *grain,
-            F.col("receita").alias(f"{name}_receita"),
-            F.col("despesa").alias(f"{name}_despesa"),
-            rounded_loss_ratio().alias(f"{name}_ratio_pct"),
-        )
-        return materialize(figures.join(star.insurers_with(), "sk_operadora"), f"{name}-totals")
-
-    new = side(batch, "new")
-    old = side(star.ledger.where(_in_quarters_of(new)), "old")
-    restating = new.where(_in_quarters_of(old))
-    figures = ("receita", "despesa", "ratio_pct")
-    same_revenue = F.col("old_receita").eqNullSafe(F.col("new_receita"))
-    same_expense = F.col("old_despesa").eqNullSafe(F.col("new_despesa"))
-    return old.join(restating, [*grain, "registro_ans"], "full").select(
-        "trimestre_ref",
-        "registro_ans",
-        *(f"{name}_{figure}" for figure in figures for name in ("old", "new")),
-        (~(same_revenue & same_expense)).alias("restated"),
-    )
-
-
 def _in_quarters_of(totals: DataFrame) -> Column:
     """A filter that scans can skip by. The calendar bounds the number of quarters in it."""
     (quarters,) = totals.agg(F.collect_set("trimestre_ref")).first()

@@ -63,14 +63,21 @@ def quality_report(
     return report.select(*columns, reached.alias("reached")).orderBy("check_no")
 
 
-def require_quality(report: DataFrame) -> None:
-    """Fail on the first failed check of a quality report. A warning does not fail."""
+def first_failure(report: DataFrame) -> str | None:
+    """The first failed check of a quality report, in words. A warning is no failure."""
     failed = report.where(F.col("status") == FAIL).orderBy("check_no").first()
-    if failed is not None:
-        raise CheckFailed(
-            f"quality check {failed.check_no}, {failed.check_name} on {failed.table_name}, "
-            f"failed with {failed.observed:g}"
-        )
+    if failed is None:
+        return None
+    return (
+        f"quality check {failed.check_no}, {failed.check_name} on {failed.table_name}, "
+        f"failed with {failed.observed:g}"
+    )
+
+
+def require_quality(report: DataFrame) -> None:
+    """Fail, naming the first failed check of a quality report, if it has one."""
+    if failure := first_failure(report):
+        raise CheckFailed(failure)
 
 
 def constraint_violations(star: Star) -> DataFrame:

@@ -6,6 +6,8 @@ from pyspark.sql import types as T
 
 from starmart.functions.dates import fact_month, fact_year
 from starmart.schema import MONEY
+from starmart.session import materialize
+from starmart.star import Star
 
 # 2^13 HyperLogLog buckets: 4 KB per sketch and a standard error of about 1.2%.
 DISTINCT_SKETCH_BITS = 13
@@ -22,6 +24,11 @@ GRAINS = {
 QUANTILES = {"p01": 0.01, "p50": 0.5, "p99": 0.99}
 
 
+def estimated_active_counts(star: Star) -> DataFrame:
+    """Active insurers and plans at four grains, from one saved sketch per state and month."""
+    return active_counts(materialize(activity_sketches(star.members), "sketches"))
+
+
 def activity_sketches(members: DataFrame) -> DataFrame:
     """For each state and month, the row count and sketches of the insurers and plans present."""
     return members.groupBy("uf", fact_year(), fact_month()).agg(
@@ -50,14 +57,14 @@ def active_counts(sketches: DataFrame) -> DataFrame:
     )
 
 
-def balance_quantiles(ledger: DataFrame) -> DataFrame:
+def balance_quantiles(star: Star) -> DataFrame:
     """Count, extremes and estimated quantiles of the closing balances per quarter and group.
 
     Balances are sketched as whole cents, so every quantile is a balance that really occurs.
     `percentile_approx` goes through doubles, which cannot hold eighteen digits.
     """
     cents = (F.col("vl_saldo_final") * 100).cast(T.LongType())
-    groups = ledger.groupBy("trimestre_ref", "grupo_conta").agg(
+    groups = star.ledger.groupBy("trimestre_ref", "grupo_conta").agg(
         F.count("*").alias("row_count"),
         F.min("vl_saldo_final").alias("min_balance"),
         F.max("vl_saldo_final").alias("max_balance"),

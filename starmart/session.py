@@ -18,6 +18,8 @@ log = logging.getLogger(__name__)
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # The schema under which saved queries know the tables, as in `ans.fact_financeiro`.
+    "spark.sql.globalTempDatabase": "ans",
     # Split a hot join key even where that costs the next stage its partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Sketches are kept per state and month; at the default of 128 groups Spark would sort instead.
@@ -33,7 +35,9 @@ SESSION_SETTINGS = {
 }
 
 
-def build_session(app_name: str = "starmart", settings: dict[str, str] | None = None) -> SparkSession:
+def build_session(
+    app_name: str = "starmart", settings: dict[str, str] | None = None
+) -> SparkSession:
     """Start a session. Master and sizing come from `spark-submit` unless `settings` names them."""
     options = SESSION_SETTINGS | (settings or {})
     return SparkSession.builder.appName(app_name).config(map=options).getOrCreate()

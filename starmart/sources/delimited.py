@@ -180,7 +180,7 @@ def _header_fault() -> Column:
     required = F.coalesce(
         *(F.when(F.col("source_name") == s.name, F.lit(s.required_names)) for s in SOURCES)
     )
-    missing = F.array_except(required, names)
+    missing = F.sort_array(F.array_except(required, names))
     return (
         F.when(names.isNull(), "header is unreadable")
         .when(F.exists(names, F.isnull), "header has an unnamed column")

@@ -1,10 +1,11 @@
-"""What delivered files look like before they are loaded: their charset and their header."""
+"""What delivered files look like before they are loaded: charset, header and completeness."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starmart.sources.delimited import LATIN_1, UTF_8
+from starmart.operators.constraints import require_none
+from starmart.sources.delimited import LATIN_1, UTF_8, list_files
 from starmart.sources.layouts import SOURCES, Source
 
 
@@ -57,6 +58,30 @@ def header_report(lines: DataFrame, headers: DataFrame) -> DataFrame:
     )
 
 
+def delivery_report(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Each delivery's size, and as `refusal` the missing source or faulty header that bars it."""
+    missing = F.array_except(F.lit([s.name for s in SOURCES]), F.collect_set("source_name"))
+    lacking = F.concat(F.lit("no file of source "), F.array_join(missing, ", "))
+    first_fault = F.min(F.concat("file_name", F.lit(": "), "header_fault"))
+    refusal = F.concat_ws("; ", F.when(F.size(missing) > 0, lacking), first_fault)
+    return (
+        list_files(lines, headers)
+        .groupBy("delivered_at")
+        .agg(
+            F.count("*").alias("files"),
+            F.count("header_fault").alias("faulty_files"),
+            F.sum("data_lines").alias("data_lines"),
+            F.when(refusal != "", refusal).alias("refusal"),
+        )
+    )
+
+
+def require_sound_headers(headers: DataFrame) -> None:
+    """Fail if any of the parsed headers is faulty, naming the file."""
+    faulty = headers.where(F.col("header_fault").isNotNull())
+    require_none(faulty.select("file_name", "header_fault"), "the check of headers")
+
+
 def _layout(source: Source) -> Column:
     columns = [
         F.struct(

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starmart.config import DEFAULT_FOCUS, Focus
 from starmart.functions import measures
+from starmart.functions.accounts import ACCOUNT_RULES, Rules
 from starmart.functions.ratios import rounded_percent
 from starmart.operators.joins import lookup
 from starmart.operators.screening import loadable
@@ -74,14 +75,16 @@ def track_market_share(
     return start(shares, write, settings, "complete")
 
 
-def track_loss_ratio(raw: DataFrame, settings: StreamSettings, warehouse: Warehouse) -> StreamingQuery:
+def track_loss_ratio(
+    raw: DataFrame, settings: StreamSettings, warehouse: Warehouse, rules: Rules = ACCOUNT_RULES
+) -> StreamingQuery:
     """Keep `live_loss_ratio` at each insurer's ratio per quarter so far.
 
     A batch carries the new totals of the insurers it touched, and only their quarters are
     rewritten. Insurers are matched after summing, where none of them can be a hot key.
     """
     keys = list(LIVE_LOSS_RATIO.natural_key)
-    rows = loadable(clean_ledger(raw), LEDGER, settings.calendar)
+    rows = loadable(clean_ledger(raw, rules), LEDGER, settings.calendar)
     ratios = with_health(rows.groupBy(keys).agg(*measures.statement_totals()))
 
     def write(batch: DataFrame, load: Load) -> None:

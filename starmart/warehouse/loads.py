@@ -1,6 +1,7 @@
 """Ways to change a table: upsert, append, replace periods and update. Each is one commit."""
 
 import logging
+from collections import Counter
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
@@ -131,9 +132,12 @@ def append(
     return _load_facts(table, rows, load, lambda written: replacing)
 
 
-def overwrite(table: Table, rows: DataFrame, batch_id: BatchId | None = None) -> None:
-    """Replace all of the table's rows, and its quarantine with them."""
-    table.commit(table.write(rows), batch_id=batch_id)
+def overwrite(
+    table: Table, rows: DataFrame, batch_id: BatchId | None = None, keep_quarantine: bool = False
+) -> None:
+    """Replace all of the table's rows, and its quarantine with them unless that is to be kept."""
+    kept = Folders(quarantine=table.folders.quarantine if keep_quarantine else [])
+    table.commit(kept + table.write(rows), batch_id=batch_id)
 
 
 def update_where(table: Table, condition: Column, values: Mapping[str, Column]) -> None:
@@ -154,6 +158,19 @@ def update_where(table: Table, condition: Column, values: Mapping[str, Column])
         rewrite_periods(table, updated, periods)
 
 
+def compact(table: Table, order: Sequence[str] = ()) -> list[Period]:
+    """Gather each period that appends have scattered into a few large files. Returns the periods.
+
+    Sorting the files by `order` lets scans that filter on those columns skip most row groups.
+    """
+    folders = Counter(table.folders.by_period.values())
+    scattered = [period for period, count in folders.items() if count > 1]
+    if scattered:
+        rows = table.read().where(table.in_periods(scattered)).hint("rebalance", table.spec.period)
+        rewrite_periods(table, rows.sortWithinPartitions(table.spec.period, *order), scattered)
+    return scattered
+
+
 def periods_in(rows: DataFrame, spec: TableSpec, where: Column | None = None) -> list[Period]:
     """The periods with a row, or with one that meets a condition. The time span bounds them."""
     # In an aggregate Spark computes the repeated parts of a condition once; in a filter it does not.

@@ -1,6 +1,7 @@
 """Helpers that the tests share: data folders, small DataFrames and result comparison."""
 
 import os
+import re
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -17,6 +18,9 @@ from starmart.star import Star
 
 LOADED_AT = datetime(2026, 3, 1, 6, tzinfo=UTC)
 
+# The heading of a plan that was superseded before it ran, and the lines indented beneath it.
+_INITIAL_PLAN = re.compile(r"^( *)\+- == Initial Plan ==\n(?:\1   .*\n)*", re.MULTILINE)
+
 
 def sample_folder(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
@@ -49,9 +53,9 @@ def star_of(spark: SparkSession, tables: dict[TableSpec, list[dict]]) -> Star:
 
 
 def final_plan(rows: DataFrame) -> str:
-    """Run the query and return the plan that adaptive execution settled on."""
+    """Run the query and return the plan that adaptive execution settled on, subqueries included."""
     rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0]
+    return _INITIAL_PLAN.sub("", rows._jdf.queryExecution().executedPlan().toString())
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:

@@ -1,9 +1,13 @@
 """The command line, from a folder of files to reports. The files' content is made up."""
 
+import json
+import shutil
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
-from starmart.cli import commands
+from starmart.cli import commands, menus
 from starmart.cli.main import build_parser, main
 from starmart.sources.delimited import LINE_SCHEMA, UTF_8
 from starmart.warehouse.export import embedded_database
@@ -61,25 +65,89 @@ def test_sql_over_the_published_views(loaded, result):
     assert tuples(result("sql", query, *loaded)) == [("Alfa", "1T2026", 81.25)]
 
 
+def test_saved_sql_with_qualified_names_runs_unchanged(loaded, result):
+    query = """
+        SELECT o.registro_ans, EXTRACT(YEAR FROM f.sk_data)::INT AS ano,
+               ROUND(100.0 * SUM(qtd_beneficiarios) / SUM(SUM(qtd_beneficiarios)) OVER (), 2) AS pct
+        FROM ans.fact_beneficiarios f JOIN ans.dim_operadora o USING (sk_operadora)
+        WHERE o.razao_social ILIKE '%a%'
+        GROUP BY 1, 2;
+    """
+    assert tuples(result("sql", query, *loaded)) == [("000007", 2026, 25), ("000042", 2026, 75)]
+
+
 def test_a_report_under_filters(loaded, result):
-    cards = result("report", "market_kpis", *loaded, "--focus", "000042", "--year", "2025", "2026")
+    cards = result("report", "market_kpis", *loaded, "--focus", "42", "--year", "2025", "2026")
     assert tuples(cards) == [(40, 30, 75.0, 2)]
 
 
-@pytest.mark.parametrize("name", commands.REPORTS)
+@pytest.mark.parametrize("name", menus.REPORTS)
 def test_every_report_can_be_planned_on_a_warehouse(spark, loaded, name):
     args = build_parser().parse_args(["report", name, *loaded])
     assert commands.run_report(spark, args).columns
 
 
 def test_the_quarantine_shows_rows_as_they_were_delivered(loaded, result):
-    ((reason, record),) = tuples(result("quarantine", "fact_beneficiarios", *loaded), "reason", "record")
+    quarantined = result("quarantine", "fact_beneficiarios", *loaded)
+    ((reason, record),) = tuples(quarantined, "reason", "record")
     assert reason == "unknown_insurer"
     assert '"cd_operadora":"404"' in record
 
 
+def test_an_audit_previews_a_partial_delivery_without_loading_it(files, loaded, result, tmp_path):
+    partial = shutil.copytree(files, tmp_path / "partial")
+    (partial / "beneficiarios.csv").write_text(FILES["beneficiarios.csv"].replace(";7;", ";42;"))
+    before = sorted(Path(loaded[1]).rglob("*"))
+    assert tuples(result("audit", "periods_to_replace", *loaded, "--files", str(partial))) == [
+        ("fact_beneficiarios", "2026-01-01", 2, 2, "replace", 1),
+        ("fact_financeiro", "1T2026", 2, 2, "replace", 0),
+    ]
+    assert sorted(Path(loaded[1]).rglob("*")) == before
+
+
+def test_an_audit_refuses_files_that_a_refresh_would(spark, files, loaded, tmp_path, caplog):
+    faulty = shutil.copytree(files, tmp_path / "faulty")
+    (faulty / "produtos.csv").write_text("CD_PLANO\n001\n")
+    assert main(["audit", "plan_changes", *loaded, "--files", str(faulty)], spark) == 1
+    assert "header lacks registro_operadora" in caplog.text
+
+
+@pytest.mark.parametrize("name", menus.AUDITS)
+def test_every_audit_can_be_planned_on_a_warehouse(spark, loaded, name):
+    args = build_parser().parse_args(["audit", name, *loaded, "--staged", sample_folder("sf0.001")])
+    assert commands.run_audit(spark, args).columns
+
+
+def test_profiling_one_source(files, result):
+    report = result("profile", "charset_report", "--files", files, "--source", "financeiro")
+    assert tuples(report, "file_name", "detected_charset") == [("1T2026.csv", "ISO-8859-1")]
+
+
+def test_the_delivery_is_logged(loaded, result):
+    log = result("show", "delivery_log", *loaded)
+    assert tuples(log, "refusal", "failed_check") == [(None, None)]
+
+
+def test_reclassifying_by_a_file_of_rules(loaded, result, tmp_path):
+    copy, rules = shutil.copytree(loaded[1], tmp_path / "copy"), tmp_path / "rules.json"
+    rules.write_text(json.dumps({"RECEITA_EVENTOS": ["contraprestação"]}))
+    assert tuples(result("reclassify", "--warehouse", str(copy), "--rules", str(rules))) == [
+        ("1T2026", "DESPESA_ASSISTENCIAL", "OUTROS", 1, 812.5),
+        ("1T2026", "RECEITA_EVENTOS", "RECEITA_EVENTOS", 1, 1000),
+    ]
+
+
+@pytest.mark.parametrize("content", ["{", "[]", '{"A": "word"}', '{"A": [""]}'])
+def test_malformed_rules_are_turned_down_before_anything_runs(tmp_path, content):
+    rules = tmp_path / "rules.json"
+    rules.write_text(content)
+    with pytest.raises(SystemExit):
+        build_parser().parse_args(["reclassify", "--warehouse", "w", "--rules", str(rules)])
+
+
 def test_extracting_one_source(files, result, warehouse):
-    report = result("extract", "--warehouse", warehouse.root, "--files", files, "--source", "financeiro")
+    ledger_files = ["--files", files, "--source", "financeiro"]
+    report = result("extract", "--warehouse", warehouse.root, *ledger_files)
     assert tuples(report, "file_name", "staged_rows") == [("1T2026.csv", 2)]
 
 
@@ -112,7 +180,7 @@ def test_a_stream_finds_headers_in_its_inbox(spark, tmp_path, warehouse):
     pq.write_table(arrow_table(lines, LINE_SCHEMA), inbox / "lines.parquet")
     folders = ["--inbox", str(inbox), "--checkpoint", str(tmp_path / "checkpoint")]
     assert main(["stream", "member_files", "--warehouse", warehouse.root, *folders], spark) == 0
-    quarantined = warehouse.table(commands.TABLES["fact_beneficiarios"]).quarantined()
+    quarantined = warehouse.table(menus.TABLES["fact_beneficiarios"]).quarantined()
     assert tuples(quarantined, "reason") == [("unknown_insurer",)] * 3
 
 

@@ -17,6 +17,7 @@ from starmart.models.risk import forecast_critical_ratios
 from starmart.models.wordings import suggest_groups
 from starmart.plans.sketches import GRAINS, QUANTILES, balance_quantiles
 from starmart.schema import INSURERS, LEDGER, MEMBERS, MONEY
+from starmart.sources.layouts import BALANCES
 from starmart.star import Star
 from tests.support import assert_same_rows, frame, run_sql, sample_folder, star_of, tuples
 
@@ -83,7 +84,7 @@ def check_quantiles(ledger):
     balances = ledger.select("trimestre_ref", "grupo_conta", "vl_saldo_final").toArrow().to_pylist()
     for row in balances:
         groups[row["trimestre_ref"], row["grupo_conta"]].append(row["vl_saldo_final"])
-    found = balance_quantiles(ledger).collect()
+    found = balance_quantiles(Star({LEDGER: ledger}.get)).collect()
     assert len(found) == len(groups)
     for row in found:
         values = sorted(groups[row.trimestre_ref, row.grupo_conta])
@@ -174,7 +175,8 @@ def test_suggestions_mostly_agree_with_the_rules(spark):
 def test_suggestions_come_from_known_labels_and_ignore_case_and_margins(spark, known, suggested):
     ledger = frame(spark, known, "descricao_conta string, grupo_conta string")
     wordings = ["Internações", "\xa0INTERNAÇÕES\t", "", None]
-    found = suggest_groups(ledger, frame(spark, [(w,) for w in wordings], "descricao string"))
+    batch = {BALANCES: frame(spark, [(w,) for w in wordings], "descricao string")}
+    found = suggest_groups(batch, Star({LEDGER: ledger}.get))
     answers = {row.descricao: (row.suggested_group, row.confidence) for row in found.collect()}
     assert set(answers) == set(wordings) - {None}
     assert answers["Internações"] == answers["\xa0INTERNAÇÕES\t"]

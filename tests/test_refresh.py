@@ -6,8 +6,9 @@ from datetime import UTC, date, datetime
 import pytest
 
 from starmart.errors import CheckFailed, LoadStopped, SourceError
-from starmart.etl.deliveries import load_deliveries
+from starmart.etl.deliveries import DELIVERY_LOG, load_deliveries
 from starmart.etl.refresh import QUALITY_CHECKS, RefreshOptions, refresh
+from starmart.etl.staging import staging_spec
 from starmart.schema import ALL_TABLES, INSURERS, MEMBERS, PLANS
 from starmart.session import with_retries
 from starmart.sources.delimited import LINE_SCHEMA, UTF_8
@@ -125,23 +126,26 @@ def test_a_strict_refresh_takes_only_a_flawless_batch(spark, warehouse):
 
 
 def test_deliveries_load_in_order_and_undelivered_columns_keep_their_values(spark, warehouse):
-    headers_only = {source: [";".join(source.required_names)] for source in (REGISTRY, HEAD_COUNTS, BALANCES)}
-    full, narrow = "registro_operadora;cd_plano;nm_plano;fator_moderador", "registro_operadora;cd_plano;nm_plano"
+    headers_only = {s: [";".join(s.required_names)] for s in (REGISTRY, HEAD_COUNTS, BALANCES)}
+    narrow = "registro_operadora;cd_plano;nm_plano"
+    full = f"{narrow};fator_moderador"
     deliveries = {
-        9: headers_only | {CATALOGUE: [narrow, "1;A;", "1;B;Novo"]},
-        8: headers_only | {CATALOGUE: [full, "1;A;Antigo;Coparticipação"]},
+        9: headers_only | {CATALOGUE: [narrow, "1;A;", "1;B;Novo", "1"]},
+        8: headers_only | {CATALOGUE: [full, "1;A;Antigo;Coparticipação", "1"]},
         10: {CATALOGUE: [full, "1;C;Sem companhia;"]},
         11: headers_only | {CATALOGUE: ["cd_plano", "D"]},
     }
+    times = {month: datetime(2026, month, 1, tzinfo=UTC) for month in deliveries}
     lines = [
-        (f"{month}_{source.name}", source.name, UTF_8, datetime(2026, month, 1, tzinfo=UTC), n, line.encode())
+        (f"{month}_{source.name}", source.name, UTF_8, times[month], n, line.encode())
         for month, files in deliveries.items()
         for source, content in files.items()
         for n, line in enumerate(content, start=1)
     ]
     outcomes = load_deliveries(warehouse, frame(spark, lines, LINE_SCHEMA))
 
-    plans = warehouse.table(PLANS).read().selectExpr("cd_produto", "nome_plano", "coparticipacao", "month(dt_carga)")
+    columns = ["cd_produto", "nome_plano", "coparticipacao", "month(dt_carga)"]
+    plans = warehouse.table(PLANS).read().selectExpr(columns)
     assert tuples(plans) == [("A", None, "S", 8), ("B", "Novo", None, 9)]
     assert [outcome.refusal for outcome in outcomes] == [
         None,
@@ -150,3 +154,7 @@ def test_deliveries_load_in_order_and_undelivered_columns_keep_their_values(spar
         "11_produtos: header lacks registro_operadora",
     ]
     assert "min_rows on dim_operadora" in outcomes[0].failed_check
+    logged = tuples(warehouse.table(DELIVERY_LOG).read())
+    assert [row[1:] for row in logged] == [(o.refusal, o.failed_check) for o in outcomes]
+    bad_lines = warehouse.table(staging_spec(CATALOGUE)).quarantined()
+    assert tuples(bad_lines, "file_name", "line_no") == [("8_produtos", 3), ("9_produtos", 4)]

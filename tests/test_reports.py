@@ -125,7 +125,21 @@ def test_filters_and_projections_reach_the_scan(spark, configure):
 
 @pytest.mark.parametrize(
     "name",
-    ["market_share", "market_page_sliced", "finance_page_sliced", "check_foreign_keys", "restatement_impact"],
+    [
+        "account_tree_rollup",
+        "check_foreign_keys",
+        "critical_ratio_risk",
+        "finance_page_sliced",
+        "leaf_loss_ratio",
+        "market_page_sliced",
+        "market_share",
+        "member_change",
+        "member_trend_forecast",
+        "members_by_modality",
+        "members_by_state",
+        "profit_loss_ranking",
+        "restatement_impact",
+    ],
 )
 def test_results_with_several_parts_scan_each_fact_once(
     spark, configure, no_broadcast, monkeypatch, name

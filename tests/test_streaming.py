@@ -1,5 +1,6 @@
 """Streams under crashes, restarts and late arrivals. All rows are made up."""
 
+import os
 import uuid
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
@@ -9,12 +10,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from starmart.schema import INSURERS, MEMBERS, PLANS
 from starmart.sources.delimited import LINE_SCHEMA, UTF_8, parse_headers
 from starmart.sources.layouts import BALANCES, CATALOGUE, HEAD_COUNTS
 from starmart.streaming import figures, loads
-from starmart.streaming.runner import StreamSettings, read_inbox
+from starmart.streaming.replay import replay
+from starmart.streaming.runner import StreamSettings, read_inbox, start
 from starmart.warehouse.loads import Load, upsert
 from starmart.warehouse.store import Warehouse
 from starmart.warehouse.table import Table
@@ -84,6 +87,32 @@ def test_a_replayed_batch_adds_nothing_but_repeated_rows_stay(feed):
     assert tuples(table.quarantined(), "reason") == [("unknown_insurer",)]
 
 
+def test_a_file_that_keeps_its_old_modification_time_is_still_read(feed):
+    job = (loads.append_members, HEAD_COUNTS.raw_schema)
+    feed.run(*job, [head_count("2026-01", "2", "5")])
+    archived = feed.folder / "inbox" / "archived.parquet"
+    pq.write_table(arrow_table([head_count("2020-01", "2", "6")], HEAD_COUNTS.raw_schema), archived)
+    os.utime(archived, (0, 0))
+    feed.run(*job, [])
+    assert tuples(feed.warehouse.star().members, "qtd_beneficiarios") == [(5,), (6,)]
+
+
+@pytest.mark.parametrize("files", [1, 6])
+def test_a_replay_restarts_once_and_copies_only_a_table_of_too_few_files(spark, tmp_path, files):
+    table, runs = str(tmp_path / "table"), []
+    spark.range(60, numPartitions=files).write.parquet(table)
+
+    def job(rows, settings):
+        runs.append([])
+        located = rows.withColumn("in_place", F.input_file_name().contains(table))
+        return start(located, lambda batch, load: runs[-1].append(tuples(batch)), settings)
+
+    replay(spark, table, spark.range(0).schema, job)
+    assert [len(batches) for batches in runs] == [1, 2]
+    seen = sorted(row for batches in runs for batch in batches for row in batch)
+    assert seen == [(n, files > 1) for n in range(60)]
+
+
 def test_late_rows_still_move_the_market_share(feed):
     job = (figures.track_market_share, HEAD_COUNTS.raw_schema)
     feed.crash_after_commit(*job, [head_count("2020-01", "84217", "1"), head_count("2026-12", "2", "9")])

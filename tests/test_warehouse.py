@@ -12,6 +12,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from starmart.errors import BatchRefused, CheckFailed, ConcurrentWrite, MissingTable
+from starmart.functions.dates import quarter_tag
 from starmart.jobs.inputs import stored
 from starmart.schema import ALL_TABLES, INSURERS, LEDGER, MEMBERS
 from starmart.star import Star
@@ -175,6 +176,22 @@ def test_update_rewrites_only_the_periods_that_it_changes(fact):
     assert fact.version == version
 
 
+@pytest.mark.parametrize("spec", [MEMBERS, LEDGER], ids=lambda spec: spec.name)
+def test_compaction_gathers_and_sorts_scattered_periods_and_changes_no_row(spark, warehouse, spec):
+    table, schema = warehouse.table(spec).create(), "sk_data date, sk_operadora long"
+    for rows in ([(JANUARY, 3), (JANUARY, 1), (date(2026, 4, 1), 1)], [(JANUARY, 4), (JANUARY, 2)]):
+        batch = frame(spark, rows, schema).withColumn("trimestre_ref", quarter_tag(F.col("sk_data")))
+        loads.append(table, batch, FIRST)
+    before = tuples(table.read())
+
+    (period,) = loads.compact(table, order=["sk_operadora"])
+    assert tuples(table.read()) == before
+    gathered = table.read().where(table.in_periods([period]))
+    assert gathered.select(F.input_file_name()).distinct().count() == 1
+    assert [row.sk_operadora for row in gathered.collect()] == [1, 2, 3, 4]
+    assert loads.compact(table) == []
+
+
 def test_a_period_filter_prunes_folders(fact):
     plan = final_plan(fact.read().where(F.col("sk_data") == JANUARY))
     assert "2026-01-01" in plan.split("PartitionFilters: [")[1].split("]")[0]
