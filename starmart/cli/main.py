@@ -44,6 +44,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 
 def build_parser() -> Parser:
+    """A parser with one subcommand per `run_*` function, described by its docstring."""
     parser = Parser(prog="starmart", description=starmart.__doc__)
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
     streams = {name: start for name, (start, _) in menus.STREAMS.items()}

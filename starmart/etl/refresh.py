@@ -136,7 +136,7 @@ def clear_missing_names(insurers: DataFrame) -> DataFrame:
 
 
 def load_plans(warehouse: Warehouse, raw: DataFrame, load: Load) -> tuple[DataFrame, LoadReport]:
-    """Upsert the catalogue. Returns the accepted plans with their surrogate keys, and the counts."""
+    """Upsert the catalogue. Returns the accepted plans with their keys, and the counts."""
     screened = screen_dimension(raw, CATALOGUE)
     return loads.load_dimension(warehouse.table(PLANS), screened, load, POSITION)
 

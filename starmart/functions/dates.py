@@ -37,14 +37,17 @@ def month_name(month: Column) -> Column:
 
 
 def weekday_name(day: Column) -> Column:
+    """The name of the day of the week, such as `Segunda-feira`."""
     return F.element_at(F.lit(WEEKDAY_NAMES), F.dayofweek(day))
 
 
 def is_weekend(day: Column) -> Column:
+    """Whether the day is a Saturday or a Sunday."""
     return F.dayofweek(day).isin(_SUNDAY, _SATURDAY)
 
 
 def semester(day: Column) -> Column:
+    """1 from January to June, else 2."""
     return F.ceil(F.quarter(day) / 2)
 
 
@@ -70,8 +73,10 @@ def fact_year() -> Column:
 
 
 def fact_quarter() -> Column:
+    """A fact's `trimestre`: the calendar quarter of its date, whatever its tag says."""
     return F.quarter("sk_data").alias("trimestre")
 
 
 def fact_month() -> Column:
+    """A fact's `mes`, from 1 to 12."""
     return F.month("sk_data").alias("mes")

@@ -22,6 +22,7 @@ STATUS_COLOURS = {CRITICAL: "#E74C3C", WARNING: "#F39C12", HEALTHY: "#27AE60"}
 
 
 def is_focus(focus: Focus) -> Column:
+    """Whether a row belongs to the focus insurer."""
     return F.col("registro_ans") == focus.key
 
 
@@ -31,18 +32,22 @@ def focus_label(focus: Focus, others: str = "Mercado") -> Column:
 
 
 def total_members() -> Column:
+    """The head counts added up, over all the months in the group."""
     return F.sum("qtd_beneficiarios")
 
 
 def focus_members(focus: Focus) -> Column:
+    """`total_members` of the focus insurer alone."""
     return F.sum(F.when(is_focus(focus), F.col("qtd_beneficiarios")))
 
 
-def focus_market_share(focus: Focus) -> Column:
-    return percent(focus_members(focus), total_members())
+def focus_market_share(focus: Focus, undefined: float | None = None) -> Column:
+    """The focus insurer's percentage of all members, or `undefined` in a market without any."""
+    return percent(focus_members(focus), total_members(), undefined)
 
 
 def active_insurers() -> Column:
+    """The exact number of insurers with a row, even if that row counts nobody."""
     return F.count_distinct("sk_operadora")
 
 
@@ -68,10 +73,12 @@ def closing_balance(group: str, where: Column | None = None) -> Column:
 
 
 def revenue(where: Column | None = None) -> Column:
+    """What members paid. `revenue(is_focus(focus))` is the focus insurer's, and so on below."""
     return closing_balance(REVENUE, where)
 
 
 def expense(where: Column | None = None) -> Column:
+    """What members' claims cost."""
     return closing_balance(CLAIMS, where)
 
 
@@ -81,8 +88,9 @@ def result(where: Column | None = None) -> Column:
     return F.coalesce(earned - spent, earned, -spent).cast(MONEY_TOTAL)
 
 
-def loss_ratio(where: Column | None = None) -> Column:
-    return percent(expense(where), revenue(where))
+def loss_ratio(where: Column | None = None, undefined: float | None = None) -> Column:
+    """Claims expense as a percentage of revenue, or `undefined` where there is no revenue."""
+    return percent(expense(where), revenue(where), undefined)
 
 
 def finance_cards() -> list[Column]:
@@ -115,6 +123,7 @@ def ratio_status(spent: Column, earned: Column) -> Column:
 
 
 def status_colour(status: Column) -> Column:
+    """The colour in which a dashboard shows a `ratio_status`."""
     return F.coalesce(*(F.when(status == name, colour) for name, colour in STATUS_COLOURS.items()))
 
 

@@ -1,4 +1,4 @@
-"""Percentages of exact sums. A zero or null divisor always gives null."""
+"""Percentages of exact sums. A zero or null divisor gives null, never an error."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -7,9 +7,10 @@ from pyspark.sql import types as T
 from starmart.schema import MONEY_TOTAL
 
 
-def percent(part: Column, whole: Column) -> Column:
-    """100 * part / whole as an unrounded double."""
-    return F.try_divide((part * 100).cast(T.DoubleType()), whole.cast(T.DoubleType()))
+def percent(part: Column, whole: Column, undefined: float | None = None) -> Column:
+    """100 * part / whole as an unrounded double; `undefined` if the whole is zero or null."""
+    quotient = F.try_divide((part * 100).cast(T.DoubleType()), whole.cast(T.DoubleType()))
+    return quotient if undefined is None else F.when(whole != 0, quotient).otherwise(undefined)
 
 
 def rounded_percent(part: Column, whole: Column) -> Column:

@@ -45,6 +45,7 @@ def is_missing_marker(name: Column) -> Column:
 
 
 def trade_name(text: Column) -> Column:
+    """The stripped name, or null where it only marks a missing one."""
     name = strip(text)
     return F.when(~is_missing_marker(name), name)
 

@@ -16,7 +16,9 @@ from starmart.schema import LEDGER
 from starmart.sources.layouts import BALANCES, CATALOGUE, HEAD_COUNTS, REGISTRY
 
 
-def dim_insurer(spark: SparkSession, data_dir: str, dropped: Observation | None = None) -> DataFrame:
+def dim_insurer(
+    spark: SparkSession, data_dir: str, dropped: Observation | None = None
+) -> DataFrame:
     """The registry cleaned to one row per insurer, the last in file order."""
     return cleaning.dimension_rows(raw(spark, data_dir, REGISTRY), REGISTRY, dropped)
 
@@ -26,7 +28,9 @@ def dim_plan(spark: SparkSession, data_dir: str, dropped: Observation | None = N
     return cleaning.dimension_rows(raw(spark, data_dir, CATALOGUE), CATALOGUE, dropped)
 
 
-def fact_members(spark: SparkSession, data_dir: str, dropped: Observation | None = None) -> DataFrame:
+def fact_members(
+    spark: SparkSession, data_dir: str, dropped: Observation | None = None
+) -> DataFrame:
     """Head counts as typed fact rows, with the keys of the stored insurers and plans."""
     star = stored(spark, data_dir)
     rows = cleaning.screen_members(raw(spark, data_dir, HEAD_COUNTS), star.insurers, star.plans)
@@ -48,7 +52,9 @@ def fact_ledger(
     return accepted(rows, dropped)
 
 
-def classify_accounts(spark: SparkSession, data_dir: str, rules: Rules = ACCOUNT_RULES) -> DataFrame:
+def classify_accounts(
+    spark: SparkSession, data_dir: str, rules: Rules = ACCOUNT_RULES
+) -> DataFrame:
     """The account group that the keyword rules give each description in the raw ledger."""
     return classify_descriptions(raw(spark, data_dir, BALANCES), rules)
 

@@ -26,6 +26,7 @@ TRIAL_LOAD = Load(TRIAL_LOAD_TIME)
 
 
 def table_path(data_dir: str, table: str) -> str:
+    """Where a data folder keeps a table, be it one file or a folder of them."""
     return f"{data_dir}/{table}.parquet"
 
 

@@ -12,7 +12,8 @@ WITH accounts AS (
            arg_min(ancestor, length(ancestor)) AS root_code, (count(*) - 1)::INTEGER AS depth
     FROM lineage GROUP BY ALL
 ), kinds AS (
-    SELECT sk_operadora, sk_data, ancestor AS code, count(*) = 1 AS is_leaf FROM lineage GROUP BY ALL
+    SELECT sk_operadora, sk_data, ancestor AS code, count(*) = 1 AS is_leaf
+    FROM lineage GROUP BY ALL
 ), leaf_totals AS (
     SELECT sk_operadora, sk_data, ancestor AS code, sum(balance)::DECIMAL(28, 2) AS leaf_total
     FROM lineage JOIN kinds USING (sk_operadora, sk_data, code)

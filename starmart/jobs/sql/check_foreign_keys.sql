@@ -1,5 +1,6 @@
 WITH facts AS (
-    SELECT 'beneficiarios' AS source_name, registro_ans, cd_produto, sk_data FROM {{cleaned_members}}
+    SELECT 'beneficiarios' AS source_name, registro_ans, cd_produto, sk_data
+    FROM {{cleaned_members}}
     UNION ALL
     SELECT 'financeiro', registro_ans, NULL, sk_data FROM {{cleaned_ledger}}
 ), missing AS (

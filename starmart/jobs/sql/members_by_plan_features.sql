@@ -1,5 +1,6 @@
 WITH groups AS (
-    SELECT sk_data, p.sk_produto IS NOT NULL AS plan_known, segmentacao, abrangencia, coparticipacao,
+    SELECT sk_data, p.sk_produto IS NOT NULL AS plan_known,
+           segmentacao, abrangencia, coparticipacao,
            count(DISTINCT p.sk_produto) AS plans, {{members()}} AS total_vidas
     FROM stored_members LEFT JOIN stored_plans p USING (sk_produto)
     GROUP BY ALL

@@ -1,6 +1,7 @@
 WITH sides(table_name, period_label, stored_insurer, batch_insurer) AS (
     SELECT 'fact_beneficiarios', sk_data::VARCHAR, sk_operadora, NULL FROM stored_members
-    UNION ALL SELECT 'fact_beneficiarios', sk_data::VARCHAR, NULL, sk_operadora FROM {{member_batch}}
+    UNION ALL SELECT 'fact_beneficiarios', sk_data::VARCHAR, NULL, sk_operadora
+    FROM {{member_batch}}
     UNION ALL SELECT 'fact_financeiro', trimestre_ref, sk_operadora, NULL FROM stored_ledger
     UNION ALL SELECT 'fact_financeiro', trimestre_ref, NULL, sk_operadora FROM {{ledger_batch}}
 )

@@ -9,10 +9,12 @@ WITH market AS (
     SELECT 5, 'key_present', 'dim_operadora', count(*), 1, NULL
     FROM stored_insurers WHERE registro_ans = '084217'
     UNION ALL
-    SELECT 6, 'null_rate', 'fact_beneficiarios', coalesce(avg(if(sk_operadora IS NULL, 100, 0)), 0), 0, 5
+    SELECT 6, 'null_rate', 'fact_beneficiarios',
+           coalesce(avg(if(sk_operadora IS NULL, 100, 0)), 0), 0, 5
     FROM stored_members
     UNION ALL
-    SELECT 7, 'null_rate', 'fact_financeiro', coalesce(avg(if(sk_operadora IS NULL, 100, 0)), 0), 0, 5
+    SELECT 7, 'null_rate', 'fact_financeiro',
+           coalesce(avg(if(sk_operadora IS NULL, 100, 0)), 0), 0, 5
     FROM stored_ledger
     UNION ALL
     SELECT 8, 'ratio_range', 'fact_financeiro', {{percent(despesa, receita)}}, 20, 200 FROM market
@@ -22,5 +24,6 @@ WITH market AS (
                 WHEN observed < low OR observed > high THEN 'fail' ELSE 'pass' END AS status
     FROM checks
 )
-SELECT *, check_no <= coalesce((SELECT min(check_no) FROM judged WHERE status = 'fail'), 8) AS reached
+SELECT *,
+       check_no <= coalesce((SELECT min(check_no) FROM judged WHERE status = 'fail'), 8) AS reached
 FROM judged

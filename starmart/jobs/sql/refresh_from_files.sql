@@ -31,7 +31,8 @@ WITH loaded AS (
                {{field('situacao_plano')}} AS situacao_produto
         FROM (SELECT *, {{field('cd_plano')}} AS code FROM records WHERE source_name = 'produtos')
         QUALIFY 1 = row_number() OVER (
-            PARTITION BY delivered_at, registro_ans, cd_produto ORDER BY file_name DESC, line_no DESC
+            PARTITION BY delivered_at, registro_ans, cd_produto
+            ORDER BY file_name DESC, line_no DESC
         )
     )
     WHERE registro_ans IS NOT NULL AND cd_produto IS NOT NULL AND {{plan_fits()}}

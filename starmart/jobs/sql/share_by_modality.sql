@@ -1,6 +1,7 @@
 WITH groups AS (
     SELECT modalidade,
-           if(contains(lower(nome_fantasia), 'coralume'), 'Coralumes', modalidade) AS grupo_modalidade,
+           if(contains(lower(nome_fantasia), 'coralume'), 'Coralumes', modalidade)
+               AS grupo_modalidade,
            ano, uf, {{members()}} AS total_vidas
     FROM {{insurer_members}} WHERE uf IS NOT NULL GROUP BY ALL
 ), markets AS (

@@ -23,14 +23,17 @@ cells AS (
     FROM required LEFT JOIN cells USING (table_name, column_name) GROUP BY ALL
     UNION ALL VALUES
         ('dim_calendario', 'unique', 'sk_data', {{rows_sharing(calendar, sk_data)}}),
-        ('dim_operadora', 'unique', 'sk_operadora', {{rows_sharing(stored_insurers, sk_operadora)}}),
-        ('dim_operadora', 'unique', 'registro_ans', {{rows_sharing(stored_insurers, registro_ans)}}),
+        ('dim_operadora', 'unique', 'sk_operadora',
+         {{rows_sharing(stored_insurers, sk_operadora)}}),
+        ('dim_operadora', 'unique', 'registro_ans',
+         {{rows_sharing(stored_insurers, registro_ans)}}),
         ('dim_produto', 'unique', 'sk_produto', {{rows_sharing(stored_plans, sk_produto)}}),
         ('dim_produto', 'unique', 'registro_ans,cd_produto',
          {{rows_sharing(stored_plans, registro_ans,cd_produto)}}),
         ('fact_beneficiarios', 'unique', 'sk_beneficiarios',
          {{rows_sharing(stored_members, sk_beneficiarios)}}),
-        ('fact_financeiro', 'unique', 'sk_financeiro', {{rows_sharing(stored_ledger, sk_financeiro)}}),
+        ('fact_financeiro', 'unique', 'sk_financeiro',
+         {{rows_sharing(stored_ledger, sk_financeiro)}}),
         ('fact_beneficiarios', 'foreign_key', 'sk_data',
          {{rows_without_parent(stored_members, calendar, sk_data)}}),
         ('fact_beneficiarios', 'foreign_key', 'sk_operadora',

@@ -17,7 +17,9 @@ def labelled(rows: DataFrame, **labels: object) -> DataFrame:
     return rows.select(*(F.lit(value).alias(name) for name, value in labels.items()), "*")
 
 
-def flagged_cube(rows: DataFrame, flags: Mapping[str, str], measures: Sequence[Column]) -> DataFrame:
+def flagged_cube(
+    rows: DataFrame, flags: Mapping[str, str], measures: Sequence[Column]
+) -> DataFrame:
     """Evaluate the measures for every subset of the columns in `flags`.
 
     `flags` names, for each column, a boolean that tells whether the row is grouped by it. That

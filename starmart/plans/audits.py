@@ -94,7 +94,9 @@ def oversized_values(batch: Batch, star: Star) -> DataFrame:
     return stack(constraints.size_violations(rows[source], source.target) for source in SOURCES)
 
 
-def rejection_reasons(batch: Batch, star: Star, calendar: DateRange = DEFAULT_CALENDAR) -> DataFrame:
+def rejection_reasons(
+    batch: Batch, star: Star, calendar: DateRange = DEFAULT_CALENDAR
+) -> DataFrame:
     """Each source's rows by the first reason that keeps them from being stored, or `loadable`."""
     reason = F.coalesce(REASON, F.lit("loadable")).alias(REASON)
     return stack(

@@ -64,7 +64,7 @@ def screen_dimension(raw: DataFrame, source: Source) -> DataFrame:
 
 
 def dimension_rows(raw: DataFrame, source: Source, dropped: Observation | None = None) -> DataFrame:
-    """One row per cleaned key: the last in file order, whole. Blank keys are dropped and counted."""
+    """Each cleaned key's last row in file order, whole. Blank keys are dropped and counted."""
     keyed = accepted(screen_dimension(raw, source), dropped)
     return keep_last(keyed, source.target.natural_key, POSITION)
 

@@ -55,7 +55,7 @@ def market_slicer_totals(star: Star, focus: Focus = DEFAULT_FOCUS) -> DataFrame:
 
 
 def finance_kpis(star: Star, focus: Focus = DEFAULT_FOCUS) -> DataFrame:
-    """One row: the focus insurer's revenue, claims expense, result, loss ratio and traffic light."""
+    """One row: the focus insurer's revenue, claims expense, result, loss ratio and status."""
     return with_status(star.rows_of_insurer(LEDGER, focus.key).agg(*measures.finance_cards()))
 
 

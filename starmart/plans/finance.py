@@ -106,8 +106,8 @@ def focus_loss_ratio_card(star: Star, focus: Focus = DEFAULT_FOCUS) -> DataFrame
     own = star.rows_of_insurer(LEDGER, focus.key)
     quarters = own.groupBy("trimestre_ref", fact_year(), fact_quarter())
     card = with_health(quarters.agg(*measures.statement_totals()))
-    titled = labelled(card, registro_ans=focus.key, nome_operadora=focus.name.upper(), uf=focus.state)
-    return titled.orderBy("ano", "trimestre")
+    title = {"registro_ans": focus.key, "nome_operadora": focus.name.upper(), "uf": focus.state}
+    return labelled(card, **title).orderBy("ano", "trimestre")
 
 
 def with_health(totals: DataFrame) -> DataFrame:
@@ -150,16 +150,15 @@ def revenue_per_member(star: Star) -> DataFrame:
         measures.revenue().alias("receita"), measures.expense().alias("despesa")
     )
     member_months = F.col("member_months")
-    per_member = [
-        F.when(member_months > 0, F.col(amount).cast("double") / member_months).alias(
-            f"{amount}_per_member"
-        )
-        for amount in ("receita", "despesa")
-    ]
+    per_member = {
+        f"{name}_per_member": F.when(member_months > 0, F.col(name).cast("double") / member_months)
+        for name in ("receita", "despesa")
+    }
     return (
         exposure.join(money, ["sk_operadora", "ano", "trimestre"], "full")
         .join(star.insurers_with(), "sk_operadora")
-        .select("registro_ans", "ano", "trimestre", member_months, "receita", "despesa", *per_member)
+        .select("registro_ans", "ano", "trimestre", member_months, "receita", "despesa")
+        .withColumns(per_member)
     )
 
 

@@ -37,8 +37,9 @@ def quality_report(
     spent, earned = F.zeroifnull(measures.expense()), measures.revenue()
     low, high = PLAUSIBLE_LOSS_RATIO
     plausible = ~(percent_below(spent, earned, low) | percent_above(spent, earned, high))
+    minimums = min_rows or MIN_ROWS
     checks = [
-        *(("min_rows", spec, rows, rows >= least) for spec, least in (min_rows or MIN_ROWS).items()),
+        *(("min_rows", spec, rows, rows >= least) for spec, least in minimums.items()),
         ("key_present", INSURERS, focus_rows, focus_rows > 0),
         *(("null_rate", fact, percent(orphans, at_least_one), few_orphans) for fact in FACTS),
         ("ratio_range", LEDGER, percent(spent, earned), plausible),
@@ -91,7 +92,8 @@ def constraint_violations(star: Star) -> DataFrame:
             if key
         }
         for key, parent in spec.parents.items():
-            by_key["foreign_key", key] = constraints.missing_parents(rows, star.table(parent), [key])
+            parent_rows = star.table(parent)
+            by_key["foreign_key", key] = constraints.missing_parents(rows, parent_rows, [key])
         total = F.zeroifnull(F.sum("row_count")).alias("violations")
         findings += [
             labelled(found.agg(total), table_name=spec.name, constraint_kind=kind, column_name=name)

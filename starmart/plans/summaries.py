@@ -26,7 +26,9 @@ def period_summary(star: Star) -> DataFrame:
 def load_summary(star: Star) -> DataFrame:
     """Rows and control totals by table, period and load time: which load each row stems from."""
     details = {MEMBERS: [_members()], LEDGER: [_closing_total()]}
-    return stack(_summary(star, spec, [LOAD_TIME], details.get(spec, [])) for spec in SOURCED_TABLES)
+    return stack(
+        _summary(star, spec, [LOAD_TIME], details.get(spec, [])) for spec in SOURCED_TABLES
+    )
 
 
 def insurer_summary(star: Star) -> DataFrame:

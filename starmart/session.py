@@ -44,6 +44,7 @@ def build_session(
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:
+    """Whether Spark is in local mode, where tasks share the application's disk and memory."""
     master = spark.sparkContext.master
     return master == "local" or master.startswith("local[")
 

@@ -55,6 +55,7 @@ class LineFault(StrEnum):
 
 
 def is_data_line() -> Column:
+    """Whether a line comes after the header and holds more than its line end."""
     return (F.col("line_no") > 1) & ~F.col("line_bytes").isin(b"", b"\r")
 
 

@@ -91,4 +91,4 @@ def _first_line_numbers(landed: DataFrame) -> DataFrame:
         F.count("*").alias("lines"), F.min("read_order").alias("first_read")
     )
     so_far = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split_start"))
-    return splits.select(*_SPLIT, "first_read", (so_far - F.col("lines") + 1).alias("first_line_no"))
+    return splits.withColumn("first_line_no", so_far - F.col("lines") + 1).drop("lines")

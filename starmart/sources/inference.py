@@ -94,7 +94,7 @@ def _shape(value: Column) -> Column:
 
 
 def _sample_ends(lines: DataFrame, headers: DataFrame, shapes: DataFrame, sample: int) -> DataFrame:
-    """The `last_sampled` line of each file that fills its sample. One block of it is split again."""
+    """The `last_sampled` line of each file that fills its sample. One block is split again."""
     records = F.col("records")
     so_far = F.sum(records).over(Window.partitionBy("file_name").orderBy("block"))
     last_blocks = (

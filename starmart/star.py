@@ -1,4 +1,4 @@
-"""The star schema's tables as DataFrames, and dashboard filters that flow from dimensions to facts."""
+"""The star schema's tables as DataFrames, and filters that flow from dimensions to facts."""
 
 from collections.abc import Callable, Collection
 from dataclasses import dataclass

@@ -18,7 +18,9 @@ from starmart.warehouse.loads import Load
 from starmart.warehouse.store import Warehouse
 
 
-def append_members(raw: DataFrame, settings: StreamSettings, warehouse: Warehouse) -> StreamingQuery:
+def append_members(
+    raw: DataFrame, settings: StreamSettings, warehouse: Warehouse
+) -> StreamingQuery:
     """Append each arriving head count to the member fact or its quarantine, exactly once.
 
     Every batch finds its keys in the dimensions as they stand at that moment.

@@ -173,7 +173,7 @@ def compact(table: Table, order: Sequence[str] = ()) -> list[Period]:
 
 def periods_in(rows: DataFrame, spec: TableSpec, where: Column | None = None) -> list[Period]:
     """The periods with a row, or with one that meets a condition. The time span bounds them."""
-    # In an aggregate Spark computes the repeated parts of a condition once; in a filter it does not.
+    # Spark computes the repeated parts of a condition once in an aggregate, but not in a filter.
     found = F.bool_or(F.lit(True) if where is None else where).alias("found")
     periods = rows.groupBy(spec.period).agg(found).where("found")
     return [period for (period,) in periods.select(F.col(spec.period).cast("string")).collect()]

@@ -90,7 +90,8 @@ RAW_VALUES = {
 # The focus insurer has the first surrogate key, and no insurer has the last.
 INSURER_IDS = [2**40 + 3 * n for n in range(len(KEYS))]
 FACT_INSURERS = [*[INSURER_IDS[0]] * 15, *INSURER_IDS, 5]
-DAYS = [date(2019, 5, 1), date(2023, 12, 1), *(date(2024, 7, d) for d in (1, 1, 15)), date(2024, 9, 1)]
+JULY_DAYS = [date(2024, 7, day) for day in (1, 1, 15)]
+DAYS = [date(2019, 5, 1), date(2023, 12, 1), *JULY_DAYS, date(2024, 9, 1)]
 BALANCE_VALUES = [Decimal(v) for v in ("0", "0", "75", "90", "100", "100", "100", "-100", "0.01")]
 
 STORED_VALUES = {
@@ -140,7 +141,8 @@ def write_awkward_market(folder: Path, seed: int = 7) -> str:
     plan_keys = rng.sample([(key, code) for key in KEYS for code in CODES], 60)
     identities = {
         "stored_insurers": [
-            {"sk_operadora": n, "registro_ans": key} for n, key in zip(INSURER_IDS, KEYS, strict=True)
+            {"sk_operadora": n, "registro_ans": key}
+            for n, key in zip(INSURER_IDS, KEYS, strict=True)
         ],
         "stored_plans": [
             {"sk_produto": n, "registro_ans": key, "cd_produto": code}
@@ -203,7 +205,9 @@ def _file(rng: random.Random, source: Source) -> tuple[str, list[bytes]]:
 
     def line(values: list[str | None]) -> bytes:
         fields = [
-            '"' + (v or "").replace('"', '""') + '"' if ";" in (v or "") or rng.random() < 0.1 else v
+            '"' + (v or "").replace('"', '""') + '"'
+            if ";" in (v or "") or rng.random() < 0.1
+            else v
             for v in values
         ]
         return ";".join(field or "" for field in fields).encode(charset, "replace")

@@ -68,7 +68,7 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 
 
 def assert_same_rows(actual: DataFrame, expected: pa.Table) -> None:
-    """The same columns, types and rows, in any order. Only doubles may differ, and only slightly."""
+    """The same columns, types and rows, in any order. Only doubles may differ, slightly."""
     found = actual.toArrow()
     assert sorted(found.column_names) == sorted(expected.column_names)
     expected = expected.select(found.column_names)
@@ -84,7 +84,8 @@ def _kinds(table: pa.Table) -> dict[str, str]:
 
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:
-    return sorted(zip(*(column.to_pylist() for column in table.columns), strict=True), key=_sort_key)
+    columns = (column.to_pylist() for column in table.columns)
+    return sorted(zip(*columns, strict=True), key=_sort_key)
 
 
 def _sort_key(row: tuple) -> list[tuple]:

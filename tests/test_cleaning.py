@@ -17,7 +17,8 @@ from tests.support import frame, raw_rows, star_of, tuples
 
 
 def test_headers_become_column_names(spark):
-    rows = spark.range(1).select("id", "id", "id").toDF("Nome Fantasia", "UF/Estado", "Data.Registro")
+    headers = ["Nome Fantasia", "UF/Estado", "Data.Registro"]
+    rows = spark.range(1).select("id", "id", "id").toDF(*headers)
     assert normalize_columns(rows).columns == ["nome_fantasia", "uf_estado", "data_registro"]
     assert normalize_columns(rows, {"uf_estado": "uf"}).columns[1] == "uf"
     with pytest.raises(SourceError, match="nome_fantasia"):
@@ -86,7 +87,8 @@ def test_a_fixed_quarter_tag_overrides_the_derived_one(spark):
 def test_columns_that_arrive_typed_keep_their_values(spark):
     schema = "data date, reg_ans int, descricao string, vl_saldo_inicial int, vl_saldo_final double"
     raw = frame(spark, [(date(2025, 7, 1), 42, None, None, 12.34)], schema)
-    found = tuples(clean_ledger(raw), "sk_data", "registro_ans", "vl_saldo_inicial", "vl_saldo_final")
+    amounts = ["vl_saldo_inicial", "vl_saldo_final"]
+    found = tuples(clean_ledger(raw), "sk_data", "registro_ans", *amounts)
     assert found == [(date(2025, 7, 1), "000042", 0, Decimal("12.34"))]
 
 
@@ -104,4 +106,8 @@ def test_the_calendar_covers_its_span_and_the_facts_stray_days(spark):
     days = calendar_rows(spark, DateRange(date(2025, 1, 1), date(2025, 1, 7)), [fact, fact])
     assert days.count() == 8
     weekend = tuples(days.where("is_fim_semana"), "sk_data", "dia_semana")
-    assert weekend == [(stray, "Domingo"), (date(2025, 1, 4), "Sabado"), (date(2025, 1, 5), "Domingo")]
+    assert weekend == [
+        (stray, "Domingo"),
+        (date(2025, 1, 4), "Sabado"),
+        (date(2025, 1, 5), "Domingo"),
+    ]

@@ -70,7 +70,7 @@ def test_active_counts_are_close_to_exact_ones(spark, folder):
             exact[grain, *values[:3]] = values[3:]
 
     found = {row[:4]: row[4:] for row in estimates.approx_active_counts(spark, folder).collect()}
-    assert {key: row[0] for key, row in found.items()} == {key: row[0] for key, row in exact.items()}
+    assert {key: found[key][0] for key in found} == {key: exact[key][0] for key in exact}
     for column in (1, 2):
         truth = np.array([exact[key][column] for key in exact])
         error = np.abs(np.array([found[key][column] for key in exact]) - truth)
@@ -102,7 +102,8 @@ def test_quantiles_are_balances_near_the_right_rank(spark, folder):
 
 def test_quantiles_hold_for_a_large_group_of_balances_that_doubles_cannot_tell_apart(spark):
     balance = (F.lit(Decimal("9999999999999999.99")) - F.col("id") * Decimal("0.01")).cast(MONEY)
-    columns = {"trimestre_ref": F.lit("1T2026"), "grupo_conta": F.lit("x"), "vl_saldo_final": balance}
+    group = {"trimestre_ref": F.lit("1T2026"), "grupo_conta": F.lit("x")}
+    columns = group | {"vl_saldo_final": balance}
     check_quantiles(spark.range(300_000, numPartitions=5).withColumns(columns))
 
 
@@ -167,7 +168,15 @@ def test_suggestions_mostly_agree_with_the_rules(spark):
 @pytest.mark.parametrize(
     ("known", "suggested"),
     [
-        ([("Internação geral", "A"), ("Aluguel de salas", "B"), ("Internações", None), (None, "C")], "A"),
+        (
+            [
+                ("Internação geral", "A"),
+                ("Aluguel de salas", "B"),
+                ("Internações", None),
+                (None, "C"),
+            ],
+            "A",
+        ),
         ([("Aluguel de salas", "")], ""),
         ([("Internações", None)], "OUTROS"),
     ],

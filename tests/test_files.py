@@ -39,7 +39,8 @@ def catalogue_lines(spark, tmp_path):
 
 def test_lines_keep_their_numbers_and_bytes_across_splits(catalogue_lines, configure):
     configure({"spark.sql.files.maxPartitionBytes": "1500"})
-    content = [HEADER, *(b"%d;\xe9;%s\r" % (n, b"x" * (n % 9)) if n % 7 else b"" for n in range(600))]
+    data_lines = (b"%d;\xe9;%s\r" % (n, b"x" * (n % 9)) if n % 7 else b"" for n in range(600))
+    content = [HEADER, *data_lines]
     files = {"produtos [a+b] 100%.csv": content, "produtos_2.csv": content[:50]}
     expected = [(name, n, line) for name in files for n, line in enumerate(files[name], start=1)]
     assert tuples(catalogue_lines(files), "file_name", "line_no", "line_bytes") == expected

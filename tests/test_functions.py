@@ -141,5 +141,6 @@ def test_rounded_percent_agrees_with_exact_fractions(spark):
 def test_health_and_status_follow_the_exact_ratio(spark, spent, earned, expected):
     rows = frame(spark, [(Decimal(spent), Decimal(earned))], "a decimal(28,2), b decimal(28,2)")
     status = measures.ratio_status(rows.a, rows.b)
-    found = rows.select(measures.healthy_flag(rows.a, rows.b), status, measures.status_colour(status))
+    healthy = measures.healthy_flag(rows.a, rows.b)
+    found = rows.select(healthy, status, measures.status_colour(status))
     assert tuple(found.first()) == expected

@@ -72,7 +72,8 @@ def test_keep_last_takes_the_whole_row_with_its_nulls(spark):
 def test_roll_up_matches_a_walk_of_the_tree(spark):
     rng = random.Random(5)
     codes = {"".join(rng.choices("12", k=rng.randrange(1, 8))) for _ in range(60)}
-    amounts = {code: rng.randrange(-9, 10) for code in sorted(codes | {"3" * n for n in range(1, 31)})}
+    chain = {"3" * n for n in range(1, 31)}
+    amounts = {code: rng.randrange(-9, 10) for code in sorted(codes | chain)}
     leaves = {c for c in amounts if not any(o != c and o.startswith(c) for o in amounts)}
     expected = []
     for code in amounts:
@@ -110,7 +111,8 @@ def test_constraints_can_fail_a_load(spark):
     rows = frame(spark, [("1",), ("1",), ("12345678901",), (None,)], "registro_ans string")
     parent = frame(spark, [("12345678901",)], "registro_ans string")
     key = ["registro_ans"]
-    for findings in (constraints.repeated_keys(rows, key), constraints.missing_parents(rows, parent, key)):
+    orphans = constraints.missing_parents(rows, parent, key)
+    for findings in (constraints.repeated_keys(rows, key), orphans):
         assert tuples(findings) == [("1", 2)]
         with pytest.raises(CheckFailed, match="'row_count': 2"):
             constraints.require_none(findings, "keys")

@@ -28,7 +28,9 @@ def batch(spark, head_counts, listed=("1",)):
         REGISTRY: [{"registro_operadora": key} for key in listed],
         CATALOGUE: [{"registro_operadora": "1", "cd_plano": "A"}],
         HEAD_COUNTS: [dict(zip(columns, row, strict=True), cd_plano="A") for row in head_counts],
-        BALANCES: [{"data": "2026-01-01", "reg_ans": "1", "descricao": "Prêmio", "vl_saldo_final": "9"}],
+        BALANCES: [
+            {"data": "2026-01-01", "reg_ans": "1", "descricao": "Prêmio", "vl_saldo_final": "9"}
+        ],
     }
     return {source: raw_rows(spark, source, values) for source, values in rows.items()}
 
@@ -95,7 +97,9 @@ def test_a_step_that_fails_twice_still_completes(spark, warehouse):
     assert member_counts(warehouse) == [(JANUARY, 5)]
 
 
-@pytest.mark.parametrize(("failure", "attempts"), [(OSError, 3), (SourceError, 1), (LoadStopped, 1)])
+@pytest.mark.parametrize(
+    ("failure", "attempts"), [(OSError, 3), (SourceError, 1), (LoadStopped, 1)]
+)
 def test_only_passing_trouble_is_retried_and_only_twice(failure, attempts):
     calls = []
 

@@ -39,7 +39,10 @@ def test_reports_come_sorted(spark, awkward_folder, name):
 
 def test_filters_take_several_values_and_measures_any_grouping(spark, awkward_folder):
     filters = Filters(
-        year=[2019, 2024], quarter=(2, 3), insurer_state={"CE", "SP"}, contract_type=["IND", "COL_EMP"]
+        year=[2019, 2024],
+        quarter=(2, 3),
+        insurer_state={"CE", "SP"},
+        contract_type=["IND", "COL_EMP"],
     )
     members = stored(spark, awkward_folder).sliced(filters).members
     found = members.groupBy("sexo").agg(
@@ -74,6 +77,16 @@ def test_the_focus_insurer_is_a_parameter(spark):
     assert tuples(dashboards.market_kpis(star)) == [(40, None, None, 2)]
 
 
+def test_ratio_measures_can_stand_in_for_a_missing_divisor(spark):
+    claims = {"grupo_conta": "DESPESA_ASSISTENCIAL", "vl_saldo_final": Decimal(5)}
+    star = star_of(spark, {MEMBERS: [{"qtd_beneficiarios": 0}], LEDGER: [claims]})
+    members = star.members.selectExpr("*", "'000001' AS registro_ans")
+    for undefined in (None, 0):
+        share = measures.focus_market_share(Focus(), undefined)
+        assert tuples(members.agg(share)) == [(undefined,)]
+        assert tuples(star.ledger.agg(measures.loss_ratio(undefined=undefined))) == [(undefined,)]
+
+
 def checked_market(spark, spent, earned="100", orphans=0):
     """The quality report of a one-insurer market with 20 member rows."""
     entry = {"sk_operadora": 1, "sk_data": date(2026, 1, 1)}

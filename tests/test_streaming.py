@@ -115,7 +115,8 @@ def test_a_replay_restarts_once_and_copies_only_a_table_of_too_few_files(spark,
 
 def test_late_rows_still_move_the_market_share(feed):
     job = (figures.track_market_share, HEAD_COUNTS.raw_schema)
-    feed.crash_after_commit(*job, [head_count("2020-01", "84217", "1"), head_count("2026-12", "2", "9")])
+    on_time = [head_count("2020-01", "84217", "1"), head_count("2026-12", "2", "9")]
+    feed.crash_after_commit(*job, on_time)
     feed.run(*job, [head_count("2020-01", "2", "3"), head_count("2020-01", "404", "50")])
     assert tuples(feed.warehouse.table(figures.LIVE_MARKET_SHARE).read()) == [
         (date(2020, 1, 1), None, 2, 4, 1, 25),
@@ -160,7 +161,8 @@ def test_each_month_ends_with_its_newest_delivery_in_any_order(spark, feed):
     headers = parse_headers(frame(spark, [line(d, 1, header) for d in (8, 9, 10)], LINE_SCHEMA))
     job, known = (loads.replace_months, LINE_SCHEMA), {"find_headers": lambda: headers}
     feed.run(*job, [line(9, 2, "2026-01;91;2;;"), line(8, 2, "2026-02;81;2;;")], **known)
-    feed.crash_after_commit(*job, [line(9, 3, "2026-01;92;2;;"), line(9, 4, "2026-02;93;2;;")], **known)
+    rest_of_september = [line(9, 3, "2026-01;92;2;;"), line(9, 4, "2026-02;93;2;;")]
+    feed.crash_after_commit(*job, rest_of_september, **known)
     feed.run(*job, [line(8, 3, "2026-01;82;2;;"), line(10, 2, "2026-01;101;404;;")], **known)
 
     members = feed.warehouse.star().members.selectExpr("month(sk_data)", "qtd_beneficiarios")

@@ -128,7 +128,7 @@ def test_unfit_rows_are_quarantined_and_replace_nothing(spark, fact):
 def test_a_write_that_dies_midway_never_shows(spark, warehouse, fact):
     before = tuples(fact.read())
     insurer = F.when(F.col("id") == 999, F.raise_error("disk full")).otherwise(F.col("id"))
-    doomed = spark.range(1_000).select(F.lit(JANUARY).alias("sk_data"), insurer.alias("sk_operadora"))
+    doomed = spark.range(1_000).select(F.lit(JANUARY), insurer).toDF("sk_data", "sk_operadora")
     with pytest.raises(PySparkException, match="disk full"):
         loads.replace_periods(fact, doomed, SECOND)
     assert tuples(warehouse.table(MEMBERS).read()) == before
@@ -180,8 +180,8 @@ def test_update_rewrites_only_the_periods_that_it_changes(fact):
 def test_compaction_gathers_and_sorts_scattered_periods_and_changes_no_row(spark, warehouse, spec):
     table, schema = warehouse.table(spec).create(), "sk_data date, sk_operadora long"
     for rows in ([(JANUARY, 3), (JANUARY, 1), (date(2026, 4, 1), 1)], [(JANUARY, 4), (JANUARY, 2)]):
-        batch = frame(spark, rows, schema).withColumn("trimestre_ref", quarter_tag(F.col("sk_data")))
-        loads.append(table, batch, FIRST)
+        batch = frame(spark, rows, schema)
+        loads.append(table, batch.withColumn("trimestre_ref", quarter_tag(batch.sk_data)), FIRST)
     before = tuples(table.read())
 
     (period,) = loads.compact(table, order=["sk_operadora"])
