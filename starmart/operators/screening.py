@@ -7,13 +7,14 @@ received in `record`. One pass over it can then feed a table, its quarantine and
 import uuid
 from collections.abc import Collection
 from enum import StrEnum, auto
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart.config import DEFAULT_CALENDAR, DateRange
-from starmart.schema import CALENDAR, TableSpec
+from starmart.schema import CALENDAR, Field, TableSpec
 
 REASON = "reason"
 RECORD = "record"
@@ -39,19 +40,12 @@ def misfit(
     spec: TableSpec, columns: Collection[str], calendar: DateRange = DEFAULT_CALENDAR
 ) -> Column:
     """The first reason why a row cannot be stored, judged on the given columns; null if it can."""
-    faults = []
-    for field in (field for field in spec.fields if field.name in columns):
-        value = F.col(field.name)
-        tests = {}
-        if field.required:
-            tests[Reason.MISSING_VALUE] = value.isNull()
-        if field.width:
-            tests[Reason.OVERSIZED] = _longer_than(value, field.width)
-        if isinstance(field.type, T.DecimalType):
-            tests[Reason.OVERSIZED] = value.isNotNull() & value.try_cast(field.type).isNull()
-        if spec.parents.get(field.name) is CALENDAR:
-            tests[Reason.OUTSIDE_CALENDAR] = ~value.between(calendar.start, calendar.end)
-        faults += [F.when(test, f"{reason}: {field.name}") for reason, test in tests.items()]
+    faults = [
+        fault
+        for field in spec.fields
+        if field.name in columns
+        for fault in _faults(field, calendar if spec.parents.get(field.name) is CALENDAR else None)
+    ]
     return F.coalesce(*faults, F.lit(None).cast(T.StringType()))
 
 
@@ -75,10 +69,11 @@ def judge(rows: DataFrame, spec: TableSpec, calendar: DateRange = DEFAULT_CALEND
     return flag_unfit(rows, spec, calendar).withColumn(RECORD, F.when(marked, text))
 
 
-def reason_counts() -> list[Column]:
+@cache
+def reason_counts() -> tuple[Column, ...]:
     """Aggregates that count the marked rows, one per reason and named after it."""
     reason = F.col(REASON)
-    return [F.count_if(reason.startswith(kind.value)).alias(kind.value) for kind in Reason]
+    return tuple(F.count_if(reason.startswith(kind.value)).alias(kind.value) for kind in Reason)
 
 
 def accepted(rows: DataFrame, dropped: Observation | None = None) -> DataFrame:
@@ -96,6 +91,19 @@ def loadable(rows: DataFrame, spec: TableSpec, calendar: DateRange = DEFAULT_CAL
     return accepted(flag_unfit(rows, spec, calendar))
 
 
-def _longer_than(text: Column, width: int) -> Column:
-    """A text's size in bytes is at hand, and nearly always spares counting its characters."""
-    return (F.octet_length(text) > width) & (F.length(text) > width)
+@cache
+def _faults(field: Field, days: DateRange | None) -> tuple[Column, ...]:
+    """One expression for each way in which a value can be unfit: the reason if it is, else null."""
+    value = F.col(field.name)
+    tests = {}
+    if field.required:
+        tests[Reason.MISSING_VALUE] = value.isNull()
+    if field.width:
+        # A text's size in bytes is at hand, and nearly always spares counting its characters.
+        may_be_long = F.octet_length(value) > field.width
+        tests[Reason.OVERSIZED] = may_be_long & (F.length(value) > field.width)
+    if isinstance(field.type, T.DecimalType):
+        tests[Reason.OVERSIZED] = value.isNotNull() & value.try_cast(field.type).isNull()
+    if days:
+        tests[Reason.OUTSIDE_CALENDAR] = ~value.between(days.start, days.end)
+    return tuple(F.when(test, f"{reason}: {field.name}") for reason, test in tests.items())

@@ -4,6 +4,8 @@ The `screen_*` functions keep every row and mark the unusable ones, so that a lo
 them. `starmart.operators.screening.accepted` leaves just the usable ones.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,24 +37,7 @@ def clean(raw: DataFrame, source: Source) -> DataFrame:
     or is null. Rows that bring their own `dt_carga` keep it.
     """
     require_columns(raw, source)
-    types = {field.name: field.dataType for field in raw.schema}
-    present = [column for column in source.columns if column.name in types]
-    defaults = {field.name: field.default for field in source.target.fields}
-    values = []
-    for column in (column for column in present if column.feeds):
-        value = _cleaned(column, types[column.name])
-        if defaults[column.feeds] is not None:
-            value = F.coalesce(value, F.lit(defaults[column.feeds]))
-        if UNDELIVERED in types and column.clean and not column.required:
-            value = F.when(~F.array_contains(UNDELIVERED, column.name), value)
-        values.append(value.alias(column.via or column.feeds))
-    if source.target.natural_key:
-        values.append(_position(raw).alias(POSITION))
-        if UNDELIVERED in types:
-            values.append(_absent_columns(source).alias(ABSENT))
-    if LOAD_TIME in types:
-        values.append(F.col(LOAD_TIME))
-    return raw.select(*values, F.struct([column.name for column in present]).alias(RECORD))
+    return raw.select(*_cleaned_columns(source, raw.schema))
 
 
 def screen_dimension(raw: DataFrame, source: Source) -> DataFrame:
@@ -108,6 +93,29 @@ def screen_ledger(
     return _in_table_order(rows, BALANCES.target)
 
 
+@cache
+def _cleaned_columns(source: Source, given: T.StructType) -> tuple[Column, ...]:
+    """Built once per layout, as that takes many calls into the JVM and streams ask each batch."""
+    present = [column for column in source.columns if column.name in given.names]
+    defaults = {field.name: field.default for field in source.target.fields}
+    from_files = UNDELIVERED in given.names
+    values = []
+    for column in (column for column in present if column.feeds):
+        value = _cleaned(column, given[column.name].dataType)
+        if defaults[column.feeds] is not None:
+            value = F.coalesce(value, F.lit(defaults[column.feeds]))
+        if from_files and column.clean and not column.required:
+            value = F.when(~F.array_contains(UNDELIVERED, column.name), value)
+        values.append(value.alias(column.via or column.feeds))
+    if source.target.natural_key:
+        values.append(_position(given.names).alias(POSITION))
+        if from_files:
+            values.append(_absent_columns(source).alias(ABSENT))
+    if LOAD_TIME in given.names:
+        values.append(F.col(LOAD_TIME))
+    return *values, F.struct([column.name for column in present]).alias(RECORD)
+
+
 def _cleaned(column: SourceColumn, given_type: T.DataType) -> Column:
     value = F.col(column.name)
     if not isinstance(given_type, T.StringType):
@@ -118,10 +126,10 @@ def _cleaned(column: SourceColumn, given_type: T.DataType) -> Column:
     return column.clean(value) if column.clean else value
 
 
-def _position(raw: DataFrame) -> Column:
-    if "row_no" in raw.columns:
+def _position(columns: list[str]) -> Column:
+    if "row_no" in columns:
         return F.col("row_no")
-    if {"file_name", "line_no"} <= set(raw.columns):
+    if {"file_name", "line_no"} <= set(columns):
         return F.struct("file_name", "line_no")
     raise SourceError("rows of a dimension need row_no, or file_name and line_no, to be ordered")
 

@@ -7,6 +7,7 @@ charset, and gives every skipped line a reason. No record spans lines.
 """
 
 from enum import StrEnum, auto
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -102,16 +103,9 @@ def screen_lines(lines: DataFrame, headers: DataFrame, *from_header: Column | st
     """
     sound = headers.where(F.col("header_fault").isNull())
     layouts = sound.select("file_name", F.size("column_names").alias("field_count"), *from_header)
-    fields, expected = F.col("fields"), F.col("field_count")
-    reason = (
-        F.when(expected.isNull(), LineFault.HEADER.value)
-        .when(~F.col("decodable"), LineFault.ENCODING.value)
-        .when(fields.isNull(), LineFault.QUOTING.value)
-        .when(F.size(fields) < expected, LineFault.TOO_FEW_FIELDS.value)
-        .when(F.size(fields) > expected, LineFault.TOO_MANY_FIELDS.value)
-    )
     split = _split(lines.where(is_data_line()))
-    return lookup(split, layouts, ["file_name"], salts=_HEADER_SALTS).withColumn(REASON, reason)
+    matched = lookup(split, layouts, ["file_name"], salts=_HEADER_SALTS)
+    return matched.withColumn(REASON, _line_fault())
 
 
 def screen_records(lines: DataFrame, headers: DataFrame, source: Source) -> DataFrame:
@@ -144,25 +138,38 @@ def good_records(lines: DataFrame, headers: DataFrame, source: Source) -> DataFr
 
 def _split(lines: DataFrame) -> DataFrame:
     """Add `decodable`, and `fields`, which is null unless the line is decodable and well quoted."""
-    raw, content, text = F.col("line_bytes"), F.col("_content"), F.col("_text")
-    without_return = F.when(raw.endswith(F.lit(b"\r")), F.substring(raw, 1, F.length(raw) - 1))
-    decoded = F.when(F.col("charset") == LATIN_1, F.decode(content, LATIN_1)).otherwise(
-        F.try_validate_utf8(content.cast(T.StringType()))
-    )
+    decodable = F.isnotnull("_text").alias("decodable")
     return (
-        lines.withColumn("_content", without_return.otherwise(raw))
-        .withColumn("_text", decoded)
-        .select(*lines.columns, text.isNotNull().alias("decodable"), _fields(text).alias("fields"))
+        lines.withColumn("_content", _content())
+        .withColumn("_text", _text())
+        .select(*lines.columns, decodable, _fields().alias("fields"))
     )
 
 
-def _fields(text: Column) -> Column:
-    """The line's fields, unquoted.
+@cache
+def _content() -> Column:
+    """The line's bytes without the carriage return that belongs to its end."""
+    raw = F.col("line_bytes")
+    return F.when(raw.endswith(F.lit(b"\r")), F.substring(raw, 1, F.length(raw) - 1)).otherwise(raw)
+
+
+@cache
+def _text() -> Column:
+    """The content in its file's charset; null if it is not valid there."""
+    content = F.col("_content")
+    return F.when(F.col("charset") == LATIN_1, F.decode(content, LATIN_1)).otherwise(
+        F.try_validate_utf8(content.cast(T.StringType()))
+    )
+
+
+@cache
+def _fields() -> Column:
+    """The text's fields, unquoted.
 
     Nearly every line has no quotes, or a pair around each field and no others. Those are split at
-    their semicolons, at a fifth of the cost of matching them field by field.
+    their semicolons, which is much cheaper than matching them field by field.
     """
-    quote, separator = F.lit('"'), F.lit(";")
+    text, quote, separator = F.col("_text"), F.lit('"'), F.lit(";")
     bare = F.replace(text, quote)
     all_quoted = F.concat(quote, F.replace(bare, separator, F.lit('";"')), quote)
     matched = F.regexp_extract_all(F.concat(text, separator), F.lit(f"({_FIELD});"), 1)
@@ -176,6 +183,19 @@ def _unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), inner).otherwise(field)
 
 
+@cache
+def _line_fault() -> Column:
+    fields, expected = F.col("fields"), F.col("field_count")
+    return (
+        F.when(expected.isNull(), LineFault.HEADER.value)
+        .when(~F.col("decodable"), LineFault.ENCODING.value)
+        .when(fields.isNull(), LineFault.QUOTING.value)
+        .when(F.size(fields) < expected, LineFault.TOO_FEW_FIELDS.value)
+        .when(F.size(fields) > expected, LineFault.TOO_MANY_FIELDS.value)
+    )
+
+
+@cache
 def _header_fault() -> Column:
     names = F.col("column_names")
     required = F.coalesce(

@@ -167,7 +167,7 @@ def compact(table: Table, order: Sequence[str] = ()) -> list[Period]:
     scattered = [period for period, count in folders.items() if count > 1]
     if scattered:
         rows = table.read().where(table.in_periods(scattered)).hint("rebalance", table.spec.period)
-        rewrite_periods(table, rows.sortWithinPartitions(table.spec.period, *order), scattered)
+        table.commit(table.folders.without(scattered) + table.write(rows, order=order))
     return scattered
 
 

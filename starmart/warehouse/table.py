@@ -4,8 +4,8 @@ Overwriting a folder in place loses a period if the job dies between delete and
 load writes a new folder, and then a small version file names the folders that are now current:
 
     versions/000000007.json
-    data/load=<id>/verdict=accepted/sk_data=2026-01-01/*.parquet
-    data/load=<id>/verdict=rejected/.../*.parquet
+    data/load=<id>/sk_data=2026-01-01/verdict=accepted/*.parquet
+    data/load=<id>/sk_data=<null>/verdict=rejected/*.parquet
 
 Readers follow the highest version. Unfinished writes are never named in one, a running report
 keeps the files it started with, and nothing is deleted. One writer per table is assumed.
@@ -13,9 +13,10 @@ keeps the files it started with, and nothing is deleted. One writer per table is
 
 import json
 import uuid
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import UTC, datetime
+from pathlib import PurePosixPath
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -32,7 +33,7 @@ from starmart.schema import TableSpec, struct_of
 # A value of the table's period column, as text.
 Period = str | None
 
-_ACCEPTED, _REJECTED = "verdict=accepted", "verdict=rejected"
+_VERDICT, _ACCEPTED, _REJECTED = "verdict", "accepted", "rejected"
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -150,27 +151,24 @@ class Table:
         """Whether this is the last batch that its writer committed."""
         return batch_id is not None and self._last_batches.get(batch_id.writer) == batch_id.batch
 
-    def write(self, rows: DataFrame, by_period: bool = True) -> Folders:
+    def write(self, rows: DataFrame, by_period: bool = True, order: Sequence[str] = ()) -> Folders:
         """Write rows to new folders, which stay invisible until a commit names them.
 
-        Rows marked with a `reason` go to the quarantine, in the same pass.
+        Rows marked with a `reason` go to the quarantine, in the same pass. `order` sorts each file.
         """
         load = f"data/load={datetime.now(UTC):%Y%m%dT%H%M%S}_{uuid.uuid4().hex[:12]}"
         periods = [self.spec.period] if by_period and self.spec.period else []
-        if REASON in set(rows.columns) - set(self.spec.columns):
-            verdict = F.when(F.col(REASON).isNull(), "accepted").otherwise("rejected")
-            writer = rows.withColumn("verdict", verdict).write.partitionBy("verdict", *periods)
-            writer.parquet(self._resolve(load))
+        is_screened = REASON in set(rows.columns) - set(self.spec.columns)
+        if is_screened or periods or order:
+            marked = F.col(REASON).isNotNull() if is_screened else F.lit(False)
+            rows = rows.withColumn(_VERDICT, F.when(marked, _REJECTED).otherwise(_ACCEPTED))
+            # Spark sorts by these columns, much faster if the first one tells most rows apart.
+            levels = [*periods, _VERDICT]
+            ordered = rows.sortWithinPartitions(*levels, *order)
+            ordered.write.partitionBy(levels).parquet(self._resolve(load))
         else:
-            rows.write.partitionBy(periods).parquet(self._resolve(f"{load}/{_ACCEPTED}"))
-
-        verdicts = self._files.names(self._resolve(load))
-        quarantine = [f"{load}/{_REJECTED}"] if _REJECTED in verdicts else []
-        accepted = f"{load}/{_ACCEPTED}"
-        if not periods:
-            return Folders({}, {accepted: []} if _ACCEPTED in verdicts else {}, quarantine)
-        names = self._files.names(self._resolve(accepted))
-        return Folders({f"{accepted}/{name}": _period_of(name) for name in names}, {}, quarantine)
+            rows.write.parquet(self._resolve(f"{load}/{_VERDICT}={_ACCEPTED}"))
+        return self._list_load(load, by_period=bool(periods))
 
     def commit(
         self, folders: Folders, highest_key: int | None = None, batch_id: BatchId | None = None
@@ -182,6 +180,21 @@ class Table:
         batches = self._last_batches | dict([batch_id] if batch_id else [])
         self._save(folders, max(known_keys, default=None), batches)
 
+    def _list_load(self, load: str, by_period: bool) -> Folders:
+        """The folders that a write has made."""
+        parents = [load]
+        if by_period:
+            parents = [f"{load}/{name}" for name in self._files.names(self._resolve(load))]
+
+        def folders_of(verdict: str) -> list[str]:
+            paths = (f"{parent}/{_VERDICT}={verdict}" for parent in parents)
+            return [path for path in paths if self._files.exists(self._resolve(path))]
+
+        accepted, quarantine = folders_of(_ACCEPTED), folders_of(_REJECTED)
+        if by_period:
+            return Folders({path: _period_of(path) for path in accepted}, {}, quarantine)
+        return Folders({}, {path: [] for path in accepted}, quarantine)
+
     def _save(self, folders: Folders, highest_key: int | None, batches: dict[str, str]) -> None:
         version = self.version + 1
         content = {
@@ -210,6 +223,6 @@ class Table:
         return self.spark.range(1).limit(0).to(schema)
 
 
-def _period_of(folder_name: str) -> Period:
-    value = folder_name.partition("=")[2]
+def _period_of(path: str) -> Period:
+    value = PurePosixPath(path).parent.name.partition("=")[2]
     return None if value == _NULL_FOLDER else unquote(value)

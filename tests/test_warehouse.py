@@ -8,6 +8,7 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -134,6 +135,24 @@ def test_a_write_that_dies_midway_never_shows(spark, warehouse, fact):
     assert tuples(warehouse.table(MEMBERS).read()) == before
 
 
+def test_tasks_that_die_and_run_again_neither_lose_nor_double_rows(spark, warehouse):
+    def die_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0 and TaskContext.get().partitionId() % 2:
+            raise OSError("executor lost")
+
+    rows = spark.range(1_000, numPartitions=4).selectExpr(
+        "DATE '2026-01-01' AS sk_data", "id AS sk_operadora", "if(id % 10 = 0, 'FM', 'F') AS sexo"
+    )
+    table = warehouse.table(MEMBERS).create()
+    report = loads.append(table, rows.mapInArrow(die_on_first_attempt, rows.schema), FIRST)
+    assert (report.rows, report.quarantined) == (900, {"oversized": 100})
+    assert tuples(table.read(), "sk_operadora") == [(n,) for n in range(1_000) if n % 10]
+
+    loads.append(table, rows, SECOND)
+    assert len(set(tuples(table.read(), "sk_beneficiarios"))) == 1_800
+
+
 def test_a_batch_offered_again_under_its_id_is_not_appended_twice(spark, warehouse, fact):
     load, rows = replace(SECOND, batch_id=BatchId("feed", "7")), members(spark, (JANUARY, 2, "F"))
     assert loads.append(fact, rows, load).rows == 1
