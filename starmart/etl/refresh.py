@@ -18,7 +18,6 @@ from starmart.etl.publish import publish
 from starmart.functions.accounts import ACCOUNT_RULES, Rules
 from starmart.functions.text import is_missing_marker
 from starmart.operators.merge import set_where
-from starmart.operators.sizing import spread_if_small
 from starmart.plans.audits import require_clean
 from starmart.plans.calendar import calendar_rows
 from starmart.plans.cleaning import POSITION, screen_dimension, screen_ledger, screen_members
@@ -35,6 +34,7 @@ from starmart.sources.layouts import (
     Source,
     require_columns,
 )
+from starmart.tuning import spread_if_small
 from starmart.warehouse import loads
 from starmart.warehouse.loads import Load, LoadReport
 from starmart.warehouse.store import Warehouse
@@ -145,7 +145,7 @@ def load_members(
     warehouse: Warehouse, raw: DataFrame, insurers: DataFrame, plans: DataFrame | None, load: Load
 ) -> LoadReport:
     """Replace the months that the head counts cover."""
-    screened = screen_members(_by_period(raw, HEAD_COUNTS), insurers, plans, load.calendar)
+    screened = screen_members(_spread(raw, HEAD_COUNTS), insurers, plans, load.calendar)
     return loads.replace_periods(warehouse.table(MEMBERS), screened, load)
 
 
@@ -158,7 +158,7 @@ def load_ledger(
     quarter: str | None = None,
 ) -> LoadReport:
     """Replace the quarters that the balances cover."""
-    screened = screen_ledger(_by_period(raw, BALANCES), insurers, rules, quarter)
+    screened = screen_ledger(_spread(raw, BALANCES), insurers, rules, quarter)
     return loads.replace_periods(warehouse.table(LEDGER), screened, load)
 
 
@@ -173,7 +173,7 @@ def check_quality(
     return table.read()
 
 
-def _by_period(raw: DataFrame, source: Source) -> DataFrame:
-    """Let several cores load a small batch, each with whole periods so that files stay few."""
+def _spread(raw: DataFrame, source: Source) -> DataFrame:
+    """Let several cores clean and write a small batch of facts."""
     require_columns(raw, source)
-    return spread_if_small(raw, source.feeding("sk_data").name)
+    return spread_if_small(raw, *(source.feeding(key).name for key in ("sk_data", "sk_operadora")))

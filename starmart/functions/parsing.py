@@ -2,9 +2,6 @@
 
 A pattern decides what is readable and a cast does the conversion, because Spark's casts alone
 accept too much: a bare year as a date, or an exponent in an amount.
-
-Keep these expressions small. Spark compiles all of a source's columns into one method, and the
-JVM only interprets a method of more than 8,000 bytes, at a fraction of the speed.
 """
 
 from pyspark.sql import Column

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.sizing import is_broadcastable
+from starmart.tuning import is_broadcastable
 
 _SALT = "_salt"
 

@@ -52,6 +52,7 @@ def fact_key(above: Column) -> Column:
     """A unique key greater than `above` for each new fact row, at no shuffle.
 
     Use it in the stage that writes. After a later shuffle, a rerun task could number its rows in
-    another order than the one that other tasks have already read.
+    another order than the one that other tasks have already read. Each task reserves 2^33 keys,
+    so a table has keys for a billion writing tasks.
     """
     return above + F.monotonically_increasing_id() + 1

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from starmart.config import DEFAULT_CALENDAR, DateRange
 from starmart.schema import CALENDAR, Field, TableSpec
+from starmart.tuning import compiled_apart, filter_in_place
 
 REASON = "reason"
 RECORD = "record"
@@ -53,20 +54,21 @@ def flag_unfit(
     rows: DataFrame, spec: TableSpec, calendar: DateRange = DEFAULT_CALENDAR
 ) -> DataFrame:
     """Mark the rows that the table cannot store."""
-    return flag(rows, misfit(spec, rows.columns, calendar))
+    return flag(rows, compiled_apart(misfit(spec, rows.columns, calendar)))
 
 
 def judge(rows: DataFrame, spec: TableSpec, calendar: DateRange = DEFAULT_CALENDAR) -> DataFrame:
     """`flag_unfit` as the last word: only marked rows keep their `record`, now as JSON text.
 
-    Judge rows before they are shuffled or cached, or each carries its raw text along. Where there
-    is no record, the row itself stands in for it.
+    Judge rows before they are shuffled or cached, or each carries its raw text along. Rows that
+    have been judged pass unchanged. Where there is no record, the row itself stands in for it.
     """
     types = dict(rows.dtypes)
+    if types.get(RECORD) == "string":
+        return rows
     record = F.col(RECORD) if RECORD in types else F.struct([c for c in types if c != REASON])
-    text = record if types.get(RECORD) == "string" else F.to_json(record)
-    marked = F.col(REASON).isNotNull()
-    return flag_unfit(rows, spec, calendar).withColumn(RECORD, F.when(marked, text))
+    text = F.when(F.col(REASON).isNotNull(), F.to_json(record))
+    return flag_unfit(rows, spec, calendar).withColumn(RECORD, text)
 
 
 @cache
@@ -79,16 +81,20 @@ def reason_counts() -> tuple[Column, ...]:
 def accepted(rows: DataFrame, dropped: Observation | None = None) -> DataFrame:
     """The unmarked rows. The others are counted by reason in the same pass.
 
-    The counts go to `dropped` if it is given, else to the session's query listeners. Counting
-    also keeps the filter above the cleaning; pushed below it, it would parse every value again.
+    The counts go to `dropped` if it is given, else to the session's query listeners.
     """
     counted = rows.observe(dropped or f"dropped_rows_{uuid.uuid4().hex}", *reason_counts())
     return counted.where(F.col(REASON).isNull()).drop(REASON, RECORD)
 
 
+def unmarked(rows: DataFrame) -> DataFrame:
+    """The unmarked rows, for callers with no use for the counts of `accepted`."""
+    return filter_in_place(rows, F.col(REASON).isNull()).drop(REASON, RECORD)
+
+
 def loadable(rows: DataFrame, spec: TableSpec, calendar: DateRange = DEFAULT_CALENDAR) -> DataFrame:
     """The rows that a load into the table would take: unmarked, and fitting its columns."""
-    return accepted(flag_unfit(rows, spec, calendar))
+    return unmarked(flag_unfit(rows, spec, calendar))
 
 
 @cache

@@ -10,7 +10,7 @@ from starmart.functions.ratios import percent, percent_above
 from starmart.functions.text import non_blank
 from starmart.operators import constraints
 from starmart.operators.reshape import labelled, stack
-from starmart.operators.screening import REASON, RECORD, accepted, flag_unfit
+from starmart.operators.screening import REASON, RECORD, flag_unfit, unmarked
 from starmart.plans.cleaning import (
     POSITION,
     clean,
@@ -41,12 +41,12 @@ def repeated_source_keys(batch: Batch) -> DataFrame:
 
     def repeats(source: Source) -> DataFrame:
         keys = source.target.natural_key
-        rows = clean(batch[source], source).dropna(subset=list(keys))
-        key_columns = [column.name for column in source.columns if column.feeds in keys]
+        key_columns = [source.feeding(key).name for key in keys]
+        version = F.array(F.col(RECORD).dropFields(*key_columns))
         found = constraints.repeated_keys(
-            rows,
+            unmarked(screen_dimension(batch[source], source).withColumn("version", version)),
             keys,
-            F.count_distinct(F.array(F.col(RECORD).dropFields(*key_columns))).alias("versions"),
+            F.count_distinct("version").alias("versions"),
             F.min(POSITION).alias("first_row_no"),
             F.max(POSITION).alias("last_row_no"),
         )
@@ -90,7 +90,7 @@ def oversized_values(batch: Batch, star: Star) -> DataFrame:
     """For each text and money column, the largest cleaned value and how many do not fit."""
     screened = _screened(batch, star)
     rows = {source: dimension_rows(batch[source], source) for source in (REGISTRY, CATALOGUE)}
-    rows |= {source: accepted(screened[source]) for source in (HEAD_COUNTS, BALANCES)}
+    rows |= {source: unmarked(screened[source]) for source in (HEAD_COUNTS, BALANCES)}
     return stack(constraints.size_violations(rows[source], source.target) for source in SOURCES)
 
 

@@ -22,6 +22,7 @@ from starmart.operators.screening import REASON, RECORD, Reason, accepted, flag,
 from starmart.schema import LOAD_TIME, PLANS, TableSpec
 from starmart.sources.delimited import UNDELIVERED
 from starmart.sources.layouts import BALANCES, HEAD_COUNTS, Source, SourceColumn, require_columns
+from starmart.tuning import compiled_apart
 
 # Orders the rows of a dimension source as they stood in its files.
 POSITION = "position"
@@ -81,7 +82,7 @@ def clean_ledger(
     `quarter` gives all rows one fixed tag, in place of the one that their date implies.
     """
     tag = F.lit(quarter) if quarter else quarter_tag(F.col("sk_data"))
-    group = account_group(F.col("descricao_conta"), rules)
+    group = compiled_apart(account_group(F.col("descricao_conta"), rules))
     return clean(raw, BALANCES).withColumns({"grupo_conta": group, "trimestre_ref": tag})
 
 
@@ -123,7 +124,7 @@ def _cleaned(column: SourceColumn, given_type: T.DataType) -> Column:
         if column.clean is parse_money:
             return value.try_cast(PARSED_MONEY)
         value = value.cast(T.StringType())
-    return column.clean(value) if column.clean else value
+    return compiled_apart(column.clean(value)) if column.clean else value
 
 
 def _position(columns: list[str]) -> Column:

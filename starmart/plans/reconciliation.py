@@ -16,6 +16,7 @@ from starmart.plans.finance import ledger_per_insurer
 from starmart.schema import FACTS, LOAD_TIME, MONEY_TOTAL, TableSpec
 from starmart.sources.layouts import HEAD_COUNTS, Batch
 from starmart.star import Star
+from starmart.tuning import filter_in_place
 
 # The head counts' columns for members at the month's end, and for those who joined or left in it.
 _FLOWS = {
@@ -85,7 +86,7 @@ def member_flows(batch: Batch) -> DataFrame:
     follows = F.lag(month).over(history) == F.add_months(month, -1)
     before, cancelled = F.col("previous_members"), F.col("cancelled")
     return (
-        totals.dropna(subset=["registro_ans", "sk_data"])
+        filter_in_place(totals, F.isnotnull("registro_ans") & month.isNotNull())
         .withColumn("previous_members", F.when(follows, F.lag("members").over(history)))
         .withColumn("churn_pct", rounded_percent(cancelled, before))
         .withColumn("unexplained", F.col("members") - before - F.col("joined") + cancelled)

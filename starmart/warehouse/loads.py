@@ -24,6 +24,7 @@ from starmart.operators.screening import (
     reason_counts,
 )
 from starmart.schema import LOAD_TIME, TableSpec
+from starmart.session import materialize
 from starmart.warehouse.table import BatchId, Folders, Period, Table
 
 log = logging.getLogger(__name__)
@@ -107,7 +108,8 @@ def load_dimension(
     judged = judge(entrants, spec, load.calendar)
     latest = keep_last(judged, [*keys, "_alone"], position).drop("_alone")
     if table.has_loaded(load.batch_id):
-        batch, report = latest.where(good), LoadReport(spec.name, already_loaded=True)
+        batch = materialize(latest.where(good).select(keys), "batch-keys")
+        report = LoadReport(spec.name, already_loaded=True)
     else:
         written, report, _ = _write_counting(table, latest.withColumn(LOAD_TIME, F.lit(load.time)))
         batch = table.scan(written, latest.drop(REASON, RECORD).schema)

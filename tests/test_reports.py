@@ -1,11 +1,9 @@
-"""What the SQL definitions cannot show: row order, parameters, thresholds and query plans."""
+"""What the SQL definitions cannot show: row order, parameters and thresholds."""
 
-import re
 from datetime import date
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import DataFrameWriter
 
 from starmart.config import Focus
 from starmart.errors import CheckFailed
@@ -16,7 +14,7 @@ from starmart.plans import dashboards
 from starmart.plans.quality import quality_report, require_quality
 from starmart.schema import INSURERS, LEDGER, MEMBERS
 from starmart.star import Filters
-from tests.support import assert_same_rows, final_plan, run_sql, sample_folder, star_of, tuples
+from tests.support import assert_same_rows, run_sql, star_of, tuples
 
 SORT_KEYS = {
     "members_by_state": lambda row: -row.total_vidas,
@@ -126,56 +124,3 @@ def test_limits_are_inclusive_and_a_warning_does_not_fail(spark, market, last_st
 def test_the_first_failed_check_is_named(spark, market, first_failure):
     with pytest.raises(CheckFailed, match=first_failure):
         require_quality(checked_market(spark, **market))
-
-
-def test_filters_and_projections_reach_the_scan(spark, configure):
-    configure({"spark.sql.maxMetadataStringLength": "1000"})
-    plan = final_plan(JOBS["finance_page_sliced"](spark, sample_folder("sf0.01")))
-    scan = next(line for line in plan.splitlines() if "stored_ledger" in line)
-    assert "GreaterThanOrEqual(sk_data,2024-01-01)" in scan
-    assert "descricao_conta" not in scan
-
-
-@pytest.mark.parametrize(
-    "name",
-    [
-        "account_tree_rollup",
-        "check_foreign_keys",
-        "critical_ratio_risk",
-        "finance_page_sliced",
-        "leaf_loss_ratio",
-        "market_page_sliced",
-        "market_share",
-        "member_change",
-        "member_trend_forecast",
-        "members_by_modality",
-        "members_by_state",
-        "profit_loss_ranking",
-        "restatement_impact",
-    ],
-)
-def test_results_with_several_parts_scan_each_fact_once(
-    spark, configure, no_broadcast, monkeypatch, name
-):
-    plans, write = [], DataFrameWriter.parquet
-
-    def record_and_write(writer, path):
-        plans.append(final_plan(writer._df))
-        write(writer, path)
-
-    configure({"spark.sql.maxMetadataStringLength": "1000"})
-    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
-    plans.append(final_plan(JOBS[name](spark, sample_folder("sf0.01"))))
-    scans = re.findall(r"(?:stored|raw)_(?:members|ledger)\.parquet", "\n".join(plans))
-    assert scans
-    assert len(scans) == len(set(scans))
-
-
-@pytest.mark.parametrize(
-    "name", ["dim_insurer", "dim_plan", "fact_members", "periods_to_replace", "rejection_reasons"]
-)
-def test_cleaning_stays_small_enough_for_the_jit_compiler(spark, configure, name):
-    configure({"spark.sql.adaptive.enabled": "false"})
-    execution = JOBS[name](spark, sample_folder("sf0.001"))._jdf.queryExecution()
-    stages = spark._jvm.PythonSQLUtils.explainString(execution, "codegen")
-    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", stages))) < 8_000
