@@ -1,70 +1,83 @@
-"""A second opinion on the keyword rules: account groups learned from the stored ledger's labels."""
+"""A second opinion on the keyword rules: account groups learned from the stored ledger's labels.
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, StringIndexer
+The model is a logistic regression on runs of characters. Text that it has never seen carries no
+weight, so a wholly new wording falls back on the intercepts. Naive Bayes would hand it to the
+rarest group instead, and the more surely the larger the ledger.
+"""
+
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizer, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.accounts import OTHER
+from starmart.functions.accounts import ACCOUNT_RULES, OTHER, Rules
 from starmart.plans.accounts import classify_descriptions
 from starmart.session import materialize
 from starmart.sources.layouts import BALANCES, Batch
 from starmart.star import Star
 
-# Hashing fixes the size of the model, however large the vocabulary grows.
-_FEATURES = 1 << 16
+# The model weighs this many of the most widespread runs, which fixes its size on any ledger.
+_VOCABULARY = 1 << 16
 _GRAM_LENGTH = 5
 
 # The accented letters of Portuguese, and the same letters without their accents.
 _ACCENTED, _PLAIN = "áàâãçéêíóôõúü", "aaaaceeiooouu"
 
 
-def suggest_groups(batch: Batch, star: Star) -> DataFrame:
-    """For each new wording, the group by the rules and the one that naive Bayes suggests.
+def suggest_groups(batch: Batch, star: Star, rules: Rules = ACCOUNT_RULES) -> DataFrame:
+    """For each of the batch's wordings, the group by the rules and the one that a model suggests.
 
-    Both ledgers are reduced to their distinct wordings first, so the model never sees a row twice.
+    Both ledgers are reduced to their distinct wordings first. Training weighs each by its number
+    of rows, which equals training on the rows themselves.
     """
     wordings = (
-        classify_descriptions(batch[BALANCES].where(F.isnotnull("descricao")))
+        classify_descriptions(batch[BALANCES].where(F.isnotnull("descricao")), rules)
         .select("descricao", "row_count", F.col("grupo_conta").alias("rule_group"))
         .withColumn("grams", _grams(F.col("descricao")))
     )
-    known = materialize(_labelled_wordings(star.ledger), "wordings")
-    if known.isEmpty():
-        scored, suggestion, confidence = wordings, F.lit(OTHER), F.lit(1.0)
-    else:
-        labels = StringIndexer(inputCol="grupo_conta", outputCol="label").fit(known)
-        stages = [
-            HashingTF(inputCol="grams", outputCol="features", numFeatures=_FEATURES, binary=True),
-            NaiveBayes(weightCol="weight", smoothing=0.1),
-        ]
-        scored = Pipeline(stages=stages).fit(labels.transform(known)).transform(wordings)
-        suggestion = F.lit(list(labels.labels))[F.col("prediction").cast("int")]
-        confidence = F.array_max(vector_to_array(F.col("probability")))
-    return scored.select(
-        "descricao",
-        "row_count",
-        "rule_group",
-        suggestion.alias("suggested_group"),
-        confidence.alias("confidence"),
+    suggested = _suggest(materialize(_labelled_wordings(star.ledger), "wordings"), wordings)
+    return suggested.select("descricao", "row_count", "rule_group", "suggested_group", "confidence")
+
+
+def _suggest(known: DataFrame, wordings: DataFrame) -> DataFrame:
+    """Learn from the known wordings, and add `suggested_group` and `confidence` to the others."""
+    indexer = StringIndexer(inputCol="grupo_conta", outputCol="label").fit(known)
+    groups = list(indexer.labels) or [OTHER]
+    if len(groups) == 1:
+        return wordings.withColumns({"suggested_group": F.lit(groups[0]), "confidence": F.lit(1.0)})
+
+    vectorizer = CountVectorizer(
+        inputCol="grams", outputCol="features", vocabSize=_VOCABULARY, binary=True
+    ).fit(known)
+    # Standardising would give a run that occurs once the same say as a telling keyword.
+    regression = LogisticRegression(
+        weightCol="weight", regParam=0.01, standardization=False, maxIter=30
+    )
+    model = regression.fit(vectorizer.transform(indexer.transform(known)))
+    return model.transform(vectorizer.transform(wordings)).withColumns(
+        {
+            "suggested_group": F.lit(groups)[F.col("prediction").cast("int")],
+            "confidence": F.array_max(vector_to_array(F.col("probability"))),
+        }
     )
 
 
 def _labelled_wordings(ledger: DataFrame) -> DataFrame:
-    """Each wording and label once. Frequent ones weigh more, but do not drown the rare ones."""
     return (
         ledger.where(F.isnotnull("descricao_conta") & F.isnotnull("grupo_conta"))
         .groupBy("descricao_conta", "grupo_conta")
-        .agg(F.sqrt(F.count("*")).alias("weight"))
+        .agg(F.count("*").alias("weight"))
         .select(_grams(F.col("descricao_conta")).alias("grams"), "grupo_conta", "weight")
     )
 
 
 def _grams(description: Column) -> Column:
-    """All overlapping runs of characters, so that plurals and spellings share most features."""
+    """All overlapping runs of characters, so that plurals and spellings share most features.
+
+    A text that is shorter than a run is one run itself.
+    """
     unmarked = F.regexp_replace(F.lower(description), r"\p{M}", "")
     unaccented = F.translate(unmarked, _ACCENTED, _PLAIN)
     words = F.regexp_replace(F.concat(F.lit(" "), unaccented, F.lit(" ")), r"\P{L}+", " ")
-    return F.regexp_extract_all(words, F.lit(f"(?=(.{{{_GRAM_LENGTH}}}))"), 1)
+    return F.regexp_extract_all(words, F.lit(f"(?=(.{{{_GRAM_LENGTH}}}|^.+))"), 1)

@@ -158,8 +158,9 @@ def test_identical_insurers_form_one_peer_group(spark, insurers):
     assert tuples(peer_groups(star_of(spark, tables)), "peer_group") == [(1,)] * insurers
 
 
-def test_suggestions_mostly_agree_with_the_rules(spark):
-    rows = estimates.suggest_account_groups(spark, sample_folder("sf0.01")).collect()
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
+def test_suggestions_mostly_agree_with_the_rules(spark, scale):
+    rows = estimates.suggest_account_groups(spark, sample_folder(scale)).collect()
     agreeing = sum(row.row_count for row in rows if row.suggested_group == row.rule_group)
     assert agreeing >= 0.6 * sum(row.row_count for row in rows)
     assert all(0 <= row.confidence <= 1 for row in rows)
@@ -177,6 +178,7 @@ def test_suggestions_mostly_agree_with_the_rules(spark):
             ],
             "A",
         ),
+        ([("", "A"), ("", "A"), ("1", "B")], "A"),
         ([("Aluguel de salas", "")], ""),
         ([("Internações", None)], "OUTROS"),
     ],
