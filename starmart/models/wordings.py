@@ -5,7 +5,7 @@ weight, so a wholly new wording falls back on the intercepts. Naive Bayes would
 rarest group instead, and the more surely the larger the ledger.
 """
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import CountVectorizer, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.accounts import ACCOUNT_RULES, OTHER, Rules
 from starmart.plans.accounts import classify_descriptions
-from starmart.session import materialize
+from starmart.session import materialize, scratch_folder
 from starmart.sources.layouts import BALANCES, Batch
 from starmart.star import Star
 
@@ -55,6 +55,12 @@ def _suggest(known: DataFrame, wordings: DataFrame) -> DataFrame:
         weightCol="weight", regParam=0.01, standardization=False, maxIter=30
     )
     model = regression.fit(vectorizer.transform(indexer.transform(known)))
+    if len(groups) == 2:
+        # A two-class model's summary holds the session, which cannot be sent to tasks once it has
+        # run an `Observation`. A saved model has no summary.
+        folder = scratch_folder(known.sparkSession, "wording-model")
+        model.save(folder)
+        model = LogisticRegressionModel.load(folder)
     return model.transform(vectorizer.transform(wordings)).withColumns(
         {
             "suggested_group": F.lit(groups)[F.col("prediction").cast("int")],

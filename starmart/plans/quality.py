@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.config import DEFAULT_FOCUS, Focus
@@ -58,10 +58,7 @@ def quality_report(
         constraints.evaluate(star.table(spec), spec.name, findings)
         for spec, findings in by_table.items()
     )
-    earlier = Window.orderBy("check_no").rowsBetween(Window.unboundedPreceding, -1)
-    reached = F.count_if(F.col("status") == FAIL).over(earlier) == 0
-    columns = ["check_no", "check_name", "table_name", "observed", "status"]
-    return report.select(*columns, reached.alias("reached")).orderBy("check_no")
+    return _in_order(report)
 
 
 def first_failure(report: DataFrame) -> str | None:
@@ -106,3 +103,16 @@ def constraint_violations(star: Star) -> DataFrame:
     return stack(found.select(columns) for found in findings).select(
         "*", verdict(F.col("violations") == 0)
     )
+
+
+def _in_order(report: DataFrame) -> DataFrame:
+    """Sort the handful of checks by number, and mark those up to the first failure as `reached`."""
+    number = F.col("check_no")
+    check = F.struct(number, "check_name", "table_name", "observed", "status")
+    last_reached = F.coalesce(F.min(F.when(F.col("status") == FAIL, number)), F.max(number))
+    return (
+        report.agg(F.collect_list(check).alias("checks"), last_reached.alias("last_reached"))
+        .select(F.inline(F.sort_array("checks")), "last_reached")
+        .withColumn("reached", number <= F.col("last_reached"))
+        .drop("last_reached")
+    )

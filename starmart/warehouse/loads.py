@@ -50,6 +50,12 @@ class LoadReport:
     quarantined: dict[str, int] = field(default_factory=dict)
     already_loaded: bool = False
 
+    def __str__(self) -> str:
+        if self.already_loaded:
+            return f"{self.table}: holds this batch already"
+        reasons = ", ".join(f"{count} {reason}" for reason, count in self.quarantined.items())
+        return f"{self.table}: loaded {self.rows} rows, quarantined {reasons or 'none'}"
+
 
 def conform(rows: DataFrame, spec: TableSpec, load_time: datetime) -> DataFrame:
     """Give rows the table's columns and types, filling omitted columns with their defaults."""

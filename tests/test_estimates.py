@@ -7,6 +7,7 @@ from decimal import Decimal
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from starmart.jobs import estimates
@@ -184,6 +185,8 @@ def test_suggestions_mostly_agree_with_the_rules(spark, scale):
     ],
 )
 def test_suggestions_come_from_known_labels_and_ignore_case_and_margins(spark, known, suggested):
+    # Any load observes its rows, and from then on the session cannot be sent to tasks.
+    spark.range(1).observe(Observation(), F.count("*")).collect()
     ledger = frame(spark, known, "descricao_conta string, grupo_conta string")
     wordings = ["Internações", "\xa0INTERNAÇÕES\t", "", None]
     batch = {BALANCES: frame(spark, [(w,) for w in wordings], "descricao string")}
