@@ -1,12 +1,12 @@
 """A second opinion on the keyword rules: account groups learned from the stored ledger's labels.
 
-The model is a logistic regression on runs of characters. Text that it has never seen carries no
-weight, so a wholly new wording falls back on the intercepts. Naive Bayes would hand it to the
-rarest group instead, and the more surely the larger the ledger.
+The model is a logistic regression on hashed runs of characters. Text that it has never seen carries
+next to no weight, so a wholly new wording falls back on the intercepts. Naive Bayes would hand it
+to the rarest group instead, and the more surely the larger the ledger.
 """
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import CountVectorizer, StringIndexer
+from pyspark.ml.feature import HashingTF, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,8 +17,8 @@ from starmart.session import materialize, scratch_folder
 from starmart.sources.layouts import BALANCES, Batch
 from starmart.star import Star
 
-# The model weighs this many of the most widespread runs, which fixes its size on any ledger.
-_VOCABULARY = 1 << 16
+# Every run is hashed to one of this many weights, which fixes the model's size on any ledger.
+_HASH_BUCKETS = 1 << 16
 _GRAM_LENGTH = 5
 
 # The accented letters of Portuguese, and the same letters without their accents.
@@ -47,9 +47,9 @@ def _suggest(known: DataFrame, wordings: DataFrame) -> DataFrame:
     if len(groups) == 1:
         return wordings.withColumns({"suggested_group": F.lit(groups[0]), "confidence": F.lit(1.0)})
 
-    vectorizer = CountVectorizer(
-        inputCol="grams", outputCol="features", vocabSize=_VOCABULARY, binary=True
-    ).fit(known)
+    vectorizer = HashingTF(
+        inputCol="grams", outputCol="features", numFeatures=_HASH_BUCKETS, binary=True
+    )
     # Standardising would give a run that occurs once the same say as a telling keyword.
     regression = LogisticRegression(
         weightCol="weight", regParam=0.01, standardization=False, maxIter=30
