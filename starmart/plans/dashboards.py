@@ -13,8 +13,7 @@ from starmart.operators.joins import join_for_sum
 from starmart.operators.ranking import RANK, top_n
 from starmart.operators.reshape import flagged_cube, labelled, stack
 from starmart.plans.finance import with_status
-from starmart.plans.market import members_per_insurer, members_with_insurer
-from starmart.schema import LEDGER
+from starmart.schema import LEDGER, MEMBERS
 from starmart.star import Star
 
 # The loss-ratio gauge's scale and target, in percent.
@@ -23,8 +22,7 @@ GAUGE = {"minimo": 0, "maximo": 150, "alvo": measures.CRITICAL_RATIO}
 
 def market_kpis(star: Star, focus: Focus = DEFAULT_FOCUS) -> DataFrame:
     """One row: all members, the focus insurer's members and share, and the active insurers."""
-    rows = members_with_insurer(star.members, star.insurers_with())
-    return rows.agg(*measures.market_cards(focus))
+    return _member_sums(star, star.insurers_with()).agg(*measures.market_cards(focus))
 
 
 def market_page(star: Star, focus: Focus = DEFAULT_FOCUS, n: int = 10) -> DataFrame:
@@ -70,10 +68,7 @@ def finance_page(star: Star, focus: Focus = DEFAULT_FOCUS, n: int = 10) -> DataF
 
     All five visuals are rolled up from one shared sum of the fact.
     """
-    balances = star.ledger.groupBy("sk_operadora", "grupo_conta")
-    rows = balances.agg(F.sum("vl_saldo_final").alias("vl_saldo_final")).join(
-        star.insurers_with(), "sk_operadora"
-    )
+    rows = star.sums(LEDGER, "grupo_conta").join(star.insurers_with(), "sk_operadora")
     cards = measures.finance_cards()
     insurers = rows.groupBy(F.col("registro_ans").alias("label")).agg(*cards)
 
@@ -108,5 +103,4 @@ def finance_slicer_totals(star: Star, focus: Focus = DEFAULT_FOCUS) -> DataFrame
 
 def _member_sums(star: Star, insurers: DataFrame, *by: Column | str) -> DataFrame:
     """Members summed per insurer and group, under the column name that measures add up."""
-    totals = members_per_insurer(star.members, insurers, *by)
-    return totals.withColumnRenamed("total_vidas", "qtd_beneficiarios")
+    return star.sums(MEMBERS, *by).join(insurers, "sk_operadora")

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from starmart.operators.joins import lookup
 from starmart.schema import CALENDAR, INSURERS, LEDGER, MEMBERS, PLANS, TableSpec
+from starmart.session import materialize
+from starmart.tuning import is_broadcastable
 
 
 @dataclass(frozen=True)
@@ -81,31 +83,77 @@ class Star:
     def rows_of_insurer(self, fact: TableSpec, key: str) -> DataFrame:
         """One insurer's fact rows. The key is resolved first, so that the scan can skip by it."""
         insurer = self.insurers.where(F.col("registro_ans") == key).select("sk_operadora")
-        return self.table(fact).where(F.col("sk_operadora") == insurer.scalar())
+        return self.rows_where(fact, F.col("sk_operadora") == insurer.scalar())
+
+    def rows_where(self, fact: TableSpec, condition: Column) -> DataFrame:
+        """The fact rows that meet a condition, which is applied at the scan."""
+        return self.table(fact).where(condition)
+
+    def sums(self, fact: TableSpec, *by: Column | str) -> DataFrame:
+        """The fact's members or closing balances per insurer and group, under their own name."""
+        return _summed(self.table(fact), fact, by)
 
     def sliced(self, filters: Filters) -> "Star":
         """The same tables under slicer settings, for any report to run on.
 
         A filter reaches only the facts related to its dimension, so plans never filter the ledger.
         """
+        return _SlicedStar(self, filters)
+
+
+class _SlicedStar(Star):
+    """Keys that a slicer leaves filter the fact's rows if they can be broadcast, else its sums."""
+
+    def __init__(self, whole: Star, filters: Filters) -> None:
+        super().__init__(self._read)
+        self._whole, self._filters = whole, filters
+        self._keys_of = cache(self._choose_keys)
+
+    def rows_where(self, fact: TableSpec, condition: Column) -> DataFrame:
+        rows = self._whole.rows_where(fact, condition & self._on(CALENDAR))
+        for key, chosen in self._chosen_keys(fact).items():
+            rows = lookup(rows, chosen, [key], "left_semi")
+        return rows
+
+    def sums(self, fact: TableSpec, *by: Column | str) -> DataFrame:
+        rows, shuffled = self._whole.rows_where(fact, self._on(CALENDAR)), {}
+        for key, chosen in self._chosen_keys(fact).items():
+            if is_broadcastable(chosen):
+                rows = rows.join(chosen, key, "left_semi")
+            else:
+                shuffled[key] = chosen
+        names = rows.select(*by).columns
+        finer = [key for key in shuffled if key not in ("sk_operadora", *names)]
+        sums = _summed(rows, fact, [*by, *finer])
+        for key, chosen in shuffled.items():
+            sums = sums.join(chosen, key, "left_semi")
+        return _summed(sums, fact, names) if finer else sums
+
+    def _read(self, spec: TableSpec) -> DataFrame:
+        if spec.parents:
+            return self.rows_where(spec, F.lit(True))
+        return self._whole.table(spec).where(self._on(spec))
+
+    def _on(self, dimension: TableSpec) -> Column:
+        condition = self._filters.on(dimension)
+        return F.lit(True) if condition is None else condition
+
+    def _chosen_keys(self, fact: TableSpec) -> dict[str, DataFrame]:
+        """The keys that each set slicer leaves. Plans come first, as they spread more evenly."""
+        return {
+            key: self._keys_of(dimension)
+            for key, dimension in reversed(fact.parents.items())
+            if dimension is not CALENDAR and self._filters.on(dimension) is not None
+        }
+
+    def _choose_keys(self, dimension: TableSpec) -> DataFrame:
+        """Spark's estimate ignores filters, so keys that seem too many are saved to be measured."""
+        keys = self.table(dimension).select(dimension.surrogate_key)
+        return keys if is_broadcastable(keys) else materialize(keys, "slicer-keys")
+
 
-        def read(spec: TableSpec) -> DataFrame:
-            rows = self.table(spec)
-            if not spec.parents:
-                condition = filters.on(spec)
-                return rows if condition is None else rows.where(condition)
-            for key, dimension in spec.parents.items():
-                condition = filters.on(dimension)
-                if condition is None:
-                    continue
-                if dimension is CALENDAR:
-                    rows = rows.where(condition)
-                else:
-                    chosen = self.table(dimension).where(condition).select(key)
-                    rows = lookup(rows, chosen, [key], "left_semi")
-            return rows
-
-        return Star(read)
+def _summed(rows: DataFrame, fact: TableSpec, by: Collection[Column | str]) -> DataFrame:
+    return rows.groupBy("sk_operadora", *by).agg(F.sum(fact.control).alias(fact.control))
 
 
 def _in_years(years: list[int]) -> Column:
