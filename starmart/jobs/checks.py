@@ -39,8 +39,8 @@ def coercion_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejection_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each source's rows by the first reason for which a load would quarantine them."""
-    return audits.rejection_reasons(raw_batch(spark, data_dir), stored(spark, data_dir))
+    """Each source's rows by the first reason for which a refresh would quarantine them."""
+    return audits.rejection_reasons(raw_batch(spark, data_dir))
 
 
 def periods_to_replace(spark: SparkSession, data_dir: str) -> DataFrame:

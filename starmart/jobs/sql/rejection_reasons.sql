@@ -1,8 +1,9 @@
 WITH known AS (
-    SELECT registro_ans, true AS is_known FROM stored_insurers
+    SELECT registro_ans, true AS is_known FROM {{insurer_batch}}
 ), judged(source_name, fault) AS (
     SELECT 'operadoras', coalesce(
-        CASE WHEN registro_ans IS NULL THEN 'blank_key: registro_ans' END,
+        CASE WHEN registro_ans IS NULL THEN 'blank_key: registro_ans'
+             WHEN row_no < max(row_no) OVER (PARTITION BY registro_ans) THEN 'superseded' END,
         {{oversized(registro_ans, 10)}}, {{oversized(nome_fantasia, 200)}},
         {{oversized(razao_social, 200)}}, {{oversized(modalidade, 100)}},
         {{oversized(municipio, 120)}}, {{oversized(cnpj, 18)}}
@@ -11,7 +12,9 @@ WITH known AS (
     UNION ALL
     SELECT 'produtos', coalesce(
         CASE WHEN registro_ans IS NULL THEN 'blank_key: registro_ans'
-             WHEN cd_produto IS NULL THEN 'blank_key: cd_produto' END,
+             WHEN cd_produto IS NULL THEN 'blank_key: cd_produto'
+             WHEN row_no < max(row_no) OVER (PARTITION BY registro_ans, cd_produto)
+             THEN 'superseded' END,
         {{oversized(registro_ans, 10)}}, {{oversized(cd_produto, 30)}},
         {{oversized(nome_plano, 300)}}, {{oversized(segmentacao, 100)}},
         {{oversized(tipo_contratacao, 80)}}, {{oversized(abrangencia, 80)}},

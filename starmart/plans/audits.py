@@ -10,7 +10,7 @@ from starmart.functions.ratios import percent, percent_above
 from starmart.functions.text import non_blank
 from starmart.operators import constraints
 from starmart.operators.reshape import labelled, stack
-from starmart.operators.screening import REASON, RECORD, flag_unfit, unmarked
+from starmart.operators.screening import REASON, RECORD, Reason, flag_unfit, unmarked
 from starmart.plans.cleaning import (
     POSITION,
     clean,
@@ -94,16 +94,23 @@ def oversized_values(batch: Batch, star: Star) -> DataFrame:
     return stack(constraints.size_violations(rows[source], source.target) for source in SOURCES)
 
 
-def rejection_reasons(
-    batch: Batch, star: Star, calendar: DateRange = DEFAULT_CALENDAR
-) -> DataFrame:
-    """Each source's rows by the first reason that keeps them from being stored, or `loadable`."""
+def rejection_reasons(batch: Batch, calendar: DateRange = DEFAULT_CALENDAR) -> DataFrame:
+    """Each source's rows by the first reason for which a refresh would quarantine them.
+
+    The others are `loadable`, or `superseded` by a later row of the same key. As in a refresh,
+    facts must belong to an insurer that is loadable from this batch's own registry.
+    """
+    keyed = {s: _last_rows(batch[s], s, calendar) for s in (REGISTRY, CATALOGUE)}
+    listed = keyed[REGISTRY].where(F.isnull(REASON)).withColumn("sk_operadora", F.lit(0))
+    counted = {source: _key_outcomes(keys) for source, keys in keyed.items()}
+    for source, screen in {HEAD_COUNTS: screen_members, BALANCES: screen_ledger}.items():
+        rows = flag_unfit(screen(batch[source], listed), source.target, calendar)
+        counted[source] = rows.withColumn("rows", F.lit(1))
     reason = F.coalesce(REASON, F.lit("loadable")).alias(REASON)
+    total = F.sum("rows").alias("row_count")
     return stack(
-        flag_unfit(rows, source.target, calendar)
-        .groupBy(F.lit(source.name).alias("source_name"), reason)
-        .agg(F.count("*").alias("row_count"))
-        for source, rows in _screened(batch, star).items()
+        labelled(rows.groupBy(reason).agg(total), source_name=source.name)
+        for source, rows in counted.items()
     )
 
 
@@ -180,6 +187,21 @@ def _screened(batch: Batch, star: Star) -> dict[Source, DataFrame]:
     }
 
 
+def _last_rows(raw: DataFrame, source: Source, calendar: DateRange) -> DataFrame:
+    """Each key of a dimension source, with its number of `rows` and the last one's `reason`."""
+    judged = flag_unfit(screen_dimension(raw, source), source.target, calendar)
+    return judged.groupBy(*source.target.natural_key).agg(
+        F.max_by(REASON, POSITION).alias(REASON), F.count("*").alias("rows")
+    )
+
+
+def _key_outcomes(keys: DataFrame) -> DataFrame:
+    """The last row of a key supersedes the others, but rows with a blank key each stand alone."""
+    judged = F.when(F.col(REASON).startswith(Reason.BLANK_KEY.value), F.col("rows")).otherwise(1)
+    outcomes = F.stack(F.lit(2), REASON, judged, F.lit("superseded"), F.col("rows") - judged)
+    return keys.select(outcomes.alias(REASON, "rows")).where(F.col("rows") > 0)
+
+
 def _coercion_counts(name: str, read_as: str, parsed: Column) -> Column:
     filled, readable = F.count(non_blank(F.col(name))), F.count(parsed)
     return F.struct(
