@@ -1,11 +1,11 @@
 """Many-to-one joins for facts in which a single key may hold a large share of the rows.
 
-Dimensions grow with the data, so nothing here forces a broadcast. A dimension within
+Dimensions grow with the data, so none is broadcast by force. A dimension within
 `spark.sql.autoBroadcastJoinThreshold` is joined plainly, and Spark broadcasts it. A larger one
 must be shuffled, and then the facts are summed first or their keys are salted.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from starmart.tuning import is_broadcastable
 
 _SALT = "_salt"
+# A key with more rows than this is hot, and so many of the hottest keys are salted.
+_ROWS_PER_SALT = 1_000_000
+_MAX_HOT_KEYS = 100_000
 
 
 def lookup(
@@ -36,6 +39,39 @@ def lookup(
     return salted.join(copies, [*keys, _SALT], how).drop(_SALT)
 
 
+def lookup_together(
+    facts: DataFrame,
+    dimensions: Mapping[tuple[str, ...], DataFrame],
+    rows_per_salt: int = _ROWS_PER_SALT,
+) -> DataFrame:
+    """Left-join fact rows to dimensions, each given by its keys, shuffling the rows at most once.
+
+    Unless all can be broadcast, the facts' distinct key combinations are counted and looked up
+    first, which takes a second scan of the key columns. The rows then join that result, and only
+    hot combinations are salted, each in proportion to its count.
+    """
+
+    def resolved(rows: DataFrame) -> DataFrame:
+        for keys, dimension in dimensions.items():
+            rows = rows.join(dimension, list(keys), "left")
+        return rows
+
+    if all(map(is_broadcastable, dimensions.values())):
+        return resolved(facts)
+    names = list(dict.fromkeys(name for keys in dimensions for name in keys))
+    # As a struct, a combination matches itself even where one of its keys is null.
+    combination = F.struct(names).alias("_keys")
+    counted = facts.groupBy(names).agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
+    hottest = counted.where("_salts > 1").orderBy(F.desc("_salts"), *names).limit(_MAX_HOT_KEYS)
+    marked = facts.select("*", combination).join(
+        F.broadcast(hottest.select(combination, "_salts")), "_keys", "left"
+    )
+    salted = marked.withColumn(_SALT, F.zeroifnull(F.spark_partition_id() % F.col("_salts")))
+    salts = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)).alias(_SALT)
+    copies = resolved(counted).select("*", combination, salts).drop(*names, "_salts")
+    return salted.join(copies, ["_keys", _SALT], "left").drop("_keys", _SALT, "_salts")
+
+
 def join_for_sum(
     facts: DataFrame,
     dimension: DataFrame,

@@ -1,4 +1,4 @@
-"""From a source's text to dimension and fact rows. All of it works on streams as well.
+"""From a source's text to dimension and fact rows.
 
 The `screen_*` functions keep every row and mark the unusable ones, so that a load can quarantine
 them. `starmart.operators.screening.accepted` leaves just the usable ones.
@@ -15,21 +15,18 @@ from starmart.errors import SourceError
 from starmart.functions.accounts import ACCOUNT_RULES, Rules, account_group
 from starmart.functions.dates import quarter_tag
 from starmart.functions.parsing import PARSED_MONEY, parse_money
-from starmart.operators.joins import lookup
+from starmart.operators.joins import lookup_together
 from starmart.operators.merge import ABSENT
 from starmart.operators.ranking import keep_last
 from starmart.operators.screening import REASON, RECORD, Reason, accepted, flag, judge
-from starmart.schema import LOAD_TIME, PLANS, TableSpec
+from starmart.schema import INSURERS, LOAD_TIME, PLANS, TableSpec
 from starmart.sources.delimited import UNDELIVERED
 from starmart.sources.layouts import BALANCES, HEAD_COUNTS, Source, SourceColumn, require_columns
-from starmart.tuning import compiled_apart
+from starmart.tuning import compiled_apart, is_broadcastable
 
 # Orders the rows of a dimension source as they stood in its files.
 POSITION = "position"
 
-# Insurers are far fewer than fact rows, so they can be repeated often to spread a dominant one.
-INSURER_SALTS = 32
-
 
 def clean(raw: DataFrame, source: Source) -> DataFrame:
     """Every raw row as typed values under their warehouse names, with the raw text in `record`.
@@ -55,6 +52,33 @@ def dimension_rows(raw: DataFrame, source: Source, dropped: Observation | None =
     return keep_last(keyed, source.target.natural_key, POSITION)
 
 
+def plans_by_delivery(registry: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Each delivery's plans, with what that delivery's own registry says of their insurer.
+
+    Both sources are records of files, with `delivered_at`. The last row of a key wins whole.
+    """
+
+    def latest(records: DataFrame, source: Source) -> DataFrame:
+        stamped = records.withColumnRenamed("delivered_at", LOAD_TIME)
+        keyed = unmarked(screen_dimension(stamped, source))
+        return keep_last(keyed, [LOAD_TIME, *source.target.natural_key], POSITION)
+
+    insurers = latest(registry, REGISTRY).withColumn("listed", F.lit(True))
+    return (
+        latest(catalogue, CATALOGUE)
+        .join(insurers, [LOAD_TIME, "registro_ans"], "left")
+        .select(
+            F.col(LOAD_TIME).alias("delivered_at"),
+            *PLANS.natural_key,
+            "nome_plano",
+            "tipo_contratacao",
+            F.isnotnull("listed").alias("insurer_known"),
+            "modalidade",
+            "municipio",
+        )
+    )
+
+
 def screen_members(
     raw: DataFrame,
     insurers: DataFrame,
@@ -63,15 +87,19 @@ def screen_members(
 ) -> DataFrame:
     """Head counts as member fact rows. An unknown plan keeps its row, with a null key.
 
-    Callers that do not need `sk_produto` omit `plans` and save that join. Loads pass their
-    `calendar`, so that rows are judged before that join and cross it without their raw text.
+    Callers that do not need `sk_produto` omit `plans` and save that join. The rows are shuffled at
+    most once. Loads pass their `calendar`, so that rows are judged as soon as their insurer is
+    known, and good ones go on without their raw text.
     """
-    rows = _with_insurer_key(clean(raw, HEAD_COUNTS), insurers)
+    insurer_keys = _keys_of(insurers, INSURERS)
+    first, later = {INSURERS.natural_key: insurer_keys}, {}
+    if plans is not None:
+        together = later if is_broadcastable(insurer_keys) else first
+        together[PLANS.natural_key] = _keys_of(plans, PLANS)
+    rows = _flag_unmatched(lookup_together(clean(raw, HEAD_COUNTS), first))
     if calendar is not None:
         rows = judge(rows, HEAD_COUNTS.target, calendar)
-    if plans is not None:
-        rows = lookup(rows, plans.select(*PLANS.natural_key, "sk_produto"), PLANS.natural_key)
-    return _in_table_order(rows, HEAD_COUNTS.target)
+    return _in_table_order(lookup_together(rows, later), HEAD_COUNTS.target)
 
 
 def clean_ledger(
@@ -90,7 +118,8 @@ def screen_ledger(
     raw: DataFrame, insurers: DataFrame, rules: Rules = ACCOUNT_RULES, quarter: str | None = None
 ) -> DataFrame:
     """Balances as ledger fact rows."""
-    rows = _with_insurer_key(clean_ledger(raw, rules, quarter), insurers)
+    insurer_keys = {INSURERS.natural_key: _keys_of(insurers, INSURERS)}
+    rows = _flag_unmatched(lookup_together(clean_ledger(raw, rules, quarter), insurer_keys))
     return _in_table_order(rows, BALANCES.target)
 
 
@@ -145,13 +174,16 @@ def _absent_columns(source: Source) -> Column:
     return F.array_compact(F.array(*names))
 
 
-def _with_insurer_key(rows: DataFrame, insurers: DataFrame) -> DataFrame:
-    """Find `sk_operadora`, and mark the rows that lack a period or an insurer."""
-    keys = insurers.select("registro_ans", "sk_operadora")
+def _keys_of(dimension: DataFrame, spec: TableSpec) -> DataFrame:
+    return dimension.select(*spec.natural_key, spec.surrogate_key)
+
+
+def _flag_unmatched(rows: DataFrame) -> DataFrame:
+    """Mark the rows that lack a period or an insurer."""
     reason = F.when(F.isnull("sk_data"), Reason.UNREADABLE_PERIOD.value).when(
         F.isnull("sk_operadora"), Reason.UNKNOWN_INSURER.value
     )
-    return flag(lookup(rows, keys, ["registro_ans"], salts=INSURER_SALTS), reason)
+    return flag(rows, reason)
 
 
 def _in_table_order(rows: DataFrame, spec: TableSpec) -> DataFrame:

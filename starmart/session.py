@@ -30,11 +30,6 @@ SESSION_SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # One refresh compiles more classes than the default of 100, and streams reuse them each batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # A stream's state can hold an entry for every plan, so it is kept off the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of every column expression slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -1,7 +1,8 @@
 """Streams that keep headline figures current in small result tables.
 
 Sums live in Spark's state store without a watermark, because a late row must still count in its
-period. The state has one entry per result row, however many source rows arrive.
+period. The state has one entry per insurer and group, however many source rows arrive. Insurers are
+matched after summing, where none of them can be a hot key.
 """
 
 from pyspark.sql import DataFrame
@@ -13,9 +14,8 @@ from starmart.config import DEFAULT_FOCUS, Focus
 from starmart.functions import measures
 from starmart.functions.accounts import ACCOUNT_RULES, Rules
 from starmart.functions.ratios import rounded_percent
-from starmart.operators.joins import lookup
 from starmart.operators.screening import loadable
-from starmart.plans.cleaning import INSURER_SALTS, clean, clean_ledger
+from starmart.plans.cleaning import clean, clean_ledger
 from starmart.plans.finance import with_health
 from starmart.schema import LEDGER, MEMBERS, MONEY_TOTAL, Field, TableSpec
 from starmart.sources.layouts import HEAD_COUNTS
@@ -56,23 +56,24 @@ def track_market_share(
     raw: DataFrame, settings: StreamSettings, warehouse: Warehouse, focus: Focus = DEFAULT_FOCUS
 ) -> StreamingQuery:
     """Keep `live_market_share` at the focus insurer's share of each month and state so far."""
-    known = warehouse.star().insurers.select("registro_ans")
+    keys = list(LIVE_MARKET_SHARE.natural_key)
     rows = loadable(clean(raw, HEAD_COUNTS), MEMBERS, settings.calendar)
-    shares = (
-        lookup(rows, known, ["registro_ans"], "left_semi", INSURER_SALTS)
-        .groupBy(*LIVE_MARKET_SHARE.natural_key)
-        .agg(
-            F.count("*").alias("row_count"),
-            measures.total_members().alias("total_vidas"),
-            F.zeroifnull(measures.focus_members(focus)).alias("vidas_foco"),
-        )
-        .withColumn("market_share_pct", rounded_percent(F.col("vidas_foco"), F.col("total_vidas")))
+    sums = rows.groupBy(*keys, "registro_ans").agg(
+        F.count("*").alias("row_count"), measures.total_members().alias("qtd_beneficiarios")
     )
 
     def write(batch: DataFrame, load: Load) -> None:
-        loads.overwrite(warehouse.table(LIVE_MARKET_SHARE), batch, load.batch_id)
+        known = batch.join(warehouse.star().insurers, "registro_ans", "left_semi")
+        markets = known.groupBy(keys).agg(
+            F.sum("row_count").alias("row_count"),
+            measures.total_members().alias("total_vidas"),
+            F.zeroifnull(measures.focus_members(focus)).alias("vidas_foco"),
+        )
+        share = rounded_percent(F.col("vidas_foco"), F.col("total_vidas"))
+        shares = markets.withColumn("market_share_pct", share)
+        loads.overwrite(warehouse.table(LIVE_MARKET_SHARE), shares, load.batch_id)
 
-    return start(shares, write, settings, "complete")
+    return start(sums, write, settings, "complete")
 
 
 def track_loss_ratio(
@@ -81,7 +82,7 @@ def track_loss_ratio(
     """Keep `live_loss_ratio` at each insurer's ratio per quarter so far.
 
     A batch carries the new totals of the insurers it touched, and only their quarters are
-    rewritten. Insurers are matched after summing, where none of them can be a hot key.
+    rewritten.
     """
     keys = list(LIVE_LOSS_RATIO.natural_key)
     rows = loadable(clean_ledger(raw, rules), LEDGER, settings.calendar)

@@ -26,28 +26,29 @@ def replay(
     start_job: StreamJob,
     load_time: datetime | None = None,
     batches: int = 3,
+    max_batch_bytes: int = 16 << 30,
 ) -> None:
     """Stream all rows of the Parquet table at a path through a job, in about so many batches.
 
     The job is stopped after its first batch and starts again from its checkpoint for the rest. A
-    folder of enough files is read where it lies; any other table is first cut into files.
+    batch takes whole files, and beyond its first no more than `max_batch_bytes`. Files are read
+    where they lie, at any depth. Only a table that is a single file is first cut into several.
     """
     scratch = scratch_folder(spark, "replay")
+    reader = spark.read.schema(schema).option("recursiveFileLookup", True)
     inbox = table
-    if _count_files(spark, inbox) < batches:
+    if len(reader.parquet(table).inputFiles()) <= 1:
         inbox = f"{scratch}/inbox"
-        _cut(spark.read.schema(schema).parquet(table), inbox, batches)
-    per_batch = math.ceil(_count_files(spark, inbox) / batches)
-    rows = read_inbox(spark, inbox, schema, files_per_batch=per_batch)
+        _cut(reader.parquet(table), inbox, batches)
+    _, size = FileSystem(spark, inbox).extent(inbox)
+    # Half a file of slack keeps slightly uneven files from needing a further batch.
+    share = math.ceil(size / batches + size / len(reader.parquet(inbox).inputFiles()) / 2)
+    rows = read_inbox(spark, inbox, schema, min(share, max_batch_bytes))
     settings = StreamSettings(f"{scratch}/checkpoint", load_time=load_time)
     _stop_after_one_batch(start_job(rows, replace(settings, interval="1 day")))
     start_job(rows, settings).awaitTermination()
 
 
-def _count_files(spark: SparkSession, path: str) -> int:
-    return sum(name.endswith(".parquet") for name in FileSystem(spark, path).names(path))
-
-
 def _cut(rows: DataFrame, folder: str, batches: int) -> None:
     """Write a file for each batch, or one per batch and core if that leaves them sizeable."""
     per_batch = math.ceil(rows.count() / batches)

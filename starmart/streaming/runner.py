@@ -16,6 +16,14 @@ from starmart.warehouse.table import BatchId
 # By default Spark skips a file whose modification time is a week behind the newest it has seen.
 _ANY_FILE_AGE = "36500d"
 
+# A stream's state can hold an entry for every plan, so it is kept off the heap.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class StreamSettings:
@@ -32,21 +40,16 @@ class StreamSettings:
 
 
 def read_inbox(
-    spark: SparkSession,
-    folder: str,
-    schema: T.StructType,
-    bytes_per_batch: int | None = None,
-    files_per_batch: int | None = None,
+    spark: SparkSession, folder: str, schema: T.StructType, bytes_per_batch: int | None = None
 ) -> DataFrame:
     """The rows of the Parquet files that appear anywhere under a folder, whatever their age.
 
-    A batch takes all that has arrived, unless it is limited by either its bytes or its files.
+    A batch takes all that has arrived, unless its bytes are limited.
     """
-    limits = {"maxBytesPerTrigger": bytes_per_batch, "maxFilesPerTrigger": files_per_batch}
+    limit = {"maxBytesPerTrigger": bytes_per_batch} if bytes_per_batch else {}
     return (
         spark.readStream.schema(schema)
-        .options(recursiveFileLookup=True, maxFileAge=_ANY_FILE_AGE)
-        .options(**{name: limit for name, limit in limits.items() if limit})
+        .options(recursiveFileLookup=True, maxFileAge=_ANY_FILE_AGE, **limit)
         .parquet(folder)
     )
 
@@ -70,13 +73,14 @@ def start(
         write(batch, Load(time, settings.calendar, BatchId(query_id, str(number))))
 
     trigger = {"processingTime": settings.interval} if settings.interval else {"availableNow": True}
-    return (
-        rows.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", settings.checkpoint)
-        .trigger(**trigger)
-        .foreachBatch(on_batch)
-        .start()
-    )
+    with _unless_set(rows.sparkSession, _STATE_SETTINGS):
+        return (
+            rows.writeStream.outputMode(output_mode)
+            .option("checkpointLocation", settings.checkpoint)
+            .trigger(**trigger)
+            .foreachBatch(on_batch)
+            .start()
+        )
 
 
 @contextmanager
@@ -86,3 +90,16 @@ def cached(batch: DataFrame) -> Iterator[DataFrame]:
         yield batch.persist()
     finally:
         batch.unpersist()
+
+
+@contextmanager
+def _unless_set(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply the settings that the session leaves open. A stream keeps those it was started with."""
+    missing = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in missing:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in missing:
+            spark.conf.unset(name)

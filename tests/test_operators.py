@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from starmart.errors import CheckFailed
 from starmart.operators import constraints
 from starmart.operators.hierarchy import roll_up, sum_nodes
-from starmart.operators.joins import lookup
+from starmart.operators.joins import lookup, lookup_together
 from starmart.operators.merge import dimension_key
 from starmart.operators.ranking import both_ends, keep_last, top_n_per_group
 from starmart.operators.screening import accepted, flag
@@ -120,3 +120,18 @@ def test_constraints_can_fail_a_load(spark):
         with pytest.raises(CheckFailed, match="registro_ans"):
             constraints.require_pass(check(rows, INSURERS), "columns")
         constraints.require_pass(check(rows.where("registro_ans = '1'"), INSURERS), "columns")
+
+
+def test_a_joint_lookup_keeps_null_keys_and_spreads_only_hot_ones(spark, configure, no_broadcast):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    rows = [(1, "a")] * 400 + [(1, None), (2, "a"), (3, "b"), (None, None)] * 8
+    facts = frame(spark, rows, "k int, code string").repartition(8)
+    owners = frame(spark, [(1, "one"), (2, "two")], "k int, owner string")
+    codes = frame(spark, [(1, "a", 10), (3, "b", 30)], "k int, code string, number int")
+
+    joined = lookup_together(facts, {("k",): owners, ("k", "code"): codes}, rows_per_salt=50)
+    plainly = facts.join(owners, "k", "left").join(codes, ["k", "code"], "left")
+    assert tuples(joined) == tuples(plainly)
+    placed = joined.select("k", "code", F.spark_partition_id()).distinct()
+    tasks = placed.groupBy("k", "code").count()
+    assert tuples(tasks.where("count > 1"), "k", "code") == [(1, "a")]

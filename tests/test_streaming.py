@@ -39,7 +39,9 @@ class Feed:
             pq.write_table(arrow_table(rows, schema), inbox / f"{uuid.uuid4().hex}.parquet")
         settings = StreamSettings(str(self.folder / "checkpoint"))
         stream = read_inbox(self.spark, str(inbox), schema)
-        job(stream, settings, self.warehouse, **arguments).awaitTermination()
+        query = job(stream, settings, self.warehouse, **arguments)
+        query.awaitTermination()
+        return query
 
     def crash_after_commit(self, job, schema, rows, **arguments):
         """Die when the table has the batch but the checkpoint does not, so Spark replays it."""
@@ -97,18 +99,23 @@ def test_a_file_that_keeps_its_old_modification_time_is_still_read(feed):
     assert tuples(feed.warehouse.star().members, "qtd_beneficiarios") == [(5,), (6,)]
 
 
-@pytest.mark.parametrize("files", [1, 6])
-def test_a_replay_restarts_once_and_copies_only_a_table_of_too_few_files(spark, tmp_path, files):
+@pytest.mark.parametrize(
+    ("files", "subfolder", "max_bytes", "later_batches"),
+    [(1, "", 10**9, 2), (6, "", 10**9, 2), (6, "/2026/01", 10**9, 2), (6, "", 1, 5)],
+)
+def test_a_replay_restarts_once_and_copies_only_a_single_file(
+    spark, tmp_path, files, subfolder, max_bytes, later_batches
+):
     table, runs = str(tmp_path / "table"), []
-    spark.range(60, numPartitions=files).write.parquet(table)
+    spark.range(60, numPartitions=files).write.parquet(table + subfolder)
 
     def job(rows, settings):
         runs.append([])
         located = rows.withColumn("in_place", F.input_file_name().contains(table))
         return start(located, lambda batch, load: runs[-1].append(tuples(batch)), settings)
 
-    replay(spark, table, spark.range(0).schema, job)
-    assert [len(batches) for batches in runs] == [1, 2]
+    replay(spark, table, spark.range(0).schema, job, max_batch_bytes=max_bytes)
+    assert [len(batches) for batches in runs] == [1, later_batches]
     seen = sorted(row for batches in runs for batch in batches for row in batch)
     assert seen == [(n, files > 1) for n in range(60)]
 
@@ -124,6 +131,17 @@ def test_late_rows_still_move_the_market_share(feed):
     ]
 
 
+def test_market_share_sums_before_any_join_and_keeps_state_off_the_heap(feed, no_broadcast, capsys):
+    rows = [head_count("2026-01", "2", "1")]
+    query = feed.run(figures.track_market_share, HEAD_COUNTS.raw_schema, rows)
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "Join" not in plan
+    assert "partial_sum" in plan.rpartition("Exchange")[2]
+    assert "rocksdbSstFileSize" in query.lastProgress["stateOperators"][0]["customMetrics"]
+    assert feed.spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
 def test_the_loss_ratio_table_is_current_after_every_batch(feed):
     def ratios():
         table = feed.warehouse.table(figures.LIVE_LOSS_RATIO).read()
