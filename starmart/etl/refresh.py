@@ -31,13 +31,12 @@ from starmart.sources.layouts import (
     REGISTRY,
     SOURCES,
     Batch,
-    Source,
     require_columns,
 )
-from starmart.tuning import spread_if_small
 from starmart.warehouse import loads
 from starmart.warehouse.loads import Load, LoadReport
 from starmart.warehouse.store import Warehouse
+from starmart.warehouse.views import save_views
 
 QUALITY_CHECKS = TableSpec(
     "quality_checks",
@@ -106,9 +105,10 @@ def refresh(
             warehouse, batch[BALANCES], insurers, load, options.account_rules, options.quarter
         ),
     )
-    quality, _ = run(
+    quality, *_ = run(
         lambda: check_quality(warehouse, options.focus, options.min_rows),
         lambda: publish(warehouse.spark, warehouse.star()),
+        lambda: save_views(warehouse),
     )
     return RefreshResult((days, insurer_report, plan_report, *fact_reports), quality)
 
@@ -145,7 +145,7 @@ def load_members(
     warehouse: Warehouse, raw: DataFrame, insurers: DataFrame, plans: DataFrame | None, load: Load
 ) -> LoadReport:
     """Replace the months that the head counts cover."""
-    screened = screen_members(_spread(raw, HEAD_COUNTS), insurers, plans, load.calendar)
+    screened = screen_members(raw, insurers, plans, load.calendar)
     return loads.replace_periods(warehouse.table(MEMBERS), screened, load)
 
 
@@ -158,7 +158,7 @@ def load_ledger(
     quarter: str | None = None,
 ) -> LoadReport:
     """Replace the quarters that the balances cover."""
-    screened = screen_ledger(_spread(raw, BALANCES), insurers, rules, quarter)
+    screened = screen_ledger(raw, insurers, rules, quarter)
     return loads.replace_periods(warehouse.table(LEDGER), screened, load)
 
 
@@ -171,9 +171,3 @@ def check_quality(
     table = warehouse.table(QUALITY_CHECKS)
     loads.overwrite(table, quality_report(warehouse.star(), focus, min_rows))
     return table.read()
-
-
-def _spread(raw: DataFrame, source: Source) -> DataFrame:
-    """Let several cores clean and write a small batch of facts."""
-    require_columns(raw, source)
-    return spread_if_small(raw, *(source.feeding(key).name for key in ("sk_data", "sk_operadora")))

@@ -6,6 +6,11 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+def numbered(number: int, suffix: str) -> str:
+    """The name of a file in a series that counts from 1 without gaps. Names sort as numbers do."""
+    return f"{number:09d}{suffix}"
+
+
 class FileSystem:
     """The file system that holds `root`: local disk, HDFS or an object store."""
 
@@ -27,6 +32,20 @@ class FileSystem:
     def size(self, path: str) -> int:
         return self._fs.getFileStatus(self._path(path)).getLen()
 
+    def extent(self, path: str) -> tuple[int, int]:
+        """How many files lie at or anywhere under a path, and their bytes."""
+        summary = self._fs.getContentSummary(self._path(path))
+        return summary.getFileCount(), summary.getLength()
+
+    def newest_number(self, folder: str, suffix: str) -> int:
+        """The highest of a folder's `numbered` files, or 0, by bisection instead of a listing."""
+        found, step = 0, 1
+        while self.exists(f"{folder}/{numbered(found + step, suffix)}"):
+            found, step = found + step, step * 2
+        while step := step // 2:
+            found += step * self.exists(f"{folder}/{numbered(found + step, suffix)}")
+        return found
+
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
         try:

@@ -1,17 +1,22 @@
 """Jobs that try one load on a copy of one table, and return the table read back."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starmart.config import DEFAULT_CALENDAR, TRIAL_LOAD_TIME, DateRange
+from starmart.config import DEFAULT_CALENDAR, DEFAULT_FOCUS, TRIAL_LOAD_TIME, DateRange
 from starmart.etl import backfills, refresh
 from starmart.functions.accounts import ACCOUNT_RULES, PLURAL_KEYWORDS, Rules, extend_rules
 from starmart.jobs.inputs import TRIAL_LOAD, raw, stored, trial_warehouse
 from starmart.operators.screening import loadable
 from starmart.plans.cleaning import dimension_rows
-from starmart.schema import CALENDAR, INSURERS, LEDGER, MEMBERS, PLANS
+from starmart.plans.lookups import insurer_rows
+from starmart.schema import CALENDAR, FACTS, INSURERS, LEDGER, MEMBERS, PLANS
 from starmart.session import materialize
 from starmart.sources.layouts import BALANCES, CATALOGUE, HEAD_COUNTS, REGISTRY
 from starmart.warehouse import loads
+from starmart.warehouse.maintenance import take_in_adopted
 
 REVISED_RULES = extend_rules(ACCOUNT_RULES, PLURAL_KEYWORDS)
 
@@ -82,3 +87,16 @@ def reclassify_ledger(
 ) -> DataFrame:
     """Relabel the stored ledger by revised keyword rules, and report the money that moves."""
     return backfills.reclassify_ledger(trial_warehouse(spark, data_dir, LEDGER), rules)
+
+
+def insurer_lookup(
+    spark: SparkSession, data_dir: str, registry_numbers: Collection[str] | None = None
+) -> DataFrame:
+    """Save both facts sorted by insurer, and fetch the rows of the focus and the first insurer."""
+    warehouse = trial_warehouse(spark, data_dir, INSURERS, *FACTS)
+    for fact in FACTS:
+        take_in_adopted(warehouse.table(fact))
+    star = warehouse.star()
+    if registry_numbers is None:
+        registry_numbers = [DEFAULT_FOCUS.key, *star.insurers.agg(F.min("registro_ans")).first()]
+    return insurer_rows(star, registry_numbers)

@@ -47,8 +47,9 @@ class TableSpec:
     """A table's columns and keys.
 
     `period` names the column by which a fact is partitioned and reloaded, and `control` the one
-    whose total shows that a copy is complete. `parents` maps each foreign key to the table that
-    holds a column of the same name. `quarantine` lists what is kept of a row that is turned away.
+    whose total shows that a copy is complete. Files are sorted by `order`, so that a filter on it
+    skips most of their pages. `parents` maps each foreign key to the table that holds a column of
+    the same name. `quarantine` lists what is kept of a row that is turned away.
     """
 
     name: str
@@ -56,6 +57,7 @@ class TableSpec:
     surrogate_key: str | None = None
     natural_key: tuple[str, ...] = ()
     period: str | None = None
+    order: tuple[str, ...] = ()
     control: str | None = None
     parents: Mapping[str, "TableSpec"] = field(default_factory=dict)
     quarantine: tuple[Field, ...] = (Field("reason"), Field("record"), _LOADED_AT)
@@ -142,6 +144,7 @@ MEMBERS = TableSpec(
     ),
     surrogate_key="sk_beneficiarios",
     period="sk_data",
+    order=("sk_operadora",),
     control="qtd_beneficiarios",
     parents={"sk_data": CALENDAR, "sk_operadora": INSURERS, "sk_produto": PLANS},
 )
@@ -162,6 +165,7 @@ LEDGER = TableSpec(
     ),
     surrogate_key="sk_financeiro",
     period="trimestre_ref",
+    order=("sk_operadora",),
     control="vl_saldo_final",
     parents={"sk_data": CALENDAR, "sk_operadora": INSURERS},
 )

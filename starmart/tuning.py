@@ -7,10 +7,6 @@ whether they still do their work.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Spark reads up to 4 MiB of files in a single task. Compressed, that is most of a million rows.
-_ONE_TASK_BYTES = 4 << 20
-_WORTHWHILE_TASK_BYTES = 384 << 10
-
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The figure that `explain("cost")` shows, and by which Spark chooses how to join."""
@@ -22,13 +18,6 @@ def is_broadcastable(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def spread_if_small(rows: DataFrame, *by: str) -> DataFrame:
-    """Share out rows that would otherwise keep one core busy. Larger inputs are not shuffled."""
-    size = estimated_bytes(rows)
-    tasks = size // _WORTHWHILE_TASK_BYTES
-    return rows.repartition(tasks, *by) if tasks > 1 and size <= _ONE_TASK_BYTES else rows
-
-
 def compiled_apart(value: Column) -> Column:
     """The same value, computed in a generated method of its own.
 

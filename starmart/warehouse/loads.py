@@ -1,9 +1,8 @@
 """Ways to change a table: upsert, append, replace periods and update. Each is one commit."""
 
 import logging
-from collections import Counter
 from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -77,15 +76,15 @@ def upsert(
     """Insert the batch's new keys and update its known ones. Returns the batch's row count.
 
     `keys` defaults to the table's natural key, and `update` to the batch's other columns. Stored
-    rows keep their surrogate key and load time. `repair` is applied to the whole merged table.
-    An empty batch changes nothing. One with a repeated key or a row that does not fit raises
-    `BatchRefused` before anything is written.
+    rows keep their surrogate key and load time. `repair` is applied to every merged row. New rows
+    are appended, and only files with a row that really changes are rewritten. An empty batch
+    changes nothing. One with a repeated key or a row that does not fit raises `BatchRefused` before
+    anything is written.
     """
     keys = list(keys or table.spec.natural_key)
     rows = _vet(batch, table.spec, keys, load.calendar)
     if rows and not table.has_loaded(load.batch_id):
-        merged = _merge(table, batch, load, keys, update)
-        _rewrite(table, repair(merged) if repair else merged, load.batch_id)
+        _merge_changes(table, batch, load, keys, update, repair or _unrepaired)
     log.info("%s: upserted %d rows", table.spec.name, rows)
     return rows
 
@@ -93,11 +92,14 @@ def upsert(
 def insert_absent(table: Table, batch: DataFrame, load: Load) -> None:
     """Insert each of the batch's natural keys that the table lacks, once; nothing is updated.
 
-    Rows that do not fit are left out, and the other columns take their defaults.
+    Rows that do not fit are left out, and the other columns take their defaults. Stored files are
+    left alone, and nothing is committed if no key is new.
     """
     keys = list(table.spec.natural_key)
     fitting = loadable(batch.select(keys).distinct(), table.spec, load.calendar)
-    _rewrite(table, _merge(table, fitting, load, keys, update=[]), load.batch_id)
+    new = materialize(_new_rows(table, fitting, load, keys), "new-rows")
+    if not new.isEmpty():
+        _commit_beside(table, table.folders, new, load.batch_id)
 
 
 def load_dimension(
@@ -105,8 +107,9 @@ def load_dimension(
 ) -> tuple[DataFrame, LoadReport]:
     """Upsert the last row of each key, by `position`, and quarantine what cannot be stored.
 
-    An unfit last row is not replaced by an earlier, outdated one. Returns the accepted rows as
-    stored, so with their surrogate keys, and the counts.
+    An unfit last row is not replaced by an earlier, outdated one. A delivery lists the whole
+    dimension, so the table is written afresh. Returns the accepted rows as stored, so with their
+    surrogate keys, and the counts.
     """
     spec, keys, good = table.spec, list(table.spec.natural_key), F.col(REASON).isNull()
     # A row that comes marked competes with no other, so that each of them reaches the quarantine.
@@ -117,10 +120,12 @@ def load_dimension(
         batch = materialize(latest.where(good).select(keys), "batch-keys")
         report = LoadReport(spec.name, already_loaded=True)
     else:
-        written, report, _ = _write_counting(table, latest.withColumn(LOAD_TIME, F.lit(load.time)))
+        stamped = latest.withColumn(LOAD_TIME, F.lit(load.time))
+        written, report, _ = _write_counting(table, stamped, repeatable=True)
         batch = table.scan(written, latest.drop(REASON, RECORD).schema)
-        merged = _merge(table, batch, load, keys, update=None)
-        _rewrite(table, repair(merged) if repair else merged, load.batch_id, written.quarantine)
+        updated = update_matches(table.read(), batch, keys, _updatable(batch, spec, keys))
+        merged = (repair or _unrepaired)(updated.unionByName(_new_rows(table, batch, load, keys)))
+        _commit_beside(table, (table.folders + written).quarantine_only(), merged, load.batch_id)
     log.info("%s", report)
     return table.read().join(batch, keys, "left_semi").select(spec.columns), report
 
@@ -128,24 +133,28 @@ def load_dimension(
 def replace_periods(table: Table, rows: DataFrame, load: Load) -> LoadReport:
     """Replace the periods that the batch has fitting rows for, and quarantine its other rows.
 
-    Other periods are neither read nor rewritten. A batch must therefore hold whole periods.
+    Other periods are neither read nor rewritten. A batch must therefore hold whole periods. Loading
+    the same rows again leaves the quarantine as it is.
     """
-    return _load_facts(table, rows, load, lambda written: set(written.by_period.values()))
+    return _load_facts(table, rows, load, replacing=None)
 
 
 def append(
     table: Table, rows: DataFrame, load: Load, replacing: Collection[Period] = ()
 ) -> LoadReport:
     """Add the rows that fit and quarantine the rest, emptying `replacing` in the same commit."""
-    return _load_facts(table, rows, load, lambda written: replacing)
+    return _load_facts(table, rows, load, replacing)
 
 
 def overwrite(
     table: Table, rows: DataFrame, batch_id: BatchId | None = None, keep_quarantine: bool = False
 ) -> None:
     """Replace all of the table's rows, and its quarantine with them unless that is to be kept."""
-    kept = Folders(quarantine=table.folders.quarantine if keep_quarantine else [])
-    table.commit(kept + table.write(rows), batch_id=batch_id)
+    if keep_quarantine:
+        written, _, _ = _write_counting(table, rows, repeatable=True)
+        table.commit(table.folders.quarantine_only() + written, batch_id=batch_id)
+    else:
+        table.commit(table.write(rows), batch_id=batch_id)
 
 
 def update_where(table: Table, condition: Column, values: Mapping[str, Column]) -> None:
@@ -156,7 +165,8 @@ def update_where(table: Table, condition: Column, values: Mapping[str, Column])
     stored, period = table.read(), table.spec.period
     if period is None:
         if not stored.where(condition).isEmpty():
-            _rewrite(table, set_where(stored, condition, values))
+            updated = set_where(stored, condition, values)
+            _commit_beside(table, table.folders.quarantine_only(), updated)
         return
     if period in values:
         raise ValueError(f"{period} partitions {table.spec.name}; reload the rows to move them")
@@ -166,19 +176,6 @@ def update_where(table: Table, condition: Column, values: Mapping[str, Column])
         rewrite_periods(table, updated, periods)
 
 
-def compact(table: Table, order: Sequence[str] = ()) -> list[Period]:
-    """Gather each period that appends have scattered into a few large files. Returns the periods.
-
-    Sorting the files by `order` lets scans that filter on those columns skip most row groups.
-    """
-    folders = Counter(table.folders.by_period.values())
-    scattered = [period for period, count in folders.items() if count > 1]
-    if scattered:
-        rows = table.read().where(table.in_periods(scattered)).hint("rebalance", table.spec.period)
-        table.commit(table.folders.without(scattered) + table.write(rows, order=order))
-    return scattered
-
-
 def periods_in(rows: DataFrame, spec: TableSpec, where: Column | None = None) -> list[Period]:
     """The periods with a row, or with one that meets a condition. The time span bounds them."""
     # Spark computes the repeated parts of a condition once in an aggregate, but not in a filter.
@@ -191,16 +188,28 @@ def rewrite_periods(
     table: Table, rows: DataFrame, periods: Collection[Period], batch_id: BatchId | None = None
 ) -> None:
     """Make rows that are already in stored form the whole content of the given periods."""
-    # A folder name cannot tell an empty period label from null, so such rows are kept apart.
-    if "" in periods:
-        unlabelled = table.in_periods([""])
-        written = table.write(rows.where(~unlabelled))
-        written += table.write(rows.where(unlabelled), by_period=False)
-    else:
-        written = table.write(rows)
+    written = write_periods(table, by_period(rows, table.spec), periods)
     table.commit(table.folders.without(periods) + written, batch_id=batch_id)
 
 
+def write_periods(table: Table, rows: DataFrame, periods: Collection[Period]) -> Folders:
+    """Write rows that are in stored form and lie in the given periods, without committing them."""
+    if "" not in periods:
+        return table.write(rows)
+    # A folder name cannot tell an empty period label from null, so such rows are kept apart.
+    unlabelled = table.in_periods([""])
+    labelled = table.write(rows.where(~unlabelled))
+    return labelled + table.write(rows.where(unlabelled), by_period=False)
+
+
+def by_period(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """Bring each period's rows together, or every task would write a file for every period.
+
+    Spark splits a period that is too large for one task.
+    """
+    return rows.hint("rebalance", spec.period) if spec.period else rows
+
+
 def _vet(batch: DataFrame, spec: TableSpec, keys: list[str], calendar: DateRange) -> int:
     """Count the batch's rows, or refuse it."""
     unfit = misfit(spec, batch.columns, calendar)
@@ -213,35 +222,58 @@ def _vet(batch: DataFrame, spec: TableSpec, keys: list[str], calendar: DateRange
     return rows
 
 
-def _merge(
-    table: Table, batch: DataFrame, load: Load, keys: list[str], update: Sequence[str] | None
-) -> DataFrame:
-    """The table as it will be with a batch of unique keys merged in.
+def _unrepaired(rows: DataFrame) -> DataFrame:
+    return rows
+
 
-    Two one-sided joins stand in for a full outer join, which could never broadcast a small batch.
-    """
-    spec, stored = table.spec, table.read()
-    if update is None:
-        kept = {*keys, spec.surrogate_key, LOAD_TIME, ABSENT}
-        update = [name for name in batch.columns if name not in kept]
-    new = batch.join(stored.select(keys), keys, "left_anti")
+def _updatable(batch: DataFrame, spec: TableSpec, keys: list[str]) -> list[str]:
+    kept = {*keys, spec.surrogate_key, LOAD_TIME, ABSENT}
+    return [name for name in batch.columns if name not in kept]
+
+
+def _new_rows(table: Table, batch: DataFrame, load: Load, keys: list[str]) -> DataFrame:
+    """The batch's rows whose key the table lacks, in stored form."""
+    spec = table.spec
+    new = batch.join(table.read().select(keys), keys, "left_anti")
     if spec.surrogate_key:
         new = new.withColumn(spec.surrogate_key, dimension_key(keys, table.highest_key()))
-    return update_matches(stored, batch, keys, update).unionByName(conform(new, spec, load.time))
+    return conform(new, spec, load.time)
 
 
-def _rewrite(
-    table: Table, rows: DataFrame, batch_id: BatchId | None = None, quarantine: Sequence[str] = ()
+def _merge_changes(
+    table: Table,
+    batch: DataFrame,
+    load: Load,
+    keys: list[str],
+    update: Sequence[str] | None,
+    repair: Repair,
 ) -> None:
-    """Make the rows the table's content, keeping its quarantine and adding to it."""
+    """Find the files that a batch of unique keys changes, and replace only those."""
+    spec, new = table.spec, _new_rows(table, batch, load, keys)
+    columns = _updatable(batch, spec, keys) if update is None else update
+    row = F.struct(spec.columns)
+    located = table.read().withColumns({"_file": F.input_file_name(), "_before": row})
+    changed = repair(update_matches(located, batch, keys, columns)).where(row != F.col("_before"))
+    # One name per file, and a null if there are rows that no file holds yet.
+    affected = changed.select("_file").union(new.select(F.lit(None))).distinct().collect()
+    if affected:
+        outdated, kept = table.split_files([file for (file,) in affected if file])
+        updated = update_matches(table.scan(outdated, spec.struct), batch, keys, columns)
+        _commit_beside(table, kept, repair(updated.unionByName(new)), load.batch_id)
+
+
+def _commit_beside(
+    table: Table, kept: Folders, rows: DataFrame, batch_id: BatchId | None = None
+) -> None:
+    """Make the kept folders and the rows the table's content."""
     written, _, highest_key = _write_counting(table, rows)
-    kept = Folders(quarantine=[*table.folders.quarantine, *quarantine])
     table.commit(kept + written, highest_key, batch_id)
 
 
 def _load_facts(
-    table: Table, rows: DataFrame, load: Load, replaced: Callable[[Folders], Collection[Period]]
+    table: Table, rows: DataFrame, load: Load, replacing: Collection[Period] | None
 ) -> LoadReport:
+    """Add the rows in place of the given periods; with None, in place of their own periods."""
     spec = table.spec
     if table.has_loaded(load.batch_id):
         return LoadReport(spec.name, already_loaded=True)
@@ -250,26 +282,40 @@ def _load_facts(
     values = set(spec.columns).intersection(screened.columns) - {LOAD_TIME}
     good = F.col(REASON).isNull()
     storable = screened.withColumns({name: F.when(good, F.col(name)) for name in values})
+    gathered = by_period(conform(storable, spec, load.time), spec)
     if spec.surrogate_key:
-        storable = storable.withColumn(spec.surrogate_key, fact_key(table.highest_key()))
-    written, report, highest_key = _write_counting(table, conform(storable, spec, load.time))
+        gathered = gathered.withColumn(spec.surrogate_key, fact_key(table.highest_key()))
+    written, report, highest_key = _write_counting(table, gathered, repeatable=replacing is None)
     if report.rows or report.quarantined:
-        table.commit(table.folders.without(replaced(written)) + written, highest_key, load.batch_id)
+        replaced = set(written.by_period.values()) if replacing is None else replacing
+        table.commit(table.folders.without(replaced) + written, highest_key, load.batch_id)
     log.info("%s", report)
     return report
 
 
-def _write_counting(table: Table, rows: DataFrame) -> tuple[Folders, LoadReport, int | None]:
-    """Write rows, learning their counts and their highest surrogate key on the way."""
+def _write_counting(
+    table: Table, rows: DataFrame, repeatable: bool = False
+) -> tuple[Folders, LoadReport, int | None]:
+    """Write rows, learning their counts and the table's new highest surrogate key on the way.
+
+    A `repeatable` batch also gets a fingerprint, which its order, keys and load time do not affect.
+    """
     columns, key = rows.columns, table.spec.surrogate_key
     metrics = [F.count("*").alias("rows")]
     if REASON in columns:
         metrics += [F.count(REASON).alias("marked"), *reason_counts()]
     if key in columns:
-        metrics.append(F.max(key).alias("highest_key"))
+        rows = rows.withColumn("_highest_key", F.greatest(key, table.highest_key()))
+        metrics.append(F.max("_highest_key").alias("highest_key"))
+    if repeatable:
+        content = [name for name in columns if name not in (key, LOAD_TIME)]
+        rows = rows.withColumn("_checksum", F.hash(*content))
+        metrics.append(F.sum("_checksum").alias("checksum"))
     observation = Observation()
-    written = table.write(rows.observe(observation, *metrics))
+    written = table.write(rows.observe(observation, *metrics).select(columns))
     seen = observation.get
+    if repeatable and written.quarantine:
+        written = replace(written, fingerprints=[f"{seen['rows']}:{seen['checksum']}"])
     quarantined = {kind.value: seen[kind] for kind in Reason if seen.get(kind)}
     report = LoadReport(table.spec.name, seen["rows"] - seen.get("marked", 0), quarantined)
     return written, report, seen.get("highest_key")

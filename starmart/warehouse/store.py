@@ -2,9 +2,12 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import datetime
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
+from starmart.filesystem import FileSystem
 from starmart.schema import ALL_TABLES, TableSpec
 from starmart.star import Star
 from starmart.warehouse.table import Table
@@ -27,5 +30,13 @@ class Warehouse:
         for spec in ALL_TABLES:
             self.table(spec).create()
 
+    def start_of_run(self, run_id: str, now: datetime) -> datetime:
+        """When a run first started, so that a restart has the same load time and the same batch."""
+        files, folder = FileSystem(self.spark, self.root), f"{self.root}/runs"
+        name = f"run-{quote(run_id, safe='')}"
+        if not files.exists(f"{folder}/{name}"):
+            files.create_text(folder, name, now.isoformat())
+        return datetime.fromisoformat(files.read_text(f"{folder}/{name}"))
+
     def star(self) -> Star:
         return Star(lambda spec: self.table(spec).read())

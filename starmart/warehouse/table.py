@@ -13,8 +13,8 @@ keeps the files it started with, and nothing is deleted. One writer per table is
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Collection
+from dataclasses import asdict, dataclass, field, replace
 from datetime import UTC, datetime
 from pathlib import PurePosixPath
 from typing import NamedTuple
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart.errors import ConcurrentWrite, MissingTable
-from starmart.filesystem import FileSystem
+from starmart.filesystem import FileSystem, numbered
 from starmart.operators.reshape import stack
 from starmart.operators.screening import REASON
 from starmart.schema import TableSpec, struct_of
@@ -50,26 +50,42 @@ class Folders:
 
     `by_period` maps a folder to the one period in it. `mixed` maps a folder or file with rows of
     any period to the periods that have been replaced since, which readers leave out.
+    `fingerprints` identify, by content, the batches whose bad rows the quarantine already holds.
     """
 
     by_period: dict[str, Period] = field(default_factory=dict)
     mixed: dict[str, list[Period]] = field(default_factory=dict)
     quarantine: list[str] = field(default_factory=list)
+    fingerprints: list[str] = field(default_factory=list)
 
     def __add__(self, other: "Folders") -> "Folders":
+        """Both sets of folders, but the quarantined rows of one batch only once."""
+        is_rerun = not set(self.fingerprints).isdisjoint(other.fingerprints)
+        rejected = Folders() if is_rerun else other
         return Folders(
             self.by_period | other.by_period,
             self.mixed | other.mixed,
-            self.quarantine + other.quarantine,
+            self.quarantine + rejected.quarantine,
+            self.fingerprints + rejected.fingerprints,
         )
 
     def without(self, periods: Collection[Period]) -> "Folders":
-        return Folders(
-            {path: period for path, period in self.by_period.items() if period not in periods},
-            {path: list(dict.fromkeys([*gone, *periods])) for path, gone in self.mixed.items()},
-            self.quarantine,
+        return replace(
+            self,
+            by_period={path: p for path, p in self.by_period.items() if p not in periods},
+            mixed={path: [*dict.fromkeys([*gone, *periods])] for path, gone in self.mixed.items()},
         )
 
+    def quarantine_only(self) -> "Folders":
+        return replace(self, by_period={}, mixed={})
+
+    def mixed_by_replaced(self) -> dict[tuple[Period, ...], list[str]]:
+        """The mixed folders that one scan can read together."""
+        groups = {}
+        for path, replaced in self.mixed.items():
+            groups.setdefault(tuple(replaced), []).append(path)
+        return groups
+
 
 class Table:
     """A table as it stood when it was opened, plus the commits made through this object.
@@ -90,9 +106,8 @@ class Table:
         self._files = FileSystem(spark, root)
         self.root = self._files.absolute(root)
         self._before_commit = before_commit
-        versions = self._files.names(f"{self.root}/versions")
-        saved = self._read_version(versions[-1]) if versions else {}
-        self.version: int = saved.get("version", 0)
+        self.version = self._files.newest_number(f"{self.root}/versions", ".json")
+        saved = self._read_version(numbered(self.version, ".json")) if self.version else {}
         self.folders = Folders(**saved.get("folders", {}))
         self._highest_key: int | None = saved.get("highest_key")
         self._last_batches: dict[str, str] = saved.get("last_batches", {})
@@ -107,8 +122,8 @@ class Table:
         Adopted data stays where it is and is never changed, so a copy of any size costs nothing.
         """
         if not self.exists:
-            folders = Folders(mixed={self._files.absolute(adopt): []} if adopt else {})
-            self._save(folders, None if adopt else 0, {})
+            mixed = {FileSystem(self.spark, adopt).absolute(adopt): []} if adopt else {}
+            self._save(Folders(mixed=mixed), None if adopt else 0, {})
         return self
 
     def read(self) -> DataFrame:
@@ -130,11 +145,24 @@ class Table:
             reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/data")
             paths = [self._resolve(path) for path in folders.by_period]
             parts.append(reader.parquet(*paths).to(schema))
-        for path, replaced in folders.mixed.items():
-            rows = self.spark.read.schema(schema).parquet(self._resolve(path))
+        for replaced, paths in folders.mixed_by_replaced().items():
+            rows = self.spark.read.schema(schema).parquet(*map(self._resolve, paths))
             parts.append(rows.where(~self.in_periods(replaced)) if replaced else rows)
         return stack(parts) if parts else self._empty(schema)
 
+    def split_files(self, addresses: Collection[str]) -> tuple[Folders, Folders]:
+        """Of a table without periods, the files that `input_file_name` calls so, and all else."""
+        if not addresses:
+            return Folders(), self.folders
+        chosen = set(map(self._name_of, addresses))
+        others = set(map(self._name_of, self.read().inputFiles())) - chosen
+        own, rest = ({path: [] for path in sorted(paths)} for paths in (chosen, others))
+        return Folders(mixed=own), replace(self.folders, mixed=rest)
+
+    def extent(self, path: str) -> tuple[int, int]:
+        """How many files one of the table's folders holds, and their bytes."""
+        return self._files.extent(self._resolve(path))
+
     def in_periods(self, periods: Collection[Period]) -> Column:
         """Whether a row lies in one of the periods. Null is a period, and the answer never null."""
         column, kind = F.col(self.spec.period), self.spec.struct[self.spec.period].dataType
@@ -151,20 +179,20 @@ class Table:
         """Whether this is the last batch that its writer committed."""
         return batch_id is not None and self._last_batches.get(batch_id.writer) == batch_id.batch
 
-    def write(self, rows: DataFrame, by_period: bool = True, order: Sequence[str] = ()) -> Folders:
+    def write(self, rows: DataFrame, by_period: bool = True) -> Folders:
         """Write rows to new folders, which stay invisible until a commit names them.
 
-        Rows marked with a `reason` go to the quarantine, in the same pass. `order` sorts each file.
+        Rows marked with a `reason` go to the quarantine, in the same pass.
         """
         load = f"data/load={datetime.now(UTC):%Y%m%dT%H%M%S}_{uuid.uuid4().hex[:12]}"
         periods = [self.spec.period] if by_period and self.spec.period else []
         is_screened = REASON in set(rows.columns) - set(self.spec.columns)
-        if is_screened or periods or order:
+        if is_screened or periods or self.spec.order:
             marked = F.col(REASON).isNotNull() if is_screened else F.lit(False)
             rows = rows.withColumn(_VERDICT, F.when(marked, _REJECTED).otherwise(_ACCEPTED))
             # Spark sorts by these columns, much faster if the first one tells most rows apart.
             levels = [*periods, _VERDICT]
-            ordered = rows.sortWithinPartitions(*levels, *order)
+            ordered = rows.sortWithinPartitions(*levels, *self.spec.order)
             ordered.write.partitionBy(levels).parquet(self._resolve(load))
         else:
             rows.write.parquet(self._resolve(f"{load}/{_VERDICT}={_ACCEPTED}"))
@@ -206,7 +234,7 @@ class Table:
         }
         text = json.dumps(content, indent=1)
         try:
-            self._files.create_text(f"{self.root}/versions", f"{version:09d}.json", text)
+            self._files.create_text(f"{self.root}/versions", numbered(version, ".json"), text)
         except FileExistsError as taken:
             raise ConcurrentWrite(f"{self.spec.name} changed after it was opened") from taken
         self.version, self.folders = version, folders
@@ -217,12 +245,20 @@ class Table:
 
     def _resolve(self, path: str) -> str:
         """The table's own folders are named relative to it, so that it can be moved."""
-        return f"{self.root}/{path}" if path.startswith("data/") else path
+        return f"{self.root}/{path}" if is_own(path) else path
+
+    def _name_of(self, address: str) -> str:
+        return unquote(address).replace(":///", ":/", 1).removeprefix(f"{self.root}/")
 
     def _empty(self, schema: T.StructType) -> DataFrame:
         return self.spark.range(1).limit(0).to(schema)
 
 
+def is_own(path: str) -> bool:
+    """Whether the table wrote a folder or file itself, rather than adopting it."""
+    return path.startswith("data/")
+
+
 def _period_of(path: str) -> Period:
     value = PurePosixPath(path).parent.name.partition("=")[2]
     return None if value == _NULL_FOLDER else unquote(value)

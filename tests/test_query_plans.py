@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from starmart.jobs.catalogue import JOBS
-from starmart.tuning import spread_if_small
+from starmart.jobs.dashboards import FINANCE_PAGE
+from starmart.jobs.inputs import stored
+from starmart.plans.dashboards import finance_kpis
 from tests.support import final_plan, sample_folder
 
 # The JVM only ever interprets a method of more bytes than this.
@@ -31,6 +33,17 @@ def queries_of(spark, configure, monkeypatch):
     return run
 
 
+def operators_above(plan: str, scan: str) -> list[str]:
+    """The lines of a plan on the way from the scan that matches a pattern up to the root."""
+    lines = plan.splitlines()
+    (at,) = [n for n, line in enumerate(lines) if re.search(f"FileScan.*{scan}", line)]
+    path, depth = [], len(lines[at])
+    for line in reversed(lines[: at + 1]):
+        if (indent := len(re.match(r"[ :+-]*", line)[0])) < depth:
+            path, depth = [*path, line[indent:]], indent
+    return path
+
+
 def test_filters_and_projections_reach_the_scan(queries_of):
     (page,) = queries_of("finance_page_sliced")
     scan = next(line for line in final_plan(page).splitlines() if "stored_ledger" in line)
@@ -94,7 +107,27 @@ def test_cleaning_stays_small_enough_for_the_jit_compiler(spark, configure, quer
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", stages))) < JIT_LIMIT
 
 
-@pytest.mark.parametrize(("rows", "is_shuffled"), [(100, False), (300_000, True), (10**9, False)])
-def test_only_a_batch_that_would_fill_one_task_is_spread(spark, rows, is_shuffled):
-    batch = spark.range(rows)
-    assert (spread_if_small(batch, "id") is not batch) == is_shuffled
+@pytest.mark.parametrize("name", ["finance_page_sliced", "market_page_sliced"])
+def test_sliced_pages_sum_the_fact_before_its_first_exchange(queries_of, no_broadcast, name):
+    path = operators_above(final_plan(queries_of(name)[-1]), "stored_(members|ledger)")
+    exchange = next(n for n, line in enumerate(path) if line.startswith("Exchange"))
+    assert "partial_sum" in path[exchange - 1]
+
+
+def test_a_narrow_slicer_on_a_large_dimension_is_broadcast(queries_of, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "6000"})
+    path = operators_above(final_plan(queries_of("market_page_sliced")[-1]), "stored_members")
+    exchange = next(n for n, line in enumerate(path) if line.startswith("Exchange"))
+    assert any("BroadcastHashJoin [sk_produto" in line for line in path[:exchange])
+
+
+def test_sliced_cards_push_their_insurer_to_the_scan(spark, configure, no_broadcast):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    cards = finance_kpis(stored(spark, sample_folder("sf0.01")).sliced(FINANCE_PAGE))
+    scan, *_ = operators_above(final_plan(cards), "stored_ledger")
+    assert re.search(r"PushedFilters: .*EqualTo\(sk_operadora", scan)
+
+
+def test_member_rows_are_exchanged_once(queries_of, no_broadcast):
+    path = operators_above(final_plan(queries_of("fact_members")[-1]), "nm_municipio")
+    assert sum(line.startswith("Exchange") for line in path) == 1

@@ -1,5 +1,6 @@
 """Whole refreshes: reruns, restarts, retries and deliveries. All rows are made up."""
 
+from collections import Counter
 from dataclasses import replace
 from datetime import UTC, date, datetime
 
@@ -9,10 +10,12 @@ from starmart.errors import CheckFailed, LoadStopped, SourceError
 from starmart.etl.deliveries import DELIVERY_LOG, load_deliveries
 from starmart.etl.refresh import QUALITY_CHECKS, RefreshOptions, refresh
 from starmart.etl.staging import staging_spec
+from starmart.jobs.inputs import raw_batch
+from starmart.plans.audits import rejection_reasons
 from starmart.schema import ALL_TABLES, INSURERS, MEMBERS, PLANS
 from starmart.session import with_retries
 from starmart.sources.delimited import LINE_SCHEMA, UTF_8
-from starmart.sources.layouts import BALANCES, CATALOGUE, HEAD_COUNTS, REGISTRY
+from starmart.sources.layouts import BALANCES, CATALOGUE, HEAD_COUNTS, REGISTRY, SOURCES_BY_NAME
 from starmart.warehouse.loads import Load
 from starmart.warehouse.table import BatchId
 from tests.support import LOADED_AT, frame, raw_rows, tuples
@@ -39,6 +42,15 @@ def member_counts(warehouse):
     return tuples(warehouse.star().members, "sk_data", "qtd_beneficiarios")
 
 
+def assert_audit_agrees(delivered, result):
+    predicted = Counter()
+    judged = rejection_reasons(delivered).where("reason != 'superseded'")
+    for source, reason, rows in tuples(judged):
+        predicted[SOURCES_BY_NAME[source].target.name, reason.partition(":")[0]] += rows
+    outcomes = {r.table: {"loadable": r.rows} | r.quarantined for r in result.loads[1:]}
+    assert predicted == {(t, kind): n for t, own in outcomes.items() for kind, n in own.items()}
+
+
 def test_a_rerun_changes_nothing_but_fact_keys(spark, warehouse):
     def contents():
         tables = (warehouse.table(spec).read() for spec in ALL_TABLES)
@@ -55,6 +67,37 @@ def test_a_rerun_changes_nothing_but_fact_keys(spark, warehouse):
     assert tuples(result.quality.where("check_no = 1"), "status") == [("fail",)]
 
 
+def test_the_audit_predicts_a_refresh_and_a_rerun_quarantines_nothing_more(spark, warehouse):
+    refresh(warehouse, batch(spark, [], listed=["1", "2"]), LOAD)
+    # Insurer 2 is delisted, 3 is new, and the last row of 4 is oversized.
+    delivered = batch(spark, [("2026-01", key, "5") for key in "1223334"] + [("?", "1", "5")])
+    long = "x" * 201
+    names = [("1", long), ("1", "a"), ("3", "c"), ("4", "d"), ("4", long), (" ", ""), ("", "")]
+    registry = [{"registro_operadora": key, "razao_social": name} for key, name in names]
+    delivered[REGISTRY] = raw_rows(spark, REGISTRY, registry)
+
+    assert tuples(rejection_reasons(delivered)) == [
+        ("beneficiarios", "loadable", 4),
+        ("beneficiarios", "unknown_insurer", 3),
+        ("beneficiarios", "unreadable_period", 1),
+        ("financeiro", "loadable", 1),
+        ("operadoras", "blank_key: registro_ans", 2),
+        ("operadoras", "loadable", 2),
+        ("operadoras", "oversized: razao_social", 1),
+        ("operadoras", "superseded", 2),
+        ("produtos", "loadable", 1),
+    ]
+    assert_audit_agrees(delivered, refresh(warehouse, delivered, LOAD))
+    once = [tuples(warehouse.table(spec).quarantined()) for spec in (INSURERS, MEMBERS)]
+    refresh(warehouse, delivered, Load(datetime(2026, 4, 1, tzinfo=UTC)))
+    assert [tuples(warehouse.table(spec).quarantined()) for spec in (INSURERS, MEMBERS)] == once
+
+
+def test_the_audit_agrees_with_a_refresh_of_awkward_rows(spark, warehouse, awkward_folder):
+    delivered = raw_batch(spark, awkward_folder)
+    assert_audit_agrees(delivered, refresh(warehouse, delivered, LOAD))
+
+
 def test_a_delisted_insurer_keeps_its_history_but_gets_no_new_facts(spark, warehouse):
     refresh(warehouse, batch(spark, [("2026-01", "2", "5")], listed=["1", "2"]), LOAD)
     refresh(warehouse, batch(spark, [("2026-02", "2", "6"), ("2026-02", "1", "7")]), LOAD)

@@ -7,6 +7,7 @@ from datetime import date, timedelta
 from decimal import Decimal
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 from pyspark.errors import PySparkException
@@ -14,14 +15,19 @@ from pyspark.sql import functions as F
 
 from starmart.errors import BatchRefused, CheckFailed, ConcurrentWrite, MissingTable
 from starmart.functions.dates import quarter_tag
-from starmart.jobs.inputs import stored
-from starmart.schema import ALL_TABLES, INSURERS, LEDGER, MEMBERS
+from starmart.jobs.inputs import adopt_snapshot, stored
+from starmart.plans.finance import loss_ratio
+from starmart.plans.lookups import insurer_rows
+from starmart.plans.market import market_share
+from starmart.schema import ALL_TABLES, INSURERS, LEDGER, MEMBERS, SOURCED_TABLES
 from starmart.star import Star
 from starmart.warehouse import loads
 from starmart.warehouse.export import embedded_database, export, verify_export
 from starmart.warehouse.loads import Load
+from starmart.warehouse.maintenance import compact, take_in_adopted, unused_files
 from starmart.warehouse.table import BatchId
-from tests.support import LOADED_AT, final_plan, frame, tuples
+from starmart.warehouse.views import run_saved_views, save_views
+from tests.support import LOADED_AT, final_plan, frame, star_of, tuples
 
 FIRST, SECOND = Load(LOADED_AT), Load(LOADED_AT + timedelta(days=31))
 JANUARY, FEBRUARY = date(2026, 1, 1), date(2026, 2, 1)
@@ -35,6 +41,14 @@ def members(spark, *rows):
     return frame(spark, list(rows), "sk_data date, sk_operadora long, sexo string")
 
 
+def mixed_months(spark, rows, partitions=12):
+    """Member rows of four months and 500 insurers, with all months in every partition."""
+    return spark.range(rows, numPartitions=partitions).selectExpr(
+        "add_months(DATE '2026-01-01', id % 4) AS sk_data",
+        "pmod(xxhash64(id), 500) AS sk_operadora",
+    )
+
+
 @pytest.fixture
 def dimension(spark, warehouse):
     table = warehouse.table(INSURERS).create()
@@ -203,12 +217,137 @@ def test_compaction_gathers_and_sorts_scattered_periods_and_changes_no_row(spark
         loads.append(table, batch.withColumn("trimestre_ref", quarter_tag(batch.sk_data)), FIRST)
     before = tuples(table.read())
 
-    (period,) = loads.compact(table, order=["sk_operadora"])
+    (period,) = compact(table)
     assert tuples(table.read()) == before
     gathered = table.read().where(table.in_periods([period]))
     assert gathered.select(F.input_file_name()).distinct().count() == 1
     assert [row.sk_operadora for row in gathered.collect()] == [1, 2, 3, 4]
-    assert loads.compact(table) == []
+    assert compact(table) == []
+
+
+def test_mixed_partitions_become_one_sorted_file_per_period(spark, warehouse):
+    table = warehouse.table(MEMBERS).create()
+    loads.replace_periods(table, mixed_months(spark, 6_000), FIRST)
+    files = list(Path(warehouse.root).rglob("*.parquet"))
+    assert len(files) == 4
+    for file in files:
+        keys = pq.ParquetFile(file).read()["sk_operadora"].to_pylist()
+        assert keys == sorted(keys)
+
+
+def test_keys_stay_unique_when_writing_tasks_run_again(spark, warehouse, configure, monkeypatch):
+    def die_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    def fragile(rows, spec, gather=loads.by_period):
+        return gather(rows, spec).mapInArrow(die_on_first_attempt, rows.schema)
+
+    monkeypatch.setattr(loads, "by_period", fragile)
+    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k"})
+    table = warehouse.table(MEMBERS).create()
+    assert loads.replace_periods(table, mixed_months(spark, 6_000), FIRST).rows == 6_000
+    assert len(table.read().inputFiles()) > 4
+    keys = tuples(table.read(), "sk_beneficiarios")
+    assert len(keys) == len(set(keys)) == 6_000
+
+
+@pytest.mark.parametrize(("target_bytes", "files"), [(1 << 27, {4}), (60_000, range(5, 24))])
+def test_compaction_goes_by_files_and_their_size(spark, warehouse, target_bytes, files):
+    table = warehouse.table(MEMBERS).create()
+    key = F.monotonically_increasing_id()
+    rows = mixed_months(spark, 60_000).withColumn("sk_beneficiarios", key)
+    table.commit(table.write(loads.conform(rows, MEMBERS, LOADED_AT)))
+    before = table.read()
+
+    assert len(compact(table, target_bytes)) == 4
+    assert len(table.read().inputFiles()) in files
+    assert table.read().count() == 60_000
+    assert before.exceptAll(table.read()).isEmpty()
+    assert compact(table, target_bytes) == []
+    assert unused_files(table).count() == len(before.inputFiles()) == 48
+
+
+def test_old_files_that_a_table_still_names_are_never_listed_as_unused(spark, warehouse, fact):
+    loads.replace_periods(fact, members(spark, (FEBRUARY, 2, "M"), (FEBRUARY, 2, "FM")), SECOND)
+    ((path,),) = tuples(unused_files(fact), "path")
+    assert "sk_data=2026-02-01" in path
+    assert Path(path) not in set(map(Path, fact.read().inputFiles()))
+    assert unused_files(warehouse.table(LEDGER)).isEmpty()
+
+
+def test_reloading_the_same_rows_leaves_the_quarantine_as_it_was(spark, fact):
+    rows = [(JANUARY, 2, "F"), (JANUARY, 2, "FM")]
+    loads.replace_periods(fact, members(spark, *rows), FIRST)
+    once = tuples(fact.quarantined())
+    loads.replace_periods(fact, members(spark, *reversed(rows)), SECOND)
+    assert tuples(fact.quarantined()) == once
+    loads.replace_periods(fact, members(spark, *rows, (JANUARY, 3, "F")), SECOND)
+    assert fact.quarantined().count() == 2
+
+
+def test_only_files_with_a_changed_row_are_rewritten(spark, warehouse, dimension):
+    original = set(dimension.read().inputFiles())
+    loads.insert_absent(dimension, insurers(spark, ("1", "", ""), ("3", "", "")), SECOND)
+    (appended,) = set(dimension.read().inputFiles()) - original
+    assert original < set(dimension.read().inputFiles())
+
+    on_disk = sorted(Path(warehouse.root).rglob("*"))
+    loads.insert_absent(dimension, insurers(spark, ("3", "", "")), SECOND)
+    loads.upsert(dimension, insurers(spark, ("1", "Alfa", "CE"), ("3", None, None)), SECOND)
+    assert sorted(Path(warehouse.root).rglob("*")) == on_disk
+
+    loads.upsert(dimension, insurers(spark, ("1", "Alfa", "CE"), ("3", "Gama", None)), SECOND)
+    reopened = warehouse.table(INSURERS)
+    assert original < set(reopened.read().inputFiles())
+    assert tuples(reopened.read(), "nome_fantasia") == [("Alfa",), ("Beta",), ("Gama",)]
+    assert [Path(path).name for path, _ in tuples(unused_files(reopened))] == [Path(appended).name]
+
+
+def test_updating_part_of_an_adopted_table_keeps_its_highest_key(spark, warehouse, tmp_path):
+    snapshot = str(tmp_path / "a snapshot")
+    for key, number in [(1, "1"), (900_000, "2")]:
+        rows = frame(spark, [{"sk_operadora": key, "registro_ans": number}], INSURERS.struct)
+        rows.write.mode("append").parquet(snapshot)
+    table = warehouse.table(INSURERS).create(adopt=snapshot)
+    loads.upsert(table, insurers(spark, ("1", "Alfa", "CE")), FIRST)
+    loads.upsert(table, insurers(spark, ("3", "Gama", "CE")), FIRST)
+    by_key = tuples(table.read(), "sk_operadora", "registro_ans")
+    assert [number for _, number in by_key] == ["1", "2", "3"]
+
+
+def test_a_lookup_leaves_most_rows_unread(spark, warehouse):
+    warehouse.create_tables()
+    loads.replace_periods(warehouse.table(MEMBERS), mixed_months(spark, 800_000), FIRST)
+    star = star_of(spark, {INSURERS: [{"sk_operadora": 7, "registro_ans": "7"}]})
+    saved = Star(lambda spec: (star if spec is INSURERS else warehouse.star()).table(spec))
+
+    found = insurer_rows(saved, ["7", "7", "unknown"])
+    assert len(found.collect()) == saved.members.where("sk_operadora = 7").count() > 0
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 200_000
+    assert insurer_rows(saved, []).isEmpty()
+
+
+def test_saved_views_equal_the_reports_in_a_new_session(spark, warehouse, awkward_folder):
+    warehouse = replace(warehouse, root=f"{warehouse.root}/it's here")
+    adopt_snapshot(warehouse, awkward_folder, *SOURCED_TABLES)
+    before = tuples(warehouse.star().ledger)
+    take_in_adopted(warehouse.table(LEDGER))
+    assert tuples(warehouse.star().ledger) == before
+    month, insurer = warehouse.star().members.select("sk_data", "sk_operadora").first()
+    added = members(spark, (JANUARY, insurer, "F"))
+    loads.append(warehouse.table(MEMBERS), added, FIRST, replacing=[str(month)])
+    warehouse.create_tables()
+    assert save_views(warehouse) == save_views(warehouse)
+
+    reader, star = spark.newSession(), warehouse.star()
+    run_saved_views(reader, warehouse.root)
+    expected = {"vw_sinistralidade": loss_ratio(star), "vw_market_share": market_share(star)}
+    for name, rows in (expected | {spec.name: star.table(spec) for spec in ALL_TABLES}).items():
+        assert reader.table(name).dtypes == rows.dtypes
+        assert tuples(reader.table(name)) == tuples(rows)
 
 
 def test_a_period_filter_prunes_folders(fact):
