@@ -19,7 +19,9 @@ from starmart.etl.refresh import RefreshOptions, check_quality, refresh
 from starmart.jobs import inputs
 from starmart.jobs.catalogue import JOBS
 from starmart.operators.constraints import require_pass
+from starmart.operators.reshape import labelled, stack
 from starmart.plans import quality, summaries
+from starmart.plans.lookups import insurer_rows
 from starmart.schema import ALL_TABLES, FACTS, SOURCED_TABLES
 from starmart.session import scratch_folder
 from starmart.sources.delimited import read_headers
@@ -29,9 +31,11 @@ from starmart.sources.profiling import require_sound_headers
 from starmart.star import Filters
 from starmart.streaming.runner import StreamSettings, read_inbox
 from starmart.warehouse.export import Database, export, verify_export
-from starmart.warehouse.loads import Load, compact
+from starmart.warehouse.loads import Load
+from starmart.warehouse.maintenance import compact, take_in_adopted, unused_files
 from starmart.warehouse.store import Warehouse
 from starmart.warehouse.table import BatchId
+from starmart.warehouse.views import save_views
 
 log = logging.getLogger(__name__)
 
@@ -40,6 +44,8 @@ def run_refresh(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load one batch of the four sources, then check the warehouse."""
     warehouse, calendar = Warehouse(spark, args.warehouse), DateRange(*args.calendar)
     load_time = args.load_time or datetime.now(UTC)
+    if args.run_id:
+        load_time = warehouse.start_of_run(args.run_id, load_time)
     options = RefreshOptions(
         focus=_focus(args),
         min_rows=dict(args.min_rows),
@@ -52,11 +58,11 @@ def run_refresh(spark: SparkSession, args: Namespace) -> DataFrame:
         inputs.adopt_snapshot(warehouse, args.snapshot, *SOURCED_TABLES)
     if args.staged:
         load = Load(load_time, calendar, BatchId("refresh", args.run_id) if args.run_id else None)
-        result = refresh(warehouse, inputs.raw_batch(spark, args.staged), load, options)
+        result = refresh(warehouse, _staged_batch(spark, args), load, options)
         quality.require_quality(result.quality)
     else:
-        lines = read_lines(spark, args.files, load_time, charset=args.charset)
-        (outcome,) = load_deliveries(warehouse, lines, calendar, options, args.run_id)
+        lines = read_lines(spark, args.files, load_time, SOURCES, args.charset, args.file)
+        (outcome,) = load_deliveries(warehouse, lines, calendar, options, args.run_id, args.headers)
         if outcome.refusal:
             raise SourceError(f"the delivery is refused: {outcome.refusal}")
         if outcome.failed_check:
@@ -66,20 +72,21 @@ def run_refresh(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def run_extract(spark: SparkSession, args: Namespace) -> DataFrame:
     """Stage one source or all four from a folder of files, without loading them."""
-    lines = read_lines(spark, args.files, datetime.now(UTC), _sources(args), args.charset)
-    return staging.extract(Warehouse(spark, args.warehouse), lines, _sources(args))
+    warehouse, sources = Warehouse(spark, args.warehouse), _sources(args)
+    lines = _lines(spark, args, sources)
+    return staging.extract(warehouse, lines, sources, header_map=args.headers)
 
 
 def run_profile(spark: SparkSession, args: Namespace) -> DataFrame:
     """Describe the files in a folder: their charsets, headers or column types."""
-    lines = read_lines(spark, args.files, datetime.now(UTC), _sources(args), args.charset)
-    return _call(PROFILES[args.name], lines, headers=read_headers(lines))
+    lines = _lines(spark, args, _sources(args))
+    return _call(PROFILES[args.name], lines, headers=read_headers(lines, args.headers))
 
 
 def run_audit(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show what is wrong with a batch, or what loading it would change. Nothing is loaded."""
     star, calendar = Warehouse(spark, args.warehouse).star(), DateRange(*args.calendar)
-    batch = inputs.raw_batch(spark, args.staged) if args.staged else _stage_aside(spark, args)
+    batch = _staged_batch(spark, args) if args.staged else _stage_aside(spark, args)
     return _call(AUDITS[args.name], batch, star=star, calendar=calendar, rules=args.rules)
 
 
@@ -102,6 +109,11 @@ def run_report(spark: SparkSession, args: Namespace) -> DataFrame:
     return _call(REPORTS[args.name], star, focus=_focus(args))
 
 
+def run_lookup(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Fetch all fact rows of some insurers, by their registry numbers."""
+    return insurer_rows(Warehouse(spark, args.warehouse).star(), args.insurers)
+
+
 def run_sql(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a Spark SQL query over the warehouse's five tables and two views."""
     publish(spark, Warehouse(spark, args.warehouse).star())
@@ -121,14 +133,32 @@ def run_quarantine(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def run_reclassify(spark: SparkSession, args: Namespace) -> DataFrame:
     """Relabel the stored ledger by new keyword rules, and report the money that moves."""
-    return backfills.reclassify_ledger(Warehouse(spark, args.warehouse), args.rules)
+    warehouse = Warehouse(spark, args.warehouse)
+    moved = backfills.reclassify_ledger(warehouse, args.rules)
+    save_views(warehouse)
+    return moved
 
 
 def run_compact(spark: SparkSession, args: Namespace) -> None:
     """Gather the small files that streams leave in the facts. Stop the streams first."""
-    for fact in FACTS:
-        periods = compact(Warehouse(spark, args.warehouse).table(fact), order=["sk_operadora"])
-        log.info("%s: compacted %d periods", fact.name, len(periods))
+    warehouse = Warehouse(spark, args.warehouse)
+    for table in map(warehouse.table, FACTS):
+        if args.take_in:
+            take_in_adopted(table)
+        periods = compact(table, args.target_mib << 20)
+        log.info("%s: compacted %d periods", table.spec.name, len(periods))
+    save_views(warehouse)
+
+
+def run_unused(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List the data files that no table uses any more. Run it while nothing is loading."""
+    tables = map(Warehouse(spark, args.warehouse).table, TABLES.values())
+    return stack(labelled(unused_files(table), table_name=table.spec.name) for table in tables)
+
+
+def run_views(spark: SparkSession, args: Namespace) -> None:
+    """Save the SQL script by which other sessions see the tables and views as they stand now."""
+    log.info("the views are defined in %s", save_views(Warehouse(spark, args.warehouse)))
 
 
 def run_export(spark: SparkSession, args: Namespace) -> None:
@@ -151,6 +181,7 @@ def run_stream(spark: SparkSession, args: Namespace) -> None:
 
     offered = {"focus": _focus(args), "rules": args.rules, "find_headers": find_headers}
     _call(start, rows, settings, warehouse, **offered).awaitTermination()
+    save_views(warehouse)
 
 
 def run_job(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -168,10 +199,18 @@ def _sources(args: Namespace) -> Collection[Source]:
     return [SOURCES_BY_NAME[args.source]] if args.source else SOURCES
 
 
+def _lines(spark: SparkSession, args: Namespace, sources: Collection[Source]) -> DataFrame:
+    return read_lines(spark, args.files, datetime.now(UTC), sources, args.charset, args.file)
+
+
+def _staged_batch(spark: SparkSession, args: Namespace) -> Batch:
+    return inputs.raw_batch(spark, args.staged, header_map=args.headers)
+
+
 def _stage_aside(spark: SparkSession, args: Namespace) -> Batch:
     """The files' records, staged in scratch space so that the warehouse stays as it is."""
-    lines = read_lines(spark, args.files, datetime.now(UTC), charset=args.charset)
-    headers = read_headers(lines)
+    lines = _lines(spark, args, SOURCES)
+    headers = read_headers(lines, args.headers)
     require_sound_headers(headers)
     return staging.stage(Warehouse(spark, scratch_folder(spark, "staging")), lines, headers)
 

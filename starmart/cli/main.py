@@ -19,7 +19,8 @@ from starmart.jobs.catalogue import JOBS
 from starmart.schema import ALL_TABLES, TableSpec
 from starmart.session import build_session
 from starmart.sources.delimited import LATIN_1, UTF_8
-from starmart.sources.layouts import SOURCES_BY_NAME
+from starmart.sources.layouts import SOURCES_BY_NAME, HeaderMap, Source
+from starmart.warehouse.maintenance import TARGET_FILE_BYTES
 
 log = logging.getLogger("starmart")
 
@@ -55,11 +56,14 @@ def build_parser() -> Parser:
         commands.run_audit: [_menu("audit", menus.AUDITS), _warehouse, _batch, _rules, _output],
         commands.run_check: [_warehouse, _focus, _minimums, _constraints, _output],
         commands.run_report: [_menu("report", menus.REPORTS), _warehouse, _slice, _focus, _output],
+        commands.run_lookup: [_insurers, _warehouse, _output],
         commands.run_sql: [_query, _warehouse, _output],
         commands.run_show: [_table, _warehouse, _output],
         commands.run_quarantine: [_table, _warehouse, _output],
         commands.run_reclassify: [_warehouse, _rules, _output],
-        commands.run_compact: [_warehouse],
+        commands.run_compact: [_warehouse, _compaction],
+        commands.run_unused: [_warehouse, _output],
+        commands.run_views: [_warehouse],
         commands.run_export: [_warehouse, _database],
         commands.run_stream: [_menu("stream", streams), _warehouse, _stream, _rules, _focus],
         commands.run_job: [_menu("job", JOBS), _data, _output],
@@ -101,7 +105,7 @@ def _batch(parser: Parser) -> None:
     sources = parser.add_mutually_exclusive_group(required=True)
     sources.add_argument("--files", help="a folder with the four sources' delimited files")
     sources.add_argument("--staged", help="a folder with the four raw_*.parquet text tables")
-    _charset(parser)
+    _file_layout(parser)
     _calendar(parser)
 
 
@@ -117,10 +121,24 @@ def _load(parser: Parser) -> None:
 def _files(parser: Parser) -> None:
     parser.add_argument("--files", required=True, help="a folder with delimited files")
     parser.add_argument("--source", choices=SOURCES_BY_NAME, help="default: all four")
-    _charset(parser)
+    _file_layout(parser)
 
 
-def _charset(parser: Parser) -> None:
+def _file_layout(parser: Parser) -> None:
+    parser.add_argument(
+        "--file",
+        nargs="+",
+        action="extend",
+        type=_source_file,
+        default=[],
+        metavar="SOURCE=NAME",
+        help="the files of a source in the folder; default: guessed from their names",
+    )
+    parser.add_argument(
+        "--headers",
+        type=_header_map_file,
+        help="a JSON file with, for each source, other header names and the columns they stand for",
+    )
     parser.add_argument("--charset", choices=[UTF_8, LATIN_1], help="default: detected per file")
 
 
@@ -178,6 +196,15 @@ def _slice(parser: Parser) -> None:
     group.add_argument("--contract-type", nargs="+")
 
 
+def _insurers(parser: Parser) -> None:
+    parser.add_argument("insurers", nargs="+", type=_key, metavar="REGISTRY_NUMBER")
+
+
+def _compaction(parser: Parser) -> None:
+    parser.add_argument("--target-mib", type=int, default=TARGET_FILE_BYTES >> 20, help="per file")
+    parser.add_argument("--take-in", action="store_true", help="also sort in an adopted snapshot")
+
+
 def _query(parser: Parser) -> None:
     parser.add_argument("query")
 
@@ -229,6 +256,25 @@ def _rules_file(path: str) -> Rules:
     return rules
 
 
+def _source(name: str) -> Source:
+    if name not in SOURCES_BY_NAME:
+        raise argparse.ArgumentTypeError(f"{name} is none of {', '.join(SOURCES_BY_NAME)}")
+    return SOURCES_BY_NAME[name]
+
+
+def _source_file(text: str) -> tuple[Source, str]:
+    source, _, name = text.partition("=")
+    return _source(source), name
+
+
+def _header_map_file(path: str) -> HeaderMap:
+    header_map = {_source(name): aliases for name, aliases in _json_file(path).items()}
+    for source, aliases in header_map.items():
+        if not isinstance(aliases, dict) or not all(isinstance(c, str) for c in aliases.values()):
+            raise argparse.ArgumentTypeError(f"{source.name} needs an object of column names")
+    return header_map
+
+
 def _moment(text: str) -> datetime:
     moment = datetime.fromisoformat(text)
     return moment if moment.tzinfo else moment.replace(tzinfo=UTC)

@@ -14,6 +14,7 @@ from starmart.etl.staging import stage
 from starmart.plans.quality import first_failure
 from starmart.schema import Field, TableSpec
 from starmart.sources.delimited import read_headers
+from starmart.sources.layouts import HeaderMap
 from starmart.sources.profiling import delivery_report
 from starmart.warehouse.loads import Load, LoadReport, append
 from starmart.warehouse.store import Warehouse
@@ -46,6 +47,7 @@ def load_deliveries(
     calendar: DateRange = DEFAULT_CALENDAR,
     options: RefreshOptions = DEFAULT_OPTIONS,
     run_id: str | None = None,
+    header_map: HeaderMap | None = None,
 ) -> list[DeliveryOutcome]:
     """Stage and refresh once per delivery, oldest first, with its arrival as the load time.
 
@@ -55,7 +57,7 @@ def load_deliveries(
     tables it had finished.
     """
     warehouse.create_tables()
-    headers = read_headers(lines)
+    headers = read_headers(lines, header_map)
 
     def load_one(delivered_at: datetime) -> DeliveryOutcome:
         own_lines = lines.where(F.col("delivered_at") == delivered_at)

@@ -19,7 +19,7 @@ from starmart.sources.delimited import (
     screen_lines,
     screen_records,
 )
-from starmart.sources.layouts import SOURCES, Batch, Source
+from starmart.sources.layouts import SOURCES, Batch, HeaderMap, Source
 from starmart.warehouse.loads import overwrite
 from starmart.warehouse.store import Warehouse
 
@@ -44,6 +44,7 @@ def extract(
     lines: DataFrame,
     sources: Collection[Source] = SOURCES,
     allow_missing: bool = False,
+    header_map: HeaderMap | None = None,
 ) -> DataFrame:
     """Stage the sources and account for every data line of every file.
 
@@ -52,8 +53,8 @@ def extract(
     """
     if not allow_missing:
         _require_sources(lines, sources)
-    headers = read_headers(lines)
-    return _staging_report(lines, headers, stage(warehouse, lines, headers, sources))
+    headers = read_headers(lines, header_map)
+    return _staging_report(warehouse, lines, headers, stage(warehouse, lines, headers, sources))
 
 
 def stage(
@@ -94,20 +95,29 @@ def _require_sources(lines: DataFrame, sources: Collection[Source]) -> None:
         raise SourceError(f"there is no file of source {', '.join(missing)}")
 
 
-def _staging_report(lines: DataFrame, headers: DataFrame, staged: Batch) -> DataFrame:
-    """For each file of the staged sources, how many data lines it has and where they went."""
-    counts = stack(
-        rows.groupBy("file_name").agg(
-            F.count("*").alias("staged_rows"),
-            sum(F.count_if(F.isnull(name)) for name in source.column_names).alias("null_values"),
-        )
-        for source, rows in staged.items()
+def _staging_report(
+    warehouse: Warehouse, lines: DataFrame, headers: DataFrame, staged: Batch
+) -> DataFrame:
+    """For each file of the staged sources, how many data lines it has and where they went.
+
+    Every data line is staged or quarantined, so the lines' bytes need not be read again.
+    """
+    outcomes = []
+    for source, rows in staged.items():
+        nulls = sum(F.isnull(name).cast("int") for name in source.column_names)
+        outcomes.append(rows.select("file_name", nulls.alias("nulls")))
+        outcomes.append(warehouse.table(staging_spec(source)).quarantined().select("file_name"))
+    counts = stack(outcomes).groupBy("file_name").agg(
+        F.count("*").alias("data_lines"),
+        F.count("nulls").alias("staged_rows"),
+        F.sum("nulls").alias("null_values"),
     )
     own_lines = lines.where(F.col("source_name").isin([source.name for source in staged]))
     return (
         list_files(own_lines, headers)
+        .drop("data_lines")
         .join(counts, "file_name", "left")
-        .fillna(0, ["staged_rows", "null_values"])
+        .fillna(0, ["data_lines", "staged_rows", "null_values"])
         .select(
             "file_name",
             "source_name",

@@ -9,7 +9,14 @@ from starmart.plans.calendar import calendar_rows
 from starmart.schema import CALENDAR, INSURERS, LEDGER, MEMBERS, PLANS, TableSpec
 from starmart.session import run_together, scratch_folder
 from starmart.sources.delimited import LINE_SCHEMA
-from starmart.sources.layouts import SOURCES, Batch, Source, normalize_columns
+from starmart.sources.layouts import (
+    SOURCES,
+    Batch,
+    HeaderMap,
+    Source,
+    aliases_of,
+    normalize_columns,
+)
 from starmart.star import Star
 from starmart.warehouse.loads import Load
 from starmart.warehouse.store import Warehouse
@@ -42,16 +49,21 @@ def stored(spark: SparkSession, data_dir: str) -> Star:
     return star
 
 
-def raw(spark: SparkSession, data_dir: str, source: Source) -> DataFrame:
+def raw(
+    spark: SparkSession, data_dir: str, source: Source, header_map: HeaderMap | None = None
+) -> DataFrame:
     """One source's staged text, with the columns that it really has."""
-    return normalize_columns(spark.read.parquet(table_path(data_dir, source.raw_table)))
+    rows = spark.read.parquet(table_path(data_dir, source.raw_table))
+    return normalize_columns(rows, aliases_of(source, header_map))
 
 
-def raw_batch(spark: SparkSession, data_dir: str, *sources: Source) -> Batch:
+def raw_batch(
+    spark: SparkSession, data_dir: str, *sources: Source, header_map: HeaderMap | None = None
+) -> Batch:
     """The staged text of the given sources, or of all four."""
     sources = sources or SOURCES
-    tables = run_together(spark, *(partial(raw, spark, data_dir, source) for source in sources))
-    return dict(zip(sources, tables, strict=True))
+    reads = (partial(raw, spark, data_dir, source, header_map) for source in sources)
+    return dict(zip(sources, run_together(spark, *reads), strict=True))
 
 
 def lines(spark: SparkSession, data_dir: str) -> DataFrame:

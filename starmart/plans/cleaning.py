@@ -18,10 +18,18 @@ from starmart.functions.parsing import PARSED_MONEY, parse_money
 from starmart.operators.joins import lookup_together
 from starmart.operators.merge import ABSENT
 from starmart.operators.ranking import keep_last
-from starmart.operators.screening import REASON, RECORD, Reason, accepted, flag, judge
+from starmart.operators.screening import REASON, RECORD, Reason, accepted, flag, judge, unmarked
 from starmart.schema import INSURERS, LOAD_TIME, PLANS, TableSpec
 from starmart.sources.delimited import UNDELIVERED
-from starmart.sources.layouts import BALANCES, HEAD_COUNTS, Source, SourceColumn, require_columns
+from starmart.sources.layouts import (
+    BALANCES,
+    CATALOGUE,
+    HEAD_COUNTS,
+    REGISTRY,
+    Source,
+    SourceColumn,
+    require_columns,
+)
 from starmart.tuning import compiled_apart, is_broadcastable
 
 # Orders the rows of a dimension source as they stood in its files.

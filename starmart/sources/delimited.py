@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from starmart.operators.joins import lookup
 from starmart.operators.screening import REASON
 from starmart.session import materialize
-from starmart.sources.layouts import NAME_SEPARATORS, SOURCES, Source
+from starmart.sources.layouts import NAME_SEPARATORS, SOURCES, HeaderMap, Source, aliases_of
 
 UTF_8, LATIN_1 = "UTF-8", "ISO-8859-1"
 
@@ -60,10 +60,11 @@ def is_data_line() -> Column:
     return (F.col("line_no") > 1) & ~F.col("line_bytes").isin(b"", b"\r")
 
 
-def parse_headers(lines: DataFrame) -> DataFrame:
+def parse_headers(lines: DataFrame, header_map: HeaderMap | None = None) -> DataFrame:
     """One row per file that has a first line, with its `header_texts` and `column_names`.
 
-    `header_fault` says why the file cannot be loaded, and is null for a sound header.
+    `header_fault` says why the file cannot be loaded, and is null for a sound header. It is judged
+    after `header_map` has been applied.
     """
     raw, mark = F.col("line_bytes"), F.lit(_BYTE_ORDER_MARK)
     unmarked = F.when(raw.startswith(mark), F.substr(raw, F.lit(4))).otherwise(raw)
@@ -71,6 +72,8 @@ def parse_headers(lines: DataFrame) -> DataFrame:
     names = F.transform(
         texts, lambda text: F.translate(F.lower(text), NAME_SEPARATORS, "_" * len(NAME_SEPARATORS))
     )
+    if header_map:
+        names = F.transform(names, lambda name: _mapped(name, header_map))
     first_lines = lines.where(F.col("line_no") == 1).withColumn("line_bytes", unmarked)
     headers = _split(first_lines).select(
         "file_name", "source_name", texts.alias("header_texts"), names.alias("column_names")
@@ -78,9 +81,9 @@ def parse_headers(lines: DataFrame) -> DataFrame:
     return headers.withColumn("header_fault", _header_fault())
 
 
-def read_headers(lines: DataFrame) -> DataFrame:
+def read_headers(lines: DataFrame, header_map: HeaderMap | None = None) -> DataFrame:
     """`parse_headers`, saved so that the planner sees how small it is next to the lines."""
-    return materialize(parse_headers(lines), "headers")
+    return materialize(parse_headers(lines, header_map), "headers")
 
 
 def list_files(lines: DataFrame, headers: DataFrame) -> DataFrame:
@@ -136,6 +139,15 @@ def good_records(lines: DataFrame, headers: DataFrame, source: Source) -> DataFr
     return screened.where(F.col(REASON).isNull()).drop(REASON, "line_bytes")
 
 
+def _mapped(name: Column, header_map: HeaderMap) -> Column:
+    renamed = [
+        F.when((F.col("source_name") == source.name) & (name == alias), column)
+        for source in header_map
+        for alias, column in aliases_of(source, header_map).items()
+    ]
+    return F.coalesce(*renamed, name)
+
+
 def _split(lines: DataFrame) -> DataFrame:
     """Add `decodable`, and `fields`, which is null unless the line is decodable and well quoted."""
     decodable = F.isnotnull("_text").alias("decodable")

@@ -1,70 +1,108 @@
 """Reading a folder of delivered files into a table of numbered lines."""
 
 import re
-from collections.abc import Collection, Mapping
-from datetime import datetime
+from collections import Counter
+from collections.abc import Collection
+from datetime import UTC, datetime
+from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.errors import SourceError
 from starmart.filesystem import FileSystem
 from starmart.operators.joins import lookup
-from starmart.operators.reshape import labelled, stack
 from starmart.session import materialize
 from starmart.sources.delimited import LINE_SCHEMA
 from starmart.sources.layouts import BALANCES, CATALOGUE, HEAD_COUNTS, REGISTRY, SOURCES, Source
 from starmart.sources.profiling import detect_charsets
 
-# A file belongs to a source if its name holds the source's name, or is the name under which the
-# regulator publishes that data set.
+# Unless files are named, a text file belongs to a source if its name holds the source's name, or
+# is the name under which the regulator publishes that data set.
 FILE_PATTERNS = {
     REGISTRY: r"operadoras|cadop",
     CATALOGUE: r"produtos",
     HEAD_COUNTS: r"beneficiarios|pda-024",
     BALANCES: r"financeiro|^[1-4]T\d{4}",
 }
+TEXT_FILE = r"\.(csv|txt)(\.gz|\.bz2)?$"
 
 _SPLIT = ["file_name", "split_start"]
 
 
+class DeliveredFile(NamedTuple):
+    """A file of a folder. Without a `charset`, it is detected from the file's bytes."""
+
+    name: str
+    source: Source
+    delivered_at: datetime
+    charset: str | None = None
+
+
 def read_lines(
     spark: SparkSession,
     folder: str,
     delivered_at: datetime,
     sources: Collection[Source] = SOURCES,
     charset: str | None = None,
-    patterns: Mapping[Source, str] = FILE_PATTERNS,
+    named: Collection[tuple[Source, str]] = (),
 ) -> DataFrame:
-    """Every line of the sources' files, as undecoded bytes. A source without a file is an error.
+    """`read_files` for one delivery. A source's files are those `named` for it, or else guessed.
+
+    A source without a file is an error, and so is a guess that fits two sources.
+    """
+    unnamed = [source for source in SOURCES if source not in dict(named)]
+    taken = {name for _, name in named}
+    found = list(named)
+    for name in FileSystem(spark, folder).names(folder):
+        if name not in taken and re.search(TEXT_FILE, name, re.IGNORECASE):
+            fitting = (s for s in unnamed if re.search(FILE_PATTERNS[s], name, re.IGNORECASE))
+            found += [(source, name) for source in fitting]
+    if missing := [source.name for source in sources if source not in dict(found)]:
+        raise SourceError(f"{folder} holds no file of source {', '.join(missing)}")
+    wanted = {name for source, name in found if source in sources}
+    files = [DeliveredFile(n, source, delivered_at, charset) for source, n in found if n in wanted]
+    return read_files(spark, folder, files)
+
+
+def read_files(spark: SparkSession, folder: str, files: Collection[DeliveredFile]) -> DataFrame:
+    """Every line of just these files, once, as undecoded bytes.
 
     Large files are read in parallel splits, and a line's number follows from the sizes of the
-    splits before its own. Without `charset`, each file's is detected from its bytes.
+    splits before its own. A file that is missing, or is listed under two sources, is an error.
     """
-    files = FileSystem(spark, folder)
-    names = files.names(folder)
-    parts = []
-    for source in sources:
-        own = [name for name in names if re.search(patterns[source], name, re.IGNORECASE)]
-        if not own:
-            raise SourceError(f"{folder} holds no file of source {source.name}")
-        empty = [name for name in own if files.size(f"{folder}/{name}") == 0]
-        parts.append(labelled(_scan(spark, folder, own, empty), source_name=source.name))
-    landed = materialize(stack(parts), "lines")
-
-    splits = _first_line_numbers(landed)
-    if charset:
-        splits = splits.withColumn("charset", F.lit(charset))
-    else:
-        detected = F.col("detected_charset").alias("charset")
-        splits = splits.join(detect_charsets(landed).select("file_name", detected), "file_name")
-    numbered = lookup(landed, materialize(splits, "splits"), _SPLIT, "inner").withColumns(
-        {
-            "line_no": F.col("first_line_no") + F.col("read_order") - F.col("first_read"),
-            "delivered_at": F.lit(delivered_at),
-        }
-    )
-    return numbered.select(LINE_SCHEMA.names)
+    files = list(dict.fromkeys(files))
+    if not files:
+        return spark.createDataFrame([], LINE_SCHEMA)
+    store, names = FileSystem(spark, folder), Counter(file.name for file in files)
+    for name, listings in names.items():
+        if listings > 1:
+            claims = " and ".join(file.source.name for file in files if file.name == name)
+            raise SourceError(f"{name} is ambiguous: it could belong to {claims}")
+    if missing := sorted(set(names) - set(store.names(folder))):
+        raise SourceError(f"{folder} holds no file {', '.join(missing)}")
+    empty = [name for name in names if store.size(f"{folder}/{name}") == 0]
+    landed = materialize(_scan(spark, folder, list(names), empty), "lines")
+
+    splits = _first_line_numbers(landed).join(_listing(spark, files), "file_name")
+    if not all(file.charset for file in files):
+        detected = detect_charsets(landed).select("file_name", "detected_charset")
+        charset = F.coalesce("charset", "detected_charset")
+        splits = splits.join(detected, "file_name").withColumn("charset", charset)
+    line_no = F.col("first_line_no") + F.col("read_order") - F.col("first_read")
+    placed = lookup(landed, materialize(splits, "splits"), _SPLIT, "inner")
+    return placed.withColumn("line_no", line_no).select(LINE_SCHEMA.names)
+
+
+def _listing(spark: SparkSession, files: list[DeliveredFile]) -> DataFrame:
+    columns = {
+        "file_name": [file.name for file in files],
+        "source_name": [file.source.name for file in files],
+        "charset": pa.array([file.charset for file in files], pa.string()),
+        "delivered_at": [file.delivered_at.astimezone(UTC) for file in files],
+    }
+    return spark.createDataFrame(pa.table(columns))
 
 
 def _scan(spark: SparkSession, folder: str, names: list[str], empty: list[str]) -> DataFrame:

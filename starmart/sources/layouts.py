@@ -135,12 +135,21 @@ SOURCES_BY_NAME = {source.name: source for source in SOURCES}
 # The rows of each source that make up one refresh.
 Batch = Mapping[Source, DataFrame]
 
+# For each source, other header names under which files deliver its columns, and those columns.
+HeaderMap = Mapping[Source, Mapping[str, str]]
+
 
 def column_name(header: str) -> str:
     """A header field as a column name: `Data.Registro` becomes `data_registro`."""
     return header.lower().translate(str.maketrans(NAME_SEPARATORS, "_" * len(NAME_SEPARATORS)))
 
 
+def aliases_of(source: Source, header_map: HeaderMap | None) -> dict[str, str]:
+    """A source's part of a header map, as column names on both sides."""
+    own = (header_map or {}).get(source, {})
+    return {column_name(header): column_name(column) for header, column in own.items()}
+
+
 def normalize_columns(rows: DataFrame, aliases: Mapping[str, str] | None = None) -> DataFrame:
     """Normalise every column's name, then rename those that have an alias."""
     names = [(aliases or {}).get(name, name) for name in map(column_name, rows.columns)]

@@ -9,6 +9,7 @@ import pytest
 
 from starmart.cli import commands, menus
 from starmart.cli.main import build_parser, main
+from starmart.schema import SOURCED_TABLES
 from starmart.sources.delimited import LINE_SCHEMA, UTF_8
 from starmart.warehouse.export import embedded_database
 from tests.support import LOADED_AT, arrow_table, sample_folder, tuples
@@ -118,6 +119,44 @@ def test_every_audit_can_be_planned_on_a_warehouse(spark, loaded, name):
     assert commands.run_audit(spark, args).columns
 
 
+def test_a_restart_from_named_files_with_other_headers_skips_finished_tables(
+    spark, files, warehouse, tmp_path
+):
+    folder, headers = shutil.copytree(files, tmp_path / "renamed"), tmp_path / "headers.json"
+    (folder / "produtos_operadoras.csv").write_text("Registro_ANS;CD_Produto\n42;009\nbroken\n")
+    aliases = {"Registro_ANS": "registro_operadora", "CD_Produto": "cd_plano"}
+    headers.write_text(json.dumps({"produtos": aliases}))
+    layout = ["--file", "produtos=produtos_operadoras.csv", "--headers", str(headers)]
+    command = ["refresh", "--warehouse", warehouse.root, "--files", str(folder), *layout]
+
+    def versions_after_a_run():
+        assert main([*command, "--run-id", "2026/07", *SMALL_MARKET], spark) == 0
+        return [warehouse.table(spec).version for spec in SOURCED_TABLES]
+
+    assert versions_after_a_run() == versions_after_a_run()
+    assert tuples(warehouse.star().plans, "cd_produto") == [("009",)]
+    assert warehouse.table(menus.TABLES["staging_produtos"]).quarantined().count() == 1
+
+
+def test_a_refresh_leaves_views_for_later_sessions(spark, loaded):
+    reader = spark.newSession()
+    for statement in max(Path(loaded[1], "views").glob("*.sql")).read_text().split(";\n")[:-1]:
+        reader.sql(statement)
+    shares = reader.sql("SELECT registro_ans, market_share_pct FROM vw_market_share")
+    assert tuples(shares) == [("000007", 25), ("000042", 75)]
+
+
+def test_looking_up_an_insurer(loaded, result):
+    rows = result("lookup", "7", *loaded)
+    assert tuples(rows, "registro_ans", "qtd_beneficiarios") == [("000007", 10)]
+
+
+def test_upkeep_finds_no_unused_fact_files_after_one_load(spark, loaded, result):
+    assert main(["compact", *loaded, "--take-in"], spark) == 0
+    assert main(["views", *loaded], spark) == 0
+    assert result("unused", *loaded).where("table_name LIKE 'fact%'").isEmpty()
+
+
 def test_profiling_one_source(files, result):
     report = result("profile", "charset_report", "--files", files, "--source", "financeiro")
     assert tuples(report, "file_name", "detected_charset") == [("1T2026.csv", "ISO-8859-1")]

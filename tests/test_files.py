@@ -106,6 +106,38 @@ def test_a_missing_source_fails_the_extraction(spark, tmp_path, catalogue_lines,
         read_lines(spark, str(tmp_path / "delivery"), LOADED_AT)
 
 
+def test_archives_are_ignored_and_an_ambiguous_name_fails(catalogue_lines):
+    lines = catalogue_lines({"produtos.csv": [HEADER], "produtos.zip": [b"PK"]})
+    assert tuples(lines, "file_name") == [("produtos.csv",)]
+    with pytest.raises(SourceError, match="produtos_operadoras.csv is ambiguous"):
+        catalogue_lines({"produtos_operadoras.csv": [HEADER]})
+
+
+def test_only_named_files_are_read_and_each_once(spark, tmp_path):
+    def read(*named):
+        return read_lines(spark, str(tmp_path), LOADED_AT, [CATALOGUE], UTF_8, named)
+
+    for name in ("produtos.csv", "produtos_operadoras.dat"):
+        (tmp_path / name).write_bytes(HEADER)
+    own = (CATALOGUE, "produtos_operadoras.dat")
+    assert tuples(read(own, own), "file_name", "line_no") == [("produtos_operadoras.dat", 1)]
+    with pytest.raises(SourceError, match="ambiguous"):
+        read(own, (BALANCES, "produtos_operadoras.dat"))
+    with pytest.raises(SourceError, match="no file absent.csv"):
+        read(own, (CATALOGUE, "absent.csv"))
+
+
+def test_a_header_is_judged_after_mapping(catalogue_lines):
+    renamed, repeating = b"Registro_ANS;CD_Produto", HEADER + b";CD_Produto"
+    headers = {"produtos_1.csv": renamed, "produtos_2.csv": repeating}
+    lines = catalogue_lines({name: [header] for name, header in headers.items()})
+    header_map = {CATALOGUE: {"Registro_ANS": "registro_operadora", "cd_produto": "CD_PLANO"}}
+    assert tuples(parse_headers(lines, header_map), "file_name", "header_fault") == [
+        ("produtos_1.csv", None),
+        ("produtos_2.csv", "header repeats a column"),
+    ]
+
+
 def test_types_come_from_the_sample_and_damage_from_the_whole_file(catalogue_lines):
     header = b"REGISTRO_OPERADORA;CD_PLANO;DAY;LATE"
     sample = [b"007;1;2024-02-29;", b"not a record", b"0;1.5;;"]
