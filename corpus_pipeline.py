@@ -1,7 +1,7 @@
 """From raw documents to training tokens: filter, deduplicate, decontaminate and encode.
 
 Each stage takes `(spark, docs, sf_dir)` and works on all that the one before kept. The first four
-return some of their input rows with all columns unchanged, null or not. A null text counts as empty,
+return some of their input rows with all columns unchanged, null or not. A null text is empty,
 and no rows give no rows. `starmart.llm.queries` describes the data folder.
 """
 
