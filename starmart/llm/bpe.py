@@ -49,7 +49,11 @@ def decode(tokens: DataFrame, vocabulary: Vocabulary, readable: bool = False) ->
 
     def start() -> Describe:
         decoder = Decoder(vocabulary, readable)
-        return lambda chunk: {"decoded": [_decode_ids(decoder, i) for i in chunk["text"].to_pylist()]}
+
+        def describe(chunk: pa.RecordBatch) -> Columns:
+            return {"decoded": [_decode_ids(decoder, ids) for ids in chunk["text"].to_pylist()]}
+
+        return describe
 
     packed = tokens.select("doc_id", F.coalesce("token_ids", F.lit(b"")).alias("text"))
     return describe_texts_with(packed, start, "decoded string")

@@ -24,7 +24,7 @@ def map_chunks(
     schema: T.StructType | str,
     chunk_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
-    """Run `task` on each partition. A chunk holds `chunk_bytes` of `text` and at most one text more."""
+    """Run `task` on each partition, in chunks of `chunk_bytes` of `text` and one text more."""
     struct = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(struct)
 

@@ -80,7 +80,7 @@ def find_leaks(
 def contamination_report(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     """`doc_id`, `contaminated` and `quotes` of every row.
 
-    A quote has an `item_id`, the `start` and `end` around all its matches, and their fewest `edits`.
+    A quote has an `item_id`, the `start` and `end` around its matches, and their fewest `edits`.
     """
     quotes = leaks.groupBy("row_key", "item_id").agg(
         F.min("start").alias("start"), F.max("end").alias("end"), F.min("edits").alias("edits")
@@ -169,7 +169,9 @@ def _search(
                 }
 
     schema = f"row_key {texts.schema['row_key'].dataType.simpleString()}, {_LEAK}"
-    return map_chunks(texts, scan, schema) if len(sought) else texts.sparkSession.createDataFrame([], schema)
+    if not len(sought):
+        return texts.sparkSession.createDataFrame([], schema)
+    return map_chunks(texts, scan, schema)
 
 
 def _best_matches(texts: list[str], index: PassageIndex, folding: _Folding) -> list[tuple]:

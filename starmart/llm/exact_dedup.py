@@ -26,7 +26,7 @@ _MAX_HOT_VALUES = 4096
 
 def normalized(text: Column) -> Column:
     """The UTF-8 bytes of a text, with one space for each run of ASCII white space."""
-    return F.regexp_replace(text, r"[\x09-\x0D ](?:[\x09-\x0D ]++|(?<! ))", " ").cast("binary")
+    return F.regexp_replace(text, r"\s+", " ").cast("binary")
 
 
 def identities(docs: DataFrame, block_bytes: int = 1024) -> DataFrame:

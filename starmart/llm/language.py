@@ -57,7 +57,8 @@ class LanguageModel:
         cells = (pc.binary_length(words).to_numpy() + 1) * len(self.languages)
         for part in slices_by_weight(cells, _LATTICE_CELLS):
             lattice = Lattice(self.trie, words[part])
-            scores[part] = lattice.log_likelihoods(self.log_probabilities.take(lattice.pieces, axis=0))
+            weights = self.log_probabilities.take(lattice.pieces, axis=0)
+            scores[part] = lattice.log_likelihoods(weights)
         return scores
 
     def _classify(self, chunk: pa.RecordBatch) -> Columns:
@@ -66,7 +67,8 @@ class LanguageModel:
         words = Words(pc.utf8_lower(chunk["text"]), _LETTER_RUNS)
         distinct, owners = words.strings().dictionary_encode(), words.owners()
         numbers, scores = distinct.indices.to_numpy(), self.score_words(distinct.dictionary)
-        totals = np.array([np.bincount(owners, one[numbers], len(chunk)) for one in scores.T.copy()])
+        by_language = np.ascontiguousarray(scores.T)
+        totals = np.array([np.bincount(owners, own[numbers], len(chunk)) for own in by_language])
         posterior = 1 / np.exp(totals - totals.max(axis=0)).sum(axis=0)
         best = pa.array(self.languages).take(totals.argmax(axis=0))
         has_letter = pc.match_substring_regex(chunk["text"], r"\p{L}")
@@ -126,5 +128,6 @@ def _count_words(chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for chunk in chunks:
         for lang in chunk["lang"].unique():
             texts = chunk["text"].filter(pc.equal(chunk["lang"], lang))
-            words, counts = Words(pc.utf8_lower(texts), _LETTER_RUNS).strings().value_counts().flatten()
+            uses = Words(pc.utf8_lower(texts), _LETTER_RUNS).strings()
+            words, counts = uses.value_counts().flatten()
             yield {"lang": pa.repeat(lang, len(words)), "text": words, "n": counts}

@@ -105,7 +105,9 @@ def _outside_largest_tree(trees: DataFrame) -> DataFrame:
     return trees.join(largest, ["group", "parent"], "left_anti")
 
 
-def _forests(rows: DataFrame, keys: list[str], prepare: Callable[[pa.Table], PairTest]) -> DataFrame:
+def _forests(
+    rows: DataFrame, keys: list[str], prepare: Callable[[pa.Table], PairTest]
+) -> DataFrame:
     """The root of each member within its block: a pivot, if it is connected to any."""
 
     def span(block: pa.Table) -> pa.Table:

@@ -13,6 +13,7 @@ import hashlib
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import pairwise
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -32,20 +33,27 @@ _BLOCK_MEMBERS = 256
 _BLOCK_TEXT_BYTES = 4 << 20
 # Linked documents share many buckets, so each can stay away from this many crowded ones.
 _SKIPPED_BUCKETS = 4
+_MAX_BAND_REGISTERS = 16
+_MISS_RATE = 1e-6
 # How many standard errors an estimate may lie below the threshold and still be verified.
 _MARGIN = 6
 
 
 @dataclass(frozen=True)
 class Similarity:
-    """When two documents are linked, and how many registers make a band.
-
-    Bands of four suit thresholds from 0.75. Take three from 0.65, and two from 0.45.
-    """
+    """When two documents are linked: by the Jaccard similarity of their sets of shingles."""
 
     threshold: float = 0.75
     shingle_words: int = 5
-    band_registers: int = 4
+
+    def band_registers(self) -> int:
+        """The widest band at which a pair on the threshold all but surely meets in a bucket."""
+        for width in range(_MAX_BAND_REGISTERS, 0, -1):
+            bands, p = REGISTERS // width, self.threshold**width
+            too_few = range(_SKIPPED_BUCKETS + 1)
+            if sum(comb(bands, n) * p**n * (1 - p) ** (bands - n) for n in too_few) <= _MISS_RATE:
+                return width
+        raise ValueError(f"{REGISTERS} registers are too few for a threshold of {self.threshold}")
 
     def shingle_sets(self, texts: pa.Array) -> list[np.ndarray]:
         """The sorted distinct shingles of each text. A shorter text is one shingle, or none."""
@@ -53,7 +61,7 @@ class Similarity:
         lengths = np.minimum(words.counts, self.shingle_words)
         counts = np.where(lengths > 0, words.counts - lengths + 1, 0)
         row, start = spread(counts)
-        shingles = run_hashes(words.hashes(), words.bounds[row] + start, lengths[row])
+        shingles = run_hashes(words.hashes, words.bounds[row] + start, lengths[row])
         bounds = np.append(0, np.cumsum(counts)).tolist()
         return [_sorted_distinct(shingles[first:last]) for first, last in pairwise(bounds)]
 
@@ -119,7 +127,7 @@ def find_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
     nodes = materialize(_distinct_sets(sketched), "sets")
 
     sketches = nodes.select("node", "n_shingles", "registers", F.lit(1).alias("weight"))
-    candidates = _buckets(nodes, similarity.band_registers).join(sketches, "node")
+    candidates = _buckets(nodes, similarity.band_registers()).join(sketches, "node")
     plausible = link_within_groups(candidates, similarity.sketch_test, _BLOCK_MEMBERS)
     clusters = connected_components(plausible).withColumnRenamed("component", "group")
 
@@ -157,7 +165,7 @@ def _sorted_distinct(values: np.ndarray) -> np.ndarray:
 
 
 def _distinct_sets(sketched: DataFrame) -> DataFrame:
-    """The first document of each non-empty set, as a `node`. The numbers hold once they are saved."""
+    """The first document of each non-empty set, as a `node`. Its number holds once it is saved."""
     first = F.min(F.struct("row_key", "n_shingles", "registers")).alias("first")
     sets = sketched.where("n_shingles > 0").groupBy("digest").agg(first)
     return sets.select(F.monotonically_increasing_id().alias("node"), "digest", "first.*")
@@ -180,9 +188,11 @@ def _buckets(nodes: DataFrame, band_registers: int) -> DataFrame:
     )
     is_crowded = F.col("size") > _BLOCK_MEMBERS
     likeness = F.when(is_crowded, F.col("group")).otherwise(F.col("membership"))
-    distinct = counted.where("size > 1").groupBy("size", likeness).agg(F.min("group").alias("group"))
+    alike = counted.where("size > 1").groupBy("size", likeness)
+    distinct = alike.agg(F.min("group").alias("group"))
     shared = materialize(distinct.select("group", "size"), "buckets")
 
     crowding = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("size"), "group"))
     ranked = bands.join(shared, "group").withColumn("crowding", crowding)
-    return ranked.where(~is_crowded | (F.col("crowding") > _SKIPPED_BUCKETS)).select("group", "node")
+    visited = ranked.where(~is_crowded | (F.col("crowding") > _SKIPPED_BUCKETS))
+    return visited.select("group", "node")

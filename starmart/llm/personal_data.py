@@ -57,7 +57,7 @@ def find_spans(docs: DataFrame, min_confidence: float = 0.7, iterations: int = 3
 
 
 def spans_by_document(docs: DataFrame, spans: DataFrame) -> DataFrame:
-    """`doc_id` and `spans` of every row, ordered as `KINDS` and then by start; empty without any."""
+    """`doc_id` and `spans` of every row, ordered as `KINDS` and then by start; empty if none."""
     order = F.array_position(F.lit(list(KINDS)), F.col("kind")).alias("order")
     span = F.struct(order, "start", "end", "kind", "confidence", "is_seed")
     gathered = spans.groupBy("row_key").agg(F.sort_array(F.collect_list(span)).alias("spans"))

@@ -165,7 +165,7 @@ def _ngrams(texts: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     together they mark stuffed text.
     """
     words = Words(texts, _WORDS_AND_PUNCTUATION)
-    unigrams, owners = words.hashes(), words.owners()
+    unigrams, owners = words.hashes, words.owners()
     first, second = unigrams[:-1], unigrams[1:]
     bigrams = mix(first * GOLDEN_GAMMA + second) * (first != second)
     inside = owners[:-1] == owners[1:]

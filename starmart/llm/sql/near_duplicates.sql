@@ -3,7 +3,9 @@ WITH RECURSIVE split AS (
     SELECT
         doc_id,
         regexp_extract_all(
-            translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            translate(
+                coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'
+            ),
             '[^\x20\x09-\x0D]+'
         ) AS words
     FROM documents
@@ -14,7 +16,9 @@ words AS (
 shingles AS (
     SELECT DISTINCT doc_id, string_agg(word, ' ') OVER next_five AS shingle
     FROM words
-    WINDOW next_five AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
+    WINDOW next_five AS (
+        PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING
+    )
     QUALIFY place = 0 OR count(*) OVER next_five = 5
 ),
 sizes AS (

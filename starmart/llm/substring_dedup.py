@@ -92,7 +92,7 @@ class Anchoring:
             row, start = spread(np.where(words.counts < self.window, 0, words.counts - length + 1))
             chosen = is_covered[start % self.period]
             row, start = row[chosen], start[chosen]
-            keys = run_hashes(words.hashes(), words.bounds[row] + start, length)
+            keys = run_hashes(words.hashes, words.bounds[row] + start, length)
             is_first = _is_least(keys, np.arange(len(keys)))
             repeats = np.isin(keys, keys[~is_first])
             yield _occurrences(chunk, row, start, keys, is_first) | {"settled": repeats}
@@ -105,7 +105,7 @@ class Anchoring:
             lowest = words.bounds[row] + np.maximum(anchor - self.period + 1, 0)
             highest = words.bounds[row] + np.minimum(anchor, words.counts[row] - self.window)
             places = np.flatnonzero(covered(lowest, highest + 1, len(words)))
-            row, hashes = words.owners()[places], words.hashes()
+            row, hashes = words.owners()[places], words.hashes
             keys = run_hashes(hashes, places, self.window)
             checks = run_hashes(hashes, places, self.window, MIX_MULTIPLIERS[0]).astype(np.int32)
             is_first = _is_least(keys, chunk["rank"].to_numpy()[row])

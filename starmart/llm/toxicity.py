@@ -87,7 +87,9 @@ def fit_toxicity(
     if totals[0].all() and (overall - totals[0]).all():
         for_trees, for_calibration = for_trees.where("fold > 0"), for_calibration.where("fold = 0")
 
-    boosting = GBTClassifier(maxIter=n_trees, maxDepth=depth, maxBins=128, minInstancesPerNode=2, seed=0)
+    boosting = GBTClassifier(
+        maxIter=n_trees, maxDepth=depth, maxBins=128, minInstancesPerNode=2, seed=0
+    )
     trees = boosting.fit(for_trees)
     isotonic = IsotonicRegression(featuresCol="probability", featureIndex=1, predictionCol="score")
     calibration = isotonic.fit(trees.transform(for_calibration))

@@ -116,15 +116,15 @@ def count_terms(chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         words = _Spellings(chunk["text"])
         present = pa.table({"row": words.owners, "number": words.numbers})
         present = present.group_by(["row", "number"], use_threads=False).aggregate([])
-        cells = chunk["cell"].take(present["row"])
+        present = present.append_column("cell", chunk["cell"].take(present["row"]))
         mark, nothing = (pa.scalar(text, pa.large_string()) for text in (_STEM_MARK, ""))
         stems = [pc.binary_join_element_wise(stem, mark, nothing) for stem in words.stems()]
         for terms in [words.plain, *stems]:
-            uses = pa.table([terms.take(present["number"]), cells, present["row"]], ["term", "cell", "row"])
+            uses = present.append_column("term", terms.take(present["number"]))
             grouped = uses.drop_null().group_by(["term", "cell"], use_threads=False)
             counted = grouped.aggregate([("row", "count_distinct")])
             for batch in counted.to_batches():
-                yield {"term": batch["term"], "cell": batch["cell"], "n": batch["row_count_distinct"]}
+                yield dict(zip(["term", "cell", "n"], batch.columns, strict=True))
 
 
 class _Spellings:
@@ -142,9 +142,9 @@ class _Spellings:
 
     def stems(self) -> list[pa.Array]:
         """The beginnings of each spelling, by length; null where it is shorter."""
-        lengths = pc.utf8_length(self.plain)
+        lengths = pc.utf8_length(self.plain).to_numpy()
         return [
-            pc.if_else(pc.greater_equal(lengths, n), pc.utf8_slice_codeunits(self.plain, 0, n), None)
+            pc.if_else(lengths >= n, pc.utf8_slice_codeunits(self.plain, 0, n), None)
             for n in _STEM_LENGTHS
         ]
 

@@ -15,7 +15,9 @@ WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 # Token spellings show these bytes as themselves, and the others in order from U+0100.
 _VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _HIDDEN_BYTES = sorted(set(range(256)) - set(_VISIBLE_BYTES))
-_BYTE_OF = {chr(b): b for b in _VISIBLE_BYTES} | {chr(256 + n): b for n, b in enumerate(_HIDDEN_BYTES)}
+_BYTE_OF = {chr(byte): byte for byte in _VISIBLE_BYTES} | {
+    chr(code): byte for code, byte in enumerate(_HIDDEN_BYTES, start=0x100)
+}
 
 _COMPOSE = {"type": "NFC"}
 _SQUEEZE = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
@@ -82,7 +84,7 @@ class Vocabulary:
         )
 
     def merge(self, data: bytes, ends_word: bool = True) -> list[int]:
-        """The tokens of a short, non-empty byte string: the best-ranked pair first, leftmost first."""
+        """The tokens of a short, non-empty byte string. Pairs merge by rank, leftmost first."""
         ids = [self.byte_ids[byte] for byte in data]
         if ends_word:
             ids[-1] = self.last_byte_ids[data[-1]]

@@ -1,5 +1,7 @@
 """Splitting a chunk of texts into words, and hashing words and runs of words, with NumPy."""
 
+from functools import cached_property
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -71,6 +73,7 @@ class Words:
         buffers = [None, pa.py_buffer(offsets), pa.py_buffer(content)]
         return pa.Array.from_buffers(pa.large_string(), len(self), buffers)
 
+    @cached_property
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word, which is read eight bytes at a time."""
         limbs = np.ndarray(len(self._bytes) - _LIMB + 1, "<u8", self._bytes, strides=1)
