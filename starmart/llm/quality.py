@@ -66,7 +66,7 @@ class Resample:
 
     def verdicts(self) -> DataFrame:
         """`doc_id`, `log_weight`, `gumbel_key` and `kept` of each document that was drawn from."""
-        return self.scores.withColumn("kept", F.col("gumbel_key") >= self.cutoff)
+        return self.scores.withColumn("kept", (F.col("gumbel_key") >= self.cutoff).eqNullSafe(True))
 
     def keep(self, docs: DataFrame) -> DataFrame:
         """The drawn documents. Weighing them again is cheaper than shuffling them for a join."""
@@ -78,7 +78,8 @@ def resample(docs: DataFrame, model: ImportanceModel, size: int, seed: int = 0)
     """Draw `size` documents, or all if there are fewer.
 
     The noise is a hash of id, text and seed, so a task that runs again draws the same. Rows that
-    repeat both id and text tie, and a tie at the cutoff is kept whole.
+    repeat both id and text tie, and a tie at the cutoff is kept whole. A null or blank text has no
+    key and is never drawn.
     """
     scores = _scores(docs, model, seed)
     return Resample(model, seed, kth_largest(scores, "gumbel_key", size), scores)
@@ -92,7 +93,7 @@ def resample_by_labels(
     The target is the documents labelled 1, up to `max_target_docs` of them. The sample takes the
     same share of the corpus as good labels have among all labels. That share is an estimate, so
     the sample is never smaller than the number of documents that the target model explains better
-    than the raw one. Without labels everything is kept, and with only bad ones nothing.
+    than the raw one. Without labels all but blank texts stay, and with only bad ones none do.
     """
     rated = labels_of(labels, "quality")
     target = labelled_sample(docs, rated.where("label = 1"), max_target_docs)
@@ -105,12 +106,13 @@ def resample_by_labels(
 
 
 def kth_largest(rows: DataFrame, column: str, k: int) -> float:
-    """The exact k-th largest value, without a global sort; infinite if k is out of range.
+    """The exact k-th largest non-null value, without a global sort; infinite if k is out of range.
 
     Approximate quantiles bracket the answer and exact counts confirm the bracket. Each pass leaves
     about one row in two thousand.
     """
-    value, remaining = F.col(column), rows.count()
+    value = F.col(column)
+    remaining = rows.where(value.isNotNull()).count()
     if not 1 <= k <= remaining:
         return np.inf if k < 1 else -np.inf
     while True:
@@ -133,9 +135,10 @@ def _scores(docs: DataFrame, model: ImportanceModel, seed: int) -> DataFrame:
 
 
 def _gumbel_noise(seed: int) -> Column:
+    """Null for a blank text, which has no evidence for it and must not displace another."""
     bits = F.xxhash64(F.col("doc_id").cast("long"), text_or_empty(), F.lit(seed))
     uniform = (F.shiftrightunsigned(bits, 12) + 0.5) / float(1 << 52)
-    return -F.log(-F.log(uniform))
+    return F.when(text_or_empty().rlike(r"\S"), -F.log(-F.log(uniform)))
 
 
 def _bucket_counts(docs: DataFrame, buckets: int) -> np.ndarray:
