@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.llm.bloom import BloomFilter, join_sparse
 from starmart.session import materialize
 
 
 def text_or_empty(text: Column | str = "text") -> Column:
-    """The text as operators see it: empty for null, and with U+FFFD for bytes that are not UTF-8."""
+    """The text as operators see it: empty for null, with U+FFFD for bytes that are not UTF-8."""
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))
 
 
@@ -31,13 +32,11 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
 
 
 def without_rows(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The documents whose `row_key` is not listed.
-
-    The list is saved first, so that Spark goes by its real size when it chooses between
-    broadcasting the list and shuffling the texts.
-    """
-    listed = materialize(unwanted.select("row_key").distinct(), "unwanted")
-    return docs.join(listed, row_key(docs) == listed["row_key"], "left_anti")
+    """The documents whose `row_key` is not in a saved table. Only doubtful ones are shuffled."""
+    listed, key = unwanted.select("row_key"), row_key(docs)
+    bloom = BloomFilter(listed, "row_key")
+    cleared = bloom.maybe_listed(docs, key).join(listed, key == listed["row_key"], "left_anti")
+    return bloom.surely_unlisted(docs, key).union(cleared)
 
 
 def keep_once(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
@@ -49,7 +48,7 @@ def keep_once(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     if repeated.isEmpty():
         return single
     packed = docs.select(row_key(docs).alias("row_key"), F.struct("*").alias("row"))
-    once = packed.join(repeated, "row_key", "left_semi").dropDuplicates(["row_key"])
+    once = join_sparse(packed, repeated, "row_key").dropDuplicates(["row_key"])
     return single.union(once.select("row.*"))
 
 
