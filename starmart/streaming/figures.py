@@ -1,8 +1,7 @@
 """Streams that keep headline figures current in small result tables.
 
-Sums live in Spark's state store without a watermark, because a late row must still count in its
-period. The state has one entry per insurer and group, however many source rows arrive. Insurers are
-matched after summing, where none of them can be a hot key.
+There are no watermarks, because a late row must still count in its period. Insurers are matched
+after summing, where none of them can be a hot key.
 """
 
 from pyspark.sql import DataFrame
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from starmart.config import DEFAULT_FOCUS, Focus
+from starmart.config import DEFAULT_FOCUS, DateRange, Focus
 from starmart.functions import measures
 from starmart.functions.accounts import ACCOUNT_RULES, Rules
 from starmart.functions.ratios import rounded_percent
@@ -55,25 +54,46 @@ LIVE_LOSS_RATIO = TableSpec(
 def track_market_share(
     raw: DataFrame, settings: StreamSettings, warehouse: Warehouse, focus: Focus = DEFAULT_FOCUS
 ) -> StreamingQuery:
-    """Keep `live_market_share` at the focus insurer's share of each month and state so far."""
-    keys = list(LIVE_MARKET_SHARE.natural_key)
-    rows = loadable(clean(raw, HEAD_COUNTS), MEMBERS, settings.calendar)
-    sums = rows.groupBy(*keys, "registro_ans").agg(
-        F.count("*").alias("row_count"), measures.total_members().alias("qtd_beneficiarios")
-    )
+    """Keep `live_market_share` at the focus insurer's share of each month and state so far.
+
+    Each batch's totals are added to the saved ones, so the small table is all the state there is
+    and a batch costs only its own rows. A stream with a new checkpoint starts from nothing.
+    """
+    keys, counts = list(LIVE_MARKET_SHARE.natural_key), ("row_count", "total_vidas", "vidas_foco")
+    share = rounded_percent(F.col("vidas_foco"), F.col("total_vidas"))
 
     def write(batch: DataFrame, load: Load) -> None:
-        known = batch.join(warehouse.star().insurers, "registro_ans", "left_semi")
-        markets = known.groupBy(keys).agg(
+        table = warehouse.table(LIVE_MARKET_SHARE)
+        if table.has_loaded(load.batch_id):
+            return
+        totals = market_totals(batch, warehouse.star().insurers, focus, load.calendar)
+        if load.batch_id.batch != "0":
+            totals = totals.unionByName(table.read().select(*keys, *counts))
+        summed = totals.groupBy(keys).agg(*(F.sum(name).alias(name) for name in counts))
+        loads.overwrite(table, summed.withColumn("market_share_pct", share), load.batch_id)
+
+    return start(raw, write, settings)
+
+
+def market_totals(
+    raw: DataFrame, insurers: DataFrame, focus: Focus, calendar: DateRange
+) -> DataFrame:
+    """Rows, members and focus members by month and state, of the head counts that would load."""
+    keys = list(LIVE_MARKET_SHARE.natural_key)
+    sums = (
+        loadable(clean(raw, HEAD_COUNTS), MEMBERS, calendar)
+        .groupBy(*keys, "registro_ans")
+        .agg(F.count("*").alias("row_count"), measures.total_members().alias("qtd_beneficiarios"))
+    )
+    return (
+        sums.join(insurers, "registro_ans", "left_semi")
+        .groupBy(keys)
+        .agg(
             F.sum("row_count").alias("row_count"),
             measures.total_members().alias("total_vidas"),
             F.zeroifnull(measures.focus_members(focus)).alias("vidas_foco"),
         )
-        share = rounded_percent(F.col("vidas_foco"), F.col("total_vidas"))
-        shares = markets.withColumn("market_share_pct", share)
-        loads.overwrite(warehouse.table(LIVE_MARKET_SHARE), shares, load.batch_id)
-
-    return start(sums, write, settings, "complete")
+    )
 
 
 def track_loss_ratio(
@@ -81,8 +101,8 @@ def track_loss_ratio(
 ) -> StreamingQuery:
     """Keep `live_loss_ratio` at each insurer's ratio per quarter so far.
 
-    A batch carries the new totals of the insurers it touched, and only their quarters are
-    rewritten.
+    The sums live in Spark's state store. A batch carries the new totals of the insurers it touched,
+    and only their quarters are rewritten.
     """
     keys = list(LIVE_LOSS_RATIO.natural_key)
     rows = loadable(clean_ledger(raw, rules), LEDGER, settings.calendar)

@@ -155,8 +155,10 @@ class Table:
         if not addresses:
             return Folders(), self.folders
         chosen = set(map(self._name_of, addresses))
-        others = set(map(self._name_of, self.read().inputFiles())) - chosen
-        own, rest = ({path: [] for path in sorted(paths)} for paths in (chosen, others))
+        current = set(map(self._name_of, self.read().inputFiles()))
+        if not chosen <= current:
+            raise ValueError(f"{self.spec.name} has no file {min(chosen - current)}")
+        own, rest = ({path: [] for path in sorted(paths)} for paths in (chosen, current - chosen))
         return Folders(mixed=own), replace(self.folders, mixed=rest)
 
     def extent(self, path: str) -> tuple[int, int]:

@@ -1,5 +1,7 @@
 """Every job with a fixed result against its SQL definition."""
 
+from collections import defaultdict
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from starmart.jobs.catalogue import JOBS
 from starmart.jobs.definitions import definition, definition_names
 from starmart.jobs.inputs import stored
 from starmart.schema import INSURERS, LEDGER, MEMBERS, PLANS
-from tests.support import assert_same_rows, run_sql, sample_folder
+from tests.support import assert_same_rows, run_sql, sample_folder, tuples
 
 # Loads that give out new surrogate keys: their table, and the SQL that states all but those keys.
 KEYED_LOADS = {
@@ -65,3 +67,39 @@ def test_on_awkward_rows_with_nothing_broadcast(spark, awkward_folder, no_broadc
 @pytest.mark.parametrize("name", SENSITIVE_TO_EMPTY_INPUT)
 def test_on_empty_tables(spark, empty_folder, name):
     check_job(spark, name, empty_folder)
+
+
+def test_saved_views_show_the_reports_before_and_after_a_refresh(spark, awkward_folder):
+    def totals(report, period, amount, percentage):
+        periods = defaultdict(list)
+        for row in run_sql(definition(report), awkward_folder).to_pylist():
+            periods[row["ano"], row[period]].append(row)
+        for key, rows in sorted(periods.items()):
+            known = [row[percentage] for row in rows if row[percentage] is not None]
+            sums = sum(row[amount] for row in rows), sum(known) if known else None
+            yield *key, len(rows), len({row["registro_ans"] for row in rows}), *sums
+
+    found = defaultdict(list)
+    for moment, view, *figures in tuples(JOBS["views_across_sessions"](spark, awkward_folder)):
+        found[moment, view].append(tuple(figures))
+    ratios = ("trimestre", "receita_eventos", "sinistralidade_pct")
+    shares = ("mes", "total_vidas", "market_share_pct")
+    assert found["before", "vw_sinistralidade"] == list(totals("loss_ratio", *ratios))
+    assert found["before", "vw_market_share"] == list(totals("market_share", *shares))
+    assert found["after", "vw_market_share"] == list(totals("market_share_after_refresh", *shares))
+    assert found["after", "vw_sinistralidade"] not in ([], found["before", "vw_sinistralidade"])
+
+
+def test_a_lookup_returns_all_stored_rows_of_its_insurers(spark, awkward_folder):
+    star = stored(spark, awkward_folder)
+    numbers = dict(tuples(star.insurers, "sk_operadora", "registro_ans"))
+    asked = {"084217", min(numbers.values())}
+    found = JOBS["insurer_lookup"](spark, awkward_folder)
+    expected = [
+        (fact.name, row[0], numbers[row.sk_operadora], *map(row.asDict().get, found.columns[3:]))
+        for fact in (MEMBERS, LEDGER)
+        for row in star.table(fact).collect()
+        if numbers.get(row.sk_operadora) in asked
+    ]
+    assert expected
+    assert tuples(found) == sorted(expected)

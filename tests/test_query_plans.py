@@ -1,14 +1,18 @@
 """The properties of query plans on which speed at scale depends."""
 
 import re
+from itertools import takewhile
 
 import pytest
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter
 
+from starmart.config import DEFAULT_CALENDAR, DEFAULT_FOCUS
 from starmart.jobs.catalogue import JOBS
 from starmart.jobs.dashboards import FINANCE_PAGE
-from starmart.jobs.inputs import stored
+from starmart.jobs.inputs import raw, stored
 from starmart.plans.dashboards import finance_kpis
+from starmart.sources.layouts import HEAD_COUNTS
+from starmart.streaming.figures import market_totals
 from tests.support import final_plan, sample_folder
 
 # The JVM only ever interprets a method of more bytes than this.
@@ -44,6 +48,11 @@ def operators_above(plan: str, scan: str) -> list[str]:
     return path
 
 
+def before_first_exchange(rows: DataFrame, scan: str) -> list[str]:
+    path = operators_above(final_plan(rows), scan)
+    return list(takewhile(lambda line: not line.startswith("Exchange"), path))
+
+
 def test_filters_and_projections_reach_the_scan(queries_of):
     (page,) = queries_of("finance_page_sliced")
     scan = next(line for line in final_plan(page).splitlines() if "stored_ledger" in line)
@@ -109,16 +118,14 @@ def test_cleaning_stays_small_enough_for_the_jit_compiler(spark, configure, quer
 
 @pytest.mark.parametrize("name", ["finance_page_sliced", "market_page_sliced"])
 def test_sliced_pages_sum_the_fact_before_its_first_exchange(queries_of, no_broadcast, name):
-    path = operators_above(final_plan(queries_of(name)[-1]), "stored_(members|ledger)")
-    exchange = next(n for n, line in enumerate(path) if line.startswith("Exchange"))
-    assert "partial_sum" in path[exchange - 1]
+    path = before_first_exchange(queries_of(name)[-1], "stored_(members|ledger)")
+    assert "partial_sum" in path[-1]
 
 
 def test_a_narrow_slicer_on_a_large_dimension_is_broadcast(queries_of, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "6000"})
-    path = operators_above(final_plan(queries_of("market_page_sliced")[-1]), "stored_members")
-    exchange = next(n for n, line in enumerate(path) if line.startswith("Exchange"))
-    assert any("BroadcastHashJoin [sk_produto" in line for line in path[:exchange])
+    path = before_first_exchange(queries_of("market_page_sliced")[-1], "stored_members")
+    assert any("BroadcastHashJoin [sk_produto" in line for line in path)
 
 
 def test_sliced_cards_push_their_insurer_to_the_scan(spark, configure, no_broadcast):
@@ -131,3 +138,10 @@ def test_sliced_cards_push_their_insurer_to_the_scan(spark, configure, no_broadc
 def test_member_rows_are_exchanged_once(queries_of, no_broadcast):
     path = operators_above(final_plan(queries_of("fact_members")[-1]), "nm_municipio")
     assert sum(line.startswith("Exchange") for line in path) == 1
+
+
+def test_streamed_head_counts_are_summed_before_their_first_exchange(spark, no_broadcast):
+    folder = sample_folder("sf0.01")
+    batch, insurers = raw(spark, folder, HEAD_COUNTS), stored(spark, folder).insurers
+    totals = market_totals(batch, insurers, DEFAULT_FOCUS, DEFAULT_CALENDAR)
+    assert "partial_sum" in before_first_exchange(totals, "raw_members")[-1]

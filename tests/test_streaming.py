@@ -2,7 +2,7 @@
 
 import os
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import UTC, date, datetime
 from pathlib import Path
 
@@ -131,13 +131,19 @@ def test_late_rows_still_move_the_market_share(feed):
     ]
 
 
-def test_market_share_sums_before_any_join_and_keeps_state_off_the_heap(feed, no_broadcast, capsys):
-    rows = [head_count("2026-01", "2", "1")]
-    query = feed.run(figures.track_market_share, HEAD_COUNTS.raw_schema, rows)
-    query.explain()
-    plan = capsys.readouterr().out
-    assert "Join" not in plan
-    assert "partial_sum" in plan.rpartition("Exchange")[2]
+def test_a_new_checkpoint_counts_the_market_afresh(feed):
+    job = (figures.track_market_share, HEAD_COUNTS.raw_schema)
+    feed.run(*job, [head_count("2026-01", "2", "1")])
+    (feed.folder / "again").mkdir()
+    again = replace(feed, folder=feed.folder / "again")
+    again.run(*job, [head_count("2026-01", "2", "5")])
+    again.crash_after_commit(*job, [head_count("2026-01", "2", "2")])
+    again.run(*job, [])
+    assert tuples(feed.warehouse.table(figures.LIVE_MARKET_SHARE).read(), "total_vidas") == [(7,)]
+
+
+def test_state_is_off_the_heap_in_a_session_that_does_not_ask_for_it(feed):
+    query = feed.run(loads.upsert_plans, CATALOGUE.raw_schema, [plan(1, "A", "first")])
     assert "rocksdbSstFileSize" in query.lastProgress["stateOperators"][0]["customMetrics"]
     assert feed.spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
