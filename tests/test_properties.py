@@ -13,6 +13,7 @@ from starmart.functions.parsing import parse_count, parse_date, parse_money, par
 from starmart.functions.text import insurer_key, state_code
 from starmart.schema import LEDGER
 from starmart.warehouse import loads
+from starmart.warehouse.maintenance import compact
 from starmart.warehouse.store import Warehouse
 from tests.support import LOADED_AT, frame, tuples
 
@@ -114,7 +115,7 @@ def test_any_history_of_loads_leaves_the_rows_of_the_model(spark, tmp_path_facto
             expected = [row for row in expected if row[1] not in tags]
         expected += [row for row in batch if row[1] != "too long"]
         turned_away += tags.count("too long")
-    loads.compact(table)
+    compact(table)
 
     stored = table.read()
     found = tuples(stored, "sk_operadora", "trimestre_ref", "sk_data")
