@@ -21,6 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.llm.bloom import join_sparse
 from starmart.llm.chunks import Columns, describe_texts
 from starmart.llm.corpus import keep_once, keyed_texts
 from starmart.llm.linking import PairTest, connected_components, link_within_groups
@@ -127,14 +128,15 @@ def find_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
     nodes = materialize(_distinct_sets(sketched), "sets")
 
     sketches = nodes.select("node", "n_shingles", "registers", F.lit(1).alias("weight"))
-    candidates = _buckets(nodes, similarity.band_registers()).join(sketches, "node")
+    bucketed = materialize(_buckets(nodes, similarity.band_registers()), "bucketed")
+    candidates = join_sparse(sketches, bucketed, "node")
     plausible = link_within_groups(candidates, similarity.sketch_test, _BLOCK_MEMBERS)
     clusters = connected_components(plausible).withColumnRenamed("component", "group")
 
     keys = nodes.select("node", "row_key", "digest")
     suspects = materialize(clusters.join(keys, "node"), "suspects")
     weight = F.greatest(F.octet_length("text"), F.lit(_BLOCK_TEXT_BYTES // _BLOCK_MEMBERS))
-    members = texts.join(suspects, "row_key").select("group", "node", "text").distinct()
+    members = join_sparse(texts, suspects, "row_key").select("group", "node", "text").distinct()
     weighed = members.withColumn("weight", weight)
     links = link_within_groups(weighed, similarity.exact_test, _BLOCK_TEXT_BYTES)
 
@@ -193,6 +195,6 @@ def _buckets(nodes: DataFrame, band_registers: int) -> DataFrame:
     shared = materialize(distinct.select("group", "size"), "buckets")
 
     crowding = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("size"), "group"))
-    ranked = bands.join(shared, "group").withColumn("crowding", crowding)
+    ranked = join_sparse(bands, shared, "group").withColumn("crowding", crowding)
     visited = ranked.where(~is_crowded | (F.col("crowding") > _SKIPPED_BUCKETS))
     return visited.select("group", "node")
