@@ -20,9 +20,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.llm.bloom import BloomFilter
 from starmart.llm.chunks import Columns, map_chunks
 from starmart.llm.corpus import texts_of
 from starmart.llm.words import MIX_MULTIPLIERS, Words, covered, mix, run_hashes, spread
+from starmart.session import materialize
 
 # Perfect difference sets, by period.
 DIFFERENCE_COVERS = {
@@ -57,15 +59,19 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
 
     anchors = map_chunks(texts, anchoring.anchors, _OCCURRENCE, _CHUNK_BYTES)
     is_shared = F.col("settled") | (F.count("*").over(Window.partitionBy("key")) > 1)
-    shared = _starts_by_document(anchors.withColumn("found", is_shared))
+    shared = materialize(_starts_by_document(anchors.withColumn("found", is_shared)), "anchors")
 
-    anchored = texts.join(shared, _DOCUMENT)
+    bloom = BloomFilter(shared, "rank")
+    suspects = bloom.maybe_listed(texts, F.col("rank"))
+    anchored = suspects.join(shared, _DOCUMENT)
     windows = map_chunks(anchored, anchoring.extend, f"{_OCCURRENCE}, check int", _CHUNK_BYTES)
     first = F.min("rank").over(Window.partitionBy("key", "check"))
     is_repeat = F.col("settled") | (F.col("rank") > first)
     repeats = _starts_by_document(windows.withColumn("found", is_repeat))
 
-    marked = texts.join(repeats, _DOCUMENT, "left")
+    marked = suspects.join(repeats, _DOCUMENT, "left").unionByName(
+        bloom.surely_unlisted(texts, F.col("rank")), allowMissingColumns=True
+    )
     return map_chunks(marked, anchoring.cut, "doc_id long, n_words long, n_removed long, text string")
 
 
