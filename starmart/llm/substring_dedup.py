@@ -7,12 +7,13 @@ at the covered positions: 6 in 31 for windows of 50 words. Each anchor that two
 extended to the windows around it, and only those are compared.
 
 Neither step pairs up documents. Both send hashes through one shuffle, and a chunk settles its own
-repeats first, so a passage that a third of the corpus shares gives its hash one document per chunk.
+repeats first, so a passage that a third of the corpus shares gives its hash one row per chunk.
 Windows are compared by 96 bits of hash.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -57,14 +58,14 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
         {"rank": F.coalesce("doc_id", F.lit(_LAST_RANK)), "variant": F.hash("text")}
     )
 
-    anchors = map_chunks(texts, anchoring.anchors, _OCCURRENCE, _CHUNK_BYTES)
+    anchors = _map_in_order(texts, anchoring.anchors, _OCCURRENCE)
     is_shared = F.col("settled") | (F.count("*").over(Window.partitionBy("key")) > 1)
     shared = materialize(_starts_by_document(anchors.withColumn("found", is_shared)), "anchors")
 
     bloom = BloomFilter(shared, "rank")
     suspects = bloom.maybe_listed(texts, F.col("rank"))
     anchored = suspects.join(shared, _DOCUMENT)
-    windows = map_chunks(anchored, anchoring.extend, f"{_OCCURRENCE}, check int", _CHUNK_BYTES)
+    windows = _map_in_order(anchored, anchoring.extend, f"{_OCCURRENCE}, check int")
     first = F.min("rank").over(Window.partitionBy("key", "check"))
     is_repeat = F.col("settled") | (F.col("rank") > first)
     repeats = _starts_by_document(windows.withColumn("found", is_repeat))
@@ -72,7 +73,8 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     marked = suspects.join(repeats, _DOCUMENT, "left").unionByName(
         bloom.surely_unlisted(texts, F.col("rank")), allowMissingColumns=True
     )
-    return map_chunks(marked, anchoring.cut, "doc_id long, n_words long, n_removed long, text string")
+    schema = "doc_id long, n_words long, n_removed long, text string"
+    return map_chunks(marked, anchoring.cut, schema)
 
 
 @dataclass(frozen=True)
@@ -90,40 +92,35 @@ class Anchoring:
         return cls(window, max(p for p in DIFFERENCE_COVERS if 3 * (window - p + 1) >= window))
 
     def anchors(self, chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        """Every anchor. It is `settled` if its chunk already shows that it repeats."""
-        is_covered = np.isin(np.arange(self.period), DIFFERENCE_COVERS[self.period])
-        length = self.window - self.period + 1
+        """Each text's distinct anchors; `settled` if another text of its chunk has one too."""
         for chunk in chunks:
-            words = Words(chunk["text"])
-            row, start = spread(np.where(words.counts < self.window, 0, words.counts - length + 1))
-            chosen = is_covered[start % self.period]
-            row, start = row[chosen], start[chosen]
-            keys = run_hashes(words.hashes, words.bounds[row] + start, length)
-            is_first = _is_least(keys, np.arange(len(keys)))
-            repeats = np.isin(keys, keys[~is_first])
-            yield _occurrences(chunk, row, start, keys, is_first) | {"settled": repeats}
+            runs = self._anchors_of(Words(chunk["text"])).distinct()
+            is_first = _is_least(runs.key, runs.row)
+            is_shared = np.isin(runs.key, runs.key[~is_first])
+            yield runs.occurrences(chunk, is_first) | {"settled": is_shared}
 
     def extend(self, chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        """Every window that holds a shared anchor; `settled` if its chunk has an earlier copy."""
+        """Each text's distinct windows around shared anchors; `settled` if known to repeat."""
         for chunk in chunks:
             words = Words(chunk["text"])
-            row, anchor = _listed(chunk["starts"])
-            lowest = words.bounds[row] + np.maximum(anchor - self.period + 1, 0)
-            highest = words.bounds[row] + np.minimum(anchor, words.counts[row] - self.window)
+            row, start, _ = self._anchors_of(words).like_listed(chunk["starts"], words)
+            lowest = words.bounds[row] + np.maximum(start - self.period + 1, 0)
+            highest = words.bounds[row] + np.minimum(start, words.counts[row] - self.window)
             places = np.flatnonzero(covered(lowest, highest + 1, len(words)))
-            row, hashes = words.owners()[places], words.hashes
-            keys = run_hashes(hashes, places, self.window)
-            checks = run_hashes(hashes, places, self.window, MIX_MULTIPLIERS[0]).astype(np.int32)
-            is_first = _is_least(keys, chunk["rank"].to_numpy()[row])
-            found = _occurrences(chunk, row, places - words.bounds[row], keys, is_first)
-            yield found | {"settled": ~is_first, "check": checks * is_first}
+            row = words.owners()[places]
+            runs = _Runs.of(words, row, places - words.bounds[row], self.window).distinct()
+            checks = run_hashes(words.hashes, runs.places(words), self.window, MIX_MULTIPLIERS[0])
+            is_first = _is_least(runs.key, chunk["rank"].to_numpy()[runs.row])
+            found = runs.occurrences(chunk, is_first)
+            yield found | {"settled": ~is_first, "check": checks.astype(np.int32) * is_first}
 
     def cut(self, chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        """The texts without the windows that start at the listed words."""
+        """The texts without any copy of the windows that start at the listed words."""
         for chunk in chunks:
-            words = Words(chunk["text"])
-            row, start = _listed(chunk["starts"])
-            places = words.bounds[row] + start
+            words, is_listed = Words(chunk["text"]), np.asarray(chunk["starts"].is_valid())
+            row, start = spread(np.where(is_listed, words.counts - self.window + 1, 0))
+            windows = _Runs.of(words, row, start, self.window)
+            places = windows.like_listed(chunk["starts"], words).places(words)
             stays = ~covered(places, places + self.window, len(words))
             bounds = np.append(0, np.cumsum(stays))[words.bounds]
             kept = pa.LargeListArray.from_arrays(bounds, words.strings().filter(stays))
@@ -134,35 +131,76 @@ class Anchoring:
                 "text": pc.binary_join(kept, pa.scalar(" ", pa.large_string())),
             }
 
+    def _anchors_of(self, words: Words) -> "_Runs":
+        is_covered = np.isin(np.arange(self.period), DIFFERENCE_COVERS[self.period])
+        length = self.window - self.period + 1
+        row, start = spread(np.where(words.counts < self.window, 0, words.counts - length + 1))
+        chosen = is_covered[start % self.period]
+        return _Runs.of(words, row[chosen], start[chosen], length)
+
+
+class _Runs(NamedTuple):
+    """Equally long runs of words, in order: the text that each is in, its start there, its hash."""
+
+    row: np.ndarray
+    start: np.ndarray
+    key: np.ndarray
+
+    @classmethod
+    def of(cls, words: Words, row: np.ndarray, start: np.ndarray, length: int) -> "_Runs":
+        return cls(row, start, run_hashes(words.hashes, words.bounds[row] + start, length))
+
+    def places(self, words: Words) -> np.ndarray:
+        return words.bounds[self.row] + self.start
+
+    def distinct(self) -> "_Runs":
+        """The first of each text's equal runs, which stands for all of them in the shuffle."""
+        return self._where(_is_least(self._keys_by_text(), self.start))
+
+    def like_listed(self, starts: pa.ListArray, words: Words) -> "_Runs":
+        """The runs that equal one whose start is listed for their text."""
+        row, _ = spread(starts.value_lengths().fill_null(0).to_numpy())
+        wanted = words.bounds[row] + starts.flatten().to_numpy()
+        listed = np.searchsorted(self.places(words), wanted)
+        keys = self._keys_by_text()
+        is_unlisted = np.bincount(listed, minlength=len(keys)) == 0
+        return self._where(_least(keys, is_unlisted.astype(int)) == 0)
+
+    def occurrences(self, chunk: pa.RecordBatch, meets: np.ndarray) -> dict:
+        """Rows for the shuffle. Those that need not meet their equals travel by document."""
+        ranks, variants = chunk["rank"].to_numpy(), chunk["variant"].to_numpy()
+        detours = mix(mix(ranks.view(np.uint64)) + np.arange(len(ranks), dtype=np.uint64))
+        return {
+            "key": np.where(meets, self.key, detours[self.row]).view(np.int64),
+            "rank": ranks[self.row],
+            "variant": variants[self.row],
+            "start": self.start.astype(np.int32),
+        }
+
+    def _keys_by_text(self) -> np.ndarray:
+        return self.key + self.row.view(np.uint64)
+
+    def _where(self, chosen: np.ndarray) -> "_Runs":
+        return self._make(column[chosen] for column in self)
+
+
+def _map_in_order(texts: DataFrame, task: Callable, schema: str) -> DataFrame:
+    """Sorted, so that a task that runs again makes the same chunks and routes rows as before."""
+    return map_chunks(texts.sortWithinPartitions(_DOCUMENT), task, schema, _CHUNK_BYTES)
+
 
 def _starts_by_document(occurrences: DataFrame) -> DataFrame:
     found = occurrences.where("found").select(*_DOCUMENT, "start")
     return found.groupBy(_DOCUMENT).agg(F.collect_set("start").alias("starts"))
 
 
-def _listed(starts: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    """The row and the value of each item of the lists."""
-    sizes = starts.value_lengths().fill_null(0).to_numpy()
-    return np.repeat(np.arange(len(starts)), sizes), starts.flatten().to_numpy()
-
-
-def _is_least(keys: np.ndarray, ranks: np.ndarray) -> np.ndarray:
-    """Whether no item with the same key has a smaller rank."""
+def _least(keys: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """For each item, the smallest rank among the items with its key."""
     distinct, group = np.unique(keys, return_inverse=True)
     least = np.full(len(distinct), _LAST_RANK)
     np.minimum.at(least, group, ranks)
-    return ranks == least[group]
-
-
-def _occurrences(
-    chunk: pa.RecordBatch, row: np.ndarray, start: np.ndarray, keys: np.ndarray, meets: np.ndarray
-) -> dict:
-    """Rows for the shuffle. Those that need not meet their equals travel by document instead."""
-    ranks, variants = chunk["rank"].to_numpy(), chunk["variant"].to_numpy()
-    detours = mix(mix(ranks.view(np.uint64)) + np.arange(len(ranks), dtype=np.uint64))
-    return {
-        "key": np.where(meets, keys, detours[row]).view(np.int64),
-        "rank": ranks[row],
-        "variant": variants[row],
-        "start": start.astype(np.int32),
-    }
+    return least[group]
+
+
+def _is_least(keys: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    return ranks == _least(keys, ranks)
