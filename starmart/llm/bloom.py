@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # At most this many 64-bit words are broadcast, however many keys there are.
-_WORDS = 1 << 22
+_WORDS = 1 << 20
 # Where in a key's hash the numbers of its four bits lie.
 _BIT_FIELDS = (40, 46, 52, 58)
 
@@ -14,7 +14,7 @@ _BIT_FIELDS = (40, 46, 52, 58)
 class BloomFilter:
     """Splits rows into those that surely lack one of a column's keys and those that may have one.
 
-    Few rows pass wrongly up to some 30 million keys. Beyond that more do, and in the end all. The
+    Few rows pass wrongly up to some 8 million keys. Beyond that more do, and in the end all. The
     exact join that follows then has more to shuffle, and the same result.
     """
 

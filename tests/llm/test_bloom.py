@@ -7,7 +7,7 @@ from starmart.llm import bloom
 from tests.support import tuples
 
 
-@pytest.mark.parametrize(("words", "passing"), [(1 << 22, 2_000), (1, 20_000)])
+@pytest.mark.parametrize(("words", "passing"), [(1 << 20, 2_000), (1, 20_000)])
 def test_a_sparse_join_is_exact(spark, monkeypatch, words, passing):
     monkeypatch.setattr(bloom, "_WORDS", words)
     rows, few = spark.range(20_000).withColumn("bits", F.lit(0)), spark.range(0, 20_000, 10)
