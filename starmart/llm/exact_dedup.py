@@ -5,8 +5,8 @@ name. Adjacent names are paired and the pairs are named in the same way, level b
 name is left of each document (after Karp, Miller and Rosenberg, 1972). Two texts end on the same
 level with the same name exactly when they are equal: hashes only decide which task sorts a value.
 
-The text crosses the network once. Each later level has less than half as many rows as the one
-before, and they hold only integers.
+The text crosses the network once. Each later level has about half as many rows as the one before,
+and they hold only integers.
 """
 
 from functools import reduce
@@ -29,20 +29,6 @@ def normalized(text: Column) -> Column:
     return F.regexp_replace(text, r"\s+", " ").cast("binary")
 
 
-def identities(docs: DataFrame, block_bytes: int = 1024) -> DataFrame:
-    """`row_key`, `level` and `name`. The last two are equal exactly for equal normalised texts."""
-    pieces = _blocks(keyed_texts(docs), block_bytes)
-    levels = []
-    while True:
-        named = materialize(_named(pieces), "names")
-        whole = named.where("width = 1")
-        levels.append(whole.select("row_key", F.lit(len(levels)).alias("level"), "name"))
-        unfinished = named.where("width > 1")
-        if unfinished.isEmpty():
-            return reduce(DataFrame.union, levels).distinct()
-        pieces = _pairs(unfinished)
-
-
 def find_copies(docs: DataFrame, block_bytes: int = 1024) -> DataFrame:
     """`doc_id`, `keep_id`, `group_size`, `kept`, `text_sha256` and `row_key` of every row.
 
@@ -50,9 +36,14 @@ def find_copies(docs: DataFrame, block_bytes: int = 1024) -> DataFrame:
     Null and empty texts form one group. Rows that repeat both id and text all count towards the
     group's size and share one verdict.
     """
-    named = materialize(identities(docs, block_bytes), "identities")
-    digest = F.sha2(normalized(F.col("text")), 256).alias("text_sha256")
-    rows = materialize(keyed_texts(docs).select("row_key", digest).join(named, "row_key"), "rows")
+    texts = keyed_texts(docs)
+    digest = F.sha2("content", 256).alias("text_sha256")
+    hashes = F.transform("blocks", lambda block: F.xxhash64(block)).alias("hashes")
+    summaries = materialize(_cut(texts, block_bytes).select("row_key", digest, hashes), "summaries")
+    hot_blocks = _hot_blocks(texts, summaries, block_bytes)
+    identities = materialize(_identities(_blocks(texts, block_bytes), hot_blocks), "identities")
+
+    rows = materialize(summaries.drop("hashes").join(identities, "row_key"), "rows")
     groups = rows.groupBy("level", "name").agg(
         F.min("row_key").alias("first"), F.count("*").alias("size")
     )
@@ -73,16 +64,34 @@ def drop_copies(docs: DataFrame, block_bytes: int = 1024) -> DataFrame:
     return keep_once(docs, find_copies(docs, block_bytes))
 
 
-def _blocks(texts: DataFrame, block_bytes: int) -> DataFrame:
-    """Each text as `width` numbered blocks. An empty text has one, which is empty."""
+def _identities(blocks: DataFrame, hot_blocks: DataFrame) -> DataFrame:
+    """`row_key`, `level` and `name`. The last two are equal exactly for equal texts."""
+    pieces, hot_values, levels = blocks, hot_blocks, []
+    while True:
+        named = materialize(_named(pieces, hot_values), "names")
+        whole = named.where("width = 1")
+        levels.append(whole.select("row_key", F.lit(len(levels)).alias("level"), "name"))
+        unfinished = named.where("width > 1")
+        if unfinished.isEmpty():
+            return reduce(DataFrame.union, levels).distinct()
+        pieces = _pairs(unfinished)
+        hot_values = _hottest(pieces, "value")
+
+
+def _cut(texts: DataFrame, block_bytes: int) -> DataFrame:
+    """Each text's normalised `content` and its `blocks`. An empty text has one, which is empty."""
     content = F.col("content")
     starts = F.sequence(F.lit(1), F.greatest(F.length(content), F.lit(1)), F.lit(block_bytes))
     blocks = F.transform(starts, lambda start: F.substring(content, start, block_bytes))
-    cut = texts.select("row_key", normalized(F.col("text")).alias("content")).select(
-        "row_key", F.size(starts).alias("width"), blocks.alias("blocks")
-    )
+    return texts.withColumn("content", normalized(F.col("text"))).withColumn("blocks", blocks)
+
+
+def _blocks(texts: DataFrame, block_bytes: int) -> DataFrame:
+    """Each text as `width` numbered blocks."""
     # The outer form, because Spark guards the other with a filter that normalises each text again.
-    return cut.select("row_key", "width", F.posexplode_outer("blocks").alias("position", "value"))
+    numbered = F.posexplode_outer("blocks").alias("position", "value")
+    sized = _cut(texts, block_bytes).withColumn("width", F.size("blocks"))
+    return sized.select("row_key", "width", numbered)
 
 
 def _pairs(named: DataFrame) -> DataFrame:
@@ -95,12 +104,16 @@ def _pairs(named: DataFrame) -> DataFrame:
     ).agg(F.array(*halves).alias("value"))
 
 
-def _named(pieces: DataFrame) -> DataFrame:
+def _named(pieces: DataFrame, hot_values: DataFrame) -> DataFrame:
     """Replace each `value` by a `name` that it shares with equal values only.
 
-    Occurrences of a hot value leave the value behind and pass the sort spread by document.
+    The few hot values are sorted apart, into negative names. Their occurrences leave the value
+    behind, and pass the main sort spread by document.
     """
-    marked = pieces.join(F.broadcast(_hot_names(pieces)), "value", "left")
+    in_order = hot_values.agg(F.sort_array(F.collect_list("value")).alias("values"))
+    numbered = in_order.select(F.posexplode("values").alias("rank", "value"))
+    hot_names = numbered.select("value", (-1 - F.col("rank")).cast("long").alias("hot_name"))
+    marked = pieces.join(F.broadcast(hot_names), "value", "left")
     is_cold = F.col("hot_name").isNull()
     route = F.when(is_cold, F.xxhash64("value")).otherwise(F.xxhash64("row_key", "position"))
     routed = marked.withColumns(
@@ -111,12 +124,16 @@ def _named(pieces: DataFrame) -> DataFrame:
     return routed.select("row_key", "width", "position", name.alias("name"))
 
 
-def _hot_names(pieces: DataFrame) -> DataFrame:
-    """Negative names for the commonest values, which are found by counting hashes."""
-    hashed = pieces.select(F.xxhash64("value").alias("hash"), "value")
-    common = hashed.groupBy("hash").count().where(F.col("count") >= _HOT_OCCURRENCES)
-    hottest = common.orderBy(F.desc("count"), "hash").limit(_MAX_HOT_VALUES)
-    values = hashed.join(F.broadcast(hottest), "hash", "left_semi").select("value").distinct()
-    in_order = values.agg(F.sort_array(F.collect_list("value")).alias("values"))
-    numbered = in_order.select(F.posexplode("values").alias("rank", "value"))
-    return numbered.select("value", (-1 - F.col("rank")).cast("long").alias("hot_name"))
+def _hottest(occurrences: DataFrame, column: str, *others: Column) -> DataFrame:
+    counted = occurrences.groupBy(column).agg(F.count("*").alias("count"), *others)
+    common = counted.where(F.col("count") >= _HOT_OCCURRENCES)
+    return common.orderBy(F.desc("count"), column).limit(_MAX_HOT_VALUES)
+
+
+def _hot_blocks(texts: DataFrame, summaries: DataFrame, block_bytes: int) -> DataFrame:
+    """The commonest blocks. They are counted by hash, and fetched from one document each."""
+    hashes, holder = summaries.withColumn("hash", F.explode("hashes")), F.xxhash64("row_key")
+    hottest = materialize(_hottest(hashes, "hash", F.min(holder).alias("holder")), "hot-blocks")
+    holders = texts.join(F.broadcast(hottest), holder == F.col("holder"), "left_semi")
+    blocks = _blocks(holders, block_bytes).withColumn("hash", F.xxhash64("value"))
+    return blocks.join(F.broadcast(hottest), "hash", "left_semi").select("value").distinct()
