@@ -17,15 +17,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.chunks import Columns, map_chunks
+from starmart.llm.chunks import Columns, Describe, describe_texts_with, map_chunks
 from starmart.llm.corpus import keyed_texts, text_or_empty, without_rows
 from starmart.llm.qgram_search import PassageIndex
+from starmart.operators.reshape import stack
 from starmart.session import materialize
 
 _SPACE = ord(" ")
 # No cased letter, punctuation or symbol lies beyond the first two planes of Unicode.
 _FOLDED_CODES = 0x20000
-_LEAK = "item_id long, item_offset int, edits int, start long, end long"
+_LEAKS = "array<struct<item_id long, item_offset int, edits int, start long, end long>>"
 
 
 @dataclass(frozen=True)
@@ -52,54 +53,60 @@ class Matching:
         return [*range(0, last, math.ceil(self.passage_chars / 2)), last]
 
 
+@dataclass(frozen=True)
+class Contamination:
+    """The `row_key` of all searched `rows`, and the best match of each passage in each document.
+
+    `leaks` has `row_key`, `item_id`, the passage's `item_offset`, `edits`, and `start` and `end` in
+    code points of the document. Of equally good matches, the first is given. Repeated documents and
+    repeated items give their matches once.
+    """
+
+    rows: DataFrame
+    leaks: DataFrame
+
+    def report(self) -> DataFrame:
+        """`doc_id`, `contaminated` and `quotes` of every row.
+
+        A quote has an `item_id`, the `start` and `end` around its matches, and their least `edits`.
+        """
+        quotes = self.leaks.groupBy("row_key", "item_id").agg(
+            F.min("start").alias("start"), F.max("end").alias("end"), F.min("edits").alias("edits")
+        )
+        listed = F.sort_array(F.collect_list(F.struct("item_id", "start", "end", "edits")))
+        gathered = materialize(quotes.groupBy("row_key").agg(listed.alias("quotes")), "quotes")
+        return self.rows.join(gathered, "row_key", "left").select(
+            "row_key.doc_id",
+            F.col("quotes").isNotNull().alias("contaminated"),
+            F.coalesce("quotes", F.array()).alias("quotes"),
+        )
+
+
 def find_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
     matching: Matching = Matching(),
     shard_chars: int = 2_000_000,
-) -> DataFrame:
-    """The best match of each passage of `benchmark` (`item_id`, `text`) in each document.
-
-    Columns: `row_key`, `item_id`, the passage's `item_offset`, `edits`, and `start` and `end` in
-    code points of the document. Of equally good matches, the first found is given. Repeated
-    documents and repeated items give their matches once.
-    """
+) -> Contamination:
+    """Search all documents for all passages of `benchmark` (`item_id`, `text`)."""
     folds = _folds()
     passages = materialize(_passages(benchmark, matching, folds).distinct(), "passages")
     (chars,) = passages.agg(F.sum(F.length("passage"))).first()
     shards = max(math.ceil((chars or 0) / shard_chars), 1)
     shard = F.pmod(F.xxhash64("item_id", "item_offset", "passage"), shards)
-    texts, leaks = keyed_texts(docs), None
+    scans = []
     for number in range(shards):
         sought = passages.where(shard == number).toArrow()
-        found = materialize(_search(texts, sought, matching, folds).distinct(), "leaks")
-        leaks = found if leaks is None else leaks.union(found)
-    return leaks
-
-
-def contamination_report(docs: DataFrame, leaks: DataFrame) -> DataFrame:
-    """`doc_id`, `contaminated` and `quotes` of every row.
-
-    A quote has an `item_id`, the `start` and `end` around its matches, and their fewest `edits`.
-    """
-    quotes = leaks.groupBy("row_key", "item_id").agg(
-        F.min("start").alias("start"), F.max("end").alias("end"), F.min("edits").alias("edits")
-    )
-    listed = F.sort_array(F.collect_list(F.struct("item_id", "start", "end", "edits")))
-    gathered = materialize(quotes.groupBy("row_key").agg(listed.alias("quotes")), "quotes")
-    rows = keyed_texts(docs).join(gathered, "row_key", "left")
-    return rows.select(
-        "row_key.doc_id",
-        F.col("quotes").isNotNull().alias("contaminated"),
-        F.coalesce("quotes", F.array()).alias("quotes"),
-    )
+        scans.append(materialize(_search(keyed_texts(docs), sought, matching, folds), "leaks"))
+    leaks = stack(scans).select("row_key", F.inline("leaks")).distinct()
+    return Contamination(scans[0].select("row_key"), leaks)
 
 
 def decontaminate(
     docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
 ) -> DataFrame:
     """The rows that quote no benchmark item, with all their columns."""
-    return without_rows(docs, find_leaks(docs, benchmark, matching))
+    return without_rows(docs, find_leaks(docs, benchmark, matching).leaks)
 
 
 class _Folding:
@@ -153,25 +160,24 @@ def _passages(benchmark: DataFrame, matching: Matching, folds: dict[int, int]) -
 def _search(
     texts: DataFrame, sought: pa.Table, matching: Matching, folds: dict[int, int]
 ) -> DataFrame:
-    def scan(chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        folding = _Folding(folds)
-        passages = [_code_points(passage) for passage in sought["passage"].to_pylist()]
-        index = PassageIndex(passages, matching.error_rate)
-        for chunk in chunks:
-            if matches := _best_matches(chunk["text"].to_pylist(), index, folding):
-                row, number, edits, start, end = np.array(matches).T
-                yield {
-                    "row_key": chunk["row_key"].take(row),
-                    **sought.select(["item_id", "item_offset"]).take(number).to_pydict(),
-                    "edits": edits,
-                    "start": start,
-                    "end": end,
-                }
-
-    schema = f"row_key {texts.schema['row_key'].dataType.simpleString()}, {_LEAK}"
+    """`row_key` of each text with its `leaks`, which are null if there is nothing to seek."""
     if not len(sought):
-        return texts.sparkSession.createDataFrame([], schema)
-    return map_chunks(texts, scan, schema)
+        return texts.select("row_key", F.lit(None).cast(_LEAKS).alias("leaks"))
+
+    def start() -> Describe:
+        folding, passages = _Folding(folds), sought.to_pylist()
+        index = PassageIndex([_code_points(p["passage"]) for p in passages], matching.error_rate)
+
+        def describe(chunk: pa.RecordBatch) -> Columns:
+            leaks = [[] for _ in range(len(chunk))]
+            for row, number, *match in _best_matches(chunk["text"].to_pylist(), index, folding):
+                passage = passages[number]
+                leaks[row].append((passage["item_id"], passage["item_offset"], *match))
+            return {"leaks": leaks}
+
+        return describe
+
+    return describe_texts_with(texts, start, f"leaks {_LEAKS}")
 
 
 def _best_matches(texts: list[str], index: PassageIndex, folding: _Folding) -> list[tuple]:

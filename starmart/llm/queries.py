@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starmart.jobs.inputs import table_path
 from starmart.llm import bpe
 from starmart.llm.corpus import is_held_out
-from starmart.llm.decontamination import contamination_report, find_leaks
+from starmart.llm.decontamination import find_leaks
 from starmart.llm.exact_dedup import find_copies
 from starmart.llm.language import fit_languages
 from starmart.llm.near_dedup import find_near_copies
@@ -107,9 +107,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document quotes benchmark items, and where, as `item:start:end:edits`."""
-    docs = read_table(spark, data_dir)
-    leaks = find_leaks(docs, read_table(spark, data_dir, "benchmark"))
-    return contamination_report(docs, leaks).select(
+    found = find_leaks(read_table(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+    return found.report().select(
         "doc_id",
         "contaminated",
         F.size("quotes").cast("long").alias("n_items"),

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from starmart.llm import qgram_search
-from starmart.llm.decontamination import Matching, contamination_report, decontaminate, find_leaks
+from starmart.llm.decontamination import Matching, decontaminate, find_leaks
 from starmart.llm.qgram_search import PassageIndex
 from tests.llm.support import documents, prose
 from tests.support import frame, tuples
@@ -71,14 +71,14 @@ def test_quotes_are_found_despite_case_punctuation_typos_and_cuts(spark):
         prose(6, 500),
     ]
     docs, benchmark = documents(spark, texts, 1), frame(spark, [(7, short), (8, long)], ITEMS)
-    leaks = find_leaks(docs, benchmark)
-    report = contamination_report(docs, leaks).orderBy("doc_id").collect()
+    found = find_leaks(docs, benchmark)
+    report = found.report().orderBy("doc_id").collect()
 
     assert [row.contaminated for row in report] == [True] * 4 + [False] * 3
     assert [quote.item_id for row in report for quote in row.quotes] == [7, 7, 7, 8]
     assert tuple(report[0].quotes[0]) == (7, 8, 8 + len(short), 0)
     assert report[2].quotes[0].edits == fewest_edits(short, " ".join(texts[2].split()))
-    assert tuples(find_leaks(docs, benchmark, shard_chars=800)) == tuples(leaks)
+    assert tuples(find_leaks(docs, benchmark, shard_chars=800).leaks) == tuples(found.leaks)
 
 
 def test_odd_documents_and_items(spark):
