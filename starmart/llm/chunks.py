@@ -7,7 +7,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -17,6 +17,8 @@ Describe = Callable[[pa.RecordBatch], Columns]
 # Intermediate arrays take some tens of bytes per byte of text; at this size they stay in cache.
 CHUNK_BYTES = 1 << 19
 
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
+
 
 def map_chunks(
     rows: DataFrame,
@@ -33,6 +35,7 @@ def map_chunks(
         for columns in task(chunks):
             yield pa.RecordBatch.from_pydict(columns, schema=arrow_schema)
 
+    _limit_batches(rows.sparkSession)
     return rows.mapInArrow(run, struct)
 
 
@@ -69,3 +72,12 @@ def slices_by_weight(weights: np.ndarray, limit: int) -> Iterator[slice]:
 def _cut(batch: pa.RecordBatch, chunk_bytes: int) -> Iterator[pa.RecordBatch]:
     sizes = pc.binary_length(batch["text"]).to_numpy()
     return (batch[part] for part in slices_by_weight(sizes, chunk_bytes))
+
+
+def _limit_batches(spark: SparkSession) -> None:
+    """Have Spark hand Python smaller batches, unless the session has chosen their size.
+
+    Every task holds several copies of a batch outside the JVM's heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
