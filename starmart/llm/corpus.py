@@ -32,7 +32,7 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
 
 
 def without_rows(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The documents whose `row_key` is not in a saved table. Only doubtful ones are shuffled."""
+    """The documents whose `row_key` is not listed. Only doubtful ones are shuffled."""
     listed, key = unwanted.select("row_key"), row_key(docs)
     bloom = BloomFilter(listed, "row_key")
     cleared = bloom.maybe_listed(docs, key).join(listed, key == listed["row_key"], "left_anti")

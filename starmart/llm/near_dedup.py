@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.llm.bloom import join_sparse
+from starmart.llm.bloom import BloomFilter, join_sparse
 from starmart.llm.chunks import Columns, describe_texts
 from starmart.llm.corpus import keep_once, keyed_texts
 from starmart.llm.linking import PairTest, connected_components, link_within_groups
@@ -128,16 +128,17 @@ def find_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
     nodes = materialize(_distinct_sets(sketched), "sets")
 
     sketches = nodes.select("node", "n_shingles", "registers", F.lit(1).alias("weight"))
-    bucketed = materialize(_buckets(nodes, similarity.band_registers()), "bucketed")
-    candidates = join_sparse(sketches, bucketed, "node")
+    grouped = materialize(_candidate_groups(nodes, similarity.band_registers()), "candidates")
+    candidates = join_sparse(sketches, grouped, "node")
     plausible = link_within_groups(candidates, similarity.sketch_test, _BLOCK_MEMBERS)
     clusters = connected_components(plausible).withColumnRenamed("component", "group")
 
     keys = nodes.select("node", "row_key", "digest")
     suspects = materialize(clusters.join(keys, "node"), "suspects")
     weight = F.greatest(F.octet_length("text"), F.lit(_BLOCK_TEXT_BYTES // _BLOCK_MEMBERS))
-    members = join_sparse(texts, suspects, "row_key").select("group", "node", "text").distinct()
-    weighed = members.withColumn("weight", weight)
+    fetched = BloomFilter(suspects, "row_key").maybe_listed(texts, F.col("row_key"))
+    members = fetched.dropDuplicates(["row_key"]).join(suspects, "row_key")
+    weighed = members.select("group", "node", "text", weight.alias("weight"))
     links = link_within_groups(weighed, similarity.exact_test, _BLOCK_TEXT_BYTES)
 
     linked = materialize(connected_components(links).join(suspects, "node"), "components")
@@ -173,28 +174,21 @@ def _distinct_sets(sketched: DataFrame) -> DataFrame:
     return sets.select(F.monotonically_increasing_id().alias("node"), "digest", "first.*")
 
 
-def _buckets(nodes: DataFrame, band_registers: int) -> DataFrame:
-    """The `group` and `node` of each member of the buckets that are worth a visit.
+def _candidate_groups(nodes: DataFrame, band_registers: int) -> DataFrame:
+    """`group` and `node`, such that nodes that share a bucket worth a visit also share a group.
 
-    Of small buckets with the same members, one will do. Crowded ones come from passages that many
-    unrelated documents share. If all nodes skip their most crowded few, two nodes with more shared
-    buckets than that still meet in the least crowded of them.
+    Near copies meet in dozens of buckets, so those with the same first node become one group.
+    Crowded buckets come from passages that many unrelated documents share. If all nodes skip their
+    most crowded few, two nodes with more shared buckets than that still meet in the least crowded.
     """
     band, width = F.col("band"), 2 * band_registers
     numbers = F.sequence(F.lit(0), F.lit(REGISTERS // band_registers - 1))
     bucket = F.xxhash64(band, F.substring("registers", band * width + 1, width))
-    bands = nodes.withColumn("band", F.explode(numbers)).select(bucket.alias("group"), "node")
-
-    counted = bands.groupBy("group").agg(
-        F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("membership")
-    )
-    is_crowded = F.col("size") > _BLOCK_MEMBERS
-    likeness = F.when(is_crowded, F.col("group")).otherwise(F.col("membership"))
-    alike = counted.where("size > 1").groupBy("size", likeness)
-    distinct = alike.agg(F.min("group").alias("group"))
-    shared = materialize(distinct.select("group", "size"), "buckets")
-
-    crowding = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("size"), "group"))
-    ranked = join_sparse(bands, shared, "group").withColumn("crowding", crowding)
-    visited = ranked.where(~is_crowded | (F.col("crowding") > _SKIPPED_BUCKETS))
-    return visited.select("group", "node")
+    bands = nodes.withColumn("band", F.explode(numbers)).select(bucket.alias("bucket"), "node")
+    counted = bands.groupBy("bucket").agg(F.count("*").alias("size"), F.min("node").alias("group"))
+    shared = materialize(counted.where("size > 1"), "buckets")
+
+    crowding = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("size"), "bucket"))
+    ranked = join_sparse(bands, shared, "bucket").withColumn("crowding", crowding)
+    is_skipped = (F.col("size") > _BLOCK_MEMBERS) & (F.col("crowding") <= _SKIPPED_BUCKETS)
+    return ranked.where(~is_skipped).select("group", "node").distinct()
