@@ -8,6 +8,8 @@ for further patterns in the next iteration. This finds what no format covers, su
 without a country code, wherever it occurs.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,36 +40,52 @@ _CONTEXT_WORD = r"\p{L}++[^\p{L}0-9]{0,4}+"
 _PRIOR_UNKNOWN = 2
 
 
-def find_spans(docs: DataFrame, min_confidence: float = 0.7, iterations: int = 3) -> DataFrame:
-    """One row per span: `row_key`, `kind`, `start`, `end`, `value`, `confidence` and `is_seed`.
+@dataclass(frozen=True)
+class PersonalData:
+    """The `row_key` of all searched `rows`, and the `spans` that were found in them.
+
+    A span has `row_key`, `kind`, `start`, `end`, `value`, `confidence` and `is_seed`. Offsets count
+    code points from 0, and the end is exclusive. Repeated rows give theirs once.
+    """
+
+    rows: DataFrame
+    spans: DataFrame
+
+    def by_document(self) -> DataFrame:
+        """`doc_id` and `spans` of every row, ordered as `KINDS` and then by start, or empty."""
+        order = F.array_position(F.lit(list(KINDS)), F.col("kind")).alias("order")
+        span = F.struct(order, "start", "end", "kind", "confidence", "is_seed")
+        listed = F.sort_array(F.collect_list(span)).alias("spans")
+        gathered = materialize(self.spans.groupBy("row_key").agg(listed), "spans")
+        rows = self.rows.join(gathered, "row_key", "left")
+        return rows.select("row_key.doc_id", F.coalesce("spans", F.array()).alias("spans"))
+
+
+def find_personal_data(
+    docs: DataFrame, min_confidence: float = 0.7, iterations: int = 3
+) -> PersonalData:
+    """Find the seeds, and what so many iterations of bootstrapping add to them, in one scan.
 
-    Offsets count code points from 0, and the end is exclusive. Seeds are the leftmost
-    non-overlapping matches of each format that pass its check, and have confidence 1. A discovered
-    span never overlaps a seed. Ties between kinds go to the last by name. Rows that repeat both id
-    and text give their spans once, and copies of a text add no confidence.
+    Seeds are the leftmost non-overlapping matches of each format that pass its check, and have
+    confidence 1. A discovered span never overlaps a seed. Ties between kinds go to the last by
+    name, and copies of a text add no confidence.
     """
-    mentions = materialize(_mentions(keyed_texts(docs)), "mentions")
+    scanned = materialize(_matches(keyed_texts(docs)), "matches")
+    mentions = materialize(_mentions(scanned.where("value IS NOT NULL").distinct()), "mentions")
     seeds = mentions.where(F.col("kind").isNotNull())
     candidates = mentions.where(F.col("kind").isNull()).drop("kind")
     discovered = candidates.join(_bootstrap(mentions, min_confidence, iterations), "instance")
     spans = seeds.withColumns({"confidence": F.lit(1.0), "is_seed": F.lit(True)}).unionByName(
         discovered.withColumn("is_seed", F.lit(False))
     )
-    return spans.select("row_key", "kind", "start", "end", "value", "confidence", "is_seed")
-
-
-def spans_by_document(docs: DataFrame, spans: DataFrame) -> DataFrame:
-    """`doc_id` and `spans` of every row, ordered as `KINDS` and then by start; empty if none."""
-    order = F.array_position(F.lit(list(KINDS)), F.col("kind")).alias("order")
-    span = F.struct(order, "start", "end", "kind", "confidence", "is_seed")
-    gathered = spans.groupBy("row_key").agg(F.sort_array(F.collect_list(span)).alias("spans"))
-    rows = keyed_texts(docs).join(materialize(gathered, "spans"), "row_key", "left")
-    return rows.select("row_key.doc_id", F.coalesce("spans", F.array()).alias("spans"))
+    return PersonalData(
+        scanned.where("opens_row").select("row_key"),
+        spans.select("row_key", "kind", "start", "end", "value", "confidence", "is_seed"),
+    )
 
 
-def _mentions(texts: DataFrame) -> DataFrame:
+def _mentions(matches: DataFrame) -> DataFrame:
     """Seeds, and with a null `kind` the other identifiers, each with its place and patterns."""
-    matches = _matches(texts.where(F.col("text").rlike(r"[0-9@(\[]")))
     in_order = Window.partitionBy("row_key", "kind").orderBy("number")
     end = F.sum(F.col("gap") + F.length("value")).over(in_order)
     placed = matches.withColumns({"start": end - F.length("value"), "end": end})
@@ -84,7 +102,10 @@ def _mentions(texts: DataFrame) -> DataFrame:
 
 
 def _matches(texts: DataFrame) -> DataFrame:
-    """Each search's matches, numbered, with the length of the `gap` since the one before."""
+    """Each search's matches, numbered, with the length of the `gap` since the one before.
+
+    Every text has exactly one record that `opens_row`; its `value` is null if nothing matches.
+    """
 
     def search(kind: str | None, pattern: str) -> Column:
         values = F.regexp_extract_all("text", F.lit(pattern), 0)
@@ -93,29 +114,32 @@ def _matches(texts: DataFrame) -> DataFrame:
         return F.struct(name.alias("kind"), values.alias("value"), gaps.alias("before"))
 
     searches = [search(kind, pattern) for kind, pattern in (FORMATS | {None: _IDENTIFIER}).items()]
-    searched = texts.select("row_key", F.inline(F.array(*searches)))
-    found = searched.where(F.size("value") > 0).withColumn(
+    fruitful = F.filter(F.array(*searches), lambda search: F.size(search.value) > 0)
+    tried = F.when(F.col("text").rlike(r"[0-9@(\[]"), fruitful)
+    searched = texts.select("row_key", F.posexplode_outer(tried).alias("search", "found"))
+    found = searched.select("row_key", "search", "found.*").withColumn(
         "after", F.slice("before", 2, F.size("value"))
     )
-    zipped = F.posexplode(F.arrays_zip("value", "before", "after")).alias("number", "match")
-    matches = found.select("row_key", "kind", zipped).where(F.col("match.value").isNotNull())
-    return matches.select(
+    zipped = F.posexplode_outer(F.arrays_zip("value", "before", "after")).alias("number", "match")
+    return found.select("row_key", "search", "kind", zipped).select(
         "row_key",
+        (F.zeroifnull(F.col("search") + F.col("number")) == 0).alias("opens_row"),
         "kind",
         "number",
         "match.value",
         F.length("match.before").alias("gap"),
-        _patterns(F.col("match.before"), F.col("match.after")).alias("patterns"),
-    ).distinct()
+        F.when(F.isnotnull("match.value"), _patterns(F.col("match"))).alias("patterns"),
+    )
 
 
-def _patterns(before: Column, after: Column) -> Column:
+def _patterns(match: Column) -> Column:
     """The word before the mention, the two words before it, and the words on both sides of it."""
 
     def words(context: Column, pattern: str) -> Column:
         return F.regexp_substr(F.regexp_replace(F.lower(context), r"\s+", " "), F.lit(pattern))
 
-    left, right = F.right(before, F.lit(_CONTEXT_CHARS)), F.left(after, F.lit(_CONTEXT_CHARS))
+    reach = F.lit(_CONTEXT_CHARS)
+    left, right = F.right(match.before, reach), F.left(match.after, reach)
     one, two = words(left, _CONTEXT_WORD + r"\z"), words(left, _CONTEXT_WORD * 2 + r"\z")
     following = words(right, r"\A[^\p{L}0-9]{0,4}\p{L}+")
     slot = F.lit("_")

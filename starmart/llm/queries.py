@@ -15,7 +15,7 @@ from starmart.llm.decontamination import find_leaks
 from starmart.llm.exact_dedup import find_copies
 from starmart.llm.language import fit_languages
 from starmart.llm.near_dedup import find_near_copies
-from starmart.llm.personal_data import KINDS, find_spans, spans_by_document
+from starmart.llm.personal_data import KINDS, find_personal_data
 from starmart.llm.quality import resample_by_labels
 from starmart.llm.substring_dedup import remove_repeats
 from starmart.llm.token_counts import count_tokens
@@ -41,14 +41,14 @@ def quality_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and a digest of each document's well-formed personal data, and all spans found."""
-    docs = read_table(spark, data_dir)
+    found = find_personal_data(read_table(spark, data_dir))
     seeds = F.filter("spans", lambda span: span.is_seed)
 
     def count(kind: str) -> Column:
         of_kind = F.filter(seeds, lambda span: span.kind == kind)
         return F.size(of_kind).cast("long").alias(f"n_{kind}")
 
-    return spans_by_document(docs, find_spans(docs)).select(
+    return found.by_document().select(
         "doc_id",
         *map(count, KINDS),
         F.sha2(_listing(seeds, "kind", "start", "end"), 256).alias("base_sha256"),

@@ -5,8 +5,9 @@ All addresses and numbers are made up for the tests.
 
 import random
 import re
+from dataclasses import replace
 
-from starmart.llm.personal_data import find_spans, spans_by_document
+from starmart.llm.personal_data import find_personal_data
 from tests.llm.support import documents
 from tests.support import final_plan, tuples
 
@@ -33,7 +34,8 @@ def seeds_by_brute_force(text):
 
 
 def spans_of(docs, which="true"):
-    rows = spans_by_document(docs, find_spans(docs).where(which)).orderBy("doc_id").collect()
+    found = find_personal_data(docs)
+    rows = replace(found, spans=found.spans.where(which)).by_document().orderBy("doc_id").collect()
     return [(row.doc_id, [(s.kind, s.start, s.end) for s in row.spans]) for row in rows]
 
 
@@ -64,7 +66,7 @@ def test_trusted_contexts_reveal_identifiers_that_then_vouch_for_other_contexts(
     docs = documents(spark, texts)
 
     def discovered(iterations):
-        spans = find_spans(docs, iterations=iterations)
+        spans = find_personal_data(docs, iterations=iterations).spans
         return set(tuples(spans.where("NOT is_seed"), "kind", "value"))
 
     first = {("phone", number) for number in local} | {("email", "jo(at)example.org")}
@@ -75,7 +77,7 @@ def test_trusted_contexts_reveal_identifiers_that_then_vouch_for_other_contexts(
 def test_neither_copies_nor_mixed_contexts_earn_trust(spark):
     copied = ["ring +1 555 010 0001"] * 50 + ["ring 123456"]
     mixed = [f"the u{n}@example.org and the 1000{n:02d}" for n in range(30)]
-    spans = find_spans(documents(spark, copied + mixed))
+    spans = find_personal_data(documents(spark, copied + mixed)).spans
     assert tuples(spans.groupBy("is_seed").count()) == [(True, 80)]
     assert not re.search("Python|Arrow|Pandas", final_plan(spans))
 
