@@ -11,9 +11,13 @@ from starmart.session import materialize
 
 # Tells, for one member of a block and some others, given by their positions, which are linked.
 PairTest = Callable[[int, np.ndarray], np.ndarray]
+# Gives the links of some large groups, from their members by block and the trees found so far.
+Settle = Callable[[DataFrame, DataFrame], DataFrame]
 
 # How many members of a large group, on average, go to every one of its blocks.
 _PIVOTS = 16
+# Strays that fill at most this many blocks are cheapest to send round their whole group.
+_FEW_BATCHES = 2
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -40,21 +44,29 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def link_within_groups(
-    members: DataFrame, prepare: Callable[[pa.Table], PairTest], block_weight: int
+    members: DataFrame,
+    prepare: Callable[[pa.Table], PairTest],
+    block_weight: int,
+    settle: Settle | None = None,
+    lead_by: str = "weight",
 ) -> DataFrame:
     """Links (`node`, `parent`) that connect the same as testing all pairs of each group would.
 
     `members` has `group`, `node`, `weight` and whatever `prepare` reads to make a block's test. A
     task sees about `block_weight`, or twice that, and returns a spanning forest rather than pairs.
 
-    A larger group is dealt into blocks that all get the same few pivots. In a group of near copies,
-    nearly every member connects to the same pivot and needs no further test. Only the rest, the
-    strays, then meet all other blocks, so work grows with the strays times the group's size.
+    A larger group is dealt into blocks that all get the same few pivots: random ones, and the least
+    by `lead_by`. In a group of near copies, nearly every member connects to the same pivot and
+    needs no further test. Only the rest, the strays, then meet all other blocks. That work grows as
+    the strays times the group's size, so a group with many is left to `settle`, if one is given.
     """
     members = materialize(members, "members")
-    large = materialize(_block_counts(members, block_weight).where("blocks > 1"), "large-groups")
+    lead = F.min(F.struct(lead_by, "node"))["node"].alias("lead")
+    counted = _block_counts(members, block_weight, lead)
+    large = materialize(counted.where("blocks > 1"), "large-groups")
     placed = members.join(large, "group", "left").fillna({"blocks": 1, "size": 1})
-    is_pivot = F.pmod(F.xxhash64("group", "node"), F.col("size")) < _PIVOTS
+    is_drawn = F.pmod(F.xxhash64("group", "node"), F.col("size")) < _PIVOTS
+    is_pivot = is_drawn | F.col("node").eqNullSafe(F.col("lead"))
     own_block = _block("blocks")
     blocks = F.when(is_pivot, _all_blocks("blocks")).otherwise(F.array(own_block))
     dealt = placed.withColumns({"pivot": is_pivot, "probe": F.lit(True)})
@@ -71,6 +83,10 @@ def link_within_groups(
         return links
     batches = _block_counts(strays, block_weight).select("group", F.col("blocks").alias("batches"))
     batches = materialize(batches, "stray-batches")
+    has_many = F.col("batches") > _FEW_BATCHES
+    if settle and not batches.where(has_many).isEmpty():
+        unsettled = dealt.join(batches.where(has_many), "group", "left_semi")
+        links, batches = links.union(settle(unsettled, trees)), batches.where(~has_many)
     visitors = strays.join(batches, "group").withColumn("block", F.explode(_all_blocks("blocks")))
     hosts = ordinary.join(batches, "group").withColumn("batch", F.explode(_all_blocks("batches")))
     tiles = visitors.withColumns({"batch": _block("batches"), "probe": F.lit(True)}).unionByName(
@@ -85,9 +101,9 @@ def _downhill(links: DataFrame) -> DataFrame:
     return links.where("node != parent").groupBy(*ends).agg(F.max("moved").alias("moved"))
 
 
-def _block_counts(members: DataFrame, block_weight: int) -> DataFrame:
+def _block_counts(members: DataFrame, block_weight: int, *others: Column) -> DataFrame:
     blocks = F.least(F.ceil(F.sum("weight") / block_weight), F.count("*"))
-    return members.groupBy("group").agg(F.count("*").alias("size"), blocks.alias("blocks"))
+    return members.groupBy("group").agg(F.count("*").alias("size"), blocks.alias("blocks"), *others)
 
 
 def _block(count: str) -> Column:

@@ -3,7 +3,8 @@
 1. One scan sketches every document. Documents with the same shingles become one node.
 2. Nodes that agree in a band of registers share a bucket. Within buckets, the joint likelihood
    estimate joins them into clusters of plausible near copies, with a wide margin for its error.
-3. The texts of each cluster meet, and links are decided on the full shingle sets.
+3. The texts of each cluster meet, and links are decided on the full shingle sets. A large
+   cluster that is not one family of near copies is first split by `prefix_filter`.
 
 No link is made on a sketch's word. A pair exactly at a threshold of 0.75 is overlooked about once
 in a million, and one at 0.8 less than once in a billion. Shingles are compared by 64-bit hashes.
@@ -25,6 +26,7 @@ from starmart.llm.bloom import BloomFilter, join_sparse
 from starmart.llm.chunks import Columns, describe_texts
 from starmart.llm.corpus import keep_once, keyed_texts
 from starmart.llm.linking import PairTest, connected_components, link_within_groups
+from starmart.llm.prefix_filter import regroup
 from starmart.llm.setsketch import REGISTERS, estimate_jaccard, sketch
 from starmart.llm.words import Words, run_hashes, spread
 from starmart.session import materialize
@@ -38,6 +40,8 @@ _MAX_BAND_REGISTERS = 16
 _MISS_RATE = 1e-6
 # How many standard errors an estimate may lie below the threshold and still be verified.
 _MARGIN = 6
+# How often a cluster is split, for templates within templates, before its blocks all meet.
+_SPLITS = 3
 
 
 @dataclass(frozen=True)
@@ -47,6 +51,11 @@ class Similarity:
     threshold: float = 0.75
     shingle_words: int = 5
 
+    @property
+    def ratio(self) -> Fraction:
+        """The threshold, exactly as it is written."""
+        return Fraction(str(self.threshold))
+
     def band_registers(self) -> int:
         """The widest band at which a pair on the threshold all but surely meets in a bucket."""
         for width in range(_MAX_BAND_REGISTERS, 0, -1):
@@ -101,8 +110,7 @@ class Similarity:
         sizes = np.array([len(shingles) for shingles in sets])
         distinct, numbers = np.unique(np.concatenate(sets), return_inverse=True)
         numbered = np.split(numbers, np.cumsum(sizes)[:-1])
-        ratio = Fraction(str(self.threshold))
-        is_own = np.zeros(len(distinct), bool)
+        ratio, is_own = self.ratio, np.zeros(len(distinct), bool)
 
         def test(member: int, others: np.ndarray) -> np.ndarray:
             is_own[numbered[member]] = True
@@ -130,16 +138,14 @@ def find_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
     sketches = nodes.select("node", "n_shingles", "registers", F.lit(1).alias("weight"))
     grouped = materialize(_candidate_groups(nodes, similarity.band_registers()), "candidates")
     candidates = join_sparse(sketches, grouped, "node")
-    plausible = link_within_groups(candidates, similarity.sketch_test, _BLOCK_MEMBERS)
+    plausible = link_within_groups(candidates, similarity.sketch_test, _BLOCK_MEMBERS, _keep_whole)
     clusters = connected_components(plausible).withColumnRenamed("component", "group")
 
-    keys = nodes.select("node", "row_key", "digest")
+    keys = nodes.select("node", "row_key", "digest", "n_shingles")
     suspects = materialize(clusters.join(keys, "node"), "suspects")
-    weight = F.greatest(F.octet_length("text"), F.lit(_BLOCK_TEXT_BYTES // _BLOCK_MEMBERS))
     fetched = BloomFilter(suspects, "row_key").maybe_listed(texts, F.col("row_key"))
     members = fetched.dropDuplicates(["row_key"]).join(suspects, "row_key")
-    weighed = members.select("group", "node", "text", weight.alias("weight"))
-    links = link_within_groups(weighed, similarity.exact_test, _BLOCK_TEXT_BYTES)
+    links = _confirmed_links(members, similarity, _SPLITS)
 
     linked = materialize(connected_components(links).join(suspects, "node"), "components")
     firsts = materialize(linked.groupBy("component").agg(F.min("row_key").alias("first")), "firsts")
@@ -162,6 +168,28 @@ def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
     return keep_once(docs, find_near_copies(docs, similarity))
 
 
+def _keep_whole(blocks: DataFrame, trees: DataFrame) -> DataFrame:
+    """One cluster of each group that sketches do not settle; its texts tell more, for less work."""
+    return blocks.select("node", F.col("lead").alias("parent"))
+
+
+def _confirmed_links(members: DataFrame, similarity: Similarity, splits: int) -> DataFrame:
+    """Links that connect the same as comparing the full sets of all pairs in each `group` would."""
+
+    def split(blocks: DataFrame, trees: DataFrame) -> DataFrame:
+        groups = regroup(blocks, trees, similarity.shingle_sets, similarity.ratio)
+        texts = blocks.select("node", "n_shingles", "text").dropDuplicates(["node"])
+        regrouped = join_sparse(texts, materialize(groups, "subgroups"), "node")
+        return _confirmed_links(regrouped, similarity, splits - 1)
+
+    weight = F.greatest(F.octet_length("text"), F.lit(_BLOCK_TEXT_BYTES // _BLOCK_MEMBERS))
+    weighed = members.select("group", "node", "n_shingles", "text", weight.alias("weight"))
+    # Of pages with one template, the shortest is the likeliest partner of every other.
+    return link_within_groups(
+        weighed, similarity.exact_test, _BLOCK_TEXT_BYTES, split if splits else None, "n_shingles"
+    )
+
+
 def _sorted_distinct(values: np.ndarray) -> np.ndarray:
     ordered = np.sort(values)
     return np.concatenate([ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]])

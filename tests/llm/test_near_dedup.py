@@ -110,6 +110,22 @@ def test_large_groups_chains_boilerplate_and_odd_texts(spark):
     assert tuples(found) == by_brute_force(texts)
 
 
+def test_no_link_is_lost_in_a_large_family_just_below_the_threshold(spark):
+    template, section = prose("template", 84), prose("section", 25)
+    pages = [f"{template} {prose(n, 16 + n % 14)}" for n in range(1_300)]
+    texts = [
+        *pages,
+        *(edited(pages[n], n, 1 + n % 4) for n in range(0, 1_300, 20)),
+        *(f"{template} {section} {prose(-n, 17 + n % 9)}" for n in range(1, 60)),
+        f"{template} {prose('short', 10)}",
+        " ".join(template.split()[:70]),
+    ]
+    random.Random(6).shuffle(texts)
+    found = tuples(find_near_copies(documents(spark, texts)).drop("row_key"))
+    assert found == by_brute_force(texts)
+    assert 1_000 < sum(kept for *_, kept in found) < len(pages)
+
+
 def test_one_row_of_each_component_stays_among_null_and_repeated_ids(spark):
     text, other = prose("text", 80), prose("other", 80)
     stay = [(1, text), (1, other), (None, "alone"), (3, None), (4, None)]
