@@ -7,8 +7,8 @@ at the covered positions: 6 in 31 for windows of 50 words. Each anchor that two
 extended to the windows around it, and only those are compared.
 
 Neither step pairs up documents. Both send hashes through one shuffle, and a chunk settles its own
-repeats first, so a passage that a third of the corpus shares gives its hash one row per chunk.
-Windows are compared by 96 bits of hash.
+repeats first and tells the next chunk of them. So a passage that a third of the corpus shares gives
+its hash about one row per task. Across tasks, windows are compared by 96 bits of hash.
 """
 
 from collections.abc import Callable, Iterator
@@ -92,15 +92,20 @@ class Anchoring:
         return cls(window, max(p for p in DIFFERENCE_COVERS if 3 * (window - p + 1) >= window))
 
     def anchors(self, chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        """Each text's distinct anchors; `settled` if another text of its chunk has one too."""
+        """Each text's distinct anchors; `settled` if another text is known to have one too."""
+        recurring = np.empty(0, np.uint64)
         for chunk in chunks:
             runs = self._anchors_of(Words(chunk["text"])).distinct()
-            is_first = _is_least(runs.key, runs.row)
-            is_shared = np.isin(runs.key, runs.key[~is_first])
-            yield runs.occurrences(chunk, is_first) | {"settled": is_shared}
+            is_first = _is_least(runs.key, runs.row) & ~_is_among(runs.key, recurring)
+            recurring = runs.key[~is_first]
+            yield runs.occurrences(chunk, is_first) | {"settled": _is_among(runs.key, recurring)}
 
     def extend(self, chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        """Each text's distinct windows around shared anchors; `settled` if known to repeat."""
+        """Each text's distinct windows around shared anchors; `settled` if known to repeat.
+
+        Texts come in order of rank, so a window that has repeated once repeats in all later ones.
+        """
+        recurring = np.empty(0, np.uint64)
         for chunk in chunks:
             words = Words(chunk["text"])
             row, start, _ = self._anchors_of(words).like_listed(chunk["starts"], words)
@@ -111,6 +116,8 @@ class Anchoring:
             runs = _Runs.of(words, row, places - words.bounds[row], self.window).distinct()
             checks = run_hashes(words.hashes, runs.places(words), self.window, MIX_MULTIPLIERS[0])
             is_first = _is_least(runs.key, chunk["rank"].to_numpy()[runs.row])
+            is_first &= ~_is_among(runs.key, recurring)
+            recurring = runs.key[~is_first]
             found = runs.occurrences(chunk, is_first)
             yield found | {"settled": ~is_first, "check": checks.astype(np.int32) * is_first}
 
@@ -202,5 +209,9 @@ def _least(keys: np.ndarray, ranks: np.ndarray) -> np.ndarray:
     return least[group]
 
 
+def _is_among(keys: np.ndarray, others: np.ndarray) -> np.ndarray:
+    return np.asarray(pc.is_in(keys, pa.array(others)))
+
+
 def _is_least(keys: np.ndarray, ranks: np.ndarray) -> np.ndarray:
     return ranks == _least(keys, ranks)

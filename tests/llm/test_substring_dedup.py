@@ -3,9 +3,10 @@
 import math
 import random
 
+import pyarrow as pa
 import pytest
 
-from starmart.llm.substring_dedup import DIFFERENCE_COVERS, remove_repeats
+from starmart.llm.substring_dedup import DIFFERENCE_COVERS, Anchoring, remove_repeats
 from tests.llm.support import documents, ordered, prose, words_of
 from tests.support import tuples
 
@@ -68,3 +69,14 @@ def test_odd_rows_and_a_passage_that_most_documents_share(spark):
 
 def test_no_documents(spark):
     assert remove_repeats(documents(spark, [])).isEmpty()
+
+
+def test_a_passage_in_every_chunk_of_a_task_sends_each_hash_once():
+    anchoring, passage = Anchoring.for_window(50), prose("everywhere", 50)
+    columns = {"text": [passage] * 3, "variant": [0] * 3, "starts": [[0]] * 3}
+    chunks = [pa.record_batch(columns | {"rank": [n, n + 1, n + 2]}) for n in range(0, 30, 3)]
+    for step in (anchoring.anchors, anchoring.extend):
+        sent = pa.concat_tables(map(pa.table, step(iter(chunks))))
+        senders = sent.group_by("key").aggregate([("rank", "count_distinct")])
+        assert set(senders["rank_count_distinct"].to_pylist()) == {1}
+        assert set(sent.filter(sent["settled"])["rank"].to_pylist()) >= set(range(1, 30))
