@@ -169,12 +169,17 @@ def run_export(spark: SparkSession, args: Namespace) -> None:
 
 
 def run_stream(spark: SparkSession, args: Namespace) -> None:
-    """Process the Parquet files that arrive in an inbox folder."""
+    """Process the Parquet files that arrive in an inbox folder, keeping the views current."""
     start, schema = STREAMS[args.name]
     rows = read_inbox(spark, args.inbox, schema, args.bytes_per_batch)
-    settings = StreamSettings(args.checkpoint, args.interval, calendar=DateRange(*args.calendar))
     warehouse = Warehouse(spark, args.warehouse)
     warehouse.create_tables()
+    settings = StreamSettings(
+        args.checkpoint,
+        args.interval,
+        calendar=DateRange(*args.calendar),
+        after_batch=lambda: save_views(warehouse),
+    )
 
     def find_headers() -> DataFrame:
         return read_headers(spark.read.schema(schema).parquet(args.inbox, recursiveFileLookup=True))

@@ -31,12 +31,14 @@ class StreamSettings:
 
     With an `interval` such as "5 minutes" it runs until stopped. Without one it takes what has
     arrived and ends. Rows are stamped with `load_time`, or else with the time of their batch.
+    `after_batch` runs once a batch is written, and again if a crash makes Spark repeat the batch.
     """
 
     checkpoint: str
     interval: str | None = None
     load_time: datetime | None = None
     calendar: DateRange = DEFAULT_CALENDAR
+    after_batch: Callable[[], object] | None = None
 
 
 def read_inbox(
@@ -71,6 +73,8 @@ def start(
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         time = settings.load_time or datetime.now(UTC)
         write(batch, Load(time, settings.calendar, BatchId(query_id, str(number))))
+        if settings.after_batch:
+            settings.after_batch()
 
     trigger = {"processingTime": settings.interval} if settings.interval else {"availableNow": True}
     with _unless_set(rows.sparkSession, _STATE_SETTINGS):

@@ -12,6 +12,7 @@ from starmart.cli.main import build_parser, main
 from starmart.schema import SOURCED_TABLES
 from starmart.sources.delimited import LINE_SCHEMA, UTF_8
 from starmart.warehouse.export import embedded_database
+from starmart.warehouse.views import run_saved_views
 from tests.support import LOADED_AT, arrow_table, sample_folder, tuples
 
 FILES = {
@@ -223,5 +224,22 @@ def test_a_stream_finds_headers_in_its_inbox(spark, tmp_path, warehouse):
     assert tuples(quarantined, "reason") == [("unknown_insurer",)] * 3
 
 
+def test_a_stream_saves_the_views_after_every_batch(spark, tmp_path):
+    inbox, root = tmp_path / "inbox", tmp_path / "warehouse"
+    inbox.mkdir()
+    _, schema = menus.STREAMS["plans"]
+    for number in range(2):
+        plan = {"row_no": number, "registro_operadora": "1", "cd_plano": str(number)}
+        rows = [tuple(map(plan.get, schema.names))]
+        pq.write_table(arrow_table(rows, schema), inbox / f"{number}.parquet")
+    options = ["--inbox", str(inbox), "--checkpoint", str(tmp_path / "checkpoint")]
+    options += ["--warehouse", str(root), "--bytes-per-batch", "1"]
+    assert main(["stream", "plans", *options], spark) == 0
+    assert len(list((root / "views").glob("*.sql"))) == 2
+    reader = spark.newSession()
+    run_saved_views(reader, str(root))
+    assert tuples(reader.table("dim_produto"), "cd_produto") == [("0",), ("1",)]
+
+
 def test_running_a_job(result):
     assert result("job", "table_row_counts", "--data", sample_folder("sf0.001")).count() == 4
