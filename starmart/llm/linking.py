@@ -27,20 +27,20 @@ def connected_components(links: DataFrame) -> DataFrame:
     other neighbours there too. Paths halve until only stars are left. Both sides of each join are
     saved tables, which lets Spark split the partition of a hot node.
     """
-    links = materialize(_downhill(links.withColumn("moved", F.lit(True))), "links")
-    while not links.where("moved").isEmpty():
-        lowest = materialize(links.groupBy("node").agg(F.min("parent").alias("lowest")), "lowest")
-        seen = links.join(lowest, "node").join(lowest.toDF("parent", "beyond"), "parent", "left")
+    is_inner = ((F.count("parent") > 0) & (F.count("*") > 1)).alias("is_inner")
+    while True:
+        links = materialize(_downhill(links), "links")
+        ends = links.union(links.select("parent", F.lit(None))).groupBy("node")
+        nodes = materialize(ends.agg(F.min("parent").alias("lowest"), is_inner), "lowest")
+        if nodes.where("is_inner").isEmpty():
+            return nodes.select("node", F.coalesce("lowest", "node").alias("component"))
+        lowest = nodes.select("node", "lowest")
+        seen = links.join(lowest, "node").join(lowest.toDF("parent", "beyond"), "parent")
         is_lowest = F.col("parent") == F.col("lowest")
-        stepped = seen.select(
+        links = seen.select(
             F.when(is_lowest, F.col("node")).otherwise(F.col("lowest")).alias("node"),
             F.coalesce("beyond", "parent").alias("parent"),
-            (~is_lowest | F.col("beyond").isNotNull()).alias("moved"),
         )
-        links = materialize(_downhill(stepped), "links")
-    leaves = links.select("node", F.col("parent").alias("component"))
-    roots = leaves.select(F.col("component").alias("node"), "component").distinct()
-    return leaves.union(roots)
 
 
 def link_within_groups(
@@ -60,14 +60,12 @@ def link_within_groups(
     needs no further test. Only the rest, the strays, then meet all other blocks. That work grows as
     the strays times the group's size, so a group with many is left to `settle`, if one is given.
     """
-    members = materialize(members, "members")
+    members = materialize(members.withColumn("weight", F.col("weight").cast("long")), "members")
     lead = F.min(F.struct(lead_by, "node"))["node"].alias("lead")
     counted = _block_counts(members, block_weight, lead)
     large = materialize(counted.where("blocks > 1"), "large-groups")
     placed = members.join(large, "group", "left").fillna({"blocks": 1, "size": 1})
-    is_drawn = F.pmod(F.xxhash64("group", "node"), F.col("size")) < _PIVOTS
-    is_pivot = is_drawn | F.col("node").eqNullSafe(F.col("lead"))
-    own_block = _block("blocks")
+    is_pivot, own_block = _is_pivot("node"), _block("blocks")
     blocks = F.when(is_pivot, _all_blocks("blocks")).otherwise(F.array(own_block))
     dealt = placed.withColumns({"pivot": is_pivot, "probe": F.lit(True)})
     dealt = dealt.withColumn("block", F.explode(blocks))
@@ -76,9 +74,7 @@ def link_within_groups(
     if large.isEmpty():
         return links
 
-    ordinary = members.join(large, "group").where(~is_pivot).withColumn("pivot", F.lit(False))
-    loose = _outside_largest_tree(trees.join(large, "group", "left_semi"))
-    strays = materialize(ordinary.join(loose, ["group", "node"], "left_semi"), "strays")
+    strays = materialize(_strays(trees.join(large, "group")), "strays")
     if strays.isEmpty():
         return links
     batches = _block_counts(strays, block_weight).select("group", F.col("blocks").alias("batches"))
@@ -87,8 +83,14 @@ def link_within_groups(
     if settle and not batches.where(has_many).isEmpty():
         unsettled = dealt.join(batches.where(has_many), "group", "left_semi")
         links, batches = links.union(settle(unsettled, trees)), batches.where(~has_many)
-    visitors = strays.join(batches, "group").withColumn("block", F.explode(_all_blocks("blocks")))
-    hosts = ordinary.join(batches, "group").withColumn("batch", F.explode(_all_blocks("batches")))
+    if batches.isEmpty():
+        return links
+
+    ordinary = members.join(large, "group").where(~is_pivot).withColumn("pivot", F.lit(False))
+    ordinary = ordinary.join(batches, "group")
+    visitors = ordinary.join(strays, ["group", "node"], "left_semi")
+    visitors = visitors.withColumn("block", F.explode(_all_blocks("blocks")))
+    hosts = ordinary.withColumn("batch", F.explode(_all_blocks("batches")))
     tiles = visitors.withColumns({"batch": _block("batches"), "probe": F.lit(True)}).unionByName(
         hosts.withColumns({"block": own_block, "probe": F.lit(False)})
     )
@@ -98,7 +100,7 @@ def link_within_groups(
 def _downhill(links: DataFrame) -> DataFrame:
     """Distinct links from the larger node to the smaller."""
     ends = F.greatest("node", "parent").alias("node"), F.least("node", "parent").alias("parent")
-    return links.where("node != parent").groupBy(*ends).agg(F.max("moved").alias("moved"))
+    return links.where("node != parent").select(*ends).distinct()
 
 
 def _block_counts(members: DataFrame, block_weight: int, *others: Column) -> DataFrame:
@@ -114,11 +116,17 @@ def _all_blocks(count: str) -> Column:
     return F.sequence(F.lit(0), F.col(count) - 1)
 
 
-def _outside_largest_tree(trees: DataFrame) -> DataFrame:
-    sizes = trees.groupBy("group", "parent").count()
-    root = F.max(F.struct("count", "parent"))["parent"].alias("parent")
-    largest = materialize(sizes.groupBy("group").agg(root), "largest-trees")
-    return trees.join(largest, ["group", "parent"], "left_anti")
+def _is_pivot(node: str) -> Column:
+    is_drawn = F.pmod(F.xxhash64("group", node), F.col("size")) < _PIVOTS
+    return is_drawn | F.col(node).eqNullSafe(F.col("lead"))
+
+
+def _strays(trees: DataFrame) -> DataFrame:
+    """The members, other than pivots, outside the tree of their group's best-connected pivot."""
+    rooted = trees.where(_is_pivot("parent")).groupBy("group")
+    main = materialize(rooted.agg(F.mode("parent", True).alias("parent")), "main-trees")
+    outside = trees.where(~_is_pivot("node")).join(main, ["group", "parent"], "left_anti")
+    return outside.select("group", "node", "weight")
 
 
 def _forests(
@@ -131,9 +139,11 @@ def _forests(
         block = block.sort_by(order)
         probes = np.count_nonzero(block["probe"].to_numpy())
         roots = _roots(len(block), probes, prepare(block))
-        return block.select(["group", "node"]).append_column("parent", block["node"].take(roots))
+        members = block.select(["group", "node", "weight"])
+        return members.append_column("parent", block["node"].take(roots))
 
-    return rows.groupBy("group", *keys).applyInArrow(span, "group long, node long, parent long")
+    schema = "group long, node long, weight long, parent long"
+    return rows.groupBy("group", *keys).applyInArrow(span, schema)
 
 
 def _roots(size: int, probes: int, are_linked: PairTest) -> np.ndarray:

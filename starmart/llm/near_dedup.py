@@ -179,7 +179,7 @@ def _confirmed_links(members: DataFrame, similarity: Similarity, splits: int) ->
     def split(blocks: DataFrame, trees: DataFrame) -> DataFrame:
         groups = regroup(blocks, trees, similarity.shingle_sets, similarity.ratio)
         texts = blocks.select("node", "n_shingles", "text").dropDuplicates(["node"])
-        regrouped = join_sparse(texts, materialize(groups, "subgroups"), "node")
+        regrouped = texts.join(materialize(groups, "subgroups"), "node")
         return _confirmed_links(regrouped, similarity, splits - 1)
 
     weight = F.greatest(F.octet_length("text"), F.lit(_BLOCK_TEXT_BYTES // _BLOCK_MEMBERS))
