@@ -80,3 +80,12 @@ def test_a_passage_in_every_chunk_of_a_task_sends_each_hash_once():
         senders = sent.group_by("key").aggregate([("rank", "count_distinct")])
         assert set(senders["rank_count_distinct"].to_pylist()) == {1}
         assert set(sent.filter(sent["settled"])["rank"].to_pylist()) >= set(range(1, 30))
+
+
+def test_the_result_does_not_depend_on_where_chunks_end(spark, monkeypatch):
+    rows = [(n // 3, f"{prose(n, n % 40)} {prose(f'shared{n // 30}', 60)}") for n in range(120)]
+    docs = documents(spark, rows, partitions=2)
+    in_one_chunk = tuples(remove_repeats(docs))
+    monkeypatch.setattr("starmart.llm.substring_dedup._CHUNK_BYTES", 1_500)
+    assert tuples(remove_repeats(docs)) == in_one_chunk
+    assert sum(n_removed >= 60 for _, _, n_removed, _ in in_one_chunk) == 108
