@@ -158,7 +158,7 @@ def load_ledger(
     quarter: str | None = None,
 ) -> LoadReport:
     """Replace the quarters that the balances cover."""
-    screened = screen_ledger(raw, insurers, rules, quarter)
+    screened = screen_ledger(raw, insurers, rules, quarter, load.calendar)
     return loads.replace_periods(warehouse.table(LEDGER), screened, load)
 
 

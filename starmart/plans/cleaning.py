@@ -15,7 +15,7 @@ from starmart.errors import SourceError
 from starmart.functions.accounts import ACCOUNT_RULES, Rules, account_group
 from starmart.functions.dates import quarter_tag
 from starmart.functions.parsing import PARSED_MONEY, parse_money
-from starmart.operators.joins import lookup_together
+from starmart.operators.joins import GATHERED, lookup_gathered, lookup_together
 from starmart.operators.merge import ABSENT
 from starmart.operators.ranking import keep_last
 from starmart.operators.screening import REASON, RECORD, Reason, accepted, flag, judge, unmarked
@@ -97,17 +97,17 @@ def screen_members(
 
     Callers that do not need `sk_produto` omit `plans` and save that join. The rows are shuffled at
     most once. Loads pass their `calendar`, so that rows are judged as soon as their insurer is
-    known, and good ones go on without their raw text.
+    known, good ones go on without their raw text, and a shuffle also gathers them by month.
     """
     insurer_keys = _keys_of(insurers, INSURERS)
     first, later = {INSURERS.natural_key: insurer_keys}, {}
     if plans is not None:
         together = later if is_broadcastable(insurer_keys) else first
         together[PLANS.natural_key] = _keys_of(plans, PLANS)
-    rows = _flag_unmatched(lookup_together(clean(raw, HEAD_COUNTS), first))
+    rows = _flag_unmatched(_with_keys(clean(raw, HEAD_COUNTS), first, HEAD_COUNTS, calendar))
     if calendar is not None:
         rows = judge(rows, HEAD_COUNTS.target, calendar)
-    return _in_table_order(lookup_together(rows, later), HEAD_COUNTS.target)
+    return _in_table_order(_with_keys(rows, later, HEAD_COUNTS, calendar), HEAD_COUNTS.target)
 
 
 def clean_ledger(
@@ -123,12 +123,16 @@ def clean_ledger(
 
 
 def screen_ledger(
-    raw: DataFrame, insurers: DataFrame, rules: Rules = ACCOUNT_RULES, quarter: str | None = None
+    raw: DataFrame,
+    insurers: DataFrame,
+    rules: Rules = ACCOUNT_RULES,
+    quarter: str | None = None,
+    calendar: DateRange | None = None,
 ) -> DataFrame:
-    """Balances as ledger fact rows."""
+    """Balances as ledger fact rows. With a load's `calendar`, a shuffle gathers them by quarter."""
     insurer_keys = {INSURERS.natural_key: _keys_of(insurers, INSURERS)}
-    rows = _flag_unmatched(lookup_together(clean_ledger(raw, rules, quarter), insurer_keys))
-    return _in_table_order(rows, BALANCES.target)
+    rows = _with_keys(clean_ledger(raw, rules, quarter), insurer_keys, BALANCES, calendar)
+    return _in_table_order(_flag_unmatched(rows), BALANCES.target)
 
 
 @cache
@@ -186,6 +190,19 @@ def _keys_of(dimension: DataFrame, spec: TableSpec) -> DataFrame:
     return dimension.select(*spec.natural_key, spec.surrogate_key)
 
 
+def _with_keys(
+    rows: DataFrame,
+    dimensions: dict[tuple[str, ...], DataFrame],
+    source: Source,
+    calendar: DateRange | None,
+) -> DataFrame:
+    """Look up surrogate keys. Rows outside the calendar count as one period, so there are few."""
+    if calendar is None:
+        return lookup_together(rows, dimensions)
+    inside = F.col("sk_data").between(calendar.start, calendar.end)
+    return lookup_gathered(rows, dimensions, F.when(inside, F.col(source.target.period)))
+
+
 def _flag_unmatched(rows: DataFrame) -> DataFrame:
     """Mark the rows that lack a period or an insurer."""
     reason = F.when(F.isnull("sk_data"), Reason.UNREADABLE_PERIOD.value).when(
@@ -196,4 +213,5 @@ def _flag_unmatched(rows: DataFrame) -> DataFrame:
 
 def _in_table_order(rows: DataFrame, spec: TableSpec) -> DataFrame:
     given = rows.columns
-    return rows.select(*(name for name in spec.columns if name in given), REASON, RECORD)
+    names = [name for name in (*spec.columns, GATHERED) if name in given]
+    return rows.select(*names, REASON, RECORD)

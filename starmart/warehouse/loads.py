@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 
 from starmart.config import DEFAULT_CALENDAR, DateRange
 from starmart.errors import BatchRefused
+from starmart.operators.joins import GATHERED
 from starmart.operators.merge import ABSENT, dimension_key, fact_key, set_where, update_matches
 from starmart.operators.ranking import keep_last
 from starmart.operators.screening import (
@@ -282,7 +283,8 @@ def _load_facts(
     values = set(spec.columns).intersection(screened.columns) - {LOAD_TIME}
     good = F.col(REASON).isNull()
     storable = screened.withColumns({name: F.when(good, F.col(name)) for name in values})
-    gathered = by_period(conform(storable, spec, load.time), spec)
+    conformed = conform(storable, spec, load.time)
+    gathered = conformed if GATHERED in rows.columns else by_period(conformed, spec)
     if spec.surrogate_key:
         gathered = gathered.withColumn(spec.surrogate_key, fact_key(table.highest_key()))
     written, report, highest_key = _write_counting(table, gathered, repeatable=replacing is None)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from starmart.errors import CheckFailed
 from starmart.operators import constraints
 from starmart.operators.hierarchy import roll_up, sum_nodes
-from starmart.operators.joins import lookup, lookup_together
+from starmart.operators.joins import GATHERED, lookup, lookup_gathered, lookup_together
 from starmart.operators.merge import dimension_key
 from starmart.operators.ranking import both_ends, keep_last, top_n_per_group
 from starmart.operators.screening import accepted, flag
@@ -135,3 +135,24 @@ def test_a_joint_lookup_keeps_null_keys_and_spreads_only_hot_ones(spark, configu
     placed = joined.select("k", "code", F.spark_partition_id()).distinct()
     tasks = placed.groupBy("k", "code").count()
     assert tuples(tasks.where("count > 1"), "k", "code") == [(1, "a")]
+
+
+@pytest.mark.parametrize("periods", [1, 70])
+def test_a_gathering_lookup_equals_plain_joins_and_splits_hot_keys(spark, no_broadcast, periods):
+    facts = spark.range(2_000, numPartitions=8).selectExpr(
+        f"if(id % 2 = 0, NULL, id DIV 2 % {periods}) AS period",
+        "if(id % 2 = 0, 1, nullif(id % 11, 0)) AS k",
+        "if(id % 2 = 0 OR id % 3 = 0, 'a', NULL) AS code",
+    )
+    owners = frame(spark, [(1, "one"), (2, "two"), (2, "too"), (None, "-")], "k long, owner string")
+    codes = frame(spark, [(1, "a", 10), (3, "a", 30)], "k long, code string, number int")
+    dimensions = {("k",): owners, ("k", "code"): codes}
+
+    joined = lookup_gathered(facts, dimensions, F.col("period"), rows_per_task=250)
+    plainly = facts.join(owners, "k", "left").join(codes, ["k", "code"], "left")
+    assert tuples(joined, *plainly.columns) == tuples(plainly)
+    assert set(joined.columns) == {*plainly.columns, GATHERED}
+    placed = tuples(joined.groupBy(F.spark_partition_id(), "period").count())
+    assert len({task for task, _, _ in placed}) == len(placed)
+    assert [rows for _, period, rows in placed if period is None] == [250] * 4
+    assert lookup_gathered(facts.limit(0), dimensions, F.col("period")).isEmpty()

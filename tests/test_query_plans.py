@@ -140,6 +140,16 @@ def test_member_rows_are_exchanged_once(queries_of, no_broadcast):
     assert sum(line.startswith("Exchange") for line in path) == 1
 
 
+@pytest.mark.parametrize(
+    ("name", "column"),
+    [("load_fact_members", "nm_municipio"), ("load_fact_ledger", "vl_saldo_final")],
+)
+def test_a_fact_load_exchanges_its_rows_once(queries_of, no_broadcast, name, column):
+    *_, written, _ = queries_of(name)
+    path = operators_above(final_plan(written), column)
+    assert sum(line.startswith("Exchange") for line in path) == 1
+
+
 def test_streamed_head_counts_are_summed_before_their_first_exchange(spark, no_broadcast):
     folder = sample_folder("sf0.01")
     batch, insurers = raw(spark, folder, HEAD_COUNTS), stored(spark, folder).insurers

@@ -12,7 +12,7 @@ from starmart.etl.refresh import QUALITY_CHECKS, RefreshOptions, refresh
 from starmart.etl.staging import staging_spec
 from starmart.jobs.inputs import raw_batch
 from starmart.plans.audits import rejection_reasons
-from starmart.schema import ALL_TABLES, INSURERS, MEMBERS, PLANS
+from starmart.schema import ALL_TABLES, FACTS, INSURERS, MEMBERS, PLANS
 from starmart.session import with_retries
 from starmart.sources.delimited import LINE_SCHEMA, UTF_8
 from starmart.sources.layouts import BALANCES, CATALOGUE, HEAD_COUNTS, REGISTRY, SOURCES_BY_NAME
@@ -98,6 +98,20 @@ def test_the_audit_agrees_with_a_refresh_of_awkward_rows(spark, warehouse, awkwa
     assert_audit_agrees(delivered, refresh(warehouse, delivered, LOAD))
 
 
+def test_large_dimensions_give_the_same_facts(spark, warehouse, awkward_folder, configure):
+    def facts_in(folder):
+        own = replace(warehouse, root=f"{warehouse.root}/{folder}")
+        refresh(own, raw_batch(spark, awkward_folder), LOAD)
+        tables = map(own.table, FACTS)
+        return [
+            (tuples(t.read().drop(t.spec.surrogate_key)), tuples(t.quarantined())) for t in tables
+        ]
+
+    broadcast = facts_in("broadcast")
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert facts_in("shuffled") == broadcast
+
+
 def test_a_delisted_insurer_keeps_its_history_but_gets_no_new_facts(spark, warehouse):
     refresh(warehouse, batch(spark, [("2026-01", "2", "5")], listed=["1", "2"]), LOAD)
     refresh(warehouse, batch(spark, [("2026-02", "2", "6"), ("2026-02", "1", "7")]), LOAD)
