@@ -2,17 +2,23 @@
 
 import math
 from dataclasses import replace
-from itertools import accumulate
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.filesystem import FileSystem
 from starmart.functions.measures import control_total
+from starmart.operators.reshape import stack
+from starmart.session import run_together, scratch_folder
 from starmart.warehouse.loads import by_period, periods_in, write_periods
 from starmart.warehouse.table import Folders, Period, Table, is_own
 
 TARGET_FILE_BYTES = 128 << 20
+# So many stored bytes are sorted by one task. In memory, rows take some twenty times as much.
+SORTED_PIECE_BYTES = 4 << 20
+
+_PERIODS_AT_ONCE = 16
 
 
 def take_in_adopted(table: Table) -> None:
@@ -25,24 +31,22 @@ def take_in_adopted(table: Table) -> None:
         table.commit(replace(table.folders, mixed=own) + written)
 
 
-def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> list[Period]:
+def compact(
+    table: Table, target_bytes: int = TARGET_FILE_BYTES, piece_bytes: int = SORTED_PIECE_BYTES
+) -> list[Period]:
     """Merge the files of each period in which they average under half the target size.
 
     Returns the periods that were rewritten. Merged files may compress so much better that they are
-    small again, so this goes on until a further call would have nothing to do.
+    small again, so this goes on until a further call would have nothing to do. A task sorts about
+    `piece_bytes` of stored rows, however large the period or the target is.
     """
     compacted = {}
-    while wanted := _wanted_files(table, target_bytes):
-        firsts = accumulate(wanted.values(), initial=0)
-        spread = F.xxhash64(table.spec.surrogate_key)
-        tasks = [
-            F.when(table.in_periods([period]), first + F.pmod(spread, files))
-            for (period, files), first in zip(wanted.items(), firsts, strict=False)
-        ]
-        rows = table.read().where(table.in_periods(wanted))
-        dealt = rows.repartitionById(sum(wanted.values()), F.coalesce(*tasks).cast("int"))
-        table.commit(table.folders.without(wanted) + write_periods(table, dealt, wanted))
-        compacted |= wanted
+    while sizes := _scattered_periods(table, target_bytes):
+        merge = partial(_merge_period, table, table.read(), target_bytes, piece_bytes)
+        steps = (partial(merge, period, size) for period, size in sizes.items())
+        written = run_together(table.spark, *steps, at_once=_PERIODS_AT_ONCE)
+        table.commit(sum(written, table.folders.without(sizes)))
+        compacted |= sizes
     return list(compacted)
 
 
@@ -76,8 +80,29 @@ def unused_files(table: Table) -> DataFrame:
     return unnamed.select("path", F.col("length").alias("bytes"))
 
 
-def _wanted_files(table: Table, target_bytes: int) -> dict[Period, int]:
-    """How many files each scattered period should have."""
+def _merge_period(
+    table: Table, stored: DataFrame, target_bytes: int, piece_bytes: int, period: Period, size: int
+) -> Folders:
+    """Sort a period in small ranges, then stream those into its new files one after the other."""
+    spark, spec = table.spark, table.spec
+    # The surrogate key lets a range end within the rows of one large insurer.
+    order = [*spec.order, spec.surrogate_key]
+    rows = stored.where(table.in_periods([period]))
+    ranges = rows.repartitionByRange(math.ceil(size / min(piece_bytes, target_bytes)), *order)
+    folder = scratch_folder(spark, "sorted-pieces")
+    ranges.sortWithinPartitions(order).write.parquet(folder)
+
+    store, reader = FileSystem(spark, folder), spark.read.schema(spec.struct)
+    # Names sort as the ranges do. One scan of the whole folder would take the files by size.
+    pieces = stack(reader.parquet(f"{folder}/{name}") for name in store.names(folder))
+    # Sorted rows compress better, so they may need fewer files than their old size suggests.
+    _, sorted_size = store.extent(folder)
+    files = math.ceil(min(size, sorted_size) / target_bytes)
+    return table.write_period(pieces.coalesce(files), period)
+
+
+def _scattered_periods(table: Table, target_bytes: int) -> dict[Period, int]:
+    """The bytes of each period that lies in too many files."""
     # The only mixed folders that a fact writes itself hold the rows with an empty period label.
     mixed = table.folders.mixed.items()
     unlabelled = {path: "" for path, gone in mixed if is_own(path) and "" not in gone}
@@ -86,7 +111,7 @@ def _wanted_files(table: Table, target_bytes: int) -> dict[Period, int]:
         extents.setdefault(period, []).append(table.extent(path))
     totals = {period: map(sum, zip(*parts, strict=True)) for period, parts in extents.items()}
     return {
-        period: math.ceil(size / target_bytes)
+        period: size
         for period, (files, size) in totals.items()
         if files > max(1, 2 * size / target_bytes)
     }

@@ -269,6 +269,46 @@ def test_compaction_goes_by_files_and_their_size(spark, warehouse, target_bytes,
     assert unused_files(table).count() == len(before.inputFiles()) == 48
 
 
+def test_compaction_sorts_small_pieces_even_of_one_large_insurer(spark, warehouse, monkeypatch):
+    table = warehouse.table(MEMBERS).create()
+    rows = spark.range(40_000, numPartitions=4).selectExpr(
+        "id AS sk_beneficiarios",
+        "DATE '2026-01-01' AS sk_data",
+        "if(id % 2 = 0, 250, pmod(xxhash64(id), 500)) AS sk_operadora",
+    )
+    table.commit(table.write(loads.conform(rows, MEMBERS, LOADED_AT)))
+    before, sorted_by_a_task = tuples(table.read()), []
+
+    def count_and_sort(unsorted, *order, sort=type(rows).sortWithinPartitions):
+        per_task = unsorted.groupBy(F.spark_partition_id()).count()
+        sorted_by_a_task.extend(count for _, count in per_task.collect())
+        return sort(unsorted, *order)
+
+    monkeypatch.setattr(type(rows), "sortWithinPartitions", count_and_sort)
+    assert compact(table, piece_bytes=25_000) == ["2026-01-01"]
+
+    assert max(sorted_by_a_task) < 10_000
+    assert tuples(table.read()) == before
+    assert len(table.read().inputFiles()) == 1
+    keys = [row.sk_operadora for row in table.read().collect()]
+    assert keys == sorted(keys)
+
+
+def test_compaction_keeps_unusual_period_labels_apart(spark, warehouse):
+    labels = [None, "", "a/b=%", "1º T", "[1]*"]
+    table = warehouse.table(LEDGER).create()
+    for key in (1, 2):
+        rows = [{"sk_financeiro": key, "trimestre_ref": label} for label in labels]
+        written = loads.write_periods(table, frame(spark, rows, LEDGER.struct), labels)
+        table.commit(table.folders + written)
+    before = tuples(table.read())
+
+    assert set(compact(table)) == set(labels)
+    assert tuples(table.read()) == before
+    assert table.read().select(F.input_file_name()).distinct().count() == len(labels)
+    assert compact(table) == []
+
+
 def test_old_files_that_a_table_still_names_are_never_listed_as_unused(spark, warehouse, fact):
     loads.replace_periods(fact, members(spark, (FEBRUARY, 2, "M"), (FEBRUARY, 2, "FM")), SECOND)
     ((path,),) = tuples(unused_files(fact), "path")
